@@ -27,7 +27,7 @@ _SPELLINGS = {
     T.TimestampType(): f"{_DAY} {_TIME}",
 }
 
-_QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 
 
 def is_blank(text: Column | str) -> Column:
@@ -35,24 +35,23 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The fields of a line, quotes still on. Double quotes around a whole field protect the separator."""
-    border = "".join(rf"\x{{{ord(character):x}}}" for character in separator)
-    field = f"(?s)({_QUOTED_FIELD}|.*?){border}"
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, border))
+def split_cells(line: Column, separator: str) -> Column:
+    """The cells of a line, untrimmed.
 
-
-def cell_text(field: Column) -> Column:
-    """The value of a field: wrapping quotes removed, doubled quotes inside them halved, empty as null."""
-    wrapped = field.startswith('"') & field.rlike(rf"\A{_QUOTED_FIELD}\z")
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(wrapped, inside).otherwise(field)
+    Double quotes around a whole field protect the separator and are removed, and two quotes in a row stand
+    for one. Any other quote, and any backslash, is ordinary text.
+    """
+    border = "".join(character if character.isalnum() else f"\\{character}" for character in separator)
+    field = f'(?s)(?:"({_INSIDE_QUOTES})"|(.*?)){border}'
+    # A line holds no line break, so one can stand for each separator that is not protected.
+    unquoted = F.regexp_replace(F.concat(line, F.lit(separator)), field, "\n$1$2")
+    marked = F.replace(F.substr(unquoted, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(marked, "\n")).otherwise(F.split(line, border))
 
 
 def read_cell(text: Column, data_type: T.DataType) -> Column:
-    """The typed value of a cell, or null if it is not spelled as that type. Times are UTC."""
+    """The typed value of a cell, or null if it is empty or not spelled as that type. Times are UTC."""
     if data_type == T.StringType():
-        return text
+        return F.nullif(text, F.lit(""))
     castable = F.concat(text, F.lit("Z")) if data_type == T.TimestampType() else text
     return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), castable.try_cast(data_type))

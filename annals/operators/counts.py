@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.dates import Day, day_array, iso_day
-from annals.functions.versions import END, OPEN_END, START, has_key, has_length
+from annals.functions.versions import END, OPEN_END, START, has_key
 from annals.operators import scd2
-from annals.operators.integrity import merge_intervals
+from annals.operators.integrity import DISTINCT_ROWS, count_intervals, reached_before
 
 
 def group_count(rows: DataFrame, groups: Sequence[str | Column], counted: str) -> DataFrame:
@@ -39,33 +39,38 @@ def cube_with_levels(rows: DataFrame, groups: Sequence[str], *aggregates: Column
 def daily_counts(history: DataFrame, keys: Sequence[str], first_day: Day, last_day: Day) -> DataFrame:
     """For every ``calendar_day``: the ``keys_in_force``, and the distinct versions opened and closed.
 
-    Versions are not expanded to days. Each stretch of a key's life adds one where it starts and takes one
-    away where it ends, and a running sum over the calendar does the rest.
+    Versions are not expanded to days. The part of each that its key's earlier versions do not cover adds
+    one where it starts and takes one away where it ends, and a running sum over the calendar does the rest.
     """
     first, last = F.to_date(F.lit(iso_day(first_day))), F.to_date(F.lit(iso_day(last_day)))
+    start, end, versions, since = F.to_date(START), F.to_date(END), F.col(DISTINCT_ROWS), F.col("since__")
+    by_start, extends = Window.partitionBy(*keys).orderBy(START, END), (since < end).cast("long")
 
-    def event(day: Column, step: int = 0, opened: int = 0, closed: int = 0) -> Column:
-        amounts = {"step": step, "opened": opened, "closed": closed}
-        return F.struct(day.alias("calendar_day"), *[F.lit(n).alias(name) for name, n in amounts.items()])
+    def event(day: Column, measure: str, amount: Column) -> Column:
+        return F.struct(day.alias("calendar_day"), F.lit(measure).alias("measure"), amount.alias("amount"))
 
-    keyed, start, end = history.where(has_key(keys)), F.to_date(START), F.to_date(END)
-    lives = merge_intervals(keyed.where(has_length()), keys).select(
-        F.inline(F.array(event(F.greatest(start, first), step=1), event(F.greatest(end, first), step=-1)))
+    def total(measure: str) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, F.col("amount")).otherwise(0))
+
+    events = F.array(
+        event(since, "keys", extends),
+        event(end, "keys", -extends),
+        event(start, "opened", versions),
+        event(end, "closed", versions),
     )
-    versions = keyed.distinct().select(F.inline(F.array(event(start, opened=1), event(end, closed=1))))
-    calendar = history.sparkSession.range(1).select(F.inline(F.transform(F.sequence(first, last), lambda day: event(day))))
-    days = (
-        lives.unionByName(versions)
-        .unionByName(calendar)
+    calendar = history.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("calendar_day"))
+    return (
+        count_intervals(history.where(has_key(keys)), keys)
+        .withColumn("since__", F.greatest(start, reached_before(end, by_start), first))
+        .select(F.inline(events))
         .where(F.col("calendar_day").between(first, last))
+        .unionByName(calendar, allowMissingColumns=True)
         .groupBy("calendar_day")
-        .agg(*[F.sum(name).alias(name) for name in ("step", "opened", "closed")])
-    )
-    return days.select(
-        "calendar_day",
-        F.sum("step").over(Window.orderBy("calendar_day")).alias("keys_in_force"),
-        F.col("opened").alias("versions_opened"),
-        F.col("closed").alias("versions_closed"),
+        .agg(
+            F.sum(total("keys")).over(Window.orderBy("calendar_day")).alias("keys_in_force"),
+            total("opened").alias("versions_opened"),
+            total("closed").alias("versions_closed"),
+        )
     )
 
 

@@ -16,10 +16,10 @@ def version_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct versions with a gapless surrogate ``version_key``, a ``version_no`` within their key,
     and ``is_current`` on the key's last open version."""
     keyed, order = history.where(has_key(keys)), [START, END, *value_columns(history, keys)]
-    versions = keyed.distinct().withColumn("open__", F.when(is_open(), True))
+    versions = keyed.withColumn("open__", F.when(is_open(), True))
     numbered = (
         OrderedScan(keys, order, number="version_no", after={"open_later__": "open__"})
-        .over(versions, find_hot_keys(keyed, keys))
+        .over(versions, find_hot_keys(keyed, keys), untie=lambda rows: rows.distinct())
         .select(
             *history.columns,
             F.col("version_no").cast("int"),
@@ -32,6 +32,7 @@ def version_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def column_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each column in which a distinct version differs from the one before it, values as text."""
     keyed, values, previous = history.where(has_key(keys)), value_columns(history, keys), F.col("previous__")
+    hot = find_hot_keys(keyed, keys)
     comparisons = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -44,7 +45,7 @@ def column_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     ]
     return (
         OrderedScan(keys, [START, END, *values], number="version_no", before={"previous__": "content__"})
-        .over(keyed.distinct().withColumn("content__", F.struct(*values)), find_hot_keys(keyed, keys))
+        .over(keyed, hot, untie=lambda rows: rows.distinct().withColumn("content__", F.struct(*values)))
         .where(previous.isNotNull())
         .select(*keys, F.col("version_no").cast("int"), F.inline(F.array(*comparisons)))
         .where(~F.col("same__"))

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from annals.functions.dates import Day, day_array, utc_day
 from annals.functions.versions import END, OPEN_END, START, has_key
-from annals.operators.feeds import DELETED, FeedLayout, latest_per_key
+from annals.operators.feeds import DELETED, FeedLayout, latest_per_day, latest_per_key
 from annals.operators.frames import distinct_days
 from annals.operators.ordering import OrderedScan, nearest_after
 from annals.operators.skew import HotKeys, find_hot_keys, lookup
+from annals.storage.scratch import checkpoint
 
 _STATE = "state__"
 _DAY = "day__"
@@ -33,10 +34,9 @@ def rebuild_by_event_time(feed: DataFrame, layout: FeedLayout, event_time: str)
     hot = find_hot_keys(timed, keys)
     content = F.when(~layout.is_delete(), F.struct(*layout.values)).alias("content")
     records = timed.select(*keys, event_time, layout.arrival, F.struct(content).alias(_STATE))
-    events = latest_per_key(records, [*keys, event_time], [layout.arrival])
     turns = (
         OrderedScan(keys, [event_time], before={_BEFORE: _STATE})
-        .over(events, hot)
+        .over(records, hot, untie=lambda rows: latest_per_key(rows, [*keys, event_time], [layout.arrival]))
         .where(~state.eqNullSafe(F.col(_BEFORE)))
         .select(*keys, event_time, _STATE)
     )
@@ -58,25 +58,27 @@ def apply_backdated(history: DataFrame, feed: DataFrame, layout: FeedLayout, eve
     records = feed.where(has_key([*keys, event_time])).select(
         *keys,
         *order,
-        utc_day(event_time).cast("string").alias(_DAY),
+        utc_day(event_time).alias(_DAY),
         F.struct(*values, layout.is_delete().alias(DELETED)).alias(_STATE),
     )
-    stored_days = history.where(has_key(keys)).select(*keys, F.explode(F.array(START, END)).alias(_DAY))
-    # One row per key and day, so the calendar bounds the window.
-    days = latest_per_key(records.unionByName(stored_days, allowMissingColumns=True), [*keys, _DAY], order)
-    by_day = Window.partitionBy(*keys).orderBy(_DAY)
-
-    added = (
-        days.withColumn(END, F.lead(_DAY, 1, OPEN_END).over(by_day))
-        .where(~F.col(_STATE)[DELETED])
-        .select(*keys, f"{_STATE}.*", F.col(_DAY).alias(START), END)
-    )
-    cuts = (
-        days.withColumn(_CHANGE_DAY, F.when(F.col(_STATE).isNotNull(), F.col(_DAY)))
-        .withColumn(_AFTER, F.coalesce(_CHANGE_DAY, nearest_after(_CHANGE_DAY, by_day)))
-        .where(F.col(_AFTER).isNotNull())
-        .select(*keys, F.col(_DAY).alias(START), _AFTER)
+    borders = F.explode(F.array(F.to_date(START), F.to_date(END)))
+    stored_days = history.where(has_key(keys)).select(*keys, borders.alias(_DAY))
+    days = latest_per_day(records.unionByName(stored_days, allowMissingColumns=True), keys, _DAY, order)
+    by_day, is_change = Window.partitionBy(*keys).orderBy(_DAY), F.isnotnull(_STATE)
+    # Both results come from this one pass. Days after a key's last change are of no use to either.
+    upcoming = checkpoint(
+        days.withColumn(_CHANGE_DAY, F.when(is_change, F.col(_DAY)))
+        .select(
+            *keys,
+            _STATE,
+            F.col(_DAY).cast("string").alias(START),
+            F.coalesce(F.lead(_DAY).over(by_day).cast("string"), F.lit(OPEN_END)).alias(END),
+            F.coalesce(_CHANGE_DAY, nearest_after(_CHANGE_DAY, by_day)).cast("string").alias(_AFTER),
+        )
+        .where(F.isnotnull(_AFTER))
     )
+    added = upcoming.where(~F.col(_STATE)[DELETED]).select(*keys, f"{_STATE}.*", START, END)
+    cuts = upcoming.select(*keys, START, _AFTER)
     shortened = lookup(history, cuts, [*keys, START]).withColumn(END, F.least(END, _AFTER))
     return shortened.select(*history.columns).unionByName(added.select(*history.columns))
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from annals.functions.dates import Day, shift_within
 from annals.functions.versions import has_key
+from annals.operators.skew import gather_by_key
 
 DELETED = "deleted__"
 RUN_DATE = "run_date__"
@@ -62,9 +63,9 @@ class FeedLayout:
         return latest_per_key(self._records(feed), self.keys, [ARRIVAL])
 
     def daily_changes(self, feed: DataFrame, day: str) -> DataFrame:
-        """The last record of every key on each value of the date column ``day``."""
+        """The last record of every key on each value of the date column ``day``, partitioned by key."""
         records = self._records(feed, F.col(day).alias(RUN_DATE))
-        return latest_per_key(records, [*self.keys, RUN_DATE], [ARRIVAL])
+        return latest_per_day(records, self.keys, RUN_DATE, [ARRIVAL])
 
     def _records(self, feed: DataFrame, *extra: Column) -> DataFrame:
         return feed.where(has_key(self.keys)).select(
@@ -82,21 +83,27 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     This is an aggregate, so each task hands on one row per key however many it reads.
     """
-    ranked = [*order, *[name for name in rows.columns if name not in (*keys, *order)]]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*ranked)).alias(_ROW))
-    return latest.select(*[name if name in keys else F.col(_ROW)[name].alias(name) for name in rows.columns])
+    row = F.struct(*[name for name in rows.columns if name not in keys])
+    latest = rows.groupBy(*keys).agg(F.max_by(row, F.struct(*order)).alias(_ROW))
+    return latest.select(*keys, f"{_ROW}.*").select(*rows.columns)
+
+
+def latest_per_day(rows: DataFrame, keys: Sequence[str], day: str, order: Sequence[str]) -> DataFrame:
+    """The greatest row of each key and day, partitioned by key.
+
+    The calendar bounds what is left of a key, so windows over the result are safe for any key.
+    """
+    return gather_by_key(rows, keys, lambda part: latest_per_key(part, [*keys, day], order))
 
 
 def agree_per_key(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
     """One row per key, with ``conflicting__`` telling whether its rows differ in a ``compared`` column."""
-    others = [name for name in rows.columns if name not in (*keys, *compared)]
     content = F.struct(*compared)
+    others = [F.max_by(name, content).alias(name) for name in rows.columns if name not in (*keys, *compared)]
     agreed = rows.groupBy(*keys).agg(
-        F.max(F.struct(*compared, *others)).alias(_ROW),
-        (F.min(content) != F.max(content)).alias(CONFLICTING),
+        F.max(content).alias(_ROW), (F.min(content) != F.max(content)).alias(CONFLICTING), *others
     )
-    columns = [name if name in keys else F.col(_ROW)[name].alias(name) for name in rows.columns]
-    return agreed.select(*columns, CONFLICTING)
+    return agreed.select("*", f"{_ROW}.*").select(*rows.columns, CONFLICTING)
 
 
 def diff_extracts(

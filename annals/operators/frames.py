@@ -1,11 +1,11 @@
-"""Small constant DataFrames, and the calendar of a large one."""
+"""Small helpers for building DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +23,14 @@ def constant_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def opaque(value: Column) -> Column:
+    """The value as a column that the optimizer cannot look into; use it directly in ``withColumn``.
+
+    A plain column would be copied into every later filter and computed there again, or folded if constant.
+    """
+    return F.explode(F.array(value))
+
+
 def distinct_days(rows: DataFrame, day: str) -> list[str]:
     """The days that occur in a date column, ascending. The list is bounded by the calendar."""
     days = rows.select(day).dropna().distinct().select(F.col(day).cast("string"))

@@ -1,7 +1,6 @@
 """Finding and mending damage in a stored history.
 
-Each operator first reduces a key's rows to one per start day. That aggregate absorbs hot keys and repeated
-rows, and the calendar bounds the windows that follow.
+Each operator first reduces a key's rows to one per start day, so the calendar bounds the windows that follow.
 """
 
 from __future__ import annotations
@@ -12,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, OPEN_END, START, has_key, has_length, is_open, value_columns
-from annals.operators.feeds import latest_per_key
-from annals.operators.skew import find_hot_keys, lookup
+from annals.operators.skew import find_hot_keys, gather_by_key, lookup
+from annals.operators.timeline import leading_versions
 
 MERGED_ROWS = "merged_rows"
+DISTINCT_ROWS = "distinct_rows__"
 
 _COPIES = "copies__"
 
@@ -27,13 +27,13 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     another) and ``gap`` (stretches of uncovered days). Rows without a key are only counted, as ``null_id``.
     """
     starts = (
-        _with_copies(history)
+        count_intervals(history, keys)
         .groupBy(*keys, has_length().alias("covers__"), F.to_date(START).alias(START))
         .agg(
-            F.count("*").alias("rows__"),
+            F.sum(DISTINCT_ROWS).alias("rows__"),
             F.sum(_COPIES).alias(_COPIES),
-            F.count_if(is_open()).alias("open__"),
-            F.count_if(F.col(START) > F.col(END)).alias("backwards__"),
+            F.sum(F.when(is_open(), F.col(DISTINCT_ROWS))).alias("open__"),
+            F.sum(F.when(F.col(START) > F.col(END), F.col(DISTINCT_ROWS))).alias("backwards__"),
             F.max(F.to_date(END)).alias(END),
         )
     )
@@ -41,7 +41,7 @@ def audit_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_start = Window.partitionBy(*keys).orderBy("covers__", START)
     covers, rows, reached = F.col("covers__"), F.col("rows__"), F.col("reached__")
     placed = starts.withColumns(
-        {"reached__": _reached(F.when(covers, F.col(END)), by_start), "next__": F.lead(START).over(by_start)}
+        {"reached__": reached_before(F.when(covers, F.col(END)), by_start), "next__": F.lead(START).over(by_start)}
     )
     overlaps = (rows > 1) | (reached > F.col(START)) | (F.col("next__") < F.col(END))
     issues = {
@@ -64,10 +64,8 @@ def repair_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     Rows without key or length go. Of versions that start together the greatest stays, and a version that
     runs into the next one is cut off there.
     """
-    usable = history.where(has_key(keys) & has_length())
-    kept = latest_per_key(usable, [*keys, START], [END, *value_columns(history, keys)])
     next_start = F.lead(START, 1, OPEN_END).over(Window.partitionBy(*keys).orderBy(START))
-    return kept.withColumn(END, F.least(END, next_start))
+    return leading_versions(history, keys).withColumn(END, F.least(END, next_start))
 
 
 def removed_by_repair(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,8 +79,9 @@ def removed_by_repair(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         .when(wins, "repeated_row")
         .otherwise("same_start")
     )
+    distinct = history.groupBy(*history.columns).agg(F.count("*").alias(_COPIES))
     return (
-        lookup(_with_copies(history), winners, on, find_hot_keys(history, on))
+        lookup(distinct, winners, on, find_hot_keys(history, on))
         .select(*history.columns, reason.alias("reason"), (F.col(_COPIES) - wins.cast("long")).alias("copies"))
         .where(F.col("copies") > 0)
     )
@@ -93,34 +92,46 @@ def merge_equal_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Rows without key or length pass through.
     """
-    mergeable = has_key(keys) & has_length()
-    merged = merge_intervals(history.where(mergeable), [*keys, *value_columns(history, keys)])
-    return history.where(~mergeable).withColumn(MERGED_ROWS, F.lit(1).cast("long")).unionByName(merged)
+    mergeable, group = has_key(keys) & has_length(), [*keys, *value_columns(history, keys)]
+    counted = history.withColumn(MERGED_ROWS, F.lit(1).cast("long"))
+    starts = gather_by_key(counted.where(mergeable), group, lambda rows: _longest_per_start(rows, group))
+    return counted.where(~mergeable).unionByName(_stretches(starts, group))
+
+
+def count_intervals(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's distinct intervals, with the ``distinct_rows__`` that have it, partitioned by key."""
+    interval, values = [*keys, START, END], value_columns(history, keys)
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*interval, *values)
+            .agg(F.max(DISTINCT_ROWS).alias(DISTINCT_ROWS), F.sum(_COPIES).alias(_COPIES))
+            .groupBy(*interval)
+            .agg(F.sum(DISTINCT_ROWS).alias(DISTINCT_ROWS), F.sum(_COPIES).alias(_COPIES))
+            .withColumns(dict.fromkeys(values, F.lit(None)))
+        )
+
+    single = history.withColumns(dict.fromkeys((DISTINCT_ROWS, _COPIES), F.lit(1).cast("long")))
+    return gather_by_key(single, keys, count).drop(*values)
+
+
+def _longest_per_start(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    longest = F.max(F.to_date(END)).cast("string")
+    return rows.groupBy(*group, START).agg(longest.alias(END), F.sum(MERGED_ROWS).alias(MERGED_ROWS))
 
 
-def merge_intervals(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The unbroken stretches of days that each group's intervals cover, and the ``merged_rows`` in each."""
+def _stretches(starts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The unbroken stretches of days that each group's intervals cover."""
     by_start = Window.partitionBy(*group).orderBy(START)
-    begins_stretch = F.coalesce(_reached(F.col(END), by_start) < F.col(START), F.lit(True))
     return (
-        rows.groupBy(*group, F.to_date(START).alias(START))
-        .agg(F.max(F.to_date(END)).alias(END), F.count("*").alias(MERGED_ROWS))
-        .withColumn("begins__", begins_stretch)
-        .withColumn("stretch__", F.count_if("begins__").over(by_start))
+        starts.withColumn("after_gap__", reached_before(F.col(END), by_start) < F.col(START))
+        .withColumn("stretch__", F.count_if("after_gap__").over(by_start))
         .groupBy(*group, "stretch__")
-        .agg(
-            F.min(START).cast("string").alias(START),
-            F.max(END).cast("string").alias(END),
-            F.sum(MERGED_ROWS).alias(MERGED_ROWS),
-        )
+        .agg(F.min(START).alias(START), F.max(END).alias(END), F.sum(MERGED_ROWS).alias(MERGED_ROWS))
         .drop("stretch__")
     )
 
 
-def _with_copies(history: DataFrame) -> DataFrame:
-    return history.groupBy(*history.columns).agg(F.count("*").alias(_COPIES))
-
-
-def _reached(end: Column, by_start: WindowSpec) -> Column:
+def reached_before(end: Column, by_start: WindowSpec) -> Column:
     """The greatest end among the earlier rows of the window."""
     return F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))

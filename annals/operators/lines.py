@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from annals.functions.text import cell_text, is_blank, read_cell, split_fields
+from annals.functions.text import is_blank, read_cell, split_cells
 from annals.functions.versions import has_key
 from annals.operators.feeds import CONFLICTING, agree_per_key
+from annals.operators.frames import opaque
 from annals.operators.skew import lookup
 from annals.storage.scratch import checkpoint
 
@@ -22,8 +23,7 @@ RECORD = "record"
 REASON = "reason"
 BAD_COLUMNS = "bad_columns"
 
-_DIGEST_WORDS = 8
-_HEX_DIGITS_PER_WORD = 8
+_FINGERPRINT_WORDS = 4
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
@@ -66,7 +66,7 @@ def check_headers(lines: DataFrame, schema: T.StructType, separator: str) -> Dat
     """
     is_header = F.col("line_no") == 1
     expected = F.lit([name.lower() for name in schema.names])
-    found = F.transform(split_fields(F.col(LINE), separator), lambda name: F.lower(F.trim(cell_text(name))))
+    found = F.transform(split_cells(F.col(LINE), separator), lambda name: F.lower(F.trim(name)))
     status = (
         F.when(found == expected, "ok")
         .when(F.sort_array(found) == F.sort_array(expected), "reordered")
@@ -113,21 +113,12 @@ def replaced_files(lines: DataFrame, slot: Sequence[str]) -> DataFrame:
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """For each file, the first one with the same lines in the same order.
 
-    A file's fingerprint is the word-wise sum of the SHA-256 digests of its numbered lines. Sums can be
-    taken in any order, so no file has to be sorted or gathered in one place.
+    A file's fingerprint combines 256 bits of hash for each numbered line by exclusive or. That can be done
+    in any order, so no file has to be sorted or gathered in one place.
     """
-    digests = lines.select("file_id", F.sha2(F.concat_ws(":", "line_no", LINE), 256).alias("digest"))
-    words = [
-        F.conv(F.substring("digest", 1 + index * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD), 16, 10)
-        for index in range(_DIGEST_WORDS)
-    ]
-    files = checkpoint(
-        digests.groupBy("file_id").agg(
-            F.count("*").alias("total_lines"),
-            F.concat_ws(" ", *[F.sum(word.cast("long").cast("decimal(20)")) for word in words]).alias("fingerprint"),
-        )
-    )
+    words = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", LINE)) for seed in range(_FINGERPRINT_WORDS)]
     content = ["total_lines", "fingerprint"]
+    files = checkpoint(lines.groupBy("file_id").agg(F.count("*"), F.array(*words)).toDF("file_id", *content))
     firsts = files.groupBy(*content).agg(F.min("file_id").alias("first_file_id"))
     is_duplicate = F.col("first_file_id") != F.col("file_id")
     return lookup(files, firsts, content).select(
@@ -136,22 +127,22 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
-    fields, cells, record = F.col("fields__"), F.col("cells__"), F.col(RECORD)
-    texts = [cell_text(F.get(fields, index)).alias(name) for index, name in enumerate(schema.names)]
+    cells = {name: F.get("cells__", index) for index, name in enumerate(schema.names)}
     typed = [read_cell(cells[field.name], field.dataType).alias(field.name) for field in schema]
-    unreadable = F.concat_ws(
-        ",", *[F.when(cells[name].isNotNull() & record[name].isNull(), name) for name in schema.names]
-    )
+    unreadable = [
+        F.when(F.isnull(F.col(RECORD)[field.name]) & (cells[field.name] != ""), field.name)
+        for field in schema
+        if field.dataType != T.StringType()
+    ]
     reason = (
-        F.when(F.size(fields) < len(schema), "too_few_fields")
-        .when(F.size(fields) > len(schema), "too_many_fields")
+        F.when(F.size("cells__") < len(schema), "too_few_fields")
+        .when(F.size("cells__") > len(schema), "too_many_fields")
         .when(F.col(BAD_COLUMNS) != "", "unreadable_cell")
     )
     return (
-        lines.withColumn("fields__", _once(split_fields(F.col(LINE), separator)))
-        .withColumn("cells__", _once(F.struct(*texts)))
-        .withColumn(RECORD, _once(F.struct(*typed)))
-        .withColumn(BAD_COLUMNS, unreadable)
+        lines.withColumn("cells__", opaque(split_cells(F.col(LINE), separator)))
+        .withColumn(RECORD, opaque(F.struct(*typed)))
+        .withColumn(BAD_COLUMNS, F.concat_ws(",", *unreadable))
         .select(
             *lines.columns,
             RECORD,
@@ -159,8 +150,3 @@ def _parse(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
             F.when(reason == "unreadable_cell", F.col(BAD_COLUMNS)).alias(BAD_COLUMNS),
         )
     )
-
-
-def _once(value: Column) -> Column:
-    """The value, computed once per row. The optimizer would copy a plain column into every later filter."""
-    return F.explode(F.array(value))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -44,12 +44,19 @@ class OrderedScan:
     before: Mapping[str, str] = field(default_factory=dict)
     after: Mapping[str, str] = field(default_factory=dict)
 
-    def over(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
-        """Add the columns to ``rows``. Ordinary keys take one window; hot keys are scanned in slices."""
+    def over(
+        self, rows: DataFrame, hot: HotKeys, untie: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Add the columns to ``rows``. Ordinary keys take one window; hot keys are scanned in slices.
+
+        ``untie`` is an aggregate that first removes ties. For ordinary keys it shares the window's shuffle.
+        """
+        ordinary = rows.where(~hot.matches()) if hot else rows
+        scanned = self._within(untie(ordinary.repartition(*self.keys)) if untie else ordinary, self.keys)
         if not hot:
-            return self._within(rows, self.keys)
-        ordinary = self._within(rows.where(~hot.matches()), self.keys)
-        return ordinary.unionByName(self._in_slices(rows.where(hot.matches())))
+            return scanned
+        large = rows.where(hot.matches())
+        return scanned.unionByName(self._in_slices(untie(large) if untie else large))
 
     def _within(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
         window = Window.partitionBy(*group).orderBy(*self.order)

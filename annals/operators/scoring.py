@@ -10,8 +10,9 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annals.storage.scratch import checkpoint
+
 _HASHED_FEATURES = 1 << 12
-_RIDGE_PENALTY = 1.0
 _MAX_ITERATIONS = 50
 _TOLERANCE = 1e-4
 
@@ -20,26 +21,30 @@ def score_chance(rows: DataFrame, features: Mapping[str, Column], label: Column)
     """Add the ``probability`` that ``label`` is 1, by logistic regression on the rows where it is not null.
 
     Text features are categories. They are hashed into a vector of fixed width, so no vocabulary is
-    collected and unseen values are harmless. A null feature contributes nothing. Numbers must be finite,
-    and should be of about unit size.
+    collected and unseen values are harmless. A null feature contributes nothing. Numbers must be finite.
+
+    Equal examples are counted first and then weighted. With coarsely graded numbers, the table is thus
+    scanned once, and the solver iterates over a far smaller one.
     """
     names = {f"{name}__": feature for name, feature in features.items()}
     hasher = FeatureHasher(inputCols=list(names), outputCol="features__", numFeatures=_HASHED_FEATURES)
-    vectors = hasher.transform(rows.withColumns({**names, "label__": label.cast("double")}))
-    training = vectors.where(F.isnotnull("label__")).select("features__", "label__")
+    described = rows.withColumns({**names, "label__": label.cast("double")})
+    examples = checkpoint(described.dropna(subset="label__").groupBy(*names, "label__").count())
 
-    examples, positives = training.agg(F.count("*"), F.count_if(F.col("label__") == 1)).first()
-    if positives in (0, examples):
-        return rows.withColumn("probability", F.lit((positives + 1) / (examples + 2)))
+    outcomes = dict(examples.groupBy("label__").sum("count").collect())
+    total = sum(outcomes.values())
+    if len(outcomes) < 2:
+        return rows.withColumn("probability", F.lit((outcomes.get(1, 0) + 1) / (total + 2)))
 
     model = LogisticRegression(
         featuresCol="features__",
         labelCol="label__",
-        regParam=_RIDGE_PENALTY / examples**0.5,
+        weightCol="count",
+        regParam=total**-0.5,
         maxIter=_MAX_ITERATIONS,
         tol=_TOLERANCE,
-    ).fit(training)
-    return vectors.select(*rows.columns, _chance(model, F.col("features__")).alias("probability"))
+    ).fit(hasher.transform(examples))
+    return hasher.transform(described).select(*rows.columns, _chance(model, F.col("features__")).alias("probability"))
 
 
 def _chance(model: LogisticRegressionModel, sparse_vector: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, START, has_key, is_open
@@ -49,22 +49,23 @@ def dominant_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
     """Every non-null key with at least ``share`` of the rows, none with under half of that, and its
     ``estimated_rows``, which are off by at most ``share / 10`` of all rows.
 
-    Tasks fill frequent-items sketches, which are merged in two stages. No key is shuffled.
+    Each task fills a frequent-items sketch of bounded size. Only those are shuffled, in a fixed number of
+    groups, and the counts of each group's leading keys are added up.
     """
-    tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    partial = (
+    leading = math.ceil(20 / share)
+    groups = (
         rows.where(F.col(key).isNotNull())
         .select(F.col(key).alias("item"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count("*").alias("rows"))
-    )
-    merged = partial.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows")
+        .agg(F.expr(f"approx_top_k(item, {leading}, {4 * leading})").alias("leading"), F.count("*").alias("rows"))
     )
     return (
-        merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
-        .where(F.col("count") >= 0.75 * share * F.col("rows"))
-        .select(F.col("item").alias(key), F.col("count").alias("estimated_rows"))
+        groups.withColumn("all_rows", F.sum("rows").over(Window.partitionBy()))
+        .select("all_rows", F.inline("leading"))
+        .groupBy(F.col("item").alias(key), "all_rows")
+        .agg(F.sum("count").alias("estimated_rows"))
+        .where(F.col("estimated_rows") >= 0.75 * share * F.col("all_rows"))
+        .drop("all_rows")
     )
 
 

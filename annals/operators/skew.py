@@ -1,23 +1,25 @@
-"""Finding keys that are too large for one task, and joining on them anyway.
+"""Finding keys that are too large for one task, and working with them anyway.
 
-Adaptive execution splits a skewed join only when both inputs come straight out of a shuffle. The joins in
-this library have an aggregate on one side, so they spread their hot keys themselves.
+Adaptive execution splits a skewed join only when both inputs come straight out of a shuffle, and never a
+window. The operators of this library therefore look for hot keys themselves and give them a plan of their
+own, while all other keys take the cheapest plan there is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HOT_KEY_ROWS_SETTING = "spark.annals.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS_SETTING = "spark.annals.minHotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 5_000
 
-_SAMPLED_ROWS_PER_PIECE = 50
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_PARTITION = 4
 _SALT = "salt__"
 
@@ -42,35 +44,40 @@ class HotKeys:
         return HotKeys(columns, self.pieces_by_hash)
 
     def matches(self) -> Column:
-        """True for the rows of hot keys."""
+        """True for the rows of hot keys, and false for all others."""
         return _key_hash(self.columns).isin(list(self.pieces_by_hash))
 
     def pieces(self) -> Column:
         """The number of pieces for the row's key: 1 unless it is hot."""
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in self.pieces_by_hash.items())
-        return F.when(self.matches(), F.expr(f"map({entries})")[_key_hash(self.columns)]).otherwise(1)
+        hashes_by_pieces = defaultdict(list)
+        for key_hash, count in self.pieces_by_hash.items():
+            hashes_by_pieces[count].append(key_hash)
+        choices = [F.when(_key_hash(self.columns).isin(hashes), count) for count, hashes in hashes_by_pieces.items()]
+        return F.coalesce(*choices, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate from a thin sample of the key columns which keys exceed ``spark.annals.hotKeyRows`` rows.
+    """Estimate, from a sample of the key columns, which keys are larger than an average shuffle partition.
 
-    The null key counts like any other. At most four keys per shuffle partition are listed, largest
-    first, so a key that is left out holds under a quarter of an average partition.
+    So there are never more hot keys than partitions. The null key counts like any other. Keys under
+    ``spark.annals.minHotKeyRows`` rows are not worth the trouble.
     """
     settings = rows.sparkSession.conf
-    piece_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    most = _PIECES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    sampled_per_piece = min(piece_rows, _SAMPLED_ROWS_PER_PIECE)
-    columns = rows.select(*keys).schema.fields
-    largest = (
-        rows.sample(sampled_per_piece / piece_rows, seed=0)
-        .groupBy(_key_hash(columns))
-        .count()
-        .where(F.col("count") > sampled_per_piece)
-        .orderBy(F.desc("count"))
-        .take(most)
-    )
-    return HotKeys(columns, {key: min(math.ceil(count / sampled_per_piece), most) for key, count in largest})
+    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    sample = rows.select(*keys).sample(least_sampled / least_rows, seed=0)
+    columns = sample.schema.fields
+    sizes = sample.select(_key_hash(columns).alias("key")).rollup("key").count().where(f"count > {least_sampled}")
+    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
+    partition_rows = largest.pop(None, 0) / partitions
+    # Powers of two keep the number of different piece counts, and so the expression for them, small.
+    pieces = {
+        key: _PIECES_PER_PARTITION << math.ceil(math.log2(count / partition_rows))
+        for key, count in largest.items()
+        if count > partition_rows
+    }
+    return HotKeys(columns, pieces)
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
@@ -89,6 +96,20 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKey
     return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], "left").drop(_SALT)
 
 
+def reduce_hot_keys(rows: DataFrame, hot: HotKeys, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Shrink the hot keys with the aggregate ``reduce``, such as to a row per day. Other rows pass unshuffled."""
+    return rows.where(~hot.matches()).unionByName(reduce(rows.where(hot.matches()))) if hot else rows
+
+
+def gather_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce(rows)``, partitioned by key, so that the windows and joins that follow need no shuffle.
+
+    ``reduce`` is an aggregate that leaves a bounded number of rows per key and may be applied twice. Hot
+    keys go through it before they are gathered in one task. All other rows are shuffled just once.
+    """
+    return reduce(reduce_hot_keys(rows, find_hot_keys(rows, keys), reduce).repartition(*keys))
+
+
 def _key_hash(columns: Sequence[T.StructField]) -> Column:
     # Equal numbers of different widths hash differently, so both sides of a join use one type.
     return F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in columns])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from annals.functions.dates import Day, iso_day
 from annals.functions.versions import END, OPEN_END, START, has_key, has_length, in_force, is_open, value_columns
-from annals.operators.feeds import Flags, latest_per_key
+from annals.operators.feeds import Flags, latest_per_day, latest_per_key
 from annals.operators.ordering import nearest_after, nearest_before
 from annals.operators.skew import find_hot_keys, lookup
 
@@ -44,6 +44,12 @@ def as_of(history: DataFrame, keys: Sequence[str], day: Day) -> DataFrame:
     return _winners(history.where(in_force(day)), keys)
 
 
+def leading_versions(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The versions that count on their own first day, partitioned by key. No other version ever counts."""
+    usable = history.where(has_key(keys) & has_length())
+    return latest_per_day(usable, keys, START, [END, *value_columns(history, keys)])
+
+
 def diff_between(history: DataFrame, keys: Sequence[str], old_day: Day, new_day: Day) -> DataFrame:
     """The keys added, removed or changed between two days, with their ``old_`` and ``new_`` values."""
     values = value_columns(history, keys)
@@ -99,49 +105,62 @@ def to_change_feed(history: DataFrame, keys: Sequence[str], flags: Flags = Flags
     )
 
 
-def versions_on(probes: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add the version in force to ``probes``, which has a few rows at most per key and date ``day``.
+def point_in_time_join(
+    facts: DataFrame, history: DataFrame, keys: Sequence[str], day: str, drop_copies: bool = False
+) -> DataFrame:
+    """Add to each fact the version that is in force on its date ``day``.
 
-    ``version__`` is a struct of its dates and values, or null. ``coverage__`` is ``in_force`` or says why
-    there is none: ``unknown_key``, ``before_first``, ``in_gap`` or ``after_last``.
+    ``version__`` is a struct of the version's dates and values, or null. ``coverage__`` is ``in_force`` or
+    says why there is none: ``unknown_key``, ``before_first``, ``in_gap``, ``after_last``, or null for a null
+    key or day. No fact is lost or multiplied, except that ``drop_copies`` keeps one of identical facts.
 
-    Probes and versions are merged into one sorted sequence per key, so no probe is paired with versions
-    of other days.
+    Facts and versions are merged into one sorted sequence per key, so no fact is paired with versions of
+    other days. Of a hot key only the distinct days are merged, and its facts then look up their day.
     """
-    spans = _effective_spans(history, keys).select(
+    hot, spans = find_hot_keys(facts, keys), _effective_spans(history, keys)
+    if not hot:
+        return _merge(facts, spans, keys, day, drop_copies)
+    ordinary, large, on = facts.where(~hot.matches()), facts.where(hot.matches()), [*keys, day]
+    days = _merge(large.select(*on).distinct(), spans.where(hot.matches()), keys, day)
+    looked_up = lookup(large.distinct() if drop_copies else large, days, on, hot)
+    return _merge(ordinary, spans, keys, day, drop_copies).unionByName(looked_up)
+
+
+def versions_on(totals: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """:func:`point_in_time_join` for rows whose hot keys have already been reduced to a few rows per day."""
+    return _merge(totals, _effective_spans(history, keys), keys, day)
+
+
+def _merge(facts: DataFrame, spans: DataFrame, keys: Sequence[str], day: str, drop_copies: bool = False) -> DataFrame:
+    marks = spans.select(
         *keys, F.to_date(_FROM).alias(day), F.struct(F.to_date(_UNTIL).alias(_UNTIL), VERSION).alias(_SPAN)
     )
-    spans_first = Window.partitionBy(*keys).orderBy(day, F.isnull(_SPAN))
-    begun, upcoming = F.col("begun__"), F.col("upcoming__")
+    details = [name for name in facts.columns if name not in (*keys, day)] if drop_copies else []
+    is_fact, begun, spans_ahead = F.isnull(_SPAN), F.col("begun__"), F.isnotnull("ahead__")
+    spans_first = Window.partitionBy(*keys).orderBy(day, F.desc("is_span__"), *details)
+    whole_row = F.struct(day, "is_span__", *details)
+    is_copy = F.lag(whole_row).over(spans_first).eqNullSafe(whole_row) if drop_copies else F.lit(False)
     covered = F.col(day) < begun[_UNTIL]
     coverage = (
-        F.when(covered, "in_force")
-        .when(begun.isNull(), F.when(upcoming.isNull(), "unknown_key").otherwise("before_first"))
-        .when(upcoming.isNull(), "after_last")
-        .otherwise("in_gap")
+        F.when(~has_key([*keys, day]), None)
+        .when(covered, "in_force")
+        .when(begun.isNull(), F.when(spans_ahead, "before_first").otherwise("unknown_key"))
+        .when(spans_ahead, "in_gap")
+        .otherwise("after_last")
     )
+    surroundings = {
+        "begun__": nearest_before(_SPAN, spans_first),
+        "ahead__": nearest_after("is_span__", spans_first),
+        "is_copy__": is_copy,
+    }
     return (
-        probes.unionByName(spans, allowMissingColumns=True)
-        .withColumn("begun__", nearest_before(_SPAN, spans_first))
-        .withColumn("upcoming__", nearest_after(_SPAN, spans_first))
-        .where(F.isnull(_SPAN))
-        .select(*probes.columns, F.when(covered, begun[VERSION]).alias(VERSION), coverage.alias(COVERAGE))
+        facts.unionByName(marks.withColumn("is_span__", F.lit(True)), allowMissingColumns=True)
+        .withColumns(surroundings)
+        .where(is_fact & ~F.col("is_copy__"))
+        .select(*facts.columns, F.when(covered, begun[VERSION]).alias(VERSION), coverage.alias(COVERAGE))
     )
 
 
-def point_in_time_join(
-    facts: DataFrame, history: DataFrame, keys: Sequence[str], day: str, drop_copies: bool = False
-) -> DataFrame:
-    """Add the columns of :func:`versions_on` to any number of facts; both are null for a null key or day.
-
-    Each distinct key and day is resolved once. No fact is lost or multiplied, except that ``drop_copies``
-    keeps one of identical facts.
-    """
-    on = [*keys, day]
-    resolved = versions_on(facts.select(*on).where(has_key(on)).distinct(), history, keys, day)
-    return lookup(facts.distinct() if drop_copies else facts, resolved, on, find_hot_keys(facts, on))
-
-
 def _winners(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(candidates.where(has_key(keys)), keys, [START, END, *value_columns(candidates, keys)])
 
@@ -153,19 +172,21 @@ def _fields(struct: str, names: Sequence[str]) -> list[Column]:
 def _effective_spans(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's covered days into disjoint spans, each with the version that counts there.
 
-    Of the versions that start on one day only the greatest can ever count. It does so until it ends or the
-    next one starts. If it ends first, earlier versions that are still running show through again. Only a
+    A version counts until it ends or the next one starts. If it ends first, earlier versions that are still running show through again. Only a
     version that outlasts its successor can do that, so in a sound history the list of them is empty.
     """
     version = F.col(VERSION)
     by_start = Window.partitionBy(*keys).orderBy(START)
     earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        history.where(has_key(keys) & has_length())
-        .groupBy(*keys, START)
-        .agg(F.max(F.struct(START, END, *value_columns(history, keys))).alias(VERSION))
-        .withColumn("next_start__", F.lead(START, 1, OPEN_END).over(by_start))
-        .withColumn("outlasts__", version[END] > F.lead(version[END]).over(by_start))
+        leading_versions(history, keys)
+        .select(
+            *keys,
+            START,
+            F.struct(START, END, *value_columns(history, keys)).alias(VERSION),
+            F.lead(START, 1, OPEN_END).over(by_start).alias("next_start__"),
+            (F.col(END) > F.lead(END).over(by_start)).alias("outlasts__"),
+        )
         .withColumn(_BENEATH, F.collect_list(F.when(F.col("outlasts__"), version)).over(earlier))
     )
 

@@ -130,7 +130,7 @@ class _HistoryLoad(_Load):
         parsed = self._parsed(batch).persist()
         try:
             accepted, rejected = screen_records(parsed, self.table.keys)
-            self._rejects.overwrite(rejected.withColumn("batch", F.lit(batch.name)))
+            self._rejects.insert(rejected.withColumn("batch", F.lit(batch.name)), overwrite=True)
             deleted = self._flags.is_delete() if self._job.flag_exists else F.lit(False)
             changes = accepted.withColumn(DELETED, deleted).drop(self._flags.column)
             self.table.apply(changes, batch.run_date, batch.name)

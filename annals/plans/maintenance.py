@@ -28,7 +28,7 @@ def repair(history: HistoryTable, quarantine: Table) -> None:
     with history.writer() as writer:
         stored = history.read()
         removed = integrity.removed_by_repair(stored, history.keys)
-        quarantine.overwrite(removed.withColumn("after_run", F.lit(history.published_runs())))
+        quarantine.insert(removed.withColumn("after_run", F.lit(history.published_runs())), overwrite=True)
         repaired = integrity.repair_history(stored, history.keys)
         writer.replace("repair", history.clustered(repaired), history.partition_values())
 

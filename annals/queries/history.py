@@ -10,6 +10,7 @@ from annals.functions.numbers import finite
 from annals.functions.versions import END, START
 from annals.operators import counts, dimensions, identity, integrity, previews, timeline
 from annals.operators.feeds import latest_per_key
+from annals.operators.skew import find_hot_keys, reduce_hot_keys
 from annals.operators.timeline import COVERAGE, VERSION
 from annals.queries.lake import (
     MEMBER_EXTRACT,
@@ -109,12 +110,14 @@ def payments_as_was_as_is_report(spark: SparkSession, data_dir: str) -> DataFram
     history = _history(spark, data_dir)
     records = read_table(spark, data_dir, "payments").dropna(subset=PAYMENT_KEY)
     legs = records.select(*PAYMENT_KEY, "seq", F.col("member_id").alias("id"), utc_day("paid_at").alias("day"), "amount")
-    # Totals per payer and day come first, so that a frequent payer meets the history once per day.
-    days = (
-        latest_per_key(legs, PAYMENT_KEY, ["seq"])
-        .groupBy("id", "day")
-        .agg(F.count("*").alias("legs"), F.sum(finite("amount")).alias("amount"))
+
+    def daily_totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id", "day").agg(F.sum("legs").alias("legs"), F.sum("amount").alias("amount"))
+
+    counted = latest_per_key(legs, PAYMENT_KEY, ["seq"]).select(
+        "id", "day", F.lit(1).alias("legs"), finite("amount").alias("amount")
     )
+    days = reduce_hot_keys(counted, find_hot_keys(legs, MEMBER_KEY), daily_totals)
     today = timeline.as_of(history, MEMBER_KEY, RUN_DATE).select("id", _region(F.col("address")).alias("region_now"))
     return (
         timeline.versions_on(days, history, MEMBER_KEY, "day")

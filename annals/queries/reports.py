@@ -100,7 +100,7 @@ def survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("passenger_id") % 5 == 0, "test")
         .otherwise("train")
     )
-    passengers = checkpoint(read_table(spark, data_dir, "passengers").distinct()).withColumn("split", split)
+    passengers = read_table(spark, data_dir, "passengers").distinct().withColumn("split", split)
     label = F.when(F.col("split") == "train", F.col("survived"))
     return score_chance(passengers, _survival_features(), label).select("passenger_id", "split", "probability")
 
@@ -129,14 +129,18 @@ def _census_count(workspace: Workspace, data_dir: str) -> GroupCountConfig:
 
 
 def _survival_features() -> dict[str, Column]:
-    """Sex is tidied of case and spaces. Numbers are damped, so that an absurd one cannot tilt the fit."""
+    """Sex is tidied of case and spaces. Numbers are graded from -1 to 1, so an absurd one cannot tilt the fit."""
+
+    def graded(number: Column, middle: float, spread: float) -> Column:
+        return F.rint(F.tanh((number - middle) / spread) * 10) / 10
+
     sex, travel_class = F.lower(F.trim("sex")), F.col("pclass").cast("string")
     return {
         "sex": sex,
         "class": travel_class,
         "sex_and_class": F.concat_ws("/", sex, travel_class),
         "port": F.col("port"),
-        "age": F.tanh((finite("age") - 30) / 50),
-        "relatives": F.tanh(F.col("relatives") / 8),
-        "fare": F.tanh((F.log1p(finite("fare")) - 3) / 4),
+        "age": graded(finite("age"), 30, 40),
+        "relatives": graded(F.col("relatives"), 0, 8),
+        "fare": graded(F.log1p(finite("fare")), 3, 4),
     }

@@ -45,7 +45,8 @@ def read_lines(folder: Location, header: bool, streaming: bool = False) -> DataF
     reader = folder.spark.readStream.options(**NEVER_EXPIRE_FILES) if streaming else folder.spark.read
     reader = reader.schema(f"{LINE} string").option("recursiveFileLookup", True)
     lines = reader.options(**_WHOLE_LINES).csv(str(folder), header=True) if header else reader.text(str(folder))
-    return lines.where(~is_blank(LINE)).select(F.substring_index(path_below(folder), "/", 1).alias(FILE_NAME), LINE)
+    encoded_name = F.replace(F.substring_index(path_below(folder), "/", 1), F.lit("+"), F.lit("%2B"))
+    return lines.where(~is_blank(LINE)).select(F.url_decode(encoded_name).alias(FILE_NAME), LINE)
 
 
 def header_names(folder: Location, separator: str) -> list[str]:
@@ -54,10 +55,9 @@ def header_names(folder: Location, separator: str) -> list[str]:
 
 
 def path_below(folder: Location) -> Column:
-    """For a row scanned from a file, that file's path relative to ``folder``."""
+    """For a row scanned from a file, that file's percent-encoded path relative to ``folder``."""
     path, prefix = F.col("_metadata.file_path"), f"{folder.encoded_path()}/"
-    encoded = F.substr(path, F.instr(path, prefix) + len(prefix))
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.instr(path, prefix) + len(prefix))
 
 
 def read_delimited(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annals.operators.frames import opaque
 from annals.operators.lines import LINE
 from annals.sources.landing import PROCESSED, move_all
 from annals.storage.locations import Location
@@ -44,12 +45,14 @@ def restore_files(
     """
     line_no, first_record = F.col("line_no"), 1 if header is None else 2
     record_index = F.greatest(line_no - first_record, F.lit(0))
+    texts = F.array(LINE) if header is None else _with_header(record_index, lines_per_part, header)
+    # A constant would be folded out of the sort below, and the writer would then sort in its own way.
     parts = lines.select(
-        drop.cast("string").alias("drop"),
-        _landing_name(name.cast("string")).alias("name"),
+        opaque(drop.cast("string")).alias("drop"),
+        opaque(_landing_name(name.cast("string"))).alias("name"),
         F.floor(record_index / lines_per_part).alias("part"),
         line_no,
-        F.posexplode(F.array(LINE) if header is None else _with_header(record_index, lines_per_part, header)),
+        F.posexplode(texts),
     )
     # All parts of a file but its last are full, so the record limit cuts exactly between parts.
     (

@@ -84,7 +84,6 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table from their schema if it is missing."""
-        self.create_if_missing(rows.schema)
         self.insert(self.clustered(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -92,12 +91,12 @@ class Table:
 
         The table is created if it is missing. ``rows`` must not be read from it.
         """
-        self.create_if_missing(rows.schema)
         self.insert(self.clustered(rows), overwrite=True)
 
     def insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Append or overwrite without a shuffle, for rows that already lie together by partition."""
-        self._check_definition()
+        if not self._checked:
+            self.create_if_missing(rows.schema)
         rows.select(*map(quote_name, self.read().columns)).write.insertInto(self._sql_name, overwrite)
         if rows.sparkSession is not self.spark:
             self.refresh()
