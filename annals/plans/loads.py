@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +16,6 @@ from annals.operators.feeds import DELETED, Flags
 from annals.operators.lines import RECORD, parse_lines, screen_records
 from annals.sources.delimited import FILE_NAME, read_lines
 from annals.sources.landing import Batch, LandingFolder
-from annals.sources.registry import SchemaRegistry
 from annals.sources.schemas import SchemaError, history_feed_schema
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
@@ -63,15 +63,19 @@ class LoadResult:
     table: Table | None = None
 
 
-def run_load(spark: SparkSession, job: LoadJob, registry: SchemaRegistry, run_date: Day) -> LoadResult:
+def run_load(
+    spark: SparkSession, job: LoadJob, schema_named: Callable[[str], T.StructType], run_date: Day
+) -> LoadResult:
     """Load the files that wait in the job's source, and mark them as processed.
 
+    ``schema_named`` resolves the job's schema name: usually :meth:`SchemaRegistry.latest`.
+
     A job with no usable schema, no source folder or an unknown process ends without writing anything. A
     job that was stopped is finished by running it again.
     """
     source = Location(spark, job.source_location)
     try:
-        schema = registry.latest(job.schema_name)
+        schema = schema_named(job.schema_name)
         if not source.exists():
             return _skipped(job, "no_source", f"{source} does not exist")
         if job.process not in _LOADS:

@@ -18,6 +18,8 @@ from annals.storage.publishing import PublishedTable
 from annals.storage.scratch import checkpoint
 from annals.storage.tables import Table
 
+AFTER_RUN = "after_run"
+
 
 def repair(history: HistoryTable, quarantine: Table) -> None:
     """Publish the repaired history, after saving the rows it removes.
@@ -28,7 +30,7 @@ def repair(history: HistoryTable, quarantine: Table) -> None:
     with history.writer() as writer:
         stored = history.read()
         removed = integrity.removed_by_repair(stored, history.keys)
-        quarantine.insert(removed.withColumn("after_run", F.lit(history.published_runs())), overwrite=True)
+        quarantine.insert(removed.withColumn(AFTER_RUN, F.lit(history.published_runs())), overwrite=True)
         repaired = integrity.repair_history(stored, history.keys)
         writer.replace("repair", history.clustered(repaired), history.partition_values())
 

@@ -113,7 +113,7 @@ def load_job_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
             target_db=f"{workspace.database}_{job.target_db}",
             destination=str(workspace.folder / "tables" / job.destination),
         )
-        result = run_load(spark, job, registry, RUN_DATE)
+        result = run_load(spark, job, registry.latest, RUN_DATE)
         report.append((configured.job_id, result.outcome, result.records, result.table and result.table.read().count()))
         # Several jobs share a source, and each of them is to load all of it.
         for batch in landing.processed():
@@ -222,7 +222,7 @@ def _load_drops(
     drops = restore_files(lines, workspace.folder / "sent", F.col("drop_date") if drop is None else drop, name, sender.header)
     for files in drops:
         files.deliver_to(landing)
-        run_load(spark, job, registry, files.label.partition("_")[0])
+        run_load(spark, job, registry.latest, files.label.partition("_")[0])
     if not drops:
-        run_load(spark, job, registry, RUN_DATE)
+        run_load(spark, job, registry.latest, RUN_DATE)
     return spark.table(job.target)

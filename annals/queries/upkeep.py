@@ -18,7 +18,7 @@ def history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after repair, with at most one version per member on any day."""
     workspace = Workspace(spark, "repair")
     history = workspace.stored_history(data_dir)
-    maintenance.repair(history, Table(*workspace.place("quarantine"), ["after_run"]))
+    maintenance.repair(history, Table(*workspace.place("quarantine"), [maintenance.AFTER_RUN]))
     return history.read()
 
 

@@ -33,6 +33,15 @@ class HistoryTable(PublishedTable):
         super().__init__(spark, name, location, partition=END)
         self.keys = list(keys)
 
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, location: str | Location, keys: Sequence[str]) -> HistoryTable:
+        """A history that is already stored. If the catalog does not know it, it is registered from its files."""
+        history = cls(spark, name, location, keys)
+        if not history.exists():
+            stored = spark.read.parquet(str(history.location), mergeSchema=True)
+            history.create_for(stored.drop(START, END).schema)
+        return history
+
     def create_if_missing(self, schema: T.StructType) -> bool:
         created = super().create_if_missing(schema)
         if created:
