@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +28,18 @@ def completeness(rows: DataFrame, group: str, measures: Sequence[str]) -> DataFr
     return long.select(group, "measure", "group_rows", "filled")
 
 
-def cube_with_levels(rows: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by every subset of ``groups``. ``level`` names the subset (or is ``all``), which tells a
-    null group value from a column that was not grouped by."""
+def count_cube(rows: DataFrame, groups: Sequence[str], counts: Mapping[str, Column]) -> DataFrame:
+    """The named ``counts`` by every subset of ``groups``.
+
+    ``level`` names the subset, which tells a null group value from a column that was not grouped by. The
+    level ``all`` has its row even if there is no input. Only the finest counts are copied to the levels.
+    """
+    finest = rows.groupBy(*groups).agg(*[count.alias(name) for name, count in counts.items()])
     level = F.concat_ws("_", *[F.when(F.grouping(name) == 0, name) for name in groups])
-    cube = rows.cube(*groups).agg(*aggregates, F.when(level == "", "all").otherwise(level).alias("level"))
-    return cube.select("level", *cube.columns[:-1])
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts]
+    cube = finest.cube(*groups).agg(*totals, F.when(level == "", "all").otherwise(level).alias("level"))
+    grand_total = rows.sparkSession.range(1).select(F.lit("all").alias("level"))
+    return cube.unionByName(grand_total, allowMissingColumns=True).groupBy("level", *groups).agg(*totals)
 
 
 def daily_counts(history: DataFrame, keys: Sequence[str], first_day: Day, last_day: Day) -> DataFrame:

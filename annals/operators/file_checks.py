@@ -1,0 +1,83 @@
+"""Checks on delivered files, given as their lines: ``file_id``, ``line_no`` from 1, and ``line``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from annals.functions.text import is_blank, split_cells
+from annals.operators.lines import LINE, REASON, RECORD, LineParser
+from annals.operators.skew import lookup
+from annals.storage.scratch import checkpoint
+
+_FINGERPRINT_WORDS = 4
+
+
+def check_headers(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
+    """Compare each file's first line with the schema's names, ignoring case and outer spaces.
+
+    ``status`` is ``ok``, ``reordered`` or ``different``. Files are read by position, so only the first is safe.
+    """
+    is_header = F.col("line_no") == 1
+    expected = F.lit([name.lower() for name in schema.names])
+    found = F.transform(split_cells(F.col(LINE), separator), lambda name: F.lower(F.trim(name)))
+    status = (
+        F.when(found == expected, "ok")
+        .when(F.sort_array(found) == F.sort_array(expected), "reordered")
+        .otherwise("different")
+    )
+    # Grouping by the header text, null for other lines, keeps the large aggregate hash-based.
+    counted = lines.groupBy("file_id", F.when(is_header, F.col(LINE)).alias("header")).agg(
+        F.count_if(~is_header & ~is_blank(LINE)).alias("records")
+    )
+    files = counted.groupBy("file_id").agg(F.max("header").alias(LINE), F.sum("records").alias("records"))
+    missing = F.array_join(F.array_except(expected, found), ",")
+    return files.select("file_id", status.alias("status"), missing.alias("missing_columns"), "records")
+
+
+def control_totals(lines: DataFrame, parser: LineParser, key: str, amount: str) -> DataFrame:
+    """Account for every line of each file, with the distinct keys and the sum of amounts of its good lines."""
+    blank = is_blank(LINE)
+    good = ~blank & F.isnull(REASON)
+    per_key = (
+        parser.parse(lines, keep_blank=True)
+        .groupBy("file_id", F.when(good, F.col(RECORD)[key]).alias("key"))
+        .agg(
+            F.count("*").alias("total_lines"),
+            F.count_if(blank).alias("blank_lines"),
+            F.count_if(good).alias("good_lines"),
+            F.count_if(~blank & ~good).alias("bad_lines"),
+            F.sum(F.when(good, F.col(RECORD)[amount])).alias("amount"),
+        )
+    )
+    return per_key.groupBy("file_id").agg(
+        *[F.sum(name).alias(name) for name in ("total_lines", "blank_lines", "good_lines", "bad_lines")],
+        F.count("key").alias(f"{key}s"),
+        F.sum("amount").alias(f"{amount}_total"),
+    )
+
+
+def replaced_files(lines: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """For each file, whether a later one has ``replaced`` it in its ``slot``, such as its day and name."""
+    files = lines.select("file_id", *slot).distinct()
+    last = files.groupBy(*slot).agg(F.max("file_id").alias("last_file_id"))
+    return lookup(files, last, slot).select("file_id", (F.col("file_id") < F.col("last_file_id")).alias("replaced"))
+
+
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """For each file, the first one with the same lines in the same order.
+
+    A file's fingerprint combines 256 bits of hash for each numbered line by exclusive or. That can be done
+    in any order, so no file has to be sorted or gathered in one place.
+    """
+    words = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", LINE)) for seed in range(_FINGERPRINT_WORDS)]
+    content = ["total_lines", "fingerprint"]
+    files = checkpoint(lines.groupBy("file_id").agg(F.count("*"), F.array(*words)).toDF("file_id", *content))
+    firsts = files.groupBy(*content).agg(F.min("file_id").alias("first_file_id"))
+    is_duplicate = F.col("first_file_id") != F.col("file_id")
+    return lookup(files, firsts, content).select(
+        "file_id", "total_lines", "first_file_id", is_duplicate.alias("is_duplicate")
+    )

@@ -23,8 +23,8 @@ def constant_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def opaque(value: Column) -> Column:
-    """The value as a column that the optimizer cannot look into; use it directly in ``withColumn``.
+def computed_once(value: Column) -> Column:
+    """The value as a column that is computed where it is added; use it directly in ``withColumn`` or ``select``.
 
     A plain column would be copied into every later filter and computed there again, or folded if constant.
     """

@@ -1,21 +1,18 @@
-"""Turning lines of delimited text into typed records, and checking delivered files.
-
-The input has the text in a column ``line``. The file checks also need ``file_id`` and ``line_no``.
-"""
+"""Turning lines of delimited text, in a column ``line``, into typed records."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.text import is_blank, read_cell, split_cells
 from annals.functions.versions import has_key
-from annals.operators.feeds import CONFLICTING, agree_per_key
-from annals.operators.frames import opaque
-from annals.operators.skew import lookup
+from annals.operators.frames import computed_once
+from annals.operators.skew import hot_keys_by_count, lookup
 from annals.storage.scratch import checkpoint
 
 LINE = "line"
@@ -23,130 +20,82 @@ RECORD = "record"
 REASON = "reason"
 BAD_COLUMNS = "bad_columns"
 
-_FINGERPRINT_WORDS = 4
+_CELLS = "cells__"
+_LINES = "lines__"
+_CONFLICTING = "conflicting__"
+
+
+class LineParser:
+    """Reads lines under a schema, by position. One parser serves any number of batches."""
+
+    def __init__(self, schema: T.StructType, separator: str):
+        cells = {name: F.get(_CELLS, index) for index, name in enumerate(schema.names)}
+        unreadable = [
+            F.when(F.isnull(F.col(RECORD)[field.name]) & (cells[field.name] != ""), field.name)
+            for field in schema
+            if field.dataType != T.StringType()
+        ]
+        surplus = F.size(_CELLS) - len(schema)
+        self._cells = split_cells(F.col(LINE), separator)
+        self._record = F.struct(*[read_cell(cells[field.name], field.dataType).alias(field.name) for field in schema])
+        self._bad_columns = F.when(surplus == 0, F.nullif(F.concat_ws(",", *unreadable), F.lit("")))
+        self._reason = (
+            F.when(surplus < 0, "too_few_fields")
+            .when(surplus > 0, "too_many_fields")
+            .when(F.isnotnull(BAD_COLUMNS), "unreadable_cell")
+        )
+
+    def parse(self, lines: DataFrame, keep_blank: bool = False) -> DataFrame:
+        """Drop blank lines, and add ``record``, ``reason`` and ``bad_columns`` to the others.
+
+        ``record`` holds the fields: missing and unreadable ones null, surplus ones dropped. ``reason`` is
+        null for a well-formed line, else ``too_few_fields``, ``too_many_fields`` or ``unreadable_cell``. For
+        the last, ``bad_columns`` names the cells.
+        """
+        return (
+            (lines if keep_blank else lines.where(~is_blank(LINE)))
+            .withColumn(_CELLS, computed_once(self._cells))
+            .withColumn(RECORD, computed_once(self._record))
+            .withColumn(BAD_COLUMNS, self._bad_columns)
+            .select(*lines.columns, RECORD, self._reason.alias(REASON), BAD_COLUMNS)
+        )
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
-    """Drop blank lines, and add ``record``, ``reason`` and ``bad_columns`` to the others.
+@dataclass(frozen=True)
+class ScreenedLines:
+    """One typed record per key, the lines that were held back, and the number of lines behind both."""
 
-    ``record`` holds the fields by position: missing and unreadable ones null, surplus ones dropped.
-    ``reason`` is null for a well-formed line, else ``too_few_fields``, ``too_many_fields`` or
-    ``unreadable_cell``. For the last, ``bad_columns`` names the cells.
-    """
-    return _parse(lines.where(~is_blank(LINE)), schema, separator)
+    accepted: DataFrame
+    rejected: DataFrame
+    line_count: int
 
 
-def screen_records(parsed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split parsed lines into one typed record per key, and the rejected lines.
+def screen_records(parsed: DataFrame, keys: Sequence[str]) -> ScreenedLines:
+    """Decide which parsed lines may be applied to a history. Runs one aggregation, which both results share.
 
     Lines in files have no order to trust. So equal records count once, and all records of a key are
     rejected as ``conflicting_key`` if any two differ. Malformed lines and a ``null_key`` are rejected too.
     """
-    record, well_formed = F.col(RECORD), F.isnull(REASON)
-    records = parsed.where(well_formed).select(f"{RECORD}.*").where(has_key(keys))
-    agreed = agree_per_key(records, keys, [name for name in records.columns if name not in keys])
-
-    parts = {f"key_{index}__": key for index, key in enumerate(keys)}
-    conflicts = agreed.where(CONFLICTING).select(*[F.col(key).alias(part) for part, key in parts.items()], CONFLICTING)
-    keyed = parsed.withColumns({part: record[key] for part, key in parts.items()}).drop(RECORD)
-    reason = F.when(~has_key(list(parts)), "null_key").when(F.col(CONFLICTING), "conflicting_key")
-    rejected = (
-        lookup(keyed, conflicts, list(parts))
-        .withColumn(REASON, F.coalesce(REASON, reason))
-        .where(~well_formed)
-        .drop(*parts, CONFLICTING)
-    )
-    return agreed.where(~F.col(CONFLICTING)).drop(CONFLICTING), rejected
-
-
-def check_headers(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
-    """Compare each file's first line with the schema's names, ignoring case and outer spaces.
-
-    ``status`` is ``ok``, ``reordered`` or ``different``. Files are read by position, so only the first is safe.
-    """
-    is_header = F.col("line_no") == 1
-    expected = F.lit([name.lower() for name in schema.names])
-    found = F.transform(split_cells(F.col(LINE), separator), lambda name: F.lower(F.trim(name)))
-    status = (
-        F.when(found == expected, "ok")
-        .when(F.sort_array(found) == F.sort_array(expected), "reordered")
-        .otherwise("different")
-    )
-    # Grouping by the header text, null for other lines, keeps the large aggregate hash-based.
-    counted = lines.groupBy("file_id", F.when(is_header, F.col(LINE)).alias("header")).agg(
-        F.count_if(~is_header & ~is_blank(LINE)).alias("records")
-    )
-    files = counted.groupBy("file_id").agg(F.max("header").alias(LINE), F.sum("records").alias("records"))
-    missing = F.array_join(F.array_except(expected, found), ",")
-    return files.select("file_id", status.alias("status"), missing.alias("missing_columns"), "records")
-
-
-def control_totals(lines: DataFrame, schema: T.StructType, separator: str, key: str, amount: str) -> DataFrame:
-    """Account for every line of each file, with the distinct keys and the sum of amounts of its good lines."""
-    blank = is_blank(LINE)
-    good = ~blank & F.isnull(REASON)
-    per_key = (
-        _parse(lines, schema, separator)
-        .groupBy("file_id", F.when(good, F.col(RECORD)[key]).alias("key"))
+    # A malformed line has no key, so it conflicts with nothing.
+    key_of_line = {f"key_{index}__": F.when(F.isnull(REASON), F.col(RECORD)[key]) for index, key in enumerate(keys)}
+    lines, on, tally = parsed.withColumns(key_of_line), list(key_of_line), Observation()
+    keyed, conflicting = has_key(on), F.col(_CONFLICTING)
+    verdicts = checkpoint(
+        lines.groupBy(*on)
         .agg(
-            F.count("*").alias("total_lines"),
-            F.count_if(blank).alias("blank_lines"),
-            F.count_if(good).alias("good_lines"),
-            F.count_if(~blank & ~good).alias("bad_lines"),
-            F.sum(F.when(good, F.col(RECORD)[amount])).alias("amount"),
+            F.max(RECORD).alias(RECORD),
+            (F.min(RECORD) != F.max(RECORD)).alias(_CONFLICTING),
+            F.count("*").alias(_LINES),
         )
+        .observe(tally, F.zeroifnull(F.sum(_LINES)).alias(_LINES))
     )
-    return per_key.groupBy("file_id").agg(
-        *[F.sum(name).alias(name) for name in ("total_lines", "blank_lines", "good_lines", "bad_lines")],
-        F.count("key").alias(f"{key}s"),
-        F.sum("amount").alias(f"{amount}_total"),
-    )
-
-
-def replaced_files(lines: DataFrame, slot: Sequence[str]) -> DataFrame:
-    """For each file, whether a later one has ``replaced`` it in its ``slot``, such as its day and name."""
-    files = lines.select("file_id", *slot).distinct()
-    last = files.groupBy(*slot).agg(F.max("file_id").alias("last_file_id"))
-    return lookup(files, last, slot).select("file_id", (F.col("file_id") < F.col("last_file_id")).alias("replaced"))
-
-
-def duplicate_files(lines: DataFrame) -> DataFrame:
-    """For each file, the first one with the same lines in the same order.
-
-    A file's fingerprint combines 256 bits of hash for each numbered line by exclusive or. That can be done
-    in any order, so no file has to be sorted or gathered in one place.
-    """
-    words = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", LINE)) for seed in range(_FINGERPRINT_WORDS)]
-    content = ["total_lines", "fingerprint"]
-    files = checkpoint(lines.groupBy("file_id").agg(F.count("*"), F.array(*words)).toDF("file_id", *content))
-    firsts = files.groupBy(*content).agg(F.min("file_id").alias("first_file_id"))
-    is_duplicate = F.col("first_file_id") != F.col("file_id")
-    return lookup(files, firsts, content).select(
-        "file_id", "total_lines", "first_file_id", is_duplicate.alias("is_duplicate")
-    )
-
-
-def _parse(lines: DataFrame, schema: T.StructType, separator: str) -> DataFrame:
-    cells = {name: F.get("cells__", index) for index, name in enumerate(schema.names)}
-    typed = [read_cell(cells[field.name], field.dataType).alias(field.name) for field in schema]
-    unreadable = [
-        F.when(F.isnull(F.col(RECORD)[field.name]) & (cells[field.name] != ""), field.name)
-        for field in schema
-        if field.dataType != T.StringType()
-    ]
-    reason = (
-        F.when(F.size("cells__") < len(schema), "too_few_fields")
-        .when(F.size("cells__") > len(schema), "too_many_fields")
-        .when(F.col(BAD_COLUMNS) != "", "unreadable_cell")
-    )
-    return (
-        lines.withColumn("cells__", opaque(split_cells(F.col(LINE), separator)))
-        .withColumn(RECORD, opaque(F.struct(*typed)))
-        .withColumn(BAD_COLUMNS, F.concat_ws(",", *unreadable))
-        .select(
-            *lines.columns,
-            RECORD,
-            reason.alias(REASON),
-            F.when(reason == "unreadable_cell", F.col(BAD_COLUMNS)).alias(BAD_COLUMNS),
-        )
+    line_count = tally.get[_LINES]
+
+    conflicts = verdicts.where(keyed & conflicting).select(*on, _CONFLICTING)
+    marked = lookup(lines.drop(RECORD), conflicts, on, hot_keys_by_count(verdicts, on, _LINES, line_count))
+    reason = F.coalesce(REASON, F.when(~keyed, "null_key").when(conflicting, "conflicting_key"))
+    return ScreenedLines(
+        accepted=verdicts.where(keyed & ~conflicting).select(f"{RECORD}.*"),
+        rejected=marked.withColumn(REASON, reason).where(F.isnotnull(REASON)).drop(*on, _CONFLICTING),
+        line_count=line_count,
     )

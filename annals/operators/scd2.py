@@ -16,7 +16,7 @@ from annals.functions.dates import Day, iso_day
 from annals.functions.versions import END, OPEN_END, START, has_key, is_open, same_values, value_columns
 from annals.operators.feeds import DELETED, RUN_DATE, FeedLayout, Flags, diff_extracts
 from annals.operators.frames import distinct_days
-from annals.operators.skew import lookup
+from annals.operators.skew import HotKeys, lookup
 
 # What a run did to a version. The first two stay open, the next two are closed, the last two are new.
 OUTCOME = "outcome__"
@@ -78,15 +78,27 @@ def placeholder_versions(history: DataFrame, facts: DataFrame, keys: Sequence[st
 
 
 def run_outcomes(
-    history: DataFrame, changes: DataFrame, keys: Sequence[str], run_date: Day, overwritten: Sequence[str] = ()
+    history: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    run_date: Day,
+    overwritten: Sequence[str] = (),
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """The open rows of ``history`` as one run leaves them, and its new versions, each with ``outcome__``."""
+    """The open rows of ``history`` as one run leaves them, and its new versions, each with ``outcome__``.
+
+    ``hot`` gives the hot keys of the open rows, if they are already known.
+    """
     steps = changes.withColumns({START: F.lit(iso_day(run_date)), END: F.lit(OPEN_END), _FIRST: F.lit(True)})
-    return _settle(history.where(is_open()), steps, keys, overwritten=overwritten)
+    return _settle(history.where(is_open()), steps, keys, hot, overwritten=overwritten)
 
 
 def replay_outcomes(
-    history: DataFrame, daily_changes: DataFrame, keys: Sequence[str], complete_on: Day | None = None
+    history: DataFrame,
+    daily_changes: DataFrame,
+    keys: Sequence[str],
+    complete_on: Day | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Like :func:`run_outcomes` for many runs. ``outcome__`` relates a row to the stored open rows.
 
@@ -96,7 +108,7 @@ def replay_outcomes(
     if complete_on is not None:
         complete_on = iso_day(complete_on)
         steps = steps.withColumn(_FIRST, F.col(START) == complete_on)
-    return _settle(history.where(is_open()), steps, keys, complete_on=complete_on)
+    return _settle(history.where(is_open()), steps, keys, hot, complete_on=complete_on)
 
 
 def _with_closed_rows(history: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -123,6 +135,7 @@ def _settle(
     open_rows: DataFrame,
     steps: DataFrame,
     keys: Sequence[str],
+    hot: HotKeys | None,
     overwritten: Sequence[str] = (),
     complete_on: str | None = None,
 ) -> DataFrame:
@@ -134,7 +147,7 @@ def _settle(
     tracked = [name for name in values if name not in overwritten]
     first_steps = steps.where(_FIRST).select(*keys, F.struct(*values, DELETED, START, END).alias(_STEP))
     without_step = F.when(has_key(keys), REMOVED).otherwise(AS_IS) if complete_on else AS_IS
-    compared = lookup(open_rows, first_steps, keys).withColumn(
+    compared = lookup(open_rows, first_steps, keys, hot).withColumn(
         OUTCOME,
         F.when(step.isNull(), without_step)
         .when(step[DELETED], REMOVED)

@@ -62,22 +62,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     So there are never more hot keys than partitions. The null key counts like any other. Keys under
     ``spark.annals.minHotKeyRows`` rows are not worth the trouble.
     """
-    settings = rows.sparkSession.conf
-    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    least_rows, partitions = _limits(rows)
     least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     sample = rows.select(*keys).sample(least_sampled / least_rows, seed=0)
     columns = sample.schema.fields
     sizes = sample.select(_key_hash(columns).alias("key")).rollup("key").count().where(f"count > {least_sampled}")
     largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
-    partition_rows = largest.pop(None, 0) / partitions
-    # Powers of two keep the number of different piece counts, and so the expression for them, small.
-    pieces = {
-        key: _PIECES_PER_PARTITION << math.ceil(math.log2(count / partition_rows))
-        for key, count in largest.items()
-        if count > partition_rows
-    }
-    return HotKeys(columns, pieces)
+    sampled_rows = largest.pop(None, 0)
+    return _cut_into_pieces(columns, largest, sampled_rows / partitions)
+
+
+def hot_keys_by_count(counted: DataFrame, keys: Sequence[str], count: str, total: int) -> HotKeys:
+    """Like :func:`find_hot_keys`, for ``total`` rows that have already been counted per key."""
+    least_rows, partitions = _limits(counted)
+    columns = [counted.schema[key] for key in keys]
+    largest = counted.where(F.col(count) > max(least_rows, total / partitions)).select(_key_hash(columns), count)
+    return _cut_into_pieces(columns, dict(largest.collect()), total / partitions)
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
@@ -110,6 +110,23 @@ def gather_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     return reduce(reduce_hot_keys(rows, find_hot_keys(rows, keys), reduce).repartition(*keys))
 
 
+def _limits(rows: DataFrame) -> tuple[int, int]:
+    """The least number of rows of a hot key, and the number of shuffle partitions."""
+    settings = rows.sparkSession.conf
+    least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return least_rows, int(settings.get("spark.sql.shuffle.partitions"))
+
+
+def _cut_into_pieces(columns: Sequence[T.StructField], sizes: Mapping[int, int], partition_rows: float) -> HotKeys:
+    # Powers of two keep the number of different piece counts, and so the expression for them, small.
+    pieces = {
+        key_hash: _PIECES_PER_PARTITION << math.ceil(math.log2(size / partition_rows))
+        for key_hash, size in sizes.items()
+        if size > partition_rows
+    }
+    return HotKeys(columns, pieces)
+
+
 def _key_hash(columns: Sequence[T.StructField]) -> Column:
     # Equal numbers of different widths hash differently, so both sides of a join use one type.
     return F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in columns])

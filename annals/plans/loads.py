@@ -13,15 +13,19 @@ from pyspark.sql import types as T
 
 from annals.functions.dates import Day
 from annals.operators.feeds import DELETED, Flags
-from annals.operators.lines import RECORD, parse_lines, screen_records
+from annals.operators.lines import RECORD, LineParser, screen_records
 from annals.sources.delimited import FILE_NAME, read_lines
 from annals.sources.landing import Batch, LandingFolder
-from annals.sources.schemas import SchemaError, history_feed_schema
+from annals.sources.schemas import SchemaError, history_feed_schema, refuse_reserved
+from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.tables import Table
 
 LOADED = "loaded"
+LOAD_DATE = "load_date"
+
+_REJECTS = "file_name string, line string, reason string, bad_columns string, run_date date, batch string"
 
 log = logging.getLogger(__name__)
 
@@ -64,26 +68,30 @@ class LoadResult:
 
 
 def run_load(
-    spark: SparkSession, job: LoadJob, schema_named: Callable[[str], T.StructType], run_date: Day
+    spark: SparkSession,
+    job: LoadJob,
+    schema_named: Callable[[str], T.StructType],
+    run_date: Day,
+    file_format: FileFormat = PARQUET,
 ) -> LoadResult:
     """Load the files that wait in the job's source, and mark them as processed.
 
-    ``schema_named`` resolves the job's schema name: usually :meth:`SchemaRegistry.latest`.
+    ``schema_named`` resolves the job's schema name: usually :meth:`SchemaRegistry.latest`. A missing target
+    table is created in ``file_format``.
 
     A job with no usable schema, no source folder or an unknown process ends without writing anything. A
     job that was stopped is finished by running it again.
     """
-    source = Location(spark, job.source_location)
     try:
         schema = schema_named(job.schema_name)
-        if not source.exists():
-            return _skipped(job, "no_source", f"{source} does not exist")
-        if job.process not in _LOADS:
-            return _skipped(job, "unknown_process", f"{job.process!r} is none of {', '.join(_LOADS)}")
-        load = _LOADS[job.process](spark, job, schema)
+        if not Location(spark, job.source_location).exists():
+            return _skipped(job, "no_source", f"{job.source_location} does not exist")
+        if job.process not in LOADS:
+            return _skipped(job, "unknown_process", f"{job.process!r} is none of {', '.join(LOADS)}")
+        load = LOADS[job.process](spark, job, schema, file_format)
     except SchemaError as error:
         return _skipped(job, error.status, str(error))
-    return LoadResult(LOADED, sum(LandingFolder(source).consume(run_date, load.take)), load.table)
+    return LoadResult(LOADED, load.run(run_date), load.table)
 
 
 def _skipped(job: LoadJob, outcome: str, why: str) -> LoadResult:
@@ -91,14 +99,19 @@ def _skipped(job: LoadJob, outcome: str, why: str) -> LoadResult:
     return LoadResult(outcome)
 
 
-class _Load(ABC):
-    """Creates the job's table if it is missing, and takes batches into it."""
+class Load(ABC):
+    """A job whose schema is resolved and whose table exists. It can be run any number of times."""
 
     table: Table
 
-    def __init__(self, job: LoadJob, schema: T.StructType):
+    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType):
         self._job = job
-        self._schema = schema
+        self._landing = LandingFolder(Location(spark, job.source_location))
+        self._parser = LineParser(schema, job.value_separator)
+
+    def run(self, run_date: Day) -> int:
+        """Load the waiting files, mark them as processed, and return their number of records."""
+        return sum(self._landing.consume(run_date, self.take))
 
     @abstractmethod
     def take(self, batch: Batch) -> int:
@@ -107,55 +120,49 @@ class _Load(ABC):
     def _lines(self, batch: Batch) -> DataFrame:
         return read_lines(batch.folder, self._job.header_exists)
 
-    def _parsed(self, batch: Batch) -> DataFrame:
-        return parse_lines(self._lines(batch), self._schema, self._job.value_separator)
-
     def _overwrite_counting(self, rows: DataFrame) -> int:
         written = Observation()
         self.table.insert(rows.observe(written, F.count("*").alias("rows")), overwrite=True)
         return written.get["rows"]
 
 
-class _HistoryLoad(_Load):
-    """Applies the sound records to a type-2 history. The other lines go to ``<table>__rejects``."""
+class HistoryLoad(Load):
+    """Applies the sound records to a type-2 history. The other lines go to ``rejects``, a table beside it."""
 
-    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType):
-        super().__init__(job, history_feed_schema(schema))
-        keys = [key.strip().lower() for key in job.primary_key.split(",")]
+    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType, file_format: FileFormat = PARQUET):
+        schema, keys = history_feed_schema(schema), [key.strip().lower() for key in job.primary_key.split(",")]
+        super().__init__(spark, job, schema)
         self._flags = Flags(job.flag_column.lower(), job.insert_flag, job.update_flag, job.delete_flag)
         needed = [*keys, self._flags.column] if job.flag_exists else keys
-        if absent := [name for name in needed if name not in self._schema.names]:
+        if absent := [name for name in needed if name not in schema.names]:
             raise ValueError(f"schema {job.schema_name!r} has no column {absent[0]!r}")
-        self.table = HistoryTable(spark, job.target, job.destination, keys)
-        self.table.create_for(T.StructType([field for field in self._schema if field.name != self._flags.column]))
-        self._rejects = Table(spark, f"{job.target}__rejects", f"{self.table.location}.rejects", ["batch"])
+        self.table = HistoryTable(spark, job.target, job.destination, keys, file_format)
+        self.table.create_for(T.StructType([field for field in schema if field.name != self._flags.column]))
+        self.rejects = Table(spark, f"{job.target}__rejects", f"{self.table.location}.rejects", ["run_date", "batch"])
+        self.rejects.create_if_missing(T.StructType.fromDDL(_REJECTS))
 
     def take(self, batch: Batch) -> int:
-        parsed = self._parsed(batch).persist()
-        try:
-            accepted, rejected = screen_records(parsed, self.table.keys)
-            self._rejects.insert(rejected.withColumn("batch", F.lit(batch.name)), overwrite=True)
-            deleted = self._flags.is_delete() if self._job.flag_exists else F.lit(False)
-            changes = accepted.withColumn(DELETED, deleted).drop(self._flags.column)
-            self.table.apply(changes, batch.run_date, batch.name)
-            return parsed.count()
-        finally:
-            parsed.unpersist()
-
-
-class _FullRefresh(_Load):
+        screened = screen_records(self._parser.parse(self._lines(batch)), self.table.keys)
+        self.rejects.overwrite_partition([batch.run_date, batch.name], screened.rejected)
+        deleted = self._flags.is_delete() if self._job.flag_exists else F.lit(False)
+        changes = screened.accepted.withColumn(DELETED, deleted).drop(self._flags.column)
+        self.table.apply(changes, batch.run_date, batch.name)
+        return screened.line_count
+
+
+class FullRefresh(Load):
     """Replaces the table's content. No record is rejected; cells that cannot be read become null."""
 
-    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType):
-        super().__init__(job, schema)
-        self.table = Table(spark, job.target, job.destination)
+    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType, file_format: FileFormat = PARQUET):
+        super().__init__(spark, job, schema)
+        self.table = Table(spark, job.target, job.destination, file_format=file_format)
         self.table.create_if_missing(schema)
 
     def take(self, batch: Batch) -> int:
-        return self._overwrite_counting(self._parsed(batch).select(f"{RECORD}.*"))
+        return self._overwrite_counting(self._parser.parse(self._lines(batch)).select(f"{RECORD}.*"))
 
 
-class _DatedLoad(_Load):
+class DatedLoad(Load):
     """Adds the records under the run's year, month and day, read as leniently as in a full refresh.
 
     Each file is a partition of its own, so one that is sent again on the same day replaces just itself.
@@ -163,23 +170,24 @@ class _DatedLoad(_Load):
 
     _DAY_COLUMNS = ("load_year", "load_month", "load_day")
 
-    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType):
-        super().__init__(job, schema)
-        self.table = Table(spark, job.target, job.destination, [*self._DAY_COLUMNS, FILE_NAME])
+    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType, file_format: FileFormat = PARQUET):
+        super().__init__(spark, job, schema)
+        self.table = Table(spark, job.target, job.destination, [*self._DAY_COLUMNS, FILE_NAME], file_format)
+        refuse_reserved(schema, [LOAD_DATE, *self.table.partition_by])
         folders = [T.StructField(name, T.StringType()) for name in self.table.partition_by]
-        self.table.create_if_missing(T.StructType([*schema, T.StructField("load_date", T.DateType()), *folders]))
+        self.table.create_if_missing(T.StructType([*schema, T.StructField(LOAD_DATE, T.DateType()), *folders]))
 
     def take(self, batch: Batch) -> int:
-        day = batch.run_date.split("-")
-        sent_again = {partition[-1] for partition in self.table.partitions(day)} & set(batch.folder.names())
-        if sent_again:
+        day, lines = batch.run_date.split("-"), self._lines(batch)
+        if sent_again := {partition[-1] for partition in self.table.partitions(day)} & set(batch.folder.names()):
             # A file without records writes no partition, and so would not replace its earlier one.
-            names = self._lines(batch).select(FILE_NAME).where(F.col(FILE_NAME).isin(sent_again)).distinct()
+            names = lines.select(FILE_NAME).where(F.col(FILE_NAME).isin(sent_again)).distinct()
             now_empty = sent_again - {row[0] for row in names.collect()}
             self.table.drop_partitions([(*day, name) for name in sorted(now_empty)])
         stamps = [F.lit(value).alias(name) for name, value in zip(self._DAY_COLUMNS, day, strict=True)]
-        load_date = F.lit(batch.run_date).cast("date").alias("load_date")
-        return self._overwrite_counting(self._parsed(batch).select(f"{RECORD}.*", load_date, *stamps, FILE_NAME))
+        load_date = F.lit(batch.run_date).cast("date").alias(LOAD_DATE)
+        return self._overwrite_counting(self._parser.parse(lines).select(f"{RECORD}.*", load_date, *stamps, FILE_NAME))
 
 
-_LOADS = {"d": _HistoryLoad, "f": _FullRefresh, "i": _DatedLoad}
+# The kinds of load, by the value of a job's ``process``.
+LOADS = {"d": HistoryLoad, "f": FullRefresh, "i": DatedLoad}

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from annals.operators.counts import group_count
-from annals.operators.lines import RECORD, parse_lines
+from annals.operators.lines import RECORD, LineParser
 from annals.plans.lineage import LineageLog
 from annals.sources.delimited import header_names, read_lines
 from annals.sources.schemas import schema_of
-from annals.storage.exports import delimited_table, write_sorted
+from annals.storage.exports import write_sorted
+from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
 from annals.storage.tables import Table, quote_table
 
@@ -48,7 +49,8 @@ class GroupCountConfig:
         return cls(*required, found.get("enable.lineage", "").lower() == "true", found.get("sideTableLocation"))
 
     def side_table(self, spark: SparkSession) -> Table:
-        return delimited_table(spark, f"{self.table}_agg", self.side_table_location, ",", null_text=_NULL_TEXT)
+        text = delimited_text(",", null_text=_NULL_TEXT)
+        return Table(spark, f"{self.table}_agg", self.side_table_location, file_format=text)
 
     def lineage_table(self, spark: SparkSession) -> Table:
         location = self.side_table_location and f"{self.side_table_location.rstrip('/')}.lineage"
@@ -98,7 +100,7 @@ def export_distinct_sorted(
         raise ValueError(f"the output {output} and the source {source} must not overlap")
     names = columns or header_names(source, ",")
     by_position = schema_of((f"field_{index}", "string") for index in range(len(names)))
-    records = parse_lines(read_lines(source, header=True), by_position, ",").select(f"{RECORD}.*")
+    records = LineParser(by_position, ",").parse(read_lines(source, header=True)).select(f"{RECORD}.*")
     write_sorted(records.distinct().toDF(*names), [sort_column], output)
 
 

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from annals.operators.feeds import FeedLayout
-from annals.operators.lines import LINE, REASON, RECORD, parse_lines
+from annals.operators.lines import LINE, REASON, RECORD, LineParser
 from annals.operators.quality import screen_feed
 from annals.storage.tables import Table
 
 
-def quarantine_lines(lines: DataFrame, schema: T.StructType, separator: str, good: Table, bad: Table) -> None:
+def quarantine_lines(lines: DataFrame, parser: LineParser, good: Table, bad: Table) -> None:
     """Write every non-blank line either typed to ``good``, or unchanged and with its reason to ``bad``."""
-    parsed = parse_lines(lines, schema, separator)
+    parsed = parser.parse(lines)
     origin = [name for name in lines.columns if name != LINE]
     good.overwrite(parsed.where(F.isnull(REASON)).select(*origin, f"{RECORD}.*"))
     bad.overwrite(parsed.where(F.isnotnull(REASON)).drop(RECORD))

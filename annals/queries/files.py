@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END
-from annals.operators import lines
+from annals.operators import file_checks
+from annals.operators.lines import LineParser
 from annals.plans import reports, screening
 from annals.queries.lake import SEPARATOR, Workspace, read_registry, read_table
 from annals.sources.dated_folders import FOLDER, append_to_dated_folders, read_dated_folders
 from annals.sources.delimited import read_delimited, with_file_position
 from annals.sources.line_archive import restore_files
 from annals.sources.schemas import declared_schema
-from annals.storage.exports import delimited_table, write_delimited
+from annals.storage.exports import write_delimited
+from annals.storage.formats import delimited_text
 from annals.storage.scratch import new_folder
 from annals.storage.tables import Table
 
@@ -46,7 +48,7 @@ def schema_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the header of each member file matches the registry's schema."""
     schema = read_registry(spark, data_dir).latest("member_change")
-    return lines.check_headers(read_table(spark, data_dir, "member_lines"), schema, SEPARATOR)
+    return file_checks.check_headers(read_table(spark, data_dir, "member_lines"), schema, SEPARATOR)
 
 
 def payment_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,20 +56,21 @@ def payment_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, schema = Workspace(spark, "line_quarantine"), read_registry(spark, data_dir).latest("payment")
     good, bad = Table(*workspace.place("payments")), Table(*workspace.place("quarantine"))
     delivered = read_table(spark, data_dir, "payment_lines").select("file_id", "line_no", "line")
-    screening.quarantine_lines(delivered, schema, SEPARATOR, good, bad)
+    screening.quarantine_lines(delivered, LineParser(schema, SEPARATOR), good, bad)
     return bad.read()
 
 
 def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and an amount total for each payment file, to reconcile with the sender."""
     delivered = read_table(spark, data_dir, "payment_lines")
-    totals = lines.control_totals(delivered, declared_schema(_PAYMENT_LINE), SEPARATOR, "payment_id", "amount")
-    return lines.replaced_files(delivered, ["drop_date", "file_name"]).join(totals, "file_id")
+    parser = LineParser(declared_schema(_PAYMENT_LINE), SEPARATOR)
+    totals = file_checks.control_totals(delivered, parser, "payment_id", "amount")
+    return file_checks.replaced_files(delivered, ["drop_date", "file_name"]).join(totals, "file_id")
 
 
 def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment files whose content was delivered before, under whatever name or date."""
-    return lines.duplicate_files(read_table(spark, data_dir, "payment_lines"))
+    return file_checks.duplicate_files(read_table(spark, data_dir, "payment_lines"))
 
 
 def dated_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def dated_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_delimited_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as text, one folder per end date, and read it through a table over the folders."""
-    export = delimited_table(*Workspace(spark, "history_export").place("member_history"), SEPARATOR, [END])
+    export = Table(*Workspace(spark, "history_export").place("member_history"), [END], delimited_text(SEPARATOR))
     export.overwrite(read_table(spark, data_dir, "member_history"))
     return export.read()
 

@@ -1,6 +1,7 @@
 """What the queries of :mod:`annals.queries.files` return, as DuckDB SQL."""
 
 from annals.queries.lake_sql import (
+    HISTORY_AS_TEXT,
     LOADABLE_TYPES,
     MEMBER_FIELDS,
     PAYMENT_RECORDS,
@@ -82,8 +83,7 @@ DATED_FOLDER_SCAN = """
         count(DISTINCT payment_id) AS payment_ids, min(seq) AS first_seq, max(seq) AS last_seq
     FROM payments GROUP BY load_date"""
 
-HISTORY_DELIMITED_EXPORT = """
-    SELECT * REPLACE (nullif(name, '') AS name, nullif(address, '') AS address) FROM member_history"""
+HISTORY_DELIMITED_EXPORT = HISTORY_AS_TEXT
 
 TYPED_DELIMITED_EXPORT = f"""
     SELECT * REPLACE (nullif(channel, '') AS channel, nullif(memo, '') AS memo) FROM ({PAYMENTS})"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from annals.operators.feeds import FeedLayout, Flags
 from annals.sources.registry import SchemaRegistry
+from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.scratch import new_folder
@@ -43,12 +44,14 @@ class Workspace:
     def __init__(self, spark: SparkSession, label: str):
         self.spark = spark
         self.folder = new_folder(spark, label)
-        self.database = self.folder.name
-        self.create_database(self.database)
+        self.landing = self.folder / "landing"
+        self.database = self.create_database(self.folder.name)
 
-    def create_database(self, name: str) -> None:
+    def create_database(self, name: str) -> str:
+        """Create a database that lies in this workspace, unless the name is taken. Returns the name."""
         location = quote_text(self.folder / "databases" / name)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {location}")
+        return name
 
     def place(self, table: str) -> tuple[SparkSession, str, Location]:
         """The session, catalog name and location of a table here: the first arguments of every table class."""
@@ -60,9 +63,9 @@ class Workspace:
         self.spark.catalog.createTable(f"{self.database}.{name}", str(location), "parquet")
         return f"{self.database}.{name}"
 
-    def stored_history(self, data_dir: str) -> HistoryTable:
+    def stored_history(self, data_dir: str, file_format: FileFormat = PARQUET) -> HistoryTable:
         """The members' history as a partitioned table that jobs may change."""
-        history = HistoryTable(*self.place("member_history"), MEMBER_KEY)
+        history = HistoryTable(*self.place("member_history"), MEMBER_KEY, file_format)
         history.append(read_table(self.spark, data_dir, "member_history"))
         return history
 

@@ -133,6 +133,7 @@ DAILY_FEED = last_records("member_feed", "feed_date")
 DAILY_EXTRACTS = last_records("member_extracts", "extract_date", deleted="false")
 LATEST_EXTRACT = f"FROM ({DAILY_EXTRACTS}) WHERE delivery = (SELECT max(extract_date) FROM member_extracts)"
 OPEN_ROWS = f"FROM member_history WHERE end_date__ = {OPEN} AND id IS NOT NULL"
+HISTORY_AS_TEXT = "SELECT * REPLACE (nullif(name, '') AS name, nullif(address, '') AS address) FROM member_history"
 PAYMENTS = f"SELECT * REPLACE ({utc('paid_at')} AS paid_at) FROM payments"
 MEMBER_RECORDS = typed_lines("member_lines", MEMBER_FIELDS, header=True)
 PAYMENT_RECORDS = typed_lines("payment_lines", PAYMENT_FIELDS, header=False)

@@ -7,19 +7,20 @@ from dataclasses import dataclass, fields, replace
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.operators import scd2
 from annals.operators.frames import constant_frame, distinct_days
 from annals.operators.skew import lookup
-from annals.plans.loads import LoadJob, run_load
+from annals.plans.loads import LOAD_DATE, LOADS, Load, LoadJob, run_load
 from annals.queries.lake import (
     MEMBER_EXTRACT,
     MEMBER_FEED,
     MEMBER_HEADER,
     MEMBER_KEY,
     RUN_DATE,
+    SEPARATOR,
     Workspace,
     latest_extract,
     read_registry,
@@ -28,6 +29,7 @@ from annals.queries.lake import (
 from annals.sources.delimited import FILE_NAME
 from annals.sources.landing import LandingFolder
 from annals.sources.line_archive import archived_name, restore_files
+from annals.storage.formats import PARQUET, FileFormat, delimited_text
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.scratch import checkpoint
@@ -42,19 +44,60 @@ class _Sender:
     header: str | None
     flagged: bool
 
+    def load(self, workspace: Workspace, data_dir: str, process: str, table: str) -> Load:
+        """A load of this sender's files, from the workspace's landing folder into one of its tables."""
+        job = LoadJob(
+            flag_exists=self.flagged,
+            header_exists=self.header is not None,
+            primary_key=self.primary_key,
+            schema_name=self.schema_name,
+            source_location=str(workspace.landing),
+            target_db=workspace.database,
+            target_table=table,
+            destination=str(workspace.folder / table),
+            process=process,
+            value_separator=SEPARATOR,
+        )
+        schema = read_registry(workspace.spark, data_dir).latest(self.schema_name)
+        return LOADS[process](workspace.spark, job, schema)
+
+    def send(
+        self, lines: DataFrame, workspace: Workspace, load: Load, drop: str = "drop_date", name: str = "file_id"
+    ) -> None:
+        """Let the files land drop by drop, under their ``name``, and run the load after each.
+
+        The value of the column ``drop`` starts with the drop's date.
+        """
+        for files in restore_files(lines, workspace.folder / "sent", F.col(drop), F.col(name), self.header):
+            files.deliver_to(workspace.landing)
+            load.run(files.label.partition("_")[0])
 
-_SENDERS = {
-    "member_lines": _Sender("member_change", "id", header=MEMBER_HEADER, flagged=True),
-    "payment_lines": _Sender("payment", "payment_id", header=None, flagged=False),
-}
+
+_MEMBERS = _Sender("member_change", "id", header=MEMBER_HEADER, flagged=True)
+_PAYMENTS = _Sender("payment", "payment_id", header=None, flagged=False)
+_SENDERS = {"member_lines": _MEMBERS, "payment_lines": _PAYMENTS}
 
 
 def delta_load_flagged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after each day's flagged member files are loaded from a landing folder."""
-    workspace = Workspace(spark, "flagged_files")
-    workspace.stored_history(data_dir)
-    lines = read_table(spark, data_dir, "member_lines")
-    return _load_drops(workspace, data_dir, lines, _SENDERS["member_lines"], "d", "member_history")
+    return _load_member_history(Workspace(spark, "flagged_files"), data_dir, PARQUET)
+
+
+def delta_load_text_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same loads into a history that is kept as delimited text, for consumers that read no Parquet.
+
+    Text does not keep empty values apart from null, so the stored rows hold null for both.
+    """
+    return _load_member_history(Workspace(spark, "text_history"), data_dir, delimited_text(SEPARATOR))
+
+
+def delta_load_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine that the daily loads of the member files fill: every line held back, and why."""
+    workspace = Workspace(spark, "rejected_lines")
+    load = _MEMBERS.load(workspace, data_dir, "d", "members")
+    _MEMBERS.send(read_table(spark, data_dir, "member_lines"), workspace, load)
+    file_id = F.col(FILE_NAME).cast("long").alias("file_id")
+    return load.rejects.read().select("run_date", file_id, "line", "reason", "bad_columns")
 
 
 def delta_load_unflagged_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,27 +105,36 @@ def delta_load_unflagged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file that is sent again before the day's run has overwritten its namesake in the landing folder.
     """
-    lines = _with_times_replaced(read_table(spark, data_dir, "payment_lines")).where("times_replaced = 0")
-    return _load_drops(Workspace(spark, "unflagged_files"), data_dir, lines, _SENDERS["payment_lines"], "d", "payments")
+    workspace = Workspace(spark, "unflagged_files")
+    load = _PAYMENTS.load(workspace, data_dir, "d", "payments")
+    lines = _with_times_replaced(read_table(spark, data_dir, "payment_lines"))
+    _PAYMENTS.send(lines.where("times_replaced = 0"), workspace, load)
+    return load.table.read()
 
 
 def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table whose whole content is replaced by each day's member files."""
-    lines = read_table(spark, data_dir, "member_lines")
-    return _load_drops(Workspace(spark, "full_refresh"), data_dir, lines, _SENDERS["member_lines"], "f", "members")
+    workspace = Workspace(spark, "full_refresh")
+    load = _MEMBERS.load(workspace, data_dir, "f", "members")
+    _MEMBERS.send(read_table(spark, data_dir, "member_lines"), workspace, load)
+    return load.table.read()
 
 
 def incremental_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table by year, month and day to which each day's payment files are added.
 
-    A file that was later sent again is loaded first, and the day's next load replaces it.
+    A day's files land together and are loaded in one run. Where a name comes twice, the earlier file is loaded
+    in a run before that, so the day's run finds it in the table and replaces it. Still earlier namesakes have
+    been overwritten in the landing folder.
     """
-    lines = _with_times_replaced(read_table(spark, data_dir, "payment_lines"))
-    earliest_first = F.format_string("%s_%010d", F.col("drop_date").cast("string"), 2**31 - F.col("times_replaced"))
-    workspace = Workspace(spark, "dated_load")
-    loaded = _load_drops(workspace, data_dir, lines, _SENDERS["payment_lines"], "i", "payments", earliest_first)
-    record = loaded.columns[: loaded.columns.index("load_date")]
-    return loaded.select("load_date", archived_name(FILE_NAME).alias(FILE_NAME), *record)
+    workspace, times_replaced = Workspace(spark, "dated_load"), F.col("times_replaced")
+    load = _PAYMENTS.load(workspace, data_dir, "i", "payments")
+    lines = _with_times_replaced(read_table(spark, data_dir, "payment_lines")).where(times_replaced <= 1)
+    drop = F.concat_ws("_", "drop_date", F.when(times_replaced == 1, "early").otherwise("final"))
+    _PAYMENTS.send(lines.withColumn("drop", drop), workspace, load, "drop", FILE_NAME)
+    loaded = load.table.read()
+    record = loaded.drop(LOAD_DATE, *load.table.partition_by).columns
+    return loaded.select(LOAD_DATE, archived_name(FILE_NAME).alias(FILE_NAME), *record)
 
 
 def load_job_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +142,7 @@ def load_job_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Databases and destinations are placed in a workspace, so that every job starts a new table.
     """
-    workspace, registry = Workspace(spark, "dispatch"), read_registry(spark, data_dir)
+    workspace, schema_named = Workspace(spark, "dispatch"), cache(read_registry(spark, data_dir).latest)
 
     @cache
     def landing_folder(source: str, header_exists: bool) -> Location:
@@ -110,14 +162,14 @@ def load_job_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
         job = replace(
             job,
             source_location=str(landing.folder),
-            target_db=f"{workspace.database}_{job.target_db}",
+            target_db=workspace.create_database(f"{workspace.database}_{job.target_db}"),
             destination=str(workspace.folder / "tables" / job.destination),
         )
-        result = run_load(spark, job, registry.latest, RUN_DATE)
-        report.append((configured.job_id, result.outcome, result.records, result.table and result.table.read().count()))
         # Several jobs share a source, and each of them is to load all of it.
         for batch in landing.processed():
             landing.requeue(batch)
+        result = run_load(spark, job, schema_named, RUN_DATE)
+        report.append((configured.job_id, result.outcome, result.records, result.table and result.table.read().count()))
     return constant_frame(spark, report, "job_id bigint, outcome string, records bigint, table_rows bigint")
 
 
@@ -191,38 +243,8 @@ def _with_times_replaced(lines: DataFrame) -> DataFrame:
     return lookup(lines, ranked, ["file_id"])
 
 
-def _load_drops(
-    workspace: Workspace,
-    data_dir: str,
-    lines: DataFrame,
-    sender: _Sender,
-    process: str,
-    table: str,
-    drop: Column | None = None,
-) -> DataFrame:
-    """Let the files land drop by drop, run the load after each, and return the table.
-
-    A drop's label starts with its date. Files land under their own name only where that matters to the
-    load; otherwise under their id, so that none hides another.
-    """
-    spark, landing = workspace.spark, (workspace.folder / "landing").make_folder()
-    registry = read_registry(spark, data_dir)
-    job = LoadJob(
-        flag_exists=sender.flagged,
-        header_exists=sender.header is not None,
-        primary_key=sender.primary_key,
-        schema_name=sender.schema_name,
-        source_location=str(landing),
-        target_db=workspace.database,
-        target_table=table,
-        destination=str(workspace.folder / table),
-        process=process,
-    )
-    name = F.col(FILE_NAME if process == "i" else "file_id")
-    drops = restore_files(lines, workspace.folder / "sent", F.col("drop_date") if drop is None else drop, name, sender.header)
-    for files in drops:
-        files.deliver_to(landing)
-        run_load(spark, job, registry.latest, files.label.partition("_")[0])
-    if not drops:
-        run_load(spark, job, registry.latest, RUN_DATE)
-    return spark.table(job.target)
+def _load_member_history(workspace: Workspace, data_dir: str, file_format: FileFormat) -> DataFrame:
+    history = workspace.stored_history(data_dir, file_format)
+    load = _MEMBERS.load(workspace, data_dir, "d", "member_history")
+    _MEMBERS.send(read_table(workspace.spark, data_dir, "member_lines"), workspace, load)
+    return history.read()

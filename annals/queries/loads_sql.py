@@ -3,6 +3,7 @@
 from annals.queries.lake_sql import (
     DAILY_FEED,
     FINAL_STATE,
+    HISTORY_AS_TEXT,
     LATEST_EXTRACT,
     LOADABLE_TYPES,
     MEMBER_FIELDS,
@@ -39,9 +40,20 @@ def _job_records(source: str, fields: dict[str, str]) -> str:
         WHERE source_location = '{source}'"""
 
 
-DELTA_LOAD_FLAGGED_FILES = (
-    history_after_each_run(_unanimous(MEMBER_RECORDS, list(MEMBER_FIELDS), "flag IS NOT DISTINCT FROM 'd'")) + FINAL_STATE
-)
+_MEMBER_CHANGES = _unanimous(MEMBER_RECORDS, list(MEMBER_FIELDS), "flag IS NOT DISTINCT FROM 'd'")
+
+DELTA_LOAD_FLAGGED_FILES = history_after_each_run(_MEMBER_CHANGES) + FINAL_STATE
+
+DELTA_LOAD_TEXT_HISTORY = history_after_each_run(_MEMBER_CHANGES, history=HISTORY_AS_TEXT) + FINAL_STATE
+
+DELTA_LOAD_REJECTED_LINES = f"""
+    SELECT drop_date AS run_date, file_id, line,
+        CASE WHEN field_count < 5 THEN 'too_few_fields' WHEN field_count > 5 THEN 'too_many_fields'
+            WHEN NOT sound THEN 'unreadable_cell' WHEN id IS NULL THEN 'null_key'
+            WHEN count(DISTINCT (name, age, address, flag)) OVER (PARTITION BY drop_date, id, sound) > 1
+            THEN 'conflicting_key' END AS reason,
+        CASE WHEN field_count = 5 THEN nullif(bad_columns, '') END AS bad_columns
+    FROM ({MEMBER_RECORDS}) QUALIFY reason IS NOT NULL"""
 
 DELTA_LOAD_UNFLAGGED_FILES = (
     history_after_each_run(

@@ -81,15 +81,12 @@ def group_count_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survival_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival counts and rates by sex, by class, by both and overall."""
-    known, survivors = F.count_if(F.col("survived").isin(0, 1)), F.count_if(F.col("survived") == 1)
-    # The cube copies every input row to four levels, so it is given totals instead of passengers.
-    cells = (
-        read_table(spark, data_dir, "passengers")
-        .groupBy("sex", "pclass")
-        .agg(F.count("*").alias("passenger_rows"), known.alias("known"), survivors.alias("survivors"))
-    )
-    totals = [F.sum(name).alias(name) for name in ("passenger_rows", "known", "survivors")]
-    summary = counts.cube_with_levels(cells, ["sex", "pclass"], *totals)
+    measures = {
+        "passenger_rows": F.count("*"),
+        "known": F.count_if(F.col("survived").isin(0, 1)),
+        "survivors": F.count_if(F.col("survived") == 1),
+    }
+    summary = counts.count_cube(read_table(spark, data_dir, "passengers"), ["sex", "pclass"], measures)
     return summary.withColumn("survival_rate", F.try_divide("survivors", "known"))
 
 

@@ -20,7 +20,7 @@ _BATCHES = 3
 def stream_file_pickup_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all member files, each with the scheduled run that picked it up. A last run finds nothing."""
     workspace, lines = Workspace(spark, "file_pickup"), read_table(spark, data_dir, "member_lines")
-    landing, progress = (workspace.folder / "landing").make_folder(), workspace.folder / "progress"
+    landing, progress = workspace.landing.make_folder(), workspace.folder / "progress"
     target = Table(*workspace.place("member_lines"), [BATCH])
     stream = jobs.pick_up_files(landing, True, target)
     for drop in restore_files(lines, workspace.folder / "sent", F.col("drop_date"), F.col("file_id"), MEMBER_HEADER):

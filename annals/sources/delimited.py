@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.text import is_blank
 from annals.operators.lines import LINE
+from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
 from annals.storage.scratch import checkpoint
 
@@ -16,37 +21,19 @@ FILE_NAME = "file_name"
 # A stream forgets files older than this, and would skip one that lands late with its original time stamp.
 NEVER_EXPIRE_FILES = {"maxFileAge": "36500d"}
 
-# A separator and a quote that no line can hold, so that the CSV reader returns each line whole.
-_WHOLE_LINES = {"sep": "\r", "quote": "\n"}
-
-
-def text_options(separator: str, header: bool) -> dict[str, str]:
-    """CSV options under which any text, number and time survives being written and read."""
-    return {
-        "sep": separator,
-        "header": str(header).lower(),
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "dateFormat": "yyyy-MM-dd",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    }
-
 
 def read_lines(folder: Location, header: bool, streaming: bool = False) -> DataFrame:
     """The ``file_name`` and ``line`` of every record below a folder; large files are split over tasks.
 
-    A delivery is a file, or a folder of part files, directly in ``folder``; ``file_name`` is its name. With
-    ``header``, Spark's CSV reader skips the first line of each physical file that is not white space.
+    A delivery is a file, or a folder of part files, directly in ``folder``; ``file_name`` is its name. Blank
+    lines are no records, and with ``header`` neither is the first line of each physical file.
     """
     reader = folder.spark.readStream.options(**NEVER_EXPIRE_FILES) if streaming else folder.spark.read
-    reader = reader.schema(f"{LINE} string").option("recursiveFileLookup", True)
-    lines = reader.options(**_WHOLE_LINES).csv(str(folder), header=True) if header else reader.text(str(folder))
+    text = reader.text(str(folder), recursiveFileLookup=True)
     encoded_name = F.replace(F.substring_index(path_below(folder), "/", 1), F.lit("+"), F.lit("%2B"))
-    return lines.where(~is_blank(LINE)).select(F.url_decode(encoded_name).alias(FILE_NAME), LINE)
+    columns = [F.url_decode(encoded_name).alias(FILE_NAME), F.col("value").alias(LINE)]
+    lines = _select_after_first_line(text, columns) if header else text.select(*columns)
+    return lines.where(~is_blank(LINE))
 
 
 def header_names(folder: Location, separator: str) -> list[str]:
@@ -64,7 +51,7 @@ def read_delimited(
     spark: SparkSession, folder: str | Location, schema: T.StructType, separator: str, header: bool
 ) -> DataFrame:
     """Read back files from :func:`write_delimited`. Anything that does not fit the schema is an error."""
-    return spark.read.options(**text_options(separator, header)).csv(str(folder), schema, mode="FAILFAST")
+    return spark.read.options(**delimited_text(separator, header).options).csv(str(folder), schema)
 
 
 def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
@@ -83,3 +70,24 @@ def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
     splits = placed.groupBy(split).agg(F.count("*").alias("rows__"), F.max(place).alias("last__"))
     shifts = splits.select(split, (F.sum(rows).over(Window.orderBy(split)) - F.col("last__")).alias("shift__"))
     return placed.join(shifts, "split__").select(*scanned.columns, (place + F.col("shift__")).alias(name))
+
+
+def _select_after_first_line(text: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Select from a scan of text files, leaving out line 1 of each.
+
+    The CSV reader's own header option would also drop records that hold only tabs, and would take the first
+    record for the header if line 1 is empty. A task reads its splits one after the other, so a file begins
+    wherever the rows of a new leading split do.
+    """
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous_split = 0
+        for batch in batches:
+            splits = batch["split__"].to_numpy()
+            is_first = (splits != 0) & (np.diff(splits, prepend=previous_split) != 0)
+            previous_split = splits[-1]
+            yield batch.drop_columns("split__").filter(~is_first)
+
+    leading_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
+    marked = text.select(*columns, leading_split.alias("split__"))
+    return marked.mapInArrow(drop_first_lines, marked.drop("split__").schema)

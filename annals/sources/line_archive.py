@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annals.operators.frames import opaque
+from annals.operators.frames import computed_once
 from annals.operators.lines import LINE
 from annals.sources.landing import PROCESSED, move_all
 from annals.storage.locations import Location
@@ -45,11 +45,12 @@ def restore_files(
     """
     line_no, first_record = F.col("line_no"), 1 if header is None else 2
     record_index = F.greatest(line_no - first_record, F.lit(0))
-    texts = F.array(LINE) if header is None else _with_header(record_index, lines_per_part, header)
+    needs_header = F.lit(header is not None) & (record_index > 0) & (record_index % lines_per_part == 0)
+    texts = F.when(needs_header, F.array(F.lit(header), LINE)).otherwise(F.array(LINE))
     # A constant would be folded out of the sort below, and the writer would then sort in its own way.
     parts = lines.select(
-        opaque(drop.cast("string")).alias("drop"),
-        opaque(_landing_name(name.cast("string"))).alias("name"),
+        computed_once(drop.cast("string")).alias("drop"),
+        computed_once(_landing_name(name.cast("string"))).alias("name"),
         F.floor(record_index / lines_per_part).alias("part"),
         line_no,
         F.posexplode(texts),
@@ -75,16 +76,3 @@ def _landing_name(name: Column) -> Column:
     encoded = F.url_encode(name)
     overlooked = encoded.isin("", PROCESSED) | F.left(encoded, F.lit(1)).isin("_", ".")
     return F.when(overlooked, F.concat(F.lit(_ESCAPE), encoded)).otherwise(encoded)
-
-
-def _with_header(record_index: Column, lines_per_part: int, header: str) -> Column:
-    """The line, preceded by the header if it is the first of a further part.
-
-    A header of white space is quoted: that is the same value, but readers do not take it for no line.
-    """
-    line = F.col(LINE)
-    return (
-        F.when((record_index > 0) & (record_index % lines_per_part == 0), F.array(F.lit(header), line))
-        .when((F.col("line_no") == 1) & line.rlike(r"\A\s*\z"), F.array(F.format_string('"%s"', line)))
-        .otherwise(F.array(line))
-    )

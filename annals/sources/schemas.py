@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import types as T
 
@@ -56,8 +56,14 @@ def schema_of(fields: Iterable[tuple[str, str]]) -> T.StructType:
     return schema
 
 
+def refuse_reserved(schema: T.StructType, reserved: Collection[str]) -> None:
+    """Raise :class:`ReservedName` if the schema uses, in any case, a name that its table adds by itself."""
+    for name in schema.names:
+        if name.lower() in reserved:
+            raise ReservedName(f"the table needs the column name {name!r} for itself")
+
+
 def history_feed_schema(schema: T.StructType) -> T.StructType:
     """A feed's schema with the lower-case names that its history table uses."""
-    if reserved := [name for name in schema.names if name.lower() in (START, END)]:
-        raise ReservedName(f"a history table needs the column name {reserved[0]!r} for itself")
+    refuse_reserved(schema, (START, END))
     return T.StructType([T.StructField(field.name.lower(), field.dataType) for field in schema])

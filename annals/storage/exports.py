@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from annals.sources.delimited import text_options
+from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
-from annals.storage.tables import Table
+from annals.storage.tables import quote_name
 
 # Spark pads file numbers to five digits, so beyond this count the names no longer sort like the numbers.
 _MOST_SORTED_FILES = 100_000
@@ -19,7 +19,7 @@ def write_delimited(rows: DataFrame, folder: str | Location, separator: str, hea
 
     The one exception is empty text, which comes back as null.
     """
-    rows.write.options(**text_options(separator, header)).csv(str(folder), mode="overwrite")
+    rows.write.options(**delimited_text(separator, header).options).csv(str(folder), mode="overwrite")
 
 
 def write_sorted(rows: DataFrame, order: Sequence[str], folder: str | Location, separator: str = ",") -> None:
@@ -27,22 +27,9 @@ def write_sorted(rows: DataFrame, order: Sequence[str], folder: str | Location,
 
     Ties are broken by the other columns, so the rows of one frequent value spread over several tasks.
     """
-    columns = [rows[f"`{name}`"] for name in (*order, *[name for name in rows.columns if name not in order])]
+    columns = [quote_name(name) for name in dict.fromkeys([*order, *rows.columns])]
     if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MOST_SORTED_FILES:
         ordered = rows.repartitionByRange(_MOST_SORTED_FILES, *columns).sortWithinPartitions(*columns)
     else:
         ordered = rows.orderBy(*columns)
     write_delimited(ordered, folder, separator, header=False)
-
-
-def delimited_table(
-    spark: SparkSession,
-    name: str,
-    location: str | Location | None,
-    separator: str,
-    partition_by: Sequence[str] = (),
-    null_text: str = "",
-) -> Table:
-    """A catalog table stored as headerless delimited text. A ``null_text`` keeps null apart from empty text."""
-    options = {**text_options(separator, header=False), "nullValue": null_text}
-    return Table(spark, name, location, partition_by, "csv", options)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.dates import Day, iso_day
-from annals.functions.versions import END, OPEN_END, START
+from annals.functions.versions import END, OPEN_END, START, is_open
 from annals.operators import scd2
 from annals.operators.feeds import ARRIVAL, DELETED, RUN_DATE, record_schema
 from annals.operators.frames import distinct_days
+from annals.operators.skew import HotKeys, find_hot_keys
+from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.locations import Location
 from annals.storage.publishing import Manifest, PublishedTable, Writer
 
@@ -29,13 +32,20 @@ class HistoryTable(PublishedTable):
 
     permanent_partitions = (OPEN_END,)
 
-    def __init__(self, spark: SparkSession, name: str, location: str | Location, keys: Sequence[str]):
-        super().__init__(spark, name, location, partition=END)
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | Location,
+        keys: Sequence[str],
+        file_format: FileFormat = PARQUET,
+    ):
+        super().__init__(spark, name, location, END, file_format)
         self.keys = list(keys)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | Location, keys: Sequence[str]) -> HistoryTable:
-        """A history that is already stored. If the catalog does not know it, it is registered from its files."""
+        """A history that is already stored. If the catalog lacks it, it is registered from its Parquet files."""
         history = cls(spark, name, location, keys)
         if not history.exists():
             stored = spark.read.parquet(str(history.location), mergeSchema=True)
@@ -65,7 +75,7 @@ class HistoryTable(PublishedTable):
             changes,
             [iso_day(run_date)],
             batch,
-            lambda history: scd2.run_outcomes(history, changes, self.keys, run_date, overwritten),
+            lambda history: scd2.run_outcomes(history, changes, self.keys, run_date, overwritten, self._hot_keys),
         )
 
     def replay(self, daily_changes: DataFrame, batch: str | None = None) -> dict[str, int]:
@@ -74,7 +84,7 @@ class HistoryTable(PublishedTable):
             daily_changes,
             distinct_days(daily_changes, RUN_DATE),
             batch,
-            lambda history: scd2.replay_outcomes(history, daily_changes, self.keys),
+            lambda history: scd2.replay_outcomes(history, daily_changes, self.keys, hot=self._hot_keys),
         )
 
     def stage_outcomes(
@@ -84,6 +94,16 @@ class HistoryTable(PublishedTable):
         rows = outcomes.drop(scd2.OUTCOME).unionByName(self.read().where(self.in_partitions(run_dates)))
         return writer.stage(batch or f"changes-{run_dates[0]}", rows, [OPEN_END], receipt=batch)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather each closed partition's rows. The open one, by far the largest, is spread over all tasks."""
+        spread = F.when(is_open(), F.xxhash64("*"))
+        return rows.withColumn("spread__", spread).hint("rebalance", END, "spread__").drop("spread__")
+
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        """A run opens at most one row per key, so one look at the open rows serves all later runs."""
+        return find_hot_keys(self.read().where(is_open()), self.keys)
+
     def _run(
         self,
         changes: DataFrame,
@@ -94,9 +114,9 @@ class HistoryTable(PublishedTable):
         records = record_schema(changes)
         self.create_for(records)
         with self.writer() as writer:
+            self.add_columns(records)
             if not run_dates or (batch and self.has_published(batch)):
                 return {}
-            self.add_columns(records)
             tally = Observation()
             counts = [F.count_if(F.col(scd2.OUTCOME) == outcome).alias(outcome) for outcome in scd2.OUTCOMES]
             outcomes = outcomes_of(self.read()).observe(tally, *counts)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import logging
 import threading
 import time
@@ -62,7 +63,11 @@ class Lease:
         return self._folder / f"{number:010d}{suffix}"
 
     def _latest(self) -> int:
-        return max((int(name) for name in self._folder.names() if name.isdigit()), default=0)
+        """Lease numbers have no gaps, so the highest is found by bisection rather than by listing them all."""
+        unused = 1
+        while self._file(unused).exists():
+            unused *= 2
+        return bisect.bisect(range(1, unused), False, lo=unused // 2, key=lambda n: not self._file(n).exists())
 
     def _wait_for(self, number: int) -> None:
         """Return when the lease is released or has gone a whole term unrenewed, by this machine's clock."""

@@ -4,7 +4,7 @@ A run first *stages* the complete new content of the partitions it replaces, and
 manifest. Only then does it overwrite the table, from the staged copy. Before the manifest exists the table
 is untouched; afterwards the overwrite can be repeated by anyone until it is done.
 
-The bookkeeping lies beside the table, which stays a plain folder of Parquet files::
+The bookkeeping lies beside the table, which stays a plain folder of data files::
 
     <location>.runs/leases/         who may write
     <location>.runs/staging/<run>/  new content, removed once it is published
@@ -24,9 +24,9 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.leases import Lease
 from annals.storage.locations import Location, RunFile
 from annals.storage.tables import Table
@@ -50,23 +50,23 @@ class Manifest:
 
 
 class PublishedTable(Table):
-    """A Parquet table, with at most one partition column, that is changed in all-or-nothing runs."""
+    """A table, with at most one partition column, that is changed in all-or-nothing runs."""
 
+    # Partitions that stay registered even when a run leaves them without rows.
     permanent_partitions: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, name: str, location: str | Location, partition: str | None = None):
-        super().__init__(spark, name, location, [partition] if partition else [])
-        self.partition = partition
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        location: str | Location,
+        partition: str | None = None,
+        file_format: FileFormat = PARQUET,
+    ):
+        super().__init__(spark, name, location, [partition] if partition else [], file_format)
         self.bookkeeping = Location(spark, f"{self.location}.runs")
         self._last_lease = 0
 
-    def partition_values(self) -> list[str]:
-        return [value for (value,) in self.partitions()]
-
-    def in_partitions(self, values: Sequence[str]) -> Column:
-        """True for the rows of the given partitions; prunes all others."""
-        return F.col(self.partition).isin(list(values))
-
     @contextmanager
     def writer(self) -> Iterator[Writer]:
         """Wait for the sole right to write, finish the run that a stopped job left, and yield a writer."""
@@ -131,17 +131,18 @@ class PublishedTable(Table):
         return None if manifest is None or self.has_published(manifest.receipt) else manifest
 
     def _snapshot(self, manifest: Manifest | None) -> DataFrame:
-        stored = self.spark.read.schema(self.read().schema).parquet(str(self.location))
+        self._catch_up()
+        stored = self.read()
         if manifest is None:
             return stored
-        if not self.partition:
+        if not self.partition_by:
             return self.staged_rows(manifest.run)
         untouched = stored.where(~self.in_partitions([*manifest.written, *manifest.emptied]))
         return untouched.unionByName(self.staged_rows(manifest.run))
 
     def _catch_up(self) -> None:
         """See what other applications wrote. Without a shared metastore, that includes new partitions."""
-        if self.partition and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        if self.partition_by and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
             unlisted = set(self.location.partition_folders()) - set(self.partition_values())
             self.add_partitions((value,) for value in unlisted)
         self.refresh()
@@ -167,8 +168,8 @@ class Writer:
         """The first half of :meth:`replace`. When it returns, the run is bound to be published."""
         table, staging = self._table, self._table.staging(run)
         try:
-            conformed = rows.to(table.read().schema)
-            conformed.write.option("partitionOverwriteMode", "static").parquet(str(staging), "overwrite", table.partition_by)
+            writer = rows.to(table.read().schema).write.option("partitionOverwriteMode", "static")
+            writer.parquet(str(staging), mode="overwrite", partitionBy=table.partition_by)
         except Exception:
             self._lease.confirm()
             staging.remove()

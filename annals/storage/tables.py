@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from annals.operators.frames import empty_frame
+from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.locations import Location
 
 
 def quote_name(name: str) -> str:
+    """A column, table or database name, safe to put into SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -23,14 +25,15 @@ def quote_table(name: str) -> str:
 
 
 def quote_text(value: object) -> str:
+    """A SQL string literal. The dollar sign is escaped because Spark substitutes ``${...}`` even in quotes."""
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 class Table:
     """A table in the session's catalog whose files lie at ``location``, one folder per partition.
 
-    Without a location the catalog chooses one. A partition is named by its values, as text, in the order
-    of ``partition_by``.
+    Without a location the catalog chooses one. ``file_format`` applies when the table is created; one that
+    already exists keeps its own. A partition is named by its values, as text, in the order of ``partition_by``.
     """
 
     def __init__(
@@ -39,41 +42,30 @@ class Table:
         name: str,
         location: str | Location | None = None,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.name = name
         self.location = None if location is None else Location(spark, location).qualified()
         self.partition_by = list(partition_by)
         self._file_format = file_format
-        self._options = {"partitionOverwriteMode": "dynamic", **(options or {})}
         self._sql_name = quote_table(name)
-        self._checked = False
+        self._registered = False
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self._sql_name)
 
     def create_if_missing(self, schema: T.StructType) -> bool:
         """Register the table, with any partitions already at its location. True if it was missing."""
-        if self.exists():
-            self._check_definition()
+        if self._registered:
             return False
-        has_folders = bool(self.partition_by and self.location and self.location.partition_folders())
-        columns = ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in schema)
-        options = ", ".join(f"{quote_text(key)} {quote_text(value)}" for key, value in self._options.items())
-        clauses = [f"({columns}) USING {self._file_format} OPTIONS ({options})"]
-        if self.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})")
-        if self.location:
-            clauses.append(f"LOCATION {quote_text(self.location.make_folder())}")
-        if database := self.name.rpartition(".")[0]:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_table(database)}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} {' '.join(clauses)}")
-        if has_folders:
-            self.spark.catalog.recoverPartitions(self._sql_name)
-        self._checked = True
-        return True
+        missing = not self.exists()
+        if missing:
+            self._create(schema)
+        else:
+            self._check_definition()
+        self._registered = True
+        return missing
 
     def read(self) -> DataFrame:
         return self.spark.table(self._sql_name)
@@ -95,26 +87,28 @@ class Table:
 
     def insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Append or overwrite without a shuffle, for rows that already lie together by partition."""
-        if not self._checked:
-            self.create_if_missing(rows.schema)
-        rows.select(*map(quote_name, self.read().columns)).write.insertInto(self._sql_name, overwrite)
-        if rows.sparkSession is not self.spark:
-            self.refresh()
+        self.create_if_missing(rows.schema)
+        verb = "OVERWRITE" if overwrite else "INTO"
+        self._write(f"INSERT {verb} {self._sql_name} WITH (partitionOverwriteMode = 'dynamic')", rows)
 
-    def overwrite_partition(self, values: Sequence[object], rows: DataFrame | None) -> None:
-        """Replace one partition with ``rows``, which lack the partition columns, or with no rows."""
-        stored = [field for field in self.read().schema if field.name not in self.partition_by]
-        rows = empty_frame(self.spark, stored) if rows is None else rows
-        columns = ", ".join(quote_name(field.name) for field in stored)
-        statement = f"INSERT OVERWRITE {self._sql_name} {self._spec(values)} SELECT {columns} FROM "
-        rows.sparkSession.sql(statement.replace("{", "{{").replace("}", "}}") + "{rows}", rows=rows)
-        self.refresh()
+    def overwrite_partition(self, values: Sequence[object], rows: DataFrame) -> None:
+        """Replace one partition with ``rows``, even if there are none. They need no partition columns."""
+        self._write(f"INSERT OVERWRITE {self._sql_name} {self._spec(values)}", rows, self.partition_by)
 
     def partitions(self, leading: Sequence[object] = ()) -> list[tuple[str, ...]]:
         """The partitions that the catalog lists, sorted; only those that start with ``leading``."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {self._spec(leading) if leading else ''}").collect()
         return sorted(tuple(unquote(part.partition("=")[2]) for part in row[0].split("/")) for row in listed)
 
+    def partition_values(self) -> list[str]:
+        """The sorted partitions of a table with one partition column."""
+        return [value for (value,) in self.partitions()]
+
+    def in_partitions(self, values: Sequence[str]) -> Column:
+        """True for the rows with one of the given :meth:`partition_values`; prunes all other partitions."""
+        (column,) = self.partition_by
+        return F.col(column).isin(list(values))
+
     def add_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
         if specs := " ".join(map(self._spec, partitions)):
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {specs}")
@@ -125,34 +119,65 @@ class Table:
         Dropping a partition of an external table leaves its files, from which the rows would return when
         the table is registered again. So each is first overwritten with no rows.
         """
+        if not partitions:
+            return
+        no_rows = self.spark.createDataFrame([], self.read().schema).limit(0)
         for values in partitions:
-            self.overwrite_partition(values, None)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+            self.overwrite_partition(values, no_rows)
+        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
 
     def add_columns(self, fields: Iterable[T.StructField]) -> None:
-        """Add those columns that the table lacks. Stored files are not rewritten; they read as null."""
+        """Add those columns that the table lacks. Stored Parquet files are not rewritten; they read as null."""
         present = {name.lower() for name in self.read().columns}
-        added = [f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields if f.name.lower() not in present]
-        if added:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({', '.join(added)})")
+        added = [field for field in fields if field.name.lower() not in present]
+        if not added:
+            return
+        if self._definition()["provider"].lower() == "csv":
+            raise ValueError(f"table {self.name} is text, read by position, and cannot gain {added[0].name!r}")
+        self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(added)})")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that it gets few files; a large one is still split over tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
+    def _create(self, schema: T.StructType) -> None:
+        has_folders = bool(self.partition_by and self.location and self.location.partition_folders())
+        clauses = [f"({_column_list(schema)}) USING {self._file_format.source}"]
+        if options := self._file_format.options.items():
+            clauses.append(f"OPTIONS ({', '.join(f'{quote_text(key)} {quote_text(text)}' for key, text in options)})")
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})")
+        if self.location:
+            clauses.append(f"LOCATION {quote_text(self.location.make_folder())}")
+        if database := self.name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_table(database)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} {' '.join(clauses)}")
+        if has_folders:
+            self.spark.catalog.recoverPartitions(self._sql_name)
+
+    def _write(self, insert: str, rows: DataFrame, omitted: Sequence[str] = ()) -> None:
+        """Run an ``INSERT`` clause on the columns of ``rows``, in table order."""
+        ordered = rows.select(*[quote_name(name) for name in self.read().columns if name not in omitted])
+        rows.sparkSession.sql(insert.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}", rows=ordered)
+        # The batches of a stream belong to a session of their own.
+        if rows.sparkSession is not self.spark:
+            self.refresh()
+
+    def _definition(self) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON").first()[0])
+
     def _check_definition(self) -> None:
-        """Refuse a same-named table that lies elsewhere, or whose overwrite would clear every partition."""
-        if self._checked:
-            return
-        found = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON").first()[0])
+        """Refuse a same-named table that lies elsewhere or is partitioned otherwise: it is not the one meant."""
+        found = self._definition()
         if self.location and str(self.location) != found["location"]:
             raise ValueError(f"table {self.name} lies at {found['location']}, not at {self.location}")
-        options = {key.lower(): value for key, value in found.get("storage_properties", {}).items()}
-        if self.partition_by and options.get("partitionoverwritemode") != "dynamic":
-            raise ValueError(f"table {self.name} needs the option partitionOverwriteMode 'dynamic'")
-        self._checked = True
+        if (partition_by := found.get("partition_columns", [])) != self.partition_by:
+            raise ValueError(f"table {self.name} is partitioned by {partition_by}, not by {self.partition_by}")
 
     def _spec(self, values: Sequence[object]) -> str:
         pairs = zip(self.partition_by[: len(values)], values, strict=True)
         return f"PARTITION ({', '.join(f'{quote_name(name)} = {quote_text(value)}' for name, value in pairs)})"
+
+
+def _column_list(fields: Iterable[T.StructField]) -> str:
+    return ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in fields)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 import math
+import reprlib
 from collections import Counter
 from pathlib import Path
 
@@ -79,7 +80,11 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str | Path) -
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in expected.schema]
     found_rows, expected_rows = _comparable(found), _comparable(expected)
     surplus, missing = found_rows - expected_rows, expected_rows - found_rows
-    assert (surplus.most_common(3), missing.most_common(3)) == ([], [])
+    assert not surplus and not missing, f"surplus: {_some(surplus)}; missing: {_some(missing)}"
+
+
+def _some(rows: Counter) -> str:
+    return f"{rows.total()} rows, such as {reprlib.Repr(maxlist=3, maxtuple=12, maxother=60).repr(list(rows))}"
 
 
 def _in_utc(table: pa.Table) -> pa.Table:
