@@ -18,6 +18,7 @@ from annals.plans.loads import LoadJob, run_load
 from annals.session import build_session
 from annals.sources.registry import SchemaRegistry
 from annals.sources.schemas import declared_schema
+from annals.storage.formats import PARQUET, delimited_text
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.publishing import PublishedTable
@@ -38,7 +39,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that wait in a landing folder as history (d), full refresh (f) or incrementally (i)."""
     job = LoadJob(**{field.name: getattr(options, field.name) for field in fields(LoadJob)})
     schema_named = SchemaRegistry(_read(spark, options.registry)).latest if options.registry else declared_schema
-    result = run_load(spark, job, schema_named, options.run_date)
+    file_format = delimited_text(job.value_separator) if options.store_as == "text" else PARQUET
+    result = run_load(spark, job, schema_named, options.run_date, file_format)
     print(result.outcome if result.records is None else f"{result.outcome}: {result.records} records")
 
 
@@ -119,6 +121,12 @@ def _parser() -> argparse.ArgumentParser:
         help="table or Parquet folder of registry responses; without it, schema_name is the schema, as name:type,...",
     )
     load.add_argument("--run-date", type=iso_day, default=dt.datetime.now(dt.UTC).date(), help="default: today in UTC")
+    load.add_argument(
+        "--store-as",
+        choices=["parquet", "text"],
+        default="parquet",
+        help="format of a target that the catalog does not know yet; default: %(default)s",
+    )
 
     command("group-count", _group_count, "app_name", "config_file")
 

@@ -20,7 +20,6 @@ from annals.operators.skew import gather_by_key
 DELETED = "deleted__"
 RUN_DATE = "run_date__"
 ARRIVAL = "arrival__"
-CONFLICTING = "conflicting__"
 
 _ROW = "row__"
 
@@ -96,16 +95,6 @@ def latest_per_day(rows: DataFrame, keys: Sequence[str], day: str, order: Sequen
     return gather_by_key(rows, keys, lambda part: latest_per_key(part, [*keys, day], order))
 
 
-def agree_per_key(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """One row per key, with ``conflicting__`` telling whether its rows differ in a ``compared`` column."""
-    content = F.struct(*compared)
-    others = [F.max_by(name, content).alias(name) for name in rows.columns if name not in (*keys, *compared)]
-    agreed = rows.groupBy(*keys).agg(
-        F.max(content).alias(_ROW), (F.min(content) != F.max(content)).alias(CONFLICTING), *others
-    )
-    return agreed.select("*", f"{_ROW}.*").select(*rows.columns, CONFLICTING)
-
-
 def diff_extracts(
     extracts: DataFrame, layout: FeedLayout, day: str, days: Sequence[Day], flags: Flags = Flags()
 ) -> DataFrame:

@@ -5,15 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.text import is_blank, read_cell, split_cells
 from annals.functions.versions import has_key
+from annals.operators.conflicts import CONFLICTING, find_conflicts
 from annals.operators.frames import computed_once
-from annals.operators.skew import hot_keys_by_count, lookup
-from annals.storage.scratch import checkpoint
 
 LINE = "line"
 RECORD = "record"
@@ -21,8 +20,6 @@ REASON = "reason"
 BAD_COLUMNS = "bad_columns"
 
 _CELLS = "cells__"
-_LINES = "lines__"
-_CONFLICTING = "conflicting__"
 
 
 class LineParser:
@@ -71,31 +68,18 @@ class ScreenedLines:
 
 
 def screen_records(parsed: DataFrame, keys: Sequence[str]) -> ScreenedLines:
-    """Decide which parsed lines may be applied to a history. Runs one aggregation, which both results share.
+    """Decide which parsed lines may be applied to a history.
 
     Lines in files have no order to trust. So equal records count once, and all records of a key are
     rejected as ``conflicting_key`` if any two differ. Malformed lines and a ``null_key`` are rejected too.
     """
     # A malformed line has no key, so it conflicts with nothing.
     key_of_line = {f"key_{index}__": F.when(F.isnull(REASON), F.col(RECORD)[key]) for index, key in enumerate(keys)}
-    lines, on, tally = parsed.withColumns(key_of_line), list(key_of_line), Observation()
-    keyed, conflicting = has_key(on), F.col(_CONFLICTING)
-    verdicts = checkpoint(
-        lines.groupBy(*on)
-        .agg(
-            F.max(RECORD).alias(RECORD),
-            (F.min(RECORD) != F.max(RECORD)).alias(_CONFLICTING),
-            F.count("*").alias(_LINES),
-        )
-        .observe(tally, F.zeroifnull(F.sum(_LINES)).alias(_LINES))
-    )
-    line_count = tally.get[_LINES]
-
-    conflicts = verdicts.where(keyed & conflicting).select(*on, _CONFLICTING)
-    marked = lookup(lines.drop(RECORD), conflicts, on, hot_keys_by_count(verdicts, on, _LINES, line_count))
-    reason = F.coalesce(REASON, F.when(~keyed, "null_key").when(conflicting, "conflicting_key"))
+    on = list(key_of_line)
+    conflicts = find_conflicts(parsed.withColumns(key_of_line), on, [RECORD])
+    reason = F.coalesce(REASON, F.when(~has_key(on), "null_key").when(F.col(CONFLICTING), "conflicting_key"))
     return ScreenedLines(
-        accepted=verdicts.where(keyed & ~conflicting).select(f"{RECORD}.*"),
-        rejected=marked.withColumn(REASON, reason).where(F.isnotnull(REASON)).drop(*on, _CONFLICTING),
-        line_count=line_count,
+        accepted=conflicts.agreed.select(f"{RECORD}.*"),
+        rejected=conflicts.marked.withColumn(REASON, reason).dropna(subset=REASON).drop(*on, RECORD, CONFLICTING),
+        line_count=conflicts.row_count,
     )

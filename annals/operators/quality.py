@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from annals.functions.dates import utc_day
 from annals.functions.text import is_blank
 from annals.functions.versions import has_key, is_open
-from annals.operators.feeds import CONFLICTING, FeedLayout, agree_per_key
+from annals.operators.conflicts import CONFLICTING, find_conflicts
+from annals.operators.feeds import FeedLayout
 from annals.operators.skew import find_hot_keys, lookup
 
 
@@ -56,15 +57,14 @@ def screen_feed(feed: DataFrame, layout: FeedLayout, delivery: str) -> tuple[Dat
     """
     batch_key, keyed = [delivery, *layout.keys], has_key(layout.keys)
     compared = [*layout.values, *([layout.flags.column] if layout.flags else [])]
-    agreed = agree_per_key(feed.where(keyed), batch_key, compared)
-    conflicts = agreed.where(CONFLICTING).select(*batch_key, CONFLICTING)
+    carried = [name for name in feed.columns if name not in (*batch_key, *compared)]
+    conflicts = find_conflicts(feed, batch_key, compared, carried)
     rejected = (
-        lookup(feed, conflicts, batch_key)
-        .where(~keyed | F.col(CONFLICTING))
+        conflicts.marked.where(~keyed | F.col(CONFLICTING))
         .select(*feed.columns, F.when(keyed, "conflicting_id").otherwise("null_id").alias("reason"))
-        .dropDuplicates([layout.arrival])
+        .distinct()
     )
-    return agreed.where(~F.col(CONFLICTING)).drop(CONFLICTING), rejected
+    return conflicts.agreed.select(*feed.columns), rejected
 
 
 def profile_columns(feed: DataFrame, delivery: str, columns: Sequence[str]) -> DataFrame:

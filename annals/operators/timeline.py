@@ -172,8 +172,9 @@ def _fields(struct: str, names: Sequence[str]) -> list[Column]:
 def _effective_spans(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's covered days into disjoint spans, each with the version that counts there.
 
-    A version counts until it ends or the next one starts. If it ends first, earlier versions that are still running show through again. Only a
-    version that outlasts its successor can do that, so in a sound history the list of them is empty.
+    A version counts until it ends or the next one starts. If it ends first, earlier versions that are still
+    running show through again. Only a version that outlasts its successor can do that, so in a sound history
+    the list of them is empty, and in any history it has at most one entry per day.
     """
     version = F.col(VERSION)
     by_start = Window.partitionBy(*keys).orderBy(START)

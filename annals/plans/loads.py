@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,13 +117,8 @@ class Load(ABC):
     def take(self, batch: Batch) -> int:
         """Load a batch and return its number of records. Taking it a second time changes nothing."""
 
-    def _lines(self, batch: Batch) -> DataFrame:
-        return read_lines(batch.folder, self._job.header_exists)
-
-    def _overwrite_counting(self, rows: DataFrame) -> int:
-        written = Observation()
-        self.table.insert(rows.observe(written, F.count("*").alias("rows")), overwrite=True)
-        return written.get["rows"]
+    def _parsed(self, batch: Batch) -> DataFrame:
+        return self._parser.parse(read_lines(batch.folder, self._job.header_exists))
 
 
 class HistoryLoad(Load):
@@ -142,7 +137,7 @@ class HistoryLoad(Load):
         self.rejects.create_if_missing(T.StructType.fromDDL(_REJECTS))
 
     def take(self, batch: Batch) -> int:
-        screened = screen_records(self._parser.parse(self._lines(batch)), self.table.keys)
+        screened = screen_records(self._parsed(batch), self.table.keys)
         self.rejects.overwrite_partition([batch.run_date, batch.name], screened.rejected)
         deleted = self._flags.is_delete() if self._job.flag_exists else F.lit(False)
         changes = screened.accepted.withColumn(DELETED, deleted).drop(self._flags.column)
@@ -159,7 +154,7 @@ class FullRefresh(Load):
         self.table.create_if_missing(schema)
 
     def take(self, batch: Batch) -> int:
-        return self._overwrite_counting(self._parser.parse(self._lines(batch)).select(f"{RECORD}.*"))
+        return self.table.replace(self._parsed(batch).select(f"{RECORD}.*"))
 
 
 class DatedLoad(Load):
@@ -178,15 +173,11 @@ class DatedLoad(Load):
         self.table.create_if_missing(T.StructType([*schema, T.StructField(LOAD_DATE, T.DateType()), *folders]))
 
     def take(self, batch: Batch) -> int:
-        day, lines = batch.run_date.split("-"), self._lines(batch)
-        if sent_again := {partition[-1] for partition in self.table.partitions(day)} & set(batch.folder.names()):
-            # A file without records writes no partition, and so would not replace its earlier one.
-            names = lines.select(FILE_NAME).where(F.col(FILE_NAME).isin(sent_again)).distinct()
-            now_empty = sent_again - {row[0] for row in names.collect()}
-            self.table.drop_partitions([(*day, name) for name in sorted(now_empty)])
+        day, names = batch.run_date.split("-"), set(batch.folder.names())
         stamps = [F.lit(value).alias(name) for name, value in zip(self._DAY_COLUMNS, day, strict=True)]
         load_date = F.lit(batch.run_date).cast("date").alias(LOAD_DATE)
-        return self._overwrite_counting(self._parser.parse(lines).select(f"{RECORD}.*", load_date, *stamps, FILE_NAME))
+        sent_again = [partition for partition in self.table.partitions(day) if partition[-1] in names]
+        return self.table.replace(self._parsed(batch).select(f"{RECORD}.*", load_date, *stamps, FILE_NAME), sent_again)
 
 
 # The kinds of load, by the value of a job's ``process``.

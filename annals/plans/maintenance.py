@@ -15,7 +15,7 @@ from annals.operators.frames import distinct_days, empty_frame
 from annals.operators.skew import find_hot_keys, lookup
 from annals.storage.history import HistoryTable
 from annals.storage.publishing import PublishedTable
-from annals.storage.scratch import checkpoint
+from annals.storage.scratch import checkpoint, scratch_table
 from annals.storage.tables import Table
 
 AFTER_RUN = "after_run"
@@ -74,11 +74,12 @@ def erase_values(history: HistoryTable, erased_keys: DataFrame) -> None:
     with history.writer() as writer:
         stored = history.read()
         values, hot = value_columns(stored, keys), find_hot_keys(stored, keys)
-        requests = checkpoint(erased_keys.select(*keys).distinct().withColumn("erased__", F.lit(True)))
+        requests = scratch_table(erased_keys.select(*keys).distinct().withColumn("erased__", F.lit(True)))
         marked = lookup(stored, requests, keys, hot)
         if affected := distinct_days(marked.where(erased & any_of(map(F.isnotnull, values))), END):
             marked = lookup(stored.where(history.in_partitions(affected)), requests, keys, hot)
-            writer.replace("erase", marked.withColumns({name: F.when(~erased, F.col(name)) for name in values}))
+            blanked = marked.withColumns({name: F.when(~erased, F.col(name)) for name in values})
+            writer.replace("erase", history.clustered(blanked))
         if abandoned := history.abandoned_staging():
             raise RuntimeError(f"runs that crashed and were never restarted may hold erased values: {abandoned}")
 
@@ -93,15 +94,12 @@ def add_placeholders(history: HistoryTable, facts: DataFrame, day: Column) -> Da
     return added
 
 
-def write_month_ends(
-    history: DataFrame, keys: Sequence[str], first_day: Day, last_day: Day, snapshots: PublishedTable
-) -> None:
+def write_month_ends(history: DataFrame, keys: Sequence[str], first_day: Day, last_day: Day, snapshots: Table) -> None:
     """Replace the snapshots of the month ends in the given range, in a table partitioned by ``month_end``."""
     rows = timeline.month_end_snapshots(history, keys, first_day, last_day)
     snapshots.create_if_missing(rows.schema)
-    with snapshots.writer() as writer:
-        redone = [end for end in snapshots.partition_values() if iso_day(first_day) <= end <= iso_day(last_day)]
-        writer.replace("snapshots", snapshots.clustered(rows), redone)
+    redone = [(end,) for end in snapshots.partition_values() if iso_day(first_day) <= end <= iso_day(last_day)]
+    snapshots.replace(snapshots.clustered(rows), redone)
 
 
 def compact(table: PublishedTable, keys: Sequence[str], arrival: str) -> None:

@@ -165,7 +165,8 @@ FEED_AUDIT = f"""
             count(*) FILTER (flag NOT IN ('i', 'u', 'd')) AS unknown_flag,
             count(id) FILTER (flag = 'd' AND NOT known) AS delete_unknown
         FROM checked GROUP BY feed_date)
-    FROM counts UNPIVOT (n FOR issue IN (repeated_row, null_id, duplicate_id, null_flag, unknown_flag, delete_unknown))"""
+    FROM counts
+    UNPIVOT (n FOR issue IN (repeated_row, null_id, duplicate_id, null_flag, unknown_flag, delete_unknown))"""
 
 FEED_REJECTS = """
     SELECT * EXCLUDE (changed_at), if(id IS NULL, 'null_id', 'conflicting_id') AS reason

@@ -13,7 +13,8 @@ from annals.queries.lake_sql import (
 
 REGISTRY_SCHEMA_RESOLVE = f"""{SCHEMA_FIELDS}
     SELECT schema_name, version_no, coalesce(position, 0) AS position, field_name, field_type,
-        CASE WHEN field_type = 'long' THEN 'bigint' WHEN field_type IN {LOADABLE_TYPES} THEN field_type END AS column_type
+        CASE WHEN field_type = 'long' THEN 'bigint'
+            WHEN field_type IN {LOADABLE_TYPES} THEN field_type END AS column_type
     FROM latest"""
 
 HISTORY_SCHEMA_DERIVE = f"""{SCHEMA_FIELDS},
@@ -55,7 +56,8 @@ FILE_HEADER_CHECK = f"""
             ELSE 'different' END AS status,
         coalesce(array_to_string(list_filter(expected, lambda name: NOT list_contains(found, name)), ','), '')
             AS missing_columns,
-        (SELECT count(*) FROM member_lines WHERE file_id = h.file_id AND line_no > 1 AND trim(line, ' ') <> '') AS records
+        (SELECT count(*) FROM member_lines WHERE file_id = h.file_id AND line_no > 1 AND trim(line, ' ') <> '')
+            AS records
     FROM headers h"""
 
 PAYMENT_LINE_QUARANTINE = f"""

@@ -108,8 +108,8 @@ def payments_without_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_as_was_as_is_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment totals by the payer's region at the time of payment and by their region today."""
     history = _history(spark, data_dir)
-    records = read_table(spark, data_dir, "payments").dropna(subset=PAYMENT_KEY)
-    legs = records.select(*PAYMENT_KEY, "seq", F.col("member_id").alias("id"), utc_day("paid_at").alias("day"), "amount")
+    records = read_table(spark, data_dir, "payments").dropna(subset=PAYMENT_KEY).withColumnRenamed("member_id", "id")
+    legs = records.select(*PAYMENT_KEY, "seq", "id", utc_day("paid_at").alias("day"), "amount")
 
     def daily_totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy("id", "day").agg(F.sum("legs").alias("legs"), F.sum("amount").alias("amount"))

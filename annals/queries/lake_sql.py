@@ -114,12 +114,12 @@ def split_line(separator: str) -> str:
 
 def typed_lines(lines: str, fields: Mapping[str, str], header: bool, separator: str = "|") -> str:
     """The records of ``lines`` with their typed ``fields``, ``field_count``, ``bad_columns`` and ``sound``."""
-    numbered = list(enumerate(fields.items(), start=1))
+    cells = {name: f"cells[{number}]" for number, name in enumerate(fields, start=1)}
     typed = ", ".join(
-        f"CASE WHEN regexp_full_match(cells[{n}], '{_READABLE[kind]}') THEN TRY_CAST(cells[{n}] AS {kind}) END AS {name}"
-        for n, (name, kind) in numbered
+        f"if(regexp_full_match({cells[name]}, '{_READABLE[kind]}'), TRY_CAST({cells[name]} AS {kind}), NULL) AS {name}"
+        for name, kind in fields.items()
     )
-    bad = ", ".join(f"CASE WHEN cells[{n}] IS NOT NULL AND {name} IS NULL THEN '{name}' END" for n, (name, _) in numbered)
+    bad = ", ".join(f"if({cells[name]} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in fields)
     return f"""
         SELECT *, len(cells) AS field_count, concat_ws(',', {bad}) AS bad_columns,
             field_count = {len(fields)} AND bad_columns = '' AS sound

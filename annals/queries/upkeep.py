@@ -57,7 +57,7 @@ def history_erase_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored snapshot of all members at each month end from January 2023 through February 2024."""
-    snapshots = PublishedTable(*Workspace(spark, "snapshots").place("month_ends"), "month_end")
+    snapshots = Table(*Workspace(spark, "snapshots").place("month_ends"), ["month_end"])
     history = read_table(spark, data_dir, "member_history")
     maintenance.write_month_ends(history, MEMBER_KEY, "2023-01-31", "2024-02-29", snapshots)
     return snapshots.read().select("month_end", *MEMBER_FEED.keys, *MEMBER_FEED.values)

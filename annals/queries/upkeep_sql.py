@@ -29,7 +29,8 @@ HISTORY_ERASE_MEMBERS = f"""
     UNION ALL
     SELECT id, NULL, NULL, NULL, start_date__, end_date__ FROM member_history SEMI JOIN erased USING (id)"""
 
-HISTORY_MONTH_END_SNAPSHOTS = f"SELECT day AS month_end, id, name, age, address FROM ({in_force_on(_MEMBER_MONTH_ENDS)})"
+HISTORY_MONTH_END_SNAPSHOTS = f"""
+    SELECT day AS month_end, id, name, age, address FROM ({in_force_on(_MEMBER_MONTH_ENDS)})"""
 
 DATED_TABLE_COMPACTION = f"""
     SELECT DISTINCT * FROM ({PAYMENTS})

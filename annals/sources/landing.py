@@ -69,9 +69,12 @@ class LandingFolder:
 
     def _finish(self, batch: Batch, load: Callable[[Batch], Result]) -> Result:
         result = load(batch)
-        batch.folder.move_to(self.folder / PROCESSED / batch.name)
+        self._archive(batch)
         return result
 
+    def _archive(self, batch: Batch) -> None:
+        batch.folder.move_to(self.folder / PROCESSED / batch.name)
+
 
 def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
     """Rename many files, several at a time, since each rename waits for the file system."""

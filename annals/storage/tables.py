@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +91,18 @@ class Table:
         verb = "OVERWRITE" if overwrite else "INTO"
         self._write(f"INSERT {verb} {self._sql_name} WITH (partitionOverwriteMode = 'dynamic')", rows)
 
+    def replace(self, rows: DataFrame, outdated: Sequence[Sequence[str]] = ()) -> int:
+        """Overwrite as :meth:`insert` does, and drop those ``outdated`` partitions that got no rows.
+
+        Returns the number of rows written. Both are observed during the write, without another scan.
+        """
+        by_label = {"\0".join(values): values for values in outdated}
+        label, tally = F.concat_ws("\0", *self.partition_by), Observation()
+        refilled = F.collect_set(F.when(label.isin(list(by_label)), label))
+        self.insert(rows.observe(tally, F.count("*").alias("rows"), refilled.alias("refilled")), overwrite=True)
+        self.drop_partitions([by_label[emptied] for emptied in by_label.keys() - set(tally.get["refilled"])])
+        return tally.get["rows"]
+
     def overwrite_partition(self, values: Sequence[object], rows: DataFrame) -> None:
         """Replace one partition with ``rows``, even if there are none. They need no partition columns."""
         self._write(f"INSERT OVERWRITE {self._sql_name} {self._spec(values)}", rows, self.partition_by)
