@@ -19,7 +19,7 @@ import pyarrow.parquet as pq
 TEXTS = [
     *(None, "", " ", "NULL", "null", "\\N", "#1", " Ada ", "ada", "Ada"),
     *("a|b", "a,b", "1 Way, Town,  North ", "ends,", '"', '""', 'say "hi"', "back\\slash", "ends\\", '\\"'),
-    *("two\nlines", "cr\r\nlf", "lone\rcr", "\n", "tab\t", "é", "é", "￮", "\U0001f600", "x" * 5_000),
+    *("two\nlines", "cr\r\nlf", "lone\rcr", "\n", "tab\t", "\u00e9", "e\u0301", "\uffee", "\U0001f600", "x" * 5_000),
 ]
 HOT_ID = 7
 IDS = [None, 0, -1, 2**63 - 1, -(2**63), *range(1, 40)]
@@ -32,7 +32,7 @@ HISTORY_DAYS = [
     *("1500-03-01", "2022-12-31", "2023-01-01", "2023-01-31", "2023-02-01", "2023-07-02", "2023-07-03", "2023-10-02"),
     *("2023-12-04", "2023-12-05", "2024-01-01", "2024-02-28", "2024-02-29", "2024-03-05", "2025-01-01", OPEN),
 ]
-DELIVERIES = [dt.date(2024, 2, 26), dt.date(2024, 2, 28), dt.date(2024, 2, 29), dt.date(2024, 3, 1), dt.date(2024, 3, 4)]
+DELIVERIES = [dt.date.fromisoformat(f"2024-{day}") for day in ("02-26", "02-28", "02-29", "03-01", "03-04")]
 TIMES = [
     None,
     *(
@@ -44,7 +44,7 @@ TIMES = [
 
 # Cells of delimited lines, by type: first those that are readable, then deliberately corrupted ones.
 _CELLS = {
-    "long": (["7", "007", "+7", '"7"', "", "9223372036854775807"], ["9223372036854775808", "7.0", " 7", "٧"]),
+    "long": (["7", "007", "+7", '"7"', "", "9223372036854775807"], ["9223372036854775808", "7.0", " 7", "\u0667"]),
     "int": (["1", "-0", "", '""', "2147483647"], ["2147483648", "1 ", "one", "+"]),
     "double": (["12.5", "12.50", "-0.0", "0", "+3", ""], ["1e3", "NaN", "1,5", "12.5d", "Infinity"]),
     "boolean": (["true", "TRUE", "False", ""], ["yes", "1", "t"]),
@@ -53,7 +53,7 @@ _CELLS = {
         ["2024-03-10 02:30:00", "2024-03-10 02:30:00.000", "1899-12-31 23:59:59.999999", ""],
         ["2024-03-10", "2024-03-10T02:30:00", "2024-03-10 24:00:00", "2024-03-10 02:30:00.1234567"],
     ),
-    "string": (["a", '"a"', "A", " a", '"a|b"', '"a,b"', "", '""', "#", "NULL", "é", "é"], ["\U0001f600"]),
+    "string": (["a", '"a"', "A", " a", '"a|b"', '"a,b"', "", '""', "#", "NULL", "\u00e9", "e\u0301"], ["\U0001f600"]),
     "flag": (["u", "u", "i", "d", '"d"', "D", ""], ["d "]),
 }
 _MEMBER_FIELDS = {"id": "long", "name": "string", "age": "int", "address": "string", "flag": "string"}
@@ -61,7 +61,10 @@ _PAYMENT_FIELDS = {
     **{"payment_id": "long", "member_id": "long", "paid_at": "timestamp", "value_date": "date", "amount": "double"},
     **{"fee_rate": "float", "units": "int", "settled": "boolean", "channel": "string"},
 }
-_HEADERS = ["id|name|age|address|flag", ' ID |"Name"|age|address|FLAG', "name|id|age|address|flag", "id|id|age", "", "  "]
+_HEADERS = [
+    *("id|name|age|address|flag", ' ID |"Name"|age|address|FLAG'),
+    *("name|id|age|address|flag", "id|id|age", "", "  "),
+]
 _FILE_NAMES = ["a.txt", "a.txt", "A.txt", "_b", ".c", "processed", "d e+f%20=.txt", "g/../ü*?[1]{2}:", "", "007", "~h"]
 
 _TYPES = {
@@ -227,7 +230,8 @@ class _Draw(random.Random):
         cells = [self.choice(_CELLS[kind][self.random() < 0.04]) for kind in kinds]
         if self.random() < 2 / 3:
             cells[0] = str(self.randrange(60))
-        return separator.join(self.choices([cells, cells[:-1], [*cells, ""], [""], ["  "], ["\t"]], [30, 1, 1, 1, 1, 1])[0])
+        (written,) = self.choices([cells, cells[:-1], [*cells, ""], [""], ["  "], ["\t"]], [30, 1, 1, 1, 1, 1])
+        return separator.join(written)
 
     def _files(self, headers: Sequence[str], line: Callable[[], str]) -> list[tuple]:
         pool = [line() for _ in range(self._size // 2)]

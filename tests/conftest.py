@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from annals.queries.lake import Workspace
 from annals.session import build_session
+from tests.awkward_lake import write_awkward_lake
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -23,13 +24,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run many small plans once each, which the quick compiler alone does fastest.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -40,6 +43,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(write_awkward_lake(tmp_path_factory.mktemp("awkward"), seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_lake(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return str(write_awkward_lake(tmp_path_factory.mktemp("empty"), seed=0, size=0))
+
+
 @pytest.fixture
 def workspace(spark: SparkSession) -> Workspace:
     return Workspace(spark, "test")

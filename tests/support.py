@@ -7,12 +7,15 @@ import inspect
 import math
 import reprlib
 from collections import Counter
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from annals.functions.versions import OPEN_END
+from annals.operators.frames import constant_frame
 from annals.queries import (
     changes,
     changes_sql,
@@ -29,6 +32,9 @@ from annals.queries import (
     upkeep,
     upkeep_sql,
 )
+from annals.storage.locations import Location
+
+OPEN = OPEN_END
 
 _MODULES = {
     changes: changes_sql,
@@ -52,6 +58,44 @@ QUERIES_WITH_SQL = {
 _SUMMED_COLUMNS = {"amount_total"}
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments: object, **_options: object) -> None:
+    """Put this in place of a function to kill a job there."""
+    raise Stop
+
+
+def history_of(spark: SparkSession, *versions: tuple) -> DataFrame:
+    """A history from rows of ``(id, city, start, end)``."""
+    return constant_frame(spark, versions, "id bigint, city string, start_date__ string, end_date__ string")
+
+
+def changes_of(spark: SparkSession, upserts: dict[int, str | None], deletes: Sequence[int] = ()) -> DataFrame:
+    """One run's changes to such a history: new cities by id, and the ids to delete."""
+    rows = [*[(key, city, False) for key, city in upserts.items()], *[(key, None, True) for key in deletes]]
+    return constant_frame(spark, rows, "id bigint, city string, deleted__ boolean")
+
+
+def local_path(location: Location) -> Path:
+    return Path(str(location).removeprefix("file:"))
+
+
+def data_files(location: Location) -> set[str]:
+    """The relative paths of the part files below a folder. Every write gives its files new names."""
+    root = local_path(location)
+    return {str(file.relative_to(root)) for file in root.rglob("part-*")}
+
+
+def land(folder: Location, files: dict[str, str]) -> None:
+    """Deliver text files, by name."""
+    for name, text in files.items():
+        path = local_path(folder / name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+
+
 def day(text: str) -> dt.date:
     return dt.date.fromisoformat(text)
 
@@ -62,7 +106,7 @@ def rows_of(frame: DataFrame) -> Counter:
 
 
 def plan_of(frame: DataFrame) -> str:
-    return frame.sparkSession.sql("EXPLAIN SELECT * FROM {frame}", frame=frame).first()[0]
+    return frame.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {frame}", frame=frame).first()[0]
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:

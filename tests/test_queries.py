@@ -1,14 +1,53 @@
-"""Every query with an exact result returns what its SQL states."""
+"""Every query with an exact result returns what its SQL states, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import QUERIES_WITH_SQL, assert_matches_sql
+from annals.operators.conflicts import BROADCAST_BYTES_SETTING
+from annals.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.support import QUERIES_WITH_SQL, assert_matches_sql, plan_of
+
+# The awkward lake gets the plans that a huge one would, in a time zone with daylight saving.
+_LARGE_SCALE_SETTINGS = {
+    HOT_KEY_ROWS_SETTING: "10",
+    BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+_QUERIES_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_lake, empty_lake) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, started together: a query on small tables mostly waits for its planning."""
+    large_scale = spark.newSession()
+    for setting, value in _LARGE_SCALE_SETTINGS.items():
+        large_scale.conf.set(setting, value)
+    lakes = {
+        "ordinary": (spark, str(data_root / "sf0.001")),
+        "awkward": (large_scale, awkward_lake),
+        "empty": (spark, empty_lake),
+    }
+
+    def compare(lake: str, name: str) -> None:
+        (session, data_dir), (query, statement) = lakes[lake], QUERIES_WITH_SQL[name]
+        result = query(session, data_dir)
+        assert_matches_sql(result, statement, data_dir)
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
+        yield {(case["lake"], case["name"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-def test_query_matches_its_sql(spark, data_root, name):
-    query, statement = QUERIES_WITH_SQL[name]
-    data_dir = data_root / "sf0.001"
-    assert_matches_sql(query(spark, str(data_dir)), statement, data_dir)
+@pytest.mark.parametrize("lake", ["ordinary", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, lake, name):
+    comparisons[lake, name].result()
