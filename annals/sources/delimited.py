@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +84,11 @@ def _select_after_first_line(text: DataFrame, columns: Sequence[Column]) -> Data
     def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         previous_split = 0
         for batch in batches:
-            splits = batch["split__"].to_numpy()
-            is_first = (splits != 0) & (np.diff(splits, prepend=previous_split) != 0)
+            splits, lines = np.from_dlpack(batch["split__"]), batch.drop_columns("split__")
+            first_lines = np.flatnonzero((splits != 0) & (np.diff(splits, prepend=previous_split) != 0))
             previous_split = splits[-1]
-            yield batch.drop_columns("split__").filter(~is_first)
+            for dropped, next_dropped in pairwise([-1, *first_lines, len(lines)]):
+                yield lines[dropped + 1 : next_dropped]
 
     leading_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
     marked = text.select(*columns, leading_split.alias("split__"))

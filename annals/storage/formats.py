@@ -16,6 +16,9 @@ class FileFormat:
 
 PARQUET = FileFormat("parquet")
 
+# A text file whose values may hold line breaks cannot be split over tasks, so none is allowed to grow large.
+_RECORDS_PER_TEXT_FILE = 1_000_000
+
 
 def delimited_text(separator: str, header: bool = False, null_text: str = "") -> FileFormat:
     """Delimited text in which any text, number and time survives being written and read.
@@ -29,6 +32,7 @@ def delimited_text(separator: str, header: bool = False, null_text: str = "") ->
         "nullValue": null_text,
         "escape": '"',
         "multiLine": "true",
+        "maxRecordsPerFile": str(_RECORDS_PER_TEXT_FILE),
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
