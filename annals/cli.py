@@ -11,6 +11,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from annals.functions.dates import iso_day
+from annals.functions.quoting import quote_table
 from annals.functions.versions import END
 from annals.plans import maintenance, reports
 from annals.plans.lineage import LineageLog
@@ -22,7 +23,7 @@ from annals.storage.formats import PARQUET, delimited_text
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.publishing import PublishedTable
-from annals.storage.tables import Table, quote_table
+from annals.storage.tables import Table
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 

@@ -9,16 +9,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from annals.functions.versions import has_key
-from annals.operators.skew import hot_keys_by_count, lookup
+from annals.operators.lookups import MeasuredLookup, entry_bytes
+from annals.operators.skew import hot_keys_by_count
 from annals.storage.scratch import checkpoint
 
 CONFLICTING = "conflicting__"
 
-BROADCAST_BYTES_SETTING = "spark.annals.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
-# What a key costs in a broadcast hash table besides its own text.
-_OVERHEAD_BYTES_PER_KEY = 64
 _ROWS = "rows__"
 
 
@@ -40,26 +36,22 @@ def find_conflicts(
     An agreed row has the keys, the ``compared`` columns and the greatest of the ``carried`` ones.
 
     One aggregation is run at once, and both results share it. It also measures the conflicting keys. If they
-    fit ``spark.annals.maxBroadcastBytes``, as they usually do, marking the rows needs no shuffle.
+    are few, as they usually are, marking the rows needs no shuffle.
     """
     least, greatest, tally = F.min(F.struct(*compared)), F.max(F.struct(*compared, *carried)), Observation()
     differ = least != (greatest.dropFields(*carried) if carried else greatest)
-    key_bytes = F.octet_length(F.concat_ws("", *keys)) + _OVERHEAD_BYTES_PER_KEY
     verdicts = checkpoint(
         rows.groupBy(*keys)
         .agg(greatest.alias("row__"), (has_key(keys) & differ).alias(CONFLICTING), F.count("*").alias(_ROWS))
         .observe(
             tally,
             F.zeroifnull(F.sum(_ROWS)).alias("rows"),
-            F.zeroifnull(F.sum(F.when(F.col(CONFLICTING), key_bytes))).alias("conflict_bytes"),
+            F.zeroifnull(F.sum(F.when(F.col(CONFLICTING), entry_bytes(keys)))).alias("conflict_size"),
         )
     )
-    row_count, conflict_bytes = tally.get["rows"], tally.get["conflict_bytes"]
+    row_count = tally.get["rows"]
 
-    conflicts = verdicts.where(CONFLICTING).select(*keys, CONFLICTING)
-    if conflict_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        marked = rows.join(F.broadcast(conflicts), list(keys), "left")
-    else:
-        marked = lookup(rows, conflicts, keys, hot_keys_by_count(verdicts, keys, _ROWS, row_count))
+    conflicts = MeasuredLookup(verdicts.where(CONFLICTING).select(*keys, CONFLICTING), keys, tally.get["conflict_size"])
+    hot = None if conflicts.is_small else hot_keys_by_count(verdicts, keys, _ROWS, row_count)
     agreed = verdicts.where(has_key(keys) & ~F.col(CONFLICTING)).select(*keys, "row__.*")
-    return Conflicts(agreed, marked.fillna({CONFLICTING: False}), row_count)
+    return Conflicts(agreed, conflicts.join(rows, hot).fillna({CONFLICTING: False}), row_count)

@@ -11,8 +11,9 @@ from annals.functions.dates import Day, day_array, utc_day
 from annals.functions.versions import END, OPEN_END, START, has_key
 from annals.operators.feeds import DELETED, FeedLayout, latest_per_day, latest_per_key
 from annals.operators.frames import distinct_days
+from annals.operators.lookups import lookup
 from annals.operators.ordering import OrderedScan, nearest_after
-from annals.operators.skew import HotKeys, find_hot_keys, lookup
+from annals.operators.skew import HotKeys, find_hot_keys
 from annals.storage.scratch import checkpoint
 
 _STATE = "state__"

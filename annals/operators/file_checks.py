@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from annals.functions.text import is_blank, split_cells
 from annals.operators.lines import LINE, REASON, RECORD, LineParser
-from annals.operators.skew import lookup
+from annals.operators.lookups import lookup
 from annals.storage.scratch import checkpoint
 
 _FINGERPRINT_WORDS = 4

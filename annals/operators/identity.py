@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, OPEN_END, START, all_of
-from annals.operators.skew import find_hot_keys, lookup
+from annals.operators.lookups import lookup
+from annals.operators.skew import find_hot_keys
 from annals.storage.scratch import checkpoint
 
 

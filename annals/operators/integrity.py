@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, OPEN_END, START, has_key, has_length, is_open, value_columns
-from annals.operators.skew import find_hot_keys, gather_by_key, lookup
+from annals.operators.lookups import lookup
+from annals.operators.skew import find_hot_keys, gather_by_key
 from annals.operators.timeline import leading_versions
 
 MERGED_ROWS = "merged_rows"

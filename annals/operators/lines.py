@@ -20,6 +20,7 @@ REASON = "reason"
 BAD_COLUMNS = "bad_columns"
 
 _CELLS = "cells__"
+_UNREADABLE = "unreadable__"
 
 
 class LineParser:
@@ -35,11 +36,12 @@ class LineParser:
         surplus = F.size(_CELLS) - len(schema)
         self._cells = split_cells(F.col(LINE), separator)
         self._record = F.struct(*[read_cell(cells[field.name], field.dataType).alias(field.name) for field in schema])
-        self._bad_columns = F.when(surplus == 0, F.nullif(F.concat_ws(",", *unreadable), F.lit("")))
+        self._unreadable = F.concat_ws(",", *unreadable)
+        self._bad_columns = F.when((surplus == 0) & (F.col(_UNREADABLE) != ""), F.col(_UNREADABLE))
         self._reason = (
             F.when(surplus < 0, "too_few_fields")
             .when(surplus > 0, "too_many_fields")
-            .when(F.isnotnull(BAD_COLUMNS), "unreadable_cell")
+            .when(F.col(_UNREADABLE) != "", "unreadable_cell")
         )
 
     def parse(self, lines: DataFrame, keep_blank: bool = False) -> DataFrame:
@@ -53,8 +55,8 @@ class LineParser:
             (lines if keep_blank else lines.where(~is_blank(LINE)))
             .withColumn(_CELLS, computed_once(self._cells))
             .withColumn(RECORD, computed_once(self._record))
-            .withColumn(BAD_COLUMNS, self._bad_columns)
-            .select(*lines.columns, RECORD, self._reason.alias(REASON), BAD_COLUMNS)
+            .withColumn(_UNREADABLE, computed_once(self._unreadable))
+            .select(*lines.columns, RECORD, self._reason.alias(REASON), self._bad_columns.alias(BAD_COLUMNS))
         )
 
 

@@ -12,7 +12,8 @@ from annals.functions.text import is_blank
 from annals.functions.versions import has_key, is_open
 from annals.operators.conflicts import CONFLICTING, find_conflicts
 from annals.operators.feeds import FeedLayout
-from annals.operators.skew import find_hot_keys, lookup
+from annals.operators.lookups import lookup
+from annals.operators.skew import find_hot_keys
 
 
 def audit_feed(feed: DataFrame, history: DataFrame, layout: FeedLayout, delivery: str) -> DataFrame:

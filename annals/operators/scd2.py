@@ -16,7 +16,8 @@ from annals.functions.dates import Day, iso_day
 from annals.functions.versions import END, OPEN_END, START, has_key, is_open, same_values, value_columns
 from annals.operators.feeds import DELETED, RUN_DATE, FeedLayout, Flags, diff_extracts
 from annals.operators.frames import distinct_days
-from annals.operators.skew import HotKeys, lookup
+from annals.operators.lookups import lookup
+from annals.operators.skew import HotKeys
 
 # What a run did to a version. The first two stay open, the next two are closed, the last two are new.
 OUTCOME = "outcome__"

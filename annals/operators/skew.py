@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from annals.functions.quoting import quote_name
+
 HOT_KEY_ROWS_SETTING = "spark.annals.minHotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_PARTITION = 4
-_SALT = "salt__"
 
 
 @dataclass(frozen=True)
@@ -45,16 +46,20 @@ class HotKeys:
 
     def matches(self) -> Column:
         """True for the rows of hot keys, and false for all others."""
-        return _key_hash(self.columns).isin(list(self.pieces_by_hash))
+        return self._among(self.pieces_by_hash)
 
     def pieces(self) -> Column:
         """The number of pieces for the row's key: 1 unless it is hot."""
         hashes_by_pieces = defaultdict(list)
         for key_hash, count in self.pieces_by_hash.items():
             hashes_by_pieces[count].append(key_hash)
-        choices = [F.when(_key_hash(self.columns).isin(hashes), count) for count, hashes in hashes_by_pieces.items()]
+        choices = [F.when(self._among(hashes), count) for count, hashes in hashes_by_pieces.items()]
         return F.coalesce(*choices, F.lit(1))
 
+    def _among(self, hashes: Collection[int]) -> Column:
+        # SQL text reaches the JVM in one call, where ``isin`` would make one for each of thousands of values.
+        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(map(str, hashes))})" if hashes else "false")
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate, from a sample of the key columns, which keys are larger than an average shuffle partition.
@@ -66,7 +71,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     least_sampled = min(least_rows, _SAMPLED_ROWS_PER_HOT_KEY)
     sample = rows.select(*keys).sample(least_sampled / least_rows, seed=0)
     columns = sample.schema.fields
-    sizes = sample.select(_key_hash(columns).alias("key")).rollup("key").count().where(f"count > {least_sampled}")
+    sizes = sample.selectExpr(f"{_key_hash(columns)} AS key").rollup("key").count().where(f"count > {least_sampled}")
     largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
     sampled_rows = largest.pop(None, 0)
     return _cut_into_pieces(columns, largest, sampled_rows / partitions)
@@ -76,26 +81,10 @@ def hot_keys_by_count(counted: DataFrame, keys: Sequence[str], count: str, total
     """Like :func:`find_hot_keys`, for ``total`` rows that have already been counted per key."""
     least_rows, partitions = _limits(counted)
     columns = [counted.schema[key] for key in keys]
-    largest = counted.where(F.col(count) > max(least_rows, total / partitions)).select(_key_hash(columns), count)
+    largest = counted.where(F.col(count) > max(least_rows, total / partitions)).selectExpr(_key_hash(columns), count)
     return _cut_into_pieces(columns, dict(largest.collect()), total / partitions)
 
 
-def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
-    """Left-join ``rows`` to ``entries``, which has at most one row per key.
-
-    The rows of a hot key are salted over several tasks, and only that key's entry is repeated for each
-    of them. Without hot keys this is a plain join, which Spark broadcasts if ``entries`` is small enough.
-    """
-    hot = find_hot_keys(rows, keys) if hot is None else hot
-    if not hot:
-        return rows.join(entries, list(keys), "left")
-    # The partition id parts identical rows. Unlike a random salt, it is the same when a lost task reruns.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salt = F.when(hot.matches(), F.pmod(scatter, hot.pieces()).cast("int")).otherwise(0)
-    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], "left").drop(_SALT)
-
-
 def reduce_hot_keys(rows: DataFrame, hot: HotKeys, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Shrink the hot keys with the aggregate ``reduce``, such as to a row per day. Other rows pass unshuffled."""
     return rows.where(~hot.matches()).unionByName(reduce(rows.where(hot.matches()))) if hot else rows
@@ -114,7 +103,8 @@ def _limits(rows: DataFrame) -> tuple[int, int]:
     """The least number of rows of a hot key, and the number of shuffle partitions."""
     settings = rows.sparkSession.conf
     least_rows = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return least_rows, int(settings.get("spark.sql.shuffle.partitions"))
+    adaptive_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return least_rows, int(adaptive_partitions or settings.get("spark.sql.shuffle.partitions"))
 
 
 def _cut_into_pieces(columns: Sequence[T.StructField], sizes: Mapping[int, int], partition_rows: float) -> HotKeys:
@@ -127,6 +117,7 @@ def _cut_into_pieces(columns: Sequence[T.StructField], sizes: Mapping[int, int],
     return HotKeys(columns, pieces)
 
 
-def _key_hash(columns: Sequence[T.StructField]) -> Column:
-    # Equal numbers of different widths hash differently, so both sides of a join use one type.
-    return F.xxhash64(*[F.col(column.name).try_cast(column.dataType) for column in columns])
+def _key_hash(columns: Sequence[T.StructField]) -> str:
+    """SQL for a key's hash. Equal numbers of different widths hash differently, so the types are fixed."""
+    parts = [f"try_cast({quote_name(column.name)} AS {column.dataType.simpleString()})" for column in columns]
+    return f"xxhash64({', '.join(parts)})"

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from annals.functions.dates import Day, iso_day
 from annals.functions.versions import END, OPEN_END, START, has_key, has_length, in_force, is_open, value_columns
 from annals.operators.feeds import Flags, latest_per_day, latest_per_key
+from annals.operators.lookups import lookup
 from annals.operators.ordering import nearest_after, nearest_before
-from annals.operators.skew import find_hot_keys, lookup
+from annals.operators.skew import find_hot_keys
 
 VERSION = "version__"
 COVERAGE = "coverage__"

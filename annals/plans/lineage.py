@@ -6,8 +6,9 @@ import re
 
 from pyspark.sql import DataFrame
 
+from annals.functions.quoting import quote_name
 from annals.operators.frames import constant_frame
-from annals.storage.tables import Table, quote_name
+from annals.storage.tables import Table
 
 _SCHEMA = (
     "run string, target_table string, write_mode string, rows_written bigint, "

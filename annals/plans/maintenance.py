@@ -12,10 +12,10 @@ from annals.functions.versions import END, OPEN_END, START, any_of, has_key, is_
 from annals.operators import integrity, scd2, timeline
 from annals.operators.feeds import latest_per_key
 from annals.operators.frames import distinct_days, empty_frame
-from annals.operators.skew import find_hot_keys, lookup
+from annals.operators.lookups import MeasuredLookup
 from annals.storage.history import HistoryTable
 from annals.storage.publishing import PublishedTable
-from annals.storage.scratch import checkpoint, scratch_table
+from annals.storage.scratch import checkpoint
 from annals.storage.tables import Table
 
 AFTER_RUN = "after_run"
@@ -73,11 +73,11 @@ def erase_values(history: HistoryTable, erased_keys: DataFrame) -> None:
     keys, erased = history.keys, F.isnotnull("erased__")
     with history.writer() as writer:
         stored = history.read()
-        values, hot = value_columns(stored, keys), find_hot_keys(stored, keys)
-        requests = scratch_table(erased_keys.select(*keys).distinct().withColumn("erased__", F.lit(True)))
-        marked = lookup(stored, requests, keys, hot)
-        if affected := distinct_days(marked.where(erased & any_of(map(F.isnotnull, values))), END):
-            marked = lookup(stored.where(history.in_partitions(affected)), requests, keys, hot)
+        values = value_columns(stored, keys)
+        requests = MeasuredLookup.of(erased_keys.select(*keys).distinct().withColumn("erased__", F.lit(True)), keys)
+        with_values = stored.where(any_of(map(F.isnotnull, values))).select(*keys, END)
+        if affected := distinct_days(requests.join(with_values).where(erased), END):
+            marked = requests.join(stored.where(history.in_partitions(affected)))
             blanked = marked.withColumns({name: F.when(~erased, F.col(name)) for name in values})
             writer.replace("erase", history.clustered(blanked))
         if abandoned := history.abandoned_staging():

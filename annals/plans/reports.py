@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from annals.functions.quoting import quote_table
 from annals.operators.counts import group_count
 from annals.operators.lines import RECORD, LineParser
 from annals.plans.lineage import LineageLog
@@ -16,7 +17,7 @@ from annals.sources.schemas import schema_of
 from annals.storage.exports import write_sorted
 from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
-from annals.storage.tables import Table, quote_table
+from annals.storage.tables import Table
 
 # Each survivor report table, and the column it groups by.
 SURVIVOR_REPORTS = {"survival_by_gender": "sex", "survival_by_pclass": "pclass"}

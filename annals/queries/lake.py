@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annals.functions.quoting import quote_name, quote_text
 from annals.operators.feeds import FeedLayout, Flags
 from annals.sources.registry import SchemaRegistry
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.scratch import new_folder
-from annals.storage.tables import quote_name, quote_text
 
 RUN_DATE = "2024-03-05"
 SEPARATOR = "|"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from annals.operators import scd2
 from annals.operators.frames import constant_frame, distinct_days
-from annals.operators.skew import lookup
+from annals.operators.lookups import MeasuredLookup
 from annals.plans.loads import LOAD_DATE, LOADS, Load, LoadJob, run_load
 from annals.queries.lake import (
     MEMBER_EXTRACT,
@@ -240,7 +240,7 @@ def _with_times_replaced(lines: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy("drop_date", FILE_NAME).orderBy(F.desc("file_id"))
     files = lines.select("file_id", "drop_date", FILE_NAME).distinct()
     ranked = files.select("file_id", (F.row_number().over(latest_first) - 1).alias("times_replaced"))
-    return lookup(lines, ranked, ["file_id"])
+    return MeasuredLookup.of(ranked, ["file_id"]).join(lines)
 
 
 def _load_member_history(workspace: Workspace, data_dir: str, file_format: FileFormat) -> DataFrame:

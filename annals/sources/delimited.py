@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from annals.functions.text import is_blank
 from annals.operators.lines import LINE
+from annals.operators.lookups import MeasuredLookup
 from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
 from annals.storage.scratch import checkpoint
@@ -70,7 +71,8 @@ def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
     )
     splits = placed.groupBy(split).agg(F.count("*").alias("rows__"), F.max(place).alias("last__"))
     shifts = splits.select(split, (F.sum(rows).over(Window.orderBy(split)) - F.col("last__")).alias("shift__"))
-    return placed.join(shifts, "split__").select(*scanned.columns, (place + F.col("shift__")).alias(name))
+    shifted = MeasuredLookup.of(shifts, ["split__"]).join(placed)
+    return shifted.select(*scanned.columns, (place + F.col("shift__")).alias(name))
 
 
 def _select_after_first_line(text: DataFrame, columns: Sequence[Column]) -> DataFrame:

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from annals.functions.quoting import quote_name
 from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
-from annals.storage.tables import quote_name
 
 # Spark pads file numbers to five digits, so beyond this count the names no longer sort like the numbers.
 _MOST_SORTED_FILES = 100_000

@@ -36,10 +36,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result outlives the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, as Parquet. The planner then knows the true size, and broadcasts it if small."""
-    folder = str(new_folder(rows.sparkSession, "table"))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

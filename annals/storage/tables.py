@@ -10,25 +10,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from annals.functions.quoting import quote_name, quote_table, quote_text
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.locations import Location
 
 
-def quote_name(name: str) -> str:
-    """A column, table or database name, safe to put into SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_table(name: str) -> str:
-    """``table`` or ``database.table``, safe to put into SQL."""
-    return ".".join(map(quote_name, name.split(".")))
-
-
-def quote_text(value: object) -> str:
-    """A SQL string literal. The dollar sign is escaped because Spark substitutes ``${...}`` even in quotes."""
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
 class Table:
     """A table in the session's catalog whose files lie at ``location``, one folder per partition.
 

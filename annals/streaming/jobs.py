@@ -12,7 +12,7 @@ from annals.functions.versions import has_key, value_columns
 from annals.operators.counts import group_count
 from annals.operators.feeds import FeedLayout, latest_per_key
 from annals.operators.frames import distinct_days
-from annals.operators.skew import lookup
+from annals.operators.lookups import MeasuredLookup
 from annals.operators.timeline import current_rows
 from annals.sources.delimited import read_lines
 from annals.storage.history import HistoryTable
@@ -96,7 +96,9 @@ def maintain_group_count(
 def enrich_with_current(records: DataFrame, history: DataFrame, keys: Sequence[str], target: Table) -> DataStreamWriter:
     """Append each record with its key's current values, and whether it ``matched`` any.
 
-    The join runs per batch rather than as a stream-static join, so that a hot key is spread over tasks.
+    The current values are worked out once, now, for all batches. The join runs per batch rather than as a
+    stream-static join, so that a hot key is spread over tasks.
     """
-    current = current_rows(history, keys).select(*keys, F.lit(True).alias("matched"), *value_columns(history, keys))
-    return append_batches(records, target, lambda batch: lookup(batch, current, keys).fillna({"matched": False}))
+    rows = current_rows(history, keys).select(*keys, F.lit(True).alias("matched"), *value_columns(history, keys))
+    current = MeasuredLookup.of(rows, keys)
+    return append_batches(records, target, lambda batch: current.join(batch).fillna({"matched": False}))

@@ -9,15 +9,16 @@ import csv
 import gzip
 import io
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from annals.functions.text import read_cell, split_cells
-from annals.operators.conflicts import BROADCAST_BYTES_SETTING
 from annals.operators.frames import constant_frame
 from annals.operators.lines import LineParser, screen_records
+from annals.operators.lookups import BROADCAST_BYTES_SETTING
 from annals.sources.delimited import read_lines
 from annals.sources.line_archive import archived_name, restore_files
 from annals.sources.schemas import COLUMN_TYPES, declared_schema
@@ -81,6 +82,14 @@ def test_the_parser_keeps_what_it_can_read_and_names_the_rest(spark):
     ]
 
 
+def test_finding_bad_lines_generates_methods_short_enough_to_be_compiled(spark, configure, capsys):
+    configure("spark.sql.adaptive.enabled", False)
+    schema = declared_schema(",".join(f"{kind}_column:{kind}" for kind in COLUMN_TYPES))
+    parsed = LineParser(schema, "|").parse(spark.range(1).selectExpr("string(id) AS line"))
+    parsed.where("reason IS NOT NULL").drop("record").explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1_000, 0])
 def test_screening_accepts_a_key_only_if_its_sound_lines_agree(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)

@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from annals.operators.conflicts import BROADCAST_BYTES_SETTING
+from annals.operators.lookups import BROADCAST_BYTES_SETTING
 from annals.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.support import QUERIES_WITH_SQL, assert_matches_sql, plan_of
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from annals.operators import identity, scd2, timeline
 from annals.operators.frames import constant_frame
+from annals.operators.lookups import BROADCAST_BYTES_SETTING, MeasuredLookup, lookup
 from annals.operators.ordering import OrderedScan, number_rows
-from annals.operators.skew import HotKeys, find_hot_keys, lookup
+from annals.operators.skew import HotKeys, find_hot_keys
 from annals.queries import changes, history
 from annals.storage.scratch import checkpoint
 from tests.support import OPEN, changes_of, history_of, plan_of, rows_of
@@ -54,6 +55,16 @@ def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, skewed, column
     assert rows_of(salted) == rows_of(plain)
 
 
+@pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (10_000, False)])
+def test_measured_entries_are_broadcast_only_if_they_fit(spark, skewed, configure, text_length, broadcast):
+    configure(BROADCAST_BYTES_SETTING, 5_000)
+    entries = spark.range(-1, 0).withColumn("text", F.repeat(F.lit("x"), text_length))
+    joined = MeasuredLookup.of(entries, ["id"]).join(skewed).select(F.length("text"))
+    assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
+    assert largest_task_share(joined) < 0.2
+    assert rows_of(joined) == {(text_length,): ROWS / 3, (None,): ROWS * 2 / 3}
+
+
 def test_a_run_spreads_a_key_with_a_third_of_the_open_rows(spark, skewed):
     stored = skewed.selectExpr("id", "string(n) AS city", "'2020-01-01' AS start_date__", f"'{OPEN}' AS end_date__")
     applied = scd2.apply_changes(stored, changes_of(spark, {-1: "Oslo"}), ["id"], "2024-03-05")

@@ -7,16 +7,15 @@ from types import SimpleNamespace
 import pytest
 
 from annals.storage.locations import Location
-from annals.storage.scratch import CHECKPOINT_SETTING, checkpoint, scratch_table, shared_folder
+from annals.storage.scratch import CHECKPOINT_SETTING, checkpoint, shared_folder
 from tests.support import data_files
 
 
-@pytest.mark.parametrize("store", [checkpoint, scratch_table])
-def test_results_are_kept_in_the_configured_folder(spark, store):
+def test_results_are_kept_in_the_configured_folder(spark):
     folder = shared_folder(spark)
     assert Location(spark, spark.conf.get(CHECKPOINT_SETTING)).contains(folder)
     earlier = set(folder.names())
-    stored = store(spark.range(3))
+    stored = checkpoint(spark.range(3))
     (name,) = set(folder.names()) - earlier
     assert data_files(folder / name) and stored.count() == 3
 
