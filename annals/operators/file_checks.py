@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,11 +60,11 @@ def control_totals(lines: DataFrame, parser: LineParser, key: str, amount: str)
     )
 
 
-def replaced_files(lines: DataFrame, slot: Sequence[str]) -> DataFrame:
-    """For each file, whether a later one has ``replaced`` it in its ``slot``, such as its day and name."""
+def times_replaced(lines: DataFrame, slot: Sequence[str]) -> DataFrame:
+    """For each file, as ``times_replaced``, how many later ones share its ``slot``, such as its day and name."""
+    latest_first = Window.partitionBy(*slot).orderBy(F.desc("file_id"))
     files = lines.select("file_id", *slot).distinct()
-    last = files.groupBy(*slot).agg(F.max("file_id").alias("last_file_id"))
-    return lookup(files, last, slot).select("file_id", (F.col("file_id") < F.col("last_file_id")).alias("replaced"))
+    return files.select("file_id", (F.row_number().over(latest_first) - 1).alias("times_replaced"))
 
 
 def duplicate_files(lines: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, OPEN_END, START, all_of
-from annals.operators.lookups import lookup
+from annals.operators.lookups import MeasuredLookup, lookup
 from annals.operators.skew import find_hot_keys
-from annals.storage.scratch import checkpoint
+from annals.storage.scratch import checkpoint, scratch_table
 
 
 def durable_keys(history: DataFrame, key: str, identifying: Sequence[str]) -> DataFrame:
@@ -43,8 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     the number of edges never grows. The passes end when only stars are left. (Liu and Tarjan, "Simple
     Concurrent Labeling Algorithms for Connected Components", 2019.)
     """
-    edges = checkpoint(_downward(links.toDF("one", "other").withColumn("moved", F.lit(True))))
-    while not edges.where("moved").isEmpty():
+    edges, settled = _store_downward(links.toDF("one", "other").withColumn("moved", F.lit(True)))
+    while not settled:
         least = edges.groupBy("node").agg(F.min("root"))
         hot = find_hot_keys(edges.select(F.explode(F.array("node", "root")).alias("node")), ["node"])
         beside = lookup(edges, least.toDF("node", "least_of_node"), ["node"], hot)
@@ -55,17 +55,24 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("least_of_root", "root").alias("other"),
             (~is_least_edge | F.isnotnull("least_of_root")).alias("moved"),
         )
-        edges = checkpoint(_downward(moved))
-    return edges.drop("moved")
+        edges, settled = _store_downward(moved)
+    return edges
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Distinct edges without loops, each from its greater ``node`` to its lesser ``root``."""
-    return (
+def _store_downward(links: DataFrame) -> tuple[DataFrame, bool]:
+    """Store the distinct edges without loops, each from its greater ``node`` to its lesser ``root``.
+
+    Also tells whether they have settled, because none of them ``moved``.
+    """
+    tally = Observation()
+    edges = scratch_table(
         links.where(F.col("one") != F.col("other"))
         .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
         .agg(F.bool_or("moved").alias("moved"))
+        .observe(tally, F.count_if("moved").alias("moved"))
+        .drop("moved")
     )
+    return edges, tally.get["moved"] == 0
 
 
 def _handovers(history: DataFrame, key: str, identifying: Sequence[str]) -> DataFrame:
@@ -79,10 +86,18 @@ def _handovers(history: DataFrame, key: str, identifying: Sequence[str]) -> Data
         F.struct(F.col(END).alias("day__"), F.lit(True).alias("ends__")),
     )
     events = (
-        history.where(all_of(F.col(name).cast("string") != "" for name in identifying))
+        _with_shared_identity(history, key, identifying)
         .select(key, *identifying, F.inline(borders))
         .where(F.col("day__") != OPEN_END)
     )
     is_handover = F.bool_or("ends__") & ~F.bool_and("ends__") & (F.min(key) != F.max(key))
     meetings = events.groupBy(*meeting).agg(F.when(is_handover, F.min(key)).alias("least__")).dropna()
     return lookup(events, meetings, meeting).select(key, "least__").dropna()
+
+
+def _with_shared_identity(history: DataFrame, key: str, identifying: Sequence[str]) -> DataFrame:
+    """The few versions whose identity may also occur under another key. Only hashes are aggregated to find them."""
+    known = all_of(F.col(name).cast("string") != "" for name in identifying)
+    hashed = history.where(known).select(key, *identifying, START, END, F.xxhash64(*identifying).alias("hash__"))
+    shared = hashed.groupBy("hash__").agg((F.min(key) != F.max(key)).alias("shared__")).where("shared__")
+    return checkpoint(MeasuredLookup.of(shared, ["hash__"]).join(hashed).where("shared__"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, OPEN_END, START, has_key, has_length, is_open, value_columns
-from annals.operators.lookups import lookup
-from annals.operators.skew import find_hot_keys, gather_by_key
+from annals.operators.lookups import MeasuredLookup
+from annals.operators.skew import gather_by_key
 from annals.operators.timeline import leading_versions
 
 MERGED_ROWS = "merged_rows"
@@ -72,18 +72,21 @@ def repair_history(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 def removed_by_repair(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows that :func:`repair_history` removes, with the ``reason`` and how many ``copies``."""
     on, rank = [*keys, START], F.struct(END, *value_columns(history, keys))
-    winners = history.where(has_key(keys) & has_length()).groupBy(*on).agg(F.max(rank).alias("winner__"))
-    wins = rank.eqNullSafe(F.col("winner__"))
+    usable, wins = has_key(keys) & has_length(), rank.eqNullSafe(F.col("winner__"))
+    starts = history.where(usable).groupBy(*on).agg(F.max(rank).alias("winner__"), F.count("*").alias(_COPIES))
+    contested = MeasuredLookup.of(starts.where(F.col(_COPIES) > 1).drop(_COPIES), on)
     reason = (
         F.when(~has_key(keys), "null_id")
         .when(~has_length(), "no_length")
         .when(wins, "repeated_row")
         .otherwise("same_start")
     )
-    distinct = history.groupBy(*history.columns).agg(F.count("*").alias(_COPIES))
     return (
-        lookup(distinct, winners, on, find_hot_keys(history, on))
-        .select(*history.columns, reason.alias("reason"), (F.col(_COPIES) - wins.cast("long")).alias("copies"))
+        contested.join(history)
+        .where(~usable | F.isnotnull("winner__"))
+        .select(*history.columns, reason.alias("reason"), wins.cast("long").alias("kept__"))
+        .groupBy(*history.columns, "reason")
+        .agg((F.count("*") - F.max("kept__")).alias("copies"))
         .where(F.col("copies") > 0)
     )
 

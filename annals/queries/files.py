@@ -9,7 +9,7 @@ from annals.functions.versions import END
 from annals.operators import file_checks
 from annals.operators.lines import LineParser
 from annals.plans import reports, screening
-from annals.queries.lake import SEPARATOR, Workspace, read_registry, read_table
+from annals.queries.lake import FILE_SLOT, SEPARATOR, Workspace, read_registry, read_table
 from annals.sources.dated_folders import FOLDER, append_to_dated_folders, read_dated_folders
 from annals.sources.delimited import read_delimited, with_file_position
 from annals.sources.line_archive import restore_files
@@ -65,7 +65,8 @@ def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     delivered = read_table(spark, data_dir, "payment_lines")
     parser = LineParser(declared_schema(_PAYMENT_LINE), SEPARATOR)
     totals = file_checks.control_totals(delivered, parser, "payment_id", "amount")
-    return file_checks.replaced_files(delivered, ["drop_date", "file_name"]).join(totals, "file_id")
+    files = file_checks.times_replaced(delivered, FILE_SLOT)
+    return files.select("file_id", (F.col("times_replaced") > 0).alias("replaced")).join(totals, "file_id")
 
 
 def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ MEMBER_EXTRACT = FeedLayout(MEMBER_KEY, MEMBER_VALUES, arrival="seq")
 MEMBER_HEADER = "id|name|age|address|flag"
 PAYMENT_KEY = ("payment_id", "leg")
 
+# A file replaces the earlier ones that landed on its day under its name.
+FILE_SLOT = ("drop_date", "file_name")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(_table_path(data_dir, name))

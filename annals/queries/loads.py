@@ -7,14 +7,15 @@ from dataclasses import dataclass, fields, replace
 from functools import cache
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators import scd2
+from annals.operators import file_checks, scd2
 from annals.operators.frames import constant_frame, distinct_days
 from annals.operators.lookups import MeasuredLookup
 from annals.plans.loads import LOAD_DATE, LOADS, Load, LoadJob, run_load
 from annals.queries.lake import (
+    FILE_SLOT,
     MEMBER_EXTRACT,
     MEMBER_FEED,
     MEMBER_HEADER,
@@ -237,10 +238,7 @@ def history_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_times_replaced(lines: DataFrame) -> DataFrame:
     """Add how many later files of the same day have the name of a line's file."""
-    latest_first = Window.partitionBy("drop_date", FILE_NAME).orderBy(F.desc("file_id"))
-    files = lines.select("file_id", "drop_date", FILE_NAME).distinct()
-    ranked = files.select("file_id", (F.row_number().over(latest_first) - 1).alias("times_replaced"))
-    return MeasuredLookup.of(ranked, ["file_id"]).join(lines)
+    return MeasuredLookup.of(file_checks.times_replaced(lines, FILE_SLOT), ["file_id"]).join(lines)
 
 
 def _load_member_history(workspace: Workspace, data_dir: str, file_format: FileFormat) -> DataFrame:

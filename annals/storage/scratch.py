@@ -36,3 +36,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result outlives the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as Parquet files, for the state of a loop.
+
+    A checkpoint keeps the planner's estimate of its size. Joins multiply estimates, so in a loop the number
+    soon has millions of digits and planning stalls. Files have their true size.
+    """
+    folder = str(new_folder(rows.sparkSession, "table"))
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -12,9 +12,9 @@ from annals.operators import identity, scd2, timeline
 from annals.operators.frames import constant_frame
 from annals.operators.lookups import BROADCAST_BYTES_SETTING, MeasuredLookup, lookup
 from annals.operators.ordering import OrderedScan, number_rows
-from annals.operators.skew import HotKeys, find_hot_keys
+from annals.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys
 from annals.queries import changes, history
-from annals.storage.scratch import checkpoint
+from annals.storage.scratch import scratch_table
 from tests.support import OPEN, changes_of, history_of, plan_of, rows_of
 
 ROWS = 60_000
@@ -93,20 +93,24 @@ def test_all_rows_are_numbered_without_meeting_in_one_task(skewed):
     assert numbered.where("place != n + 1").isEmpty()
 
 
-def test_components_of_chains_stars_and_cycles_take_few_passes(spark, configure, monkeypatch):
+def test_components_of_chains_stars_and_cycles_take_few_passes(spark, configure, monkeypatch, capsys):
     configure("spark.sql.adaptive.coalescePartitions.enabled", True)
+    configure(HOT_KEY_ROWS_SETTING, 100)
     nodes = random.Random(0).sample(range(-5_000, 5_000), 1_000)
     chain, ascending, star, cycle = nodes[:300], sorted(nodes[300:600]), nodes[600:900], nodes[900:]
     links = [(max(star), node) for node in star]
     for path in (chain, ascending, [*cycle, cycle[0]]):
         links += zip(path, path[1:], strict=False)
     passes = []
-    monkeypatch.setattr(identity, "checkpoint", lambda edges: passes.append(edges) or checkpoint(edges))
+    monkeypatch.setattr(identity, "scratch_table", lambda edges: passes.append(edges) or scratch_table(edges))
 
     roots = identity.connected_components(constant_frame(spark, links, "one bigint, other bigint"))
     groups = (chain, ascending, star, cycle)
     assert rows_of(roots) == {(node, min(group)): 1 for group in groups for node in group if node != min(group)}
     assert len(passes) < 20
+    # An estimate that grew with every pass would make planning stall on longer chains.
+    roots.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize(
