@@ -1 +1 @@
-"""Column expressions: dates, version intervals, delimited text and Avro types."""
+"""Column expressions: dates, version intervals, delimited text, Avro types and quoting."""

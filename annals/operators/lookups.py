@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from annals.operators.skew import HotKeys, find_hot_keys
+from annals.operators.skew import HotKeys, find_hot_keys, scatter
 from annals.storage.scratch import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.annals.maxBroadcastBytes"
@@ -28,9 +28,7 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKey
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(entries, list(keys), "left")
-    # The partition id parts identical rows. Unlike a random salt, it is the same when a lost task reruns.
-    scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salt = F.when(hot.matches(), F.pmod(scatter, hot.pieces()).cast("int")).otherwise(0)
+    salt = F.when(hot.matches(), F.pmod(scatter(), hot.pieces()).cast("int")).otherwise(0)
     copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
     return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], "left").drop(_SALT)
 

@@ -14,6 +14,7 @@ from annals.operators.lookups import BROADCAST_BYTES_SETTING, MeasuredLookup, lo
 from annals.operators.ordering import OrderedScan, number_rows
 from annals.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys
 from annals.queries import changes, history
+from annals.storage.history import HistoryTable
 from annals.storage.scratch import scratch_table
 from tests.support import OPEN, changes_of, history_of, plan_of, rows_of
 
@@ -72,6 +73,11 @@ def test_a_run_spreads_a_key_with_a_third_of_the_open_rows(spark, skewed):
     assert applied.where(f"id = -1 AND end_date__ = '{OPEN}'").count() == 1
 
 
+def test_copies_of_one_open_row_are_stored_by_many_tasks(workspace, skewed):
+    copies = skewed.selectExpr("id", "'2020-01-01' AS start_date__", f"'{OPEN}' AS end_date__")
+    assert largest_task_share(HistoryTable(*workspace.place("history"), ["id"]).clustered(copies)) < 0.2
+
+
 def test_a_point_in_time_join_spreads_a_key_with_all_its_facts_on_one_day(spark, skewed):
     versions = history_of(spark, (-1, "Oslo", "2020-01-01", OPEN), (-1, "Rome", "2021-01-01", "2022-01-01"))
     joined = timeline.point_in_time_join(skewed.withColumn("day", F.expr("date'2023-01-01'")), versions, ["id"], "day")
