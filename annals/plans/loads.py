@@ -77,7 +77,7 @@ def run_load(
     """Load the files that wait in the job's source, and mark them as processed.
 
     ``schema_named`` resolves the job's schema name: usually :meth:`SchemaRegistry.latest`. A missing target
-    table is created in ``file_format``.
+    table is created in ``file_format``, and an existing one gains the columns that are new in the schema.
 
     A job with no usable schema, no source folder or an unknown process ends without writing anything. A
     job that was stopped is finished by running it again.
@@ -152,6 +152,7 @@ class FullRefresh(Load):
         super().__init__(spark, job, schema)
         self.table = Table(spark, job.target, job.destination, file_format=file_format)
         self.table.create_if_missing(schema)
+        self.table.add_columns(schema)
 
     def take(self, batch: Batch) -> int:
         return self.table.replace(self._parsed(batch).select(f"{RECORD}.*"))
@@ -171,6 +172,7 @@ class DatedLoad(Load):
         refuse_reserved(schema, [LOAD_DATE, *self.table.partition_by])
         folders = [T.StructField(name, T.StringType()) for name in self.table.partition_by]
         self.table.create_if_missing(T.StructType([*schema, T.StructField(LOAD_DATE, T.DateType()), *folders]))
+        self.table.add_columns(schema)
 
     def take(self, batch: Batch) -> int:
         day, names = batch.run_date.split("-"), set(batch.folder.names())

@@ -36,7 +36,10 @@ def repair(history: HistoryTable, quarantine: Table) -> None:
 
 
 def roll_back(history: HistoryTable, day: Day) -> None:
-    """Undo every run after ``day``: remove the versions they opened, and reopen those they closed."""
+    """Undo every run after ``day``: remove the versions they opened, and reopen those they closed.
+
+    Their receipts stay, so a feed that is to be applied again needs a new batch name.
+    """
     day = iso_day(day)
     with history.writer() as writer:
         stored, opened_later = history.read(), F.col(START) > day

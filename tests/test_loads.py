@@ -113,6 +113,15 @@ def test_a_stopped_load_is_finished_under_its_own_date(spark, workspace, job, lo
     assert spark.table(f"{job.target}__rejects").count() == 1
 
 
+@pytest.mark.parametrize("process", "dfi")
+def test_a_column_that_the_schema_gains_reaches_the_table(job, load, process):
+    job = replace(job, process=process)
+    load(job, MONDAY, {"a": "1|Oslo|i"})
+    table = load(replace(job, schema_name=f"{job.schema_name},tier:string"), TUESDAY, {"a": "2|Rome|i|gold"}).table
+    earlier = {} if process == "f" else {1: None}
+    assert dict(table.read().select("id", "tier").collect()) == {**earlier, 2: "gold"}
+
+
 def test_a_history_can_be_kept_as_text(job, load):
     load(job, MONDAY, {"a": '1|"Oslo|East"|i'}, file_format=delimited_text("|"))
     root = local_path(load(job, TUESDAY, {"a": "1||u"}).table.location)
