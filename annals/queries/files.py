@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END
-from annals.operators import file_checks
+from annals.operators import deliveries
 from annals.operators.lines import LineParser
 from annals.plans import reports, screening
 from annals.queries.lake import FILE_SLOT, SEPARATOR, Workspace, read_registry, read_table
@@ -48,7 +48,7 @@ def schema_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the header of each member file matches the registry's schema."""
     schema = read_registry(spark, data_dir).latest("member_change")
-    return file_checks.check_headers(read_table(spark, data_dir, "member_lines"), schema, SEPARATOR)
+    return deliveries.check_headers(read_table(spark, data_dir, "member_lines"), schema, SEPARATOR)
 
 
 def payment_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +64,14 @@ def load_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and an amount total for each payment file, to reconcile with the sender."""
     delivered = read_table(spark, data_dir, "payment_lines")
     parser = LineParser(declared_schema(_PAYMENT_LINE), SEPARATOR)
-    totals = file_checks.control_totals(delivered, parser, "payment_id", "amount")
-    files = file_checks.times_replaced(delivered, FILE_SLOT)
+    totals = deliveries.control_totals(delivered, parser, "payment_id", "amount")
+    files = deliveries.times_replaced(delivered, FILE_SLOT)
     return files.select("file_id", (F.col("times_replaced") > 0).alias("replaced")).join(totals, "file_id")
 
 
 def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment files whose content was delivered before, under whatever name or date."""
-    return file_checks.duplicate_files(read_table(spark, data_dir, "payment_lines"))
+    return deliveries.duplicate_files(read_table(spark, data_dir, "payment_lines"))
 
 
 def dated_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:

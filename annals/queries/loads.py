@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators import file_checks, scd2
+from annals.operators import deliveries, scd2
 from annals.operators.frames import constant_frame, distinct_days
 from annals.operators.lookups import MeasuredLookup
 from annals.plans.loads import LOAD_DATE, LOADS, Load, LoadJob, run_load
@@ -238,7 +238,7 @@ def history_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_times_replaced(lines: DataFrame) -> DataFrame:
     """Add how many later files of the same day have the name of a line's file."""
-    return MeasuredLookup.of(file_checks.times_replaced(lines, FILE_SLOT), ["file_id"]).join(lines)
+    return MeasuredLookup.of(deliveries.times_replaced(lines, FILE_SLOT), ["file_id"]).join(lines)
 
 
 def _load_member_history(workspace: Workspace, data_dir: str, file_format: FileFormat) -> DataFrame:
