@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from annals.operators.skew import HotKeys, find_hot_keys, scatter
+from annals.operators.skew import HotKeys, find_hot_keys
 from annals.storage.scratch import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.annals.maxBroadcastBytes"
@@ -28,9 +28,19 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKey
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(entries, list(keys), "left")
-    salt = F.when(hot.matches(), F.pmod(scatter(), hot.pieces()).cast("int")).otherwise(0)
     copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], "left").drop(_SALT)
+    return _salted(rows, hot).join(copies, [*keys, _SALT], "left").drop(_SALT)
+
+
+def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Deal the rows of hot keys out to their pieces by position, which parts identical rows too.
+
+    Each task sorts its rows first. A lost task therefore deals them out the same way when it reruns, in
+    whatever order its input then arrives.
+    """
+    position = F.xxhash64(F.monotonically_increasing_id())
+    salt = F.when(hot.matches(), F.pmod(position, hot.pieces()).cast("int")).otherwise(0)
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns).withColumn(_SALT, salt)
 
 
 def entry_bytes(columns: Sequence[str]) -> Column:

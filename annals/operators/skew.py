@@ -85,14 +85,6 @@ def hot_keys_by_count(counted: DataFrame, keys: Sequence[str], count: str, total
     return _cut_into_pieces(columns, dict(largest.collect()), total / partitions)
 
 
-def scatter() -> Column:
-    """A number that spreads rows evenly and, unlike a random one, is the same when a lost task reruns.
-
-    Identical rows are parted too, as far as different tasks read them.
-    """
-    return F.xxhash64(F.spark_partition_id(), "*")
-
-
 def reduce_hot_keys(rows: DataFrame, hot: HotKeys, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Shrink the hot keys with the aggregate ``reduce``, such as to a row per day. Other rows pass unshuffled."""
     return rows.where(~hot.matches()).unionByName(reduce(rows.where(hot.matches()))) if hot else rows

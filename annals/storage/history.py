@@ -15,7 +15,7 @@ from annals.functions.versions import END, OPEN_END, START, is_open
 from annals.operators import scd2
 from annals.operators.feeds import ARRIVAL, DELETED, RUN_DATE, record_schema
 from annals.operators.frames import distinct_days
-from annals.operators.skew import HotKeys, find_hot_keys, scatter
+from annals.operators.skew import HotKeys, find_hot_keys
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.locations import Location
 from annals.storage.publishing import Manifest, PublishedTable, Writer
@@ -96,7 +96,7 @@ class HistoryTable(PublishedTable):
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each closed partition's rows. The open one, by far the largest, is spread over all tasks."""
-        spread = F.when(is_open(), scatter())
+        spread = F.when(is_open(), F.xxhash64(F.spark_partition_id(), "*"))
         return rows.withColumn("spread__", spread).hint("rebalance", END, "spread__").drop("spread__")
 
     @cached_property

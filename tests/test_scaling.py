@@ -56,6 +56,16 @@ def test_a_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, skewed, column
     assert rows_of(salted) == rows_of(plain)
 
 
+def test_copies_read_by_one_task_are_spread_alike_in_any_order(spark):
+    rows = [(1, "copy")] * 10_000 + [(1, str(number)) for number in range(1_000)]
+    placements = []
+    for arrival in (rows, rows[::-1]):
+        joined = lookup(constant_frame(spark, arrival, "id bigint, text string").coalesce(1), spark.range(9), ["id"])
+        assert largest_task_share(joined) < 0.2
+        placements.append(rows_of(joined.withColumn("task", F.spark_partition_id())))
+    assert placements[0] == placements[1]
+
+
 @pytest.mark.parametrize(("text_length", "broadcast"), [(10, True), (10_000, False)])
 def test_measured_entries_are_broadcast_only_if_they_fit(spark, skewed, configure, text_length, broadcast):
     configure(BROADCAST_BYTES_SETTING, 5_000)
