@@ -55,11 +55,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("least_of_root", "root").alias("other"),
             (~is_least_edge | F.isnotnull("least_of_root")).alias("moved"),
         )
-        edges, settled = _store_downward(moved)
+        edges, settled = _store_downward(moved, replaces=edges)
     return edges
 
 
-def _store_downward(links: DataFrame) -> tuple[DataFrame, bool]:
+def _store_downward(links: DataFrame, replaces: DataFrame | None = None) -> tuple[DataFrame, bool]:
     """Store the distinct edges without loops, each from its greater ``node`` to its lesser ``root``.
 
     Also tells whether they have settled, because none of them ``moved``.
@@ -70,7 +70,8 @@ def _store_downward(links: DataFrame) -> tuple[DataFrame, bool]:
         .groupBy(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
         .agg(F.bool_or("moved").alias("moved"))
         .observe(tally, F.count_if("moved").alias("moved"))
-        .drop("moved")
+        .drop("moved"),
+        replaces,
     )
     return edges, tally.get["moved"] == 0
 

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from annals.storage.locations import Location
+from annals.storage.locations import Location, RunFile
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, RunFile] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -35,15 +41,34 @@ def new_folder(spark: SparkSession, label: str) -> Location:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result outlives the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with _releasing_shuffles(rows.sparkSession):
+        return rows.select("*").checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, as Parquet files, for the state of a loop.
+def scratch_table(rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+    """Like :func:`checkpoint`, as Parquet files. The scratch table that this one ``replaces`` is then removed.
 
-    A checkpoint keeps the planner's estimate of its size. Joins multiply estimates, so in a loop the number
-    soon has millions of digits and planning stalls. Files have their true size.
+    Use it for the state of a loop. A checkpoint keeps the planner's estimate of its size. Joins multiply
+    estimates, so in a loop the number soon has millions of digits and planning stalls. Files have their true size.
     """
-    folder = str(new_folder(rows.sparkSession, "table"))
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = RunFile(rows.sparkSession, new_folder(rows.sparkSession, "table"))
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(str(folder))
+    if replaces is not None:
+        _folders.pop(replaces).remove()
+    table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    _folders[table] = folder
+    return table
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a plan's shuffle files once its result is stored, unless the session says otherwise."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

@@ -21,6 +21,14 @@ def test_results_are_kept_in_the_configured_folder(spark, store):
     assert data_files(folder / name) and stored.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_table(spark):
+    folder = shared_folder(spark)
+    earlier, table = set(folder.names()), scratch_table(spark.range(3))
+    for _ in range(2):
+        table = scratch_table(table.union(table), replaces=table)
+    assert len(set(folder.names()) - earlier) == 1 and table.count() == 12
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     unconfigured = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
