@@ -16,11 +16,13 @@ from annals.llm.frames import attach, bind, in_pieces, text_or_empty, to_tiles
 from annals.storage.scratch import scratch_table
 
 BITS = 64
+# The lowest bit of each half of a 64-bit word.
+TWO_COUNTERS = 1 << 32 | 1
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _LONGEST_WEIGHED_TERM = 12
-# Weights are whole sixteenths, so that their sums do not depend on the order of adding.
-_WEIGHT_STEPS = 16
+# Weights are whole quarters, so that their sums do not depend on the order of adding.
+_WEIGHT_STEPS = 4
 
 
 def fingerprint_documents(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -38,10 +40,14 @@ def fingerprint_documents(docs: DataFrame, carried: Sequence[str] = ()) -> DataF
     texts = docs.select(*names, F.xxhash64(text_or_empty()), text_or_empty()).toDF(*keys, "tag", "text")
     terms = texts.select(*keys, "tag", F.inline_outer(_counted_terms()))
     weight = _WEIGHT_STEPS * (1 + F.ln("count")) * F.least(F.length("term"), F.lit(_LONGEST_WEIGHED_TERM))
-    voters = terms.select(*keys, "tag", F.xxhash64("term").alias("hash"), weight.cast("long").alias("weight"))
-    votes = [F.expr(f"sum((getbit(hash, {bit}) * 2 - 1) * weight) AS votes{bit}") for bit in range(BITS)]
-    won = " | ".join(f"if(votes{bit} > 0, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
-    return voters.groupBy(*keys, "tag").agg(*votes).selectExpr(*keys, won).toDF(*names, "fingerprint")
+    voters = terms.withColumns({"hash": F.xxhash64("term"), "weight": F.zeroifnull(weight.cast("long"))})
+    # One sum adds up the weight in favour of two bits, 32 apart. The votes against are the rest of the total.
+    half = BITS // 2
+    ayes = [F.expr(f"sum((shiftright(hash, {bit}) & {TWO_COUNTERS}L) * weight) AS ayes{bit}") for bit in range(half)]
+    votes = [f"2 * (shiftright(ayes{bit % half}, {bit - bit % half}) & {2**half - 1}L) - total" for bit in range(BITS)]
+    won = " | ".join(f"if({vote} > 0, shiftleft(1L, {bit}), 0L)" for bit, vote in enumerate(votes))
+    tallied = voters.groupBy(*keys, "tag").agg(F.sum("weight").alias("total"), *ayes)
+    return tallied.selectExpr(*keys, won).toDF(*names, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:

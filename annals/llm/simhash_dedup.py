@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from annals.llm.arrays import bounds_of, pack, ranges, row_sums, split_words, unite, unpack
 from annals.llm.bk_tree import NODE, build_tree, search_tree
-from annals.llm.fingerprints import BITS, block_keys
+from annals.llm.fingerprints import BITS, TWO_COUNTERS, block_keys
 from annals.llm.frames import (
     DOCUMENT_KEY,
     attach_to_documents,
@@ -37,9 +37,6 @@ from annals.storage.scratch import scratch_table
 
 HASH_SEED = 42
 
-# The lowest bit of each half of a 64-bit word: one sum counts two bit positions.
-_TWO_COUNTERS = np.uint64(1 << 32 | 1)
-
 
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, tree_size: int = 2048) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for each row: the least ``doc_id`` it reaches by links.
@@ -125,7 +122,7 @@ def _fingerprints(texts: pa.Array, shingle: int) -> list[np.ndarray]:
     half = (np.diff(bounds) // 2).astype(np.uint64)
     fingerprints = np.zeros(len(texts), np.uint64)
     for bit in range(BITS // 2):
-        counts = row_sums((hashes >> bit) & _TWO_COUNTERS, bounds)
+        counts = row_sums((hashes >> bit) & TWO_COUNTERS, bounds)
         fingerprints |= ((counts & 0xFFFFFFFF) > half).astype(np.uint64) << bit
         fingerprints |= ((counts >> 32) > half).astype(np.uint64) << (bit + 32)
     return [fingerprints.view(np.int64)]

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, runs_python, wi
 def plain_fingerprint(text: str | None) -> int:
     votes = [0] * 64
     for term, count in Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())).items():
-        hashed, weight = xxhash.xxh64_intdigest(term.encode(), 42), int(16 * (1 + math.log(count)) * min(len(term), 12))
+        hashed, weight = xxhash.xxh64_intdigest(term.encode(), 42), int(4 * (1 + math.log(count)) * min(len(term), 12))
         votes = [vote + (weight if hashed >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
     return sum(1 << bit for bit, vote in enumerate(votes) if vote > 0)
 
