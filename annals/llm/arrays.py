@@ -19,11 +19,6 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
-def row_numbers(bounds: np.ndarray) -> np.ndarray:
-    """The row that each flat value belongs to."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
-
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     filled = bounds[:-1] < bounds[1:]

@@ -22,7 +22,8 @@ def ranks() -> dict[bytes, int]:
 
 
 def plain_encoder(ranks: dict[bytes, int]):
-    return tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_the_report_holds_the_digests_of_the_right_ids_and_of_the_text(spark, data_root, ranks):

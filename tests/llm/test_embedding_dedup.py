@@ -56,7 +56,8 @@ def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]]
     alone = [(index, vector, 1) for index, vector in enumerate(odd + odd)]
-    alone += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0] * 3, 1), (None, [1.0, 1.0], 1)]
+    alone += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
+    alone += [(23, [1.0] * 3, 1), (None, [1.0, 1.0], 1)]
     close = [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1)]
     found = group_similar_vectors(with_clashing_columns(constant_frame(spark, alone + close, EMBEDDING))).collect()
     expected = [(row[0], 0, row[0], True) for row in alone] + [(row[0], 2, 30, row[0] == 30) for row in close]

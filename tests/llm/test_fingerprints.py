@@ -31,7 +31,8 @@ def distance(one: int, other: int) -> int:
 
 def clustered_fingerprints(rng: random.Random) -> list[int]:
     centres = [rng.getrandbits(64) for _ in range(4)] + [0]
-    flipped = [rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(300)]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(300)]
+    flipped = [rng.choice(centres) ^ bits for bits in flips]
     return [value - (value >> 63 << 64) for value in flipped]
 
 

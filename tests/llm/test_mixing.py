@@ -44,7 +44,8 @@ def test_the_report_reaches_the_targets_of_weights_in_turn(spark, data_root):
         taken[source] += row.taken
         largest[source] = max(largest[source], row.size)
     targets = plain_targets(sizes, {source: 1 + place % 3 for place, source in enumerate(sorted(sizes))})
-    assert all(found[doc["doc_id"]][2:4] == (sizes[doc["source"]], pytest.approx(targets[doc["source"]])) for doc in docs)
+    for doc in docs:
+        assert found[doc["doc_id"]][2:4] == (sizes[doc["source"]], pytest.approx(targets[doc["source"]]))
     assert all(abs(taken[source] - target) <= largest[source] / 2 for source, target in targets.items())
 
 

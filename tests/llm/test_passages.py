@@ -19,6 +19,8 @@ from annals.llm.suffix_arrays import common_prefixes, found_in_another_run, suff
 from annals.operators.lookups import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, read_rows, with_clashing_columns
 
+REPETITIVE_BYTES = st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"a" * 70]), min_size=1).map(b"".join)
+
 
 def plain_removal(texts: list[str | None], length: int) -> list[tuple[list[tuple[int, int]], bytes]]:
     bodies = [(text or "").encode() for text in texts]
@@ -35,7 +37,7 @@ def plain_removal(texts: list[str | None], length: int) -> list[tuple[list[tuple
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\x00", b"a", b"ab", b"\xff", b"a" * 70]), min_size=1).map(b"".join), st.integers(1, 99))
+@given(REPETITIVE_BYTES, st.integers(1, 99))
 def test_suffixes_are_sorted_and_their_common_prefixes_measured(body, limit):
     order = suffix_array(text := np.frombuffer(body, np.uint8))
     assert order.tolist() == sorted(range(len(body)), key=lambda start: body[start:])
@@ -60,7 +62,7 @@ def test_the_report_equals_counting_every_window(spark, data_root):
 def test_exactly_the_repeated_windows_go(spark, configure, length, shard_bytes, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
     rng = random.Random(length)
-    common, exact, short = prose(rng, 60), rng.randbytes(length).hex()[:length], rng.randbytes(length).hex()[: length - 1]
+    common, exact, short = prose(rng, 60), *(rng.randbytes(length).hex()[:size] for size in (length, length - 1))
     texts = [
         *ODD_TEXTS,
         *(f"{prose(rng, 9)}é{common}ü{prose(rng, 9)}" for _ in range(60)),

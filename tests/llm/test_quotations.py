@@ -46,8 +46,8 @@ def test_a_long_forking_thread_is_rebuilt_in_bounded_parts(spark):
     quotes = {turn: "> " + texts[other].replace("\n", "\n> ") + "\n" for turn, other in answered.items()}
     rows = [(1, turn, "user", quotes.get(turn, "") + text) for turn, text in enumerate(texts)]
     chats = format_chats(link_replies(constant_frame(spark, rng.sample(rows, 90), MESSAGE)), part_size=32)
-    parts = [(0, 32), (32, 40), (40, 72), (72, 80), (80, 90)]
-    assert [row.turns for row in chats.orderBy("dialogue_id", "part").collect()] == [list(range(*each)) for each in parts]
+    parts = [list(range(*part)) for part in [(0, 32), (32, 40), (40, 72), (72, 80), (80, 90)]]
+    assert [row.turns for row in chats.orderBy("dialogue_id", "part").collect()] == parts
 
 
 def test_nulls_ties_repeats_and_very_long_texts(spark):

@@ -89,7 +89,8 @@ def test_revealing_terms_are_generalised_or_removed(spark):
 def test_terms_are_hidden_exactly_from_the_threshold_on(spark, configure, strictness, broadcast_bytes):
     configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
     rng = random.Random(7)
-    docs = [(prose(rng, 8).split(), rng.choice([None] * 6 + [f"10.0.0.{host}" for host in range(6)])) for _ in range(400)]
+    addresses = [None] * 6 + [f"10.0.0.{host}" for host in range(6)]
+    docs = [(prose(rng, 8).split(), rng.choice(addresses)) for _ in range(400)]
     with_term, with_entity = Counter(term for terms, _ in docs for term in set(terms)), Counter(ip for _, ip in docs)
     together = defaultdict(int, Counter((ip, term) for terms, ip in docs for term in set(terms) if ip))
 
