@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 Day = str | dt.date
 
+# Every day of the years 1 to 9999 has a number of this many bits.
+DAY_NUMBER_BITS = 22
+
 _SECONDS_PER_DAY = 86_400
+_DAYS_BEFORE_1970 = 719_162
 
 
 def iso_day(day: Day) -> str:
@@ -23,6 +27,11 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
 
 
+def day_number(day: Column | str) -> Column:
+    """The days from 0001-01-01 to a date, or to one written as ``yyyy-MM-dd``."""
+    return F.unix_date(F.to_date(day)) + _DAYS_BEFORE_1970
+
+
 def day_array(days: Sequence[Day]) -> Column:
     """The given days as a constant ``array<date>``."""
     quoted = ", ".join(f"'{iso_day(day)}'" for day in days)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from annals.operators.skew import HotKeys, find_hot_keys
 from annals.storage.scratch import checkpoint
 
+SALT = "salt__"
+
 BROADCAST_BYTES_SETTING = "spark.annals.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # What an entry of a broadcast hash table costs besides its values.
 _OVERHEAD_BYTES_PER_ENTRY = 64
-_SALT = "salt__"
+_EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]"
 
 
 def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
@@ -28,19 +30,25 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], hot: HotKey
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(entries, list(keys), "left")
-    copies = entries.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return _salted(rows, hot).join(copies, [*keys, _SALT], "left").drop(_SALT)
+    return salted(rows, hot).join(for_every_piece(entries, hot), [*keys, SALT], "left").drop(SALT)
+
+
+def for_every_piece(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each row once for every ``salt__`` that rows of its key may have."""
+    return entries.withColumn(SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
 
 
-def _salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+def salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Deal the rows of hot keys out to their pieces by position, which parts identical rows too.
 
-    Each task sorts its rows first. A lost task therefore deals them out the same way when it reruns, in
-    whatever order its input then arrives.
+    Each task sorts those rows first. A lost task therefore deals them out the same way when it reruns, in
+    whatever order its input then arrives. All other rows pass unsorted.
     """
-    position = F.xxhash64(F.monotonically_increasing_id())
-    salt = F.when(hot.matches(), F.pmod(position, hot.pieces()).cast("int")).otherwise(0)
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns).withColumn(_SALT, salt)
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), hot.pieces()).cast("int")
+    # As JSON, columns of any name and type can be sorted by, maps too.
+    content = F.to_json(F.struct("*"), dict.fromkeys(("timestampFormat", "timestampNTZFormat"), _EXACT_TIME))
+    dealt = rows.where(hot.matches()).withColumn(SALT, F.xxhash64(content)).sortWithinPartitions(SALT)
+    return rows.where(~hot.matches()).withColumn(SALT, F.lit(0)).union(dealt.withColumn(SALT, salt))
 
 
 def entry_bytes(columns: Sequence[str]) -> Column:

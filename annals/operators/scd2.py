@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from annals.functions.dates import Day, iso_day
 from annals.functions.versions import END, OPEN_END, START, has_key, is_open, same_values, value_columns
 from annals.operators.feeds import DELETED, RUN_DATE, FeedLayout, Flags, diff_extracts
-from annals.operators.frames import distinct_days
+from annals.operators.frames import computed_once, distinct_days
 from annals.operators.lookups import lookup
 from annals.operators.skew import HotKeys
 
@@ -162,9 +162,10 @@ def _settle(
     updates[END] = F.when(outcome == AS_IS, F.col(END)).when(kept, step[END]).otherwise(closing_date)
     stored = compared.withColumns(updates)
 
-    # Untouched keys are blanked instead of filtered out. A filter would be pushed into a second scan of
-    # the open rows; this way both uses of the comparison read the same shuffle.
-    met = compared.groupBy(*[F.when(step.isNotNull(), F.col(key)).alias(key) for key in keys]).agg(
+    # Only the feed's keys are looked at a second time. From a plain filter or plain keys, conditions would be pushed
+    # below the join, and the two uses of the comparison could no longer share the shuffle that a large feed needs.
+    touched = compared.withColumn("touched__", computed_once(step.isNotNull())).where("touched__")
+    met = touched.groupBy(*[F.when(F.col("touched__"), F.col(key)).alias(key) for key in keys]).agg(
         F.count(END).alias(_OPEN_ROWS), F.min(F.when(kept, F.to_date(START))).alias(_KEPT_SINCE)
     )
     opened = (

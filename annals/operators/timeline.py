@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from annals.functions.dates import Day, iso_day
+from annals.functions.dates import DAY_NUMBER_BITS, Day, day_number, iso_day
 from annals.functions.versions import END, OPEN_END, START, has_key, has_length, in_force, is_open, value_columns
 from annals.operators.feeds import Flags, latest_per_day, latest_per_key
-from annals.operators.lookups import lookup
+from annals.operators.lookups import SALT, for_every_piece, salted
 from annals.operators.ordering import nearest_after, nearest_before
-from annals.operators.skew import find_hot_keys
+from annals.operators.skew import find_hot_keys, reduce_hot_keys
 
 VERSION = "version__"
 COVERAGE = "coverage__"
@@ -27,7 +27,6 @@ COVERAGE = "coverage__"
 _FROM = "from__"
 _UNTIL = "until__"
 _SPAN = "span__"
-_BENEATH = "beneath__"
 
 
 def current_view(history: DataFrame) -> DataFrame:
@@ -116,15 +115,17 @@ def point_in_time_join(
     key or day. No fact is lost or multiplied, except that ``drop_copies`` keeps one of identical facts.
 
     Facts and versions are merged into one sorted sequence per key, so no fact is paired with versions of
-    other days. Of a hot key only the distinct days are merged, and its facts then look up their day.
+    other days. The facts of a hot key are dealt into several sequences, each with all of that key's versions.
     """
     hot, spans = find_hot_keys(facts, keys), _effective_spans(history, keys)
     if not hot:
         return _merge(facts, spans, keys, day, drop_copies)
-    ordinary, large, on = facts.where(~hot.matches()), facts.where(hot.matches()), [*keys, day]
-    days = _merge(large.select(*on).distinct(), spans.where(hot.matches()), keys, day)
-    looked_up = lookup(large.distinct() if drop_copies else large, days, on, hot)
-    return _merge(ordinary, spans, keys, day, drop_copies).unionByName(looked_up)
+    if drop_copies:
+        piece = F.pmod(F.xxhash64(*facts.columns), hot.pieces())
+        dealt = reduce_hot_keys(facts, hot, DataFrame.distinct).withColumn(SALT, piece)
+    else:
+        dealt = salted(facts, hot)
+    return _merge(dealt, for_every_piece(spans, hot), [*keys, SALT], day, drop_copies).drop(SALT)
 
 
 def versions_on(totals: DataFrame, history: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
@@ -173,34 +174,62 @@ def _fields(struct: str, names: Sequence[str]) -> list[Column]:
 def _effective_spans(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's covered days into disjoint spans, each with the version that counts there.
 
-    A version counts until it ends or the next one starts. If it ends first, earlier versions that are still
-    running show through again. Only a version that outlasts its successor can do that, so in a sound history
-    the list of them is empty, and in any history it has at most one entry per day.
+    This is a sweep over the days on which versions start and end. On each, the version that started last counts
+    if it is still running. Otherwise an earlier one may show through again.
     """
-    version = F.col(VERSION)
+    day, end, next_start = F.col(_FROM), F.col(END), F.col("next_start__")
     by_start = Window.partitionBy(*keys).orderBy(START)
-    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
+    # Only a version that outlasts its successor can ever show through, so a sound history has no levels at all.
+    level = F.when(end > F.lead(END).over(by_start), F.length(F.bin(day_number(START).bitwiseXOR(day_number(END)))) - 1)
+    whole_key = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    borders = (
         leading_versions(history, keys)
-        .select(
-            *keys,
-            START,
-            F.struct(START, END, *value_columns(history, keys)).alias(VERSION),
-            F.lead(START, 1, OPEN_END).over(by_start).alias("next_start__"),
-            (F.col(END) > F.lead(END).over(by_start)).alias("outlasts__"),
-        )
-        .withColumn(_BENEATH, F.collect_list(F.when(F.col("outlasts__"), version)).over(earlier))
+        .withColumns({"next_start__": F.lead(START, 1, OPEN_END).over(by_start), "level__": level})
+        .withColumn("levels__", F.bit_or(F.expr("shiftleft(1, level__)")).over(whole_key))
+        .withColumn(VERSION, F.struct(START, END, *value_columns(history, keys)))
+        .withColumn(_FROM, F.explode(F.when(end == next_start, F.array(START)).otherwise(F.array(START, END))))
+    )
+    # Of the rows of one day, only the last gets a span with any length.
+    by_day = Window.partitionBy(*keys).orderBy(_FROM, F.isnotnull(VERSION), F.col("beneath__")[START])
+    latest = F.coalesce(VERSION, nearest_before(VERSION, by_day))
+    counting = F.when(latest[END] > day, latest).otherwise(F.col("beneath__"))
+    return (
+        _with_version_beneath(borders, keys)
+        .select(*keys, _FROM, F.lead(_FROM, 1, OPEN_END).over(by_day).alias(_UNTIL), counting.alias(VERSION))
+        .where(F.isnotnull(VERSION) & (day < F.col(_UNTIL)))
     )
 
-    def until(candidate: Column) -> Column:
-        return F.least(candidate[END], F.col("next_start__"))
-
-    def span(since: Column, candidate: Column) -> Column:
-        return F.struct(since.alias(_FROM), until(candidate).alias(_UNTIL), candidate.alias(VERSION))
 
-    def show_through(spans: Column, older: Column) -> Column:
-        reached = F.element_at(spans, -1)[_UNTIL]
-        return F.when(until(older) > reached, F.concat(spans, F.array(span(reached, older)))).otherwise(spans)
+def _with_version_beneath(borders: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The borders, with their version if it starts there, and else the latest outlasting one that is ``beneath__``.
 
-    spans = F.aggregate(F.reverse(_BENEATH), F.array(span(F.col(START), version)), show_through)
-    return starts.select(*keys, F.inline(spans))
+    Cut the calendar into blocks of 2**level days. A version's level is the highest at which its start and end lie
+    in different blocks, an even one and the odd one after it. It covers the first from its start on and the second
+    up to its end. So one running maximum, forwards through even blocks and backwards through odd ones, finds the
+    version on any day, and each end asks once for each level that its key has.
+    """
+    starts, number, level = F.col(_FROM) == F.col(START), day_number(_FROM), F.col("level__")
+    levels = F.expr(f"filter(sequence(0, {DAY_NUMBER_BITS - 1}), level -> getbit(levels__, level) = 1)")
+    asked = F.when(~starts & F.isnotnull("levels__"), levels).otherwise(F.array(F.lit(-1)))
+    offers = F.col("place__") == 0
+    block = F.expr("shiftright(number__, level__)")
+    is_odd = block % 2 == 1
+    # A version has ended on its end day, so going backwards that day's questions come before its offer.
+    through_block = Window.partitionBy(*keys, level, block).orderBy(
+        F.when(is_odd, -F.col("number__")).otherwise(F.col("number__")), is_odd == offers
+    )
+    so_far = through_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        borders.select(
+            *keys,
+            _FROM,
+            START,
+            VERSION,
+            number.alias("number__"),
+            F.posexplode(F.array_prepend(asked, level)).alias("place__", "level__"),
+        )
+        .where(level.isNotNull())
+        .withColumn(VERSION, F.when(offers | starts, F.col(VERSION)))
+        .withColumn("beneath__", F.max(F.when(offers, F.col(VERSION))).over(so_far))
+        .where(~offers)
+    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from annals.functions.dates import utc_day
 from annals.functions.numbers import finite
-from annals.functions.versions import END, START
-from annals.operators import counts, dimensions, identity, integrity, previews, timeline
-from annals.operators.feeds import latest_per_key
+from annals.functions.versions import END, OPEN_END, START, has_key
+from annals.operators import counts, dimensions, identity, integrity, periods, previews, timeline
+from annals.operators.feeds import latest_per_day, latest_per_key
 from annals.operators.skew import find_hot_keys, reduce_hot_keys
 from annals.operators.timeline import COVERAGE, VERSION
 from annals.queries.lake import (
@@ -127,6 +127,23 @@ def payments_as_was_as_is_report(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def history_period_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One timeline of payments and their payers, with a new period whenever either is restated or changes."""
+    details = ["seq", *PAYMENT_KEY, "member_id", "amount", "settled"]
+    records = read_table(spark, data_dir, "payments").where(has_key(PAYMENT_KEY))
+    loaded = records.select(*details, F.col("load_date").cast("string").alias(START))
+    restated = F.lead(START, 1, OPEN_END).over(Window.partitionBy(*PAYMENT_KEY).orderBy(START))
+    payments = latest_per_day(loaded, PAYMENT_KEY, START, ["seq"]).withColumn(END, restated)
+    members = _history(spark, data_dir).withColumnRenamed("id", "member_id")
+    return periods.period_join(payments, members, ["member_id"], find_hot_keys(records, ["member_id"])).select(
+        *details,
+        F.isnotnull(VERSION).alias("matched"),
+        *[F.col(VERSION)[name].alias(name) for name in MEMBER_VALUES],
+        F.col(START).alias("valid_from"),
+        F.col(END).alias("valid_to"),
+    )
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "member_history")
 

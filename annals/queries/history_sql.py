@@ -154,3 +154,14 @@ PAYMENTS_AS_WAS_AS_IS_REPORT = f"""
     FROM r LEFT JOIN ({in_force_on("FROM r")}) was ON was.id = r.id AND was.day = r.day
     LEFT JOIN ({_members_on("2024-03-05")}) today ON today.id = r.id
     GROUP BY ALL"""
+
+HISTORY_PERIOD_JOIN = f"""
+    WITH restated AS (
+        SELECT *, load_date::VARCHAR AS since,
+            lead(load_date::VARCHAR, 1, {OPEN}) OVER (PARTITION BY payment_id, leg ORDER BY load_date) AS until
+        FROM (FROM payments WHERE payment_id IS NOT NULL AND leg IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY payment_id, leg, load_date ORDER BY seq DESC) = 1))
+    SELECT seq, payment_id, leg, member_id, amount, settled, id IS NOT NULL AS matched, name, age, address,
+        greatest(since, start_date__) AS valid_from, least(until, end_date__) AS valid_to
+    FROM restated LEFT JOIN (SELECT DISTINCT * FROM member_history)
+        ON id = member_id AND greatest(since, start_date__) < least(until, end_date__)"""

@@ -33,6 +33,7 @@ from annals.queries import (
     upkeep_sql,
 )
 from annals.storage.locations import Location
+from annals.storage.tables import Table
 
 OPEN = OPEN_END
 
@@ -88,6 +89,11 @@ def data_files(location: Location) -> set[str]:
     return {str(file.relative_to(root)) for file in root.rglob("part-*")}
 
 
+def forget(table: Table) -> None:
+    """Leave the catalog as a new process finds it, without an entry for the table."""
+    table.spark.sql(f"DROP TABLE {table.name}")
+
+
 def land(folder: Location, files: dict[str, str]) -> None:
     """Deliver text files, by name."""
     for name, text in files.items():
@@ -109,6 +115,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {frame}", frame=frame).first()[0]
 
 
+def final_plan_of(frame: DataFrame) -> str:
+    """Run a query, and return the plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

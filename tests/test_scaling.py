@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 import re
+import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from annals.operators import identity, scd2, timeline
+from annals.operators import identity, periods, scd2, timeline
 from annals.operators.frames import constant_frame
 from annals.operators.lookups import BROADCAST_BYTES_SETTING, MeasuredLookup, lookup
 from annals.operators.ordering import OrderedScan, number_rows
@@ -16,7 +19,7 @@ from annals.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys
 from annals.queries import changes, history
 from annals.storage.history import HistoryTable
 from annals.storage.scratch import scratch_table
-from tests.support import OPEN, changes_of, history_of, plan_of, rows_of
+from tests.support import OPEN, changes_of, final_plan_of, history_of, plan_of, rows_of
 
 ROWS = 60_000
 
@@ -95,6 +98,53 @@ def test_a_point_in_time_join_spreads_a_key_with_all_its_facts_on_one_day(spark,
     assert rows_of(joined.select("version__.city")) == {("Oslo",): ROWS / 3, (None,): ROWS * 2 / 3}
 
 
+def test_only_the_rows_of_hot_keys_are_sorted_for_salting(spark, skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    plan = final_plan_of(lookup(skewed, spark.range(9), ["id"]))
+    _, sorted_input = plan.split("Sort [")
+    assert re.search(r"Filter (?!NOT)", sorted_input.partition("Range (")[0])
+
+
+def test_fifty_thousand_nested_versions_of_one_key_take_seconds(spark):
+    nested = spark.range(50_000).selectExpr(
+        "1L AS id",
+        "string(id) AS city",
+        "string(date_add(date'1800-01-01', int(id))) AS start_date__",
+        "string(date_sub(date'2200-01-01', int(id))) AS end_date__",
+    )
+    started = time.monotonic()
+    feed = timeline.to_change_feed(nested, ["id"]).toArrow().sort_by("change_date")
+    assert time.monotonic() - started < 120
+    assert list(map(int, feed["city"].to_pylist())) == [*range(50_000), *range(49_998, -1, -1), 0]
+
+
+def tangled_periods(seed: int, keys: list[int | None]) -> list[tuple]:
+    rng, first = random.Random(seed), dt.date(2023, 12, 1)
+    borders = [(start := rng.randrange(150), start + rng.choice([-1, 0, 1, 1, 2, 3, 8, 30, 99])) for _ in keys]
+    days = [[str(first + dt.timedelta(offset)) for offset in pair] for pair in borders]
+    return [(key, str(rng.randrange(999)), *period) for key, period in zip(keys, days, strict=True)]
+
+
+def test_the_version_that_started_last_counts_on_every_day(spark):
+    versions = tangled_periods(seed=1, keys=[*range(10)] * 40)
+    days = [dt.date(2023, 11, 30) + dt.timedelta(offset) for offset in range(260)]
+    facts = constant_frame(spark, [(key, day) for key in range(10) for day in days], "id bigint, day date")
+    for fact in timeline.point_in_time_join(facts, history_of(spark, *versions), ["id"], "day").collect():
+        running = [(start, end, city) for key, city, start, end in versions if key == fact.id]
+        assert fact.version__ == max((each for each in running if each[0] <= str(fact.day) < each[1]), default=None)
+
+
+def test_periods_are_paired_alike_for_keys_with_few_and_with_many_versions(spark):
+    rows = [*tangled_periods(seed=2, keys=[1, 2, 3, None] * 60), (1, "always", "0001-01-01", OPEN)]
+    versions = tangled_periods(seed=3, keys=[1] * 3 * periods.MOST_VERSIONS_COMPARED + [2] * 9)
+    expected = []
+    for key, city, start, end in rows:
+        cut = [(max(start, since), min(end, until), value) for of, value, since, until in set(versions) if of == key]
+        expected += [(city, *shared) for shared in [each for each in cut if each[0] < each[1]] or [(start, end, None)]]
+    joined = periods.period_join(history_of(spark, *rows), history_of(spark, *versions, *versions), ["id"])
+    assert rows_of(joined.select("city", "start_date__", "end_date__", "version__.city")) == Counter(expected)
+
+
 def test_a_hot_key_is_scanned_in_slices_with_the_result_of_one_window(skewed):
     rows = skewed.dropna().withColumn("rare", F.when(F.col("n") % 21_000 == 9_000, F.col("n")))
     scan = OrderedScan(["id"], ["n"], number="place", before={"earlier": "rare"}, after={"later": "rare", "next": "n"})
@@ -118,7 +168,7 @@ def test_components_of_chains_stars_and_cycles_take_few_passes(spark, configure,
     for path in (chain, ascending, [*cycle, cycle[0]]):
         links += zip(path, path[1:], strict=False)
     passes = []
-    monkeypatch.setattr(identity, "scratch_table", lambda edges: passes.append(edges) or scratch_table(edges))
+    monkeypatch.setattr(identity, "scratch_table", lambda *edges: passes.append(edges) or scratch_table(*edges))
 
     roots = identity.connected_components(constant_frame(spark, links, "one bigint, other bigint"))
     groups = (chain, ascending, star, cycle)
@@ -156,6 +206,20 @@ def test_a_small_feed_is_applied_without_sorting_the_history(spark, data_root, c
     assert f"EqualTo(end_date__,{OPEN})" in plan
 
 
+@pytest.mark.parametrize(("broadcast", "scans_of_open_rows"), [("10MB", 2), (-1, 1)])
+def test_open_rows_are_either_shuffled_once_or_not_at_all(spark, data_root, configure, broadcast, scans_of_open_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    plan = final_plan_of(changes.scd2_change_set(spark, str(data_root / "sf0.001")))
+    assert len(re.findall(r"FileScan parquet \[[^]]*end_date__", plan)) == scans_of_open_rows
+    assert ("SortMergeJoin" in plan) == (broadcast == -1)
+
+
+def test_a_point_in_time_join_with_a_hot_key_reads_the_history_once(spark, data_root, configure):
+    configure(HOT_KEY_ROWS_SETTING, 10)
+    plan = final_plan_of(history.payments_point_in_time_join(spark, str(data_root / "sf0.001")))
+    assert "salt__" in plan and len(re.findall(r"FileScan parquet \[[^]]*end_date__", plan)) == 1
+
+
 def test_dates_and_columns_reach_the_scan(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     assert "GreaterThan(end_date__,2023-10-02)" in plan_of(history.history_as_of(spark, data_dir))
