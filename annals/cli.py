@@ -8,22 +8,24 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from annals.functions.dates import iso_day
-from annals.functions.quoting import quote_table
 from annals.functions.versions import END
 from annals.plans import maintenance, reports
 from annals.plans.lineage import LineageLog
-from annals.plans.loads import LoadJob, run_load
+from annals.plans.loads import AS_DELIVERED, LoadJob, run_load
+from annals.plans.takeover import take_over
+from annals.plans.withdrawal import DeliveryLog
 from annals.session import build_session
+from annals.sources.landing import LandingFolder
 from annals.sources.registry import SchemaRegistry
 from annals.sources.schemas import declared_schema
 from annals.storage.formats import PARQUET, delimited_text
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
 from annals.storage.publishing import PublishedTable
-from annals.storage.tables import Table
+from annals.storage.tables import Table, read_source
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -39,12 +41,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that wait in a landing folder as history (d), full refresh (f) or incrementally (i)."""
     job = LoadJob(**{field.name: getattr(options, field.name) for field in fields(LoadJob)})
-    schema_named = SchemaRegistry(_read(spark, options.registry)).latest if options.registry else declared_schema
-    file_format = delimited_text(job.value_separator) if options.store_as == "text" else PARQUET
-    result = run_load(spark, job, schema_named, options.run_date, file_format)
+    schema_named = SchemaRegistry(read_source(spark, options.registry)).latest if options.registry else declared_schema
+    formats = {"parquet": PARQUET, "text": delimited_text(job.value_separator), "delivered": AS_DELIVERED}
+    result = run_load(spark, job, schema_named, options.run_date, formats[options.store_as])
     print(result.outcome if result.records is None else f"{result.outcome}: {result.records} records")
 
 
+def _set_aside(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give up on the files that loads of a landing folder keep failing on, so that later ones can load."""
+    for batch in LandingFolder(Location(spark, options.source_location)).set_aside(options.reason):
+        print(f"set aside: {batch.folder}")
+
+
 def _group_count(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the count that a configuration file describes to the counted table's side table."""
     config = reports.GroupCountConfig.from_properties(Location(spark, options.config_file).read_text())
@@ -79,25 +87,32 @@ def _roll_back(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.roll_back(_history(spark, options), options.day)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take one logged delivery out of a history; the versions that change go to <table>__corrections."""
+    print(f"{DeliveryLog(_history(spark, options)).withdraw(options.day).count()} corrections")
+
+
+def _take_over(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a history from the plain text table that a CREATE TABLE statement describes into a new table."""
+    history = HistoryTable(spark, options.table, options.location, options.primary_key.split(","))
+    take_over(Location(spark, options.definition_file).read_text(), history)
+
+
 def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
     """Move the versions closed before a day to an archive table."""
-    archive = PublishedTable(spark, options.archive_table, options.archive_location, END)
+    archive = PublishedTable(spark, options.archive_table, options.archive_location, [END])
     maintenance.archive_before(_history(spark, options), archive, options.day)
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
     """Erase the values of the keys in a table or Parquet folder from all their versions."""
-    maintenance.erase_values(_history(spark, options), _read(spark, options.erased_keys))
+    maintenance.erase_values(_history(spark, options), read_source(spark, options.erased_keys))
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> HistoryTable:
     return HistoryTable.open(spark, options.table, options.location, options.primary_key.split(","))
 
 
-def _read(spark: SparkSession, source: str) -> DataFrame:
-    return spark.read.parquet(source) if "/" in source else spark.table(quote_table(source))
-
-
 def _boolean(text: str) -> bool:
     if text.lower() not in ("true", "false"):
         raise argparse.ArgumentTypeError(f"expected true or false, not {text!r}")
@@ -124,11 +139,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-date", type=iso_day, default=dt.datetime.now(dt.UTC).date(), help="default: today in UTC")
     load.add_argument(
         "--store-as",
-        choices=["parquet", "text"],
+        choices=["parquet", "text", "delivered"],
         default="parquet",
-        help="format of a target that the catalog does not know yet; default: %(default)s",
+        help="format of a new target; delivered keeps the files in yyyy/MM/dd folders; default: %(default)s",
     )
 
+    set_aside = command("set-aside", _set_aside, "source_location")
+    set_aside.add_argument("--reason", help="kept with the files; default: the error of the last attempt")
+
     command("group-count", _group_count, "app_name", "config_file")
 
     survivors = command("survivor-reports", _survivor_reports, "app_name", "source_db", "source_table")
@@ -142,6 +160,8 @@ def _parser() -> argparse.ArgumentParser:
     command("recover", _recover, *history)
     command("repair", _repair, *history)
     command("roll-back", _roll_back, *history, "day")
+    command("withdraw", _withdraw, *history, "day")
+    command("take-over", _take_over, *history, "definition_file")
     command("archive", _archive, *history, "day", "archive_table", "archive_location")
     command("erase", _erase, *history, "erased_keys")
     return parser

@@ -13,6 +13,7 @@ from annals.functions.text import is_blank, read_cell, split_cells
 from annals.functions.versions import has_key
 from annals.operators.conflicts import CONFLICTING, find_conflicts
 from annals.operators.frames import computed_once
+from annals.storage.scratch import checkpoint
 
 LINE = "line"
 RECORD = "record"
@@ -74,11 +75,12 @@ def screen_records(parsed: DataFrame, keys: Sequence[str]) -> ScreenedLines:
 
     Lines in files have no order to trust. So equal records count once, and all records of a key are
     rejected as ``conflicting_key`` if any two differ. Malformed lines and a ``null_key`` are rejected too.
+    The lines are read and parsed once, for both results.
     """
     # A malformed line has no key, so it conflicts with nothing.
     key_of_line = {f"key_{index}__": F.when(F.isnull(REASON), F.col(RECORD)[key]) for index, key in enumerate(keys)}
     on = list(key_of_line)
-    conflicts = find_conflicts(parsed.withColumns(key_of_line), on, [RECORD])
+    conflicts = find_conflicts(checkpoint(parsed).withColumns(key_of_line), on, [RECORD])
     reason = F.coalesce(REASON, F.when(~has_key(on), "null_key").when(F.col(CONFLICTING), "conflicting_key"))
     return ScreenedLines(
         accepted=conflicts.agreed.select(f"{RECORD}.*"),

@@ -17,7 +17,7 @@ _ROWS = "rows__"
 _CARRIED = "carried__"
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
-_INDEX_BITS = 33
+INDEX_BITS = 33
 
 
 def nearest_before(name: str, window: WindowSpec) -> Column:
@@ -105,8 +105,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     The rows are range-sorted, and each partition adds the sizes of the partitions before it.
     """
     placed = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _INDEX_BITS).cast("int")
+    partition = F.shiftright(name, INDEX_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_number = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")[partition]
-    return placed.withColumn(name, first_number + F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1))
+    return placed.withColumn(name, first_number + F.col(name).bitwiseAND((1 << INDEX_BITS) - 1))

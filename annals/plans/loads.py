@@ -7,24 +7,31 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.dates import Day
 from annals.operators.feeds import DELETED, Flags
+from annals.operators.frames import constant_frame
 from annals.operators.lines import RECORD, LineParser, screen_records
+from annals.sources.dated_files import DatedFiles, holds_dated_files
+from annals.sources.dated_folders import FOLDER
 from annals.sources.delimited import FILE_NAME, read_lines
 from annals.sources.landing import Batch, LandingFolder
 from annals.sources.schemas import SchemaError, history_feed_schema, refuse_reserved
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
+from annals.storage.publishing import PublishedTable
 from annals.storage.tables import Table
 
 LOADED = "loaded"
 LOAD_DATE = "load_date"
 
+# In place of a format: an incremental load keeps the files themselves, in plain yyyy/MM/dd folders.
+AS_DELIVERED = FileFormat("delivered")
+
 _REJECTS = "file_name string, line string, reason string, bad_columns string, run_date date, batch string"
 
 log = logging.getLogger(__name__)
@@ -77,7 +84,8 @@ def run_load(
     """Load the files that wait in the job's source, and mark them as processed.
 
     ``schema_named`` resolves the job's schema name: usually :meth:`SchemaRegistry.latest`. A missing target
-    table is created in ``file_format``, and an existing one gains the columns that are new in the schema.
+    table is created in ``file_format``, and an existing one gains the columns that are new in the schema. A schema
+    that would cost a stored value raises :class:`TableMismatch` before any file is touched.
 
     A job with no usable schema, no source folder or an unknown process ends without writing anything. A
     job that was stopped is finished by running it again.
@@ -88,12 +96,21 @@ def run_load(
             return _skipped(job, "no_source", f"{job.source_location} does not exist")
         if job.process not in LOADS:
             return _skipped(job, "unknown_process", f"{job.process!r} is none of {', '.join(LOADS)}")
-        load = LOADS[job.process](spark, job, schema, file_format)
+        load = prepare_load(spark, job, schema, file_format)
     except SchemaError as error:
         return _skipped(job, error.status, str(error))
     return LoadResult(LOADED, load.run(run_date), load.table)
 
 
+def prepare_load(spark: SparkSession, job: LoadJob, schema: T.StructType, file_format: FileFormat = PARQUET) -> Load:
+    """The load that a job names. An incremental one continues a lake of plain dated folders if it finds one."""
+    if job.process == "i" and (file_format == AS_DELIVERED or holds_dated_files(Location(spark, job.destination))):
+        return DatedFileLoad(spark, job, schema)
+    if file_format == AS_DELIVERED:
+        raise ValueError("only an incremental load can keep files as delivered")
+    return LOADS[job.process](spark, job, schema, file_format)
+
+
 def _skipped(job: LoadJob, outcome: str, why: str) -> LoadResult:
     log.warning("nothing loaded into %s: %s", job.target, why)
     return LoadResult(outcome)
@@ -120,6 +137,11 @@ class Load(ABC):
     def _parsed(self, batch: Batch) -> DataFrame:
         return self._parser.parse(read_lines(batch.folder, self._job.header_exists))
 
+    def _records(self, batch: Batch, tally: Observation, *stamps: Column | str) -> DataFrame:
+        """All records of a batch, counted in ``tally``, with null in the stored columns that the schema has lost."""
+        records = self._parsed(batch).select(f"{RECORD}.*", *stamps).observe(tally, F.count("*").alias("records"))
+        return records.to(self.table.definition.schema)
+
 
 class HistoryLoad(Load):
     """Applies the sound records to a type-2 history. The other lines go to ``rejects``, a table beside it."""
@@ -136,9 +158,14 @@ class HistoryLoad(Load):
         self.rejects = Table(spark, f"{job.target}__rejects", f"{self.table.location}.rejects", ["run_date", "batch"])
         self.rejects.create_if_missing(T.StructType.fromDDL(_REJECTS))
 
+    def run(self, run_date: Day) -> int:
+        self.table.check_run_date(run_date)
+        return super().run(run_date)
+
     def take(self, batch: Batch) -> int:
         screened = screen_records(self._parsed(batch), self.table.keys)
-        self.rejects.overwrite_partition([batch.run_date, batch.name], screened.rejected)
+        stamps = {"run_date": F.lit(batch.run_date).cast("date"), "batch": F.lit(batch.name)}
+        self.rejects.insert(screened.rejected.withColumns(stamps), overwrite=True)
         deleted = self._flags.is_delete() if self._job.flag_exists else F.lit(False)
         changes = screened.accepted.withColumn(DELETED, deleted).drop(self._flags.column)
         self.table.apply(changes, batch.run_date, batch.name)
@@ -146,40 +173,74 @@ class HistoryLoad(Load):
 
 
 class FullRefresh(Load):
-    """Replaces the table's content. No record is rejected; cells that cannot be read become null."""
+    """Replaces the table's content, whole or not at all. No record is rejected; unreadable cells become null."""
 
     def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType, file_format: FileFormat = PARQUET):
         super().__init__(spark, job, schema)
-        self.table = Table(spark, job.target, job.destination, file_format=file_format)
+        self.table = PublishedTable(spark, job.target, job.destination, file_format=file_format)
         self.table.create_if_missing(schema)
         self.table.add_columns(schema)
 
     def take(self, batch: Batch) -> int:
-        return self.table.replace(self._parsed(batch).select(f"{RECORD}.*"))
+        self.table.overwrite(self._records(batch, tally := Observation()))
+        return tally.get["records"]
 
 
 class DatedLoad(Load):
     """Adds the records under the run's year, month and day, read as leniently as in a full refresh.
 
-    Each file is a partition of its own, so one that is sent again on the same day replaces just itself.
+    New files are appended. Only when a name comes again on the same day is that day written anew, without the
+    rows of the earlier namesake. That also clears what a stopped attempt had appended.
     """
 
     _DAY_COLUMNS = ("load_year", "load_month", "load_day")
 
     def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType, file_format: FileFormat = PARQUET):
         super().__init__(spark, job, schema)
-        self.table = Table(spark, job.target, job.destination, [*self._DAY_COLUMNS, FILE_NAME], file_format)
-        refuse_reserved(schema, [LOAD_DATE, *self.table.partition_by])
-        folders = [T.StructField(name, T.StringType()) for name in self.table.partition_by]
-        self.table.create_if_missing(T.StructType([*schema, T.StructField(LOAD_DATE, T.DateType()), *folders]))
+        self.table = PublishedTable(spark, job.target, job.destination, self._DAY_COLUMNS, file_format)
+        refuse_reserved(schema, [LOAD_DATE, FILE_NAME, *self._DAY_COLUMNS])
+        origin = [T.StructField(name, T.StringType()) for name in (FILE_NAME, *self._DAY_COLUMNS)]
+        self.table.create_if_missing(T.StructType([*schema, T.StructField(LOAD_DATE, T.DateType()), *origin]))
         self.table.add_columns(schema)
 
     def take(self, batch: Batch) -> int:
-        day, names = batch.run_date.split("-"), set(batch.folder.names())
+        table, day = self.table, tuple(batch.run_date.split("-"))
         stamps = [F.lit(value).alias(name) for name, value in zip(self._DAY_COLUMNS, day, strict=True)]
         load_date = F.lit(batch.run_date).cast("date").alias(LOAD_DATE)
-        sent_again = [partition for partition in self.table.partitions(day) if partition[-1] in names]
-        return self.table.replace(self._parsed(batch).select(f"{RECORD}.*", load_date, *stamps, FILE_NAME), sent_again)
+        records = self._records(batch, tally := Observation(), load_date, FILE_NAME, *stamps)
+        with table.writer() as writer:
+            earlier = table.read().where(table.among([day]))
+            if day not in table.partitions():
+                writer.replace(records)
+            elif earlier.join(names := self._file_names(batch), FILE_NAME, "left_semi").isEmpty():
+                writer.extend(records)
+            else:
+                writer.replace(records.unionByName(earlier.join(names, FILE_NAME, "left_anti")), [day])
+        return tally.get["records"]
+
+    def _file_names(self, batch: Batch) -> DataFrame:
+        """From the listing and not from the records, because an empty file replaces its namesake too."""
+        return constant_frame(self.table.spark, zip(batch.folder.names()), f"{FILE_NAME} string")
+
+
+class DatedFileLoad(Load):
+    """Adds the files themselves to the folder of the run's day. Each replaces its namesake of that day.
+
+    The processed batch lists its files in ``_files``, and keeps those that they replaced in ``_replaced``.
+    """
+
+    def __init__(self, spark: SparkSession, job: LoadJob, schema: T.StructType):
+        super().__init__(spark, job, schema)
+        refuse_reserved(schema, [FOLDER, FILE_NAME])
+        self.table = DatedFiles(spark, job.target, job.destination, job.value_separator, job.header_exists)
+        self.table.create_for(schema)
+
+    def take(self, batch: Batch) -> int:
+        if not (listing := batch.folder / "_files").exists():
+            listing.write_new("\n".join(batch.folder.names()))
+        records = read_lines(batch.folder, self._job.header_exists).count()
+        self.table.take_files(batch.folder, batch.run_date, batch.folder / "_replaced")
+        return records
 
 
 # The kinds of load, by the value of a job's ``process``.

@@ -1,8 +1,12 @@
-"""Jobs that keep stored tables in order. Each can be stopped at any point and run again."""
+"""Jobs that keep stored tables in order. Each can be stopped at any point and run again.
+
+Those that drop partitions or erase values also empty the superseded partitions, so that the rows are really gone.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +34,15 @@ def repair(history: HistoryTable, quarantine: Table) -> None:
     with history.writer() as writer:
         stored = history.read()
         removed = integrity.removed_by_repair(stored, history.keys)
-        quarantine.insert(removed.withColumn(AFTER_RUN, F.lit(history.published_runs())), overwrite=True)
+        quarantine.insert(removed.withColumn(AFTER_RUN, F.lit(history.state.number)), overwrite=True)
         repaired = integrity.repair_history(stored, history.keys)
-        writer.replace("repair", history.clustered(repaired), history.partition_values())
+        writer.replace(history.clustered(repaired), history.partitions())
 
 
 def roll_back(history: HistoryTable, day: Day) -> None:
     """Undo every run after ``day``: remove the versions they opened, and reopen those they closed.
 
-    Their receipts stay, so a feed that is to be applied again needs a new batch name.
+    Runs from ``day`` on are accepted again. The receipts stay, so a feed needs a new batch name to be redone.
     """
     day = iso_day(day)
     with history.writer() as writer:
@@ -49,23 +53,25 @@ def roll_back(history: HistoryTable, day: Day) -> None:
         restored = stored.where(history.in_partitions(affected) & ~opened_later).withColumn(
             END, F.when(F.col(END) > day, OPEN_END).otherwise(F.col(END))
         )
-        writer.replace(f"rollback-{day}", restored, affected)
+        staged = writer.stage(restored, list(zip(affected)))
+        writer.publish(replace(staged, run_date=staged.run_date and min(staged.run_date, day)))
+        history.vacuum()
 
 
 def archive_before(history: HistoryTable, archive: PublishedTable, cutoff: Day) -> None:
     """Move the partitions that end before ``cutoff`` to ``archive``, dropping them only once they are there."""
     archive.create_if_missing(history.read().schema)
     with history.writer() as live_writer, archive.writer() as archive_writer:
-        due = [end for end in history.partition_values() if end < iso_day(cutoff)]
-        if not due:
-            return
-        moving = history.read().where(history.in_partitions(due))
-        if begun := sorted(set(due) & set(archive.partition_values())):
-            # Rows that a stopped attempt already archived are not doubled; all others there are kept.
-            archived = archive.read().where(archive.in_partitions(begun))
-            moving = moving.unionByName(archived.exceptAll(moving.where(history.in_partitions(begun))))
-        archive_writer.replace("archive", moving)
-        live_writer.replace("archive", empty_frame(history.spark, moving.schema), due)
+        archive.add_columns(history.read().schema)
+        if due := [end for end in history.partition_values() if end < iso_day(cutoff)]:
+            moving = history.read().where(history.in_partitions(due)).to(archive.read().schema)
+            if begun := sorted(set(due) & set(archive.partition_values())):
+                # Rows that a stopped attempt already archived are not doubled; all others there are kept.
+                archived = archive.read().where(archive.in_partitions(begun))
+                moving = moving.unionByName(archived.exceptAll(moving.where(history.in_partitions(begun))))
+            archive_writer.replace(moving)
+            live_writer.replace(empty_frame(history.spark, history.read().schema), list(zip(due)))
+        history.vacuum()
 
 
 def erase_values(history: HistoryTable, erased_keys: DataFrame) -> None:
@@ -82,9 +88,10 @@ def erase_values(history: HistoryTable, erased_keys: DataFrame) -> None:
         if affected := distinct_days(requests.join(with_values).where(erased), END):
             marked = requests.join(stored.where(history.in_partitions(affected)))
             blanked = marked.withColumns({name: F.when(~erased, F.col(name)) for name in values})
-            writer.replace("erase", history.clustered(blanked))
+            writer.replace(history.clustered(blanked))
+        history.vacuum()
         if abandoned := history.abandoned_staging():
-            raise RuntimeError(f"runs that crashed and were never restarted may hold erased values: {abandoned}")
+            raise RuntimeError(f"the working folders of killed runs may hold erased values: {abandoned}")
 
 
 def add_placeholders(history: HistoryTable, facts: DataFrame, day: Column) -> DataFrame:
@@ -93,7 +100,7 @@ def add_placeholders(history: HistoryTable, facts: DataFrame, day: Column) -> Da
         stored = history.read()
         added = checkpoint(scd2.placeholder_versions(stored, facts, history.keys, day))
         if not added.isEmpty():
-            writer.replace("placeholders", stored.where(is_open()).unionByName(added))
+            writer.replace(stored.where(is_open()).unionByName(added))
     return added
 
 
@@ -112,4 +119,5 @@ def compact(table: PublishedTable, keys: Sequence[str], arrival: str) -> None:
         # Keyless records group by their own number, which also keeps them from piling up in one task.
         records = table.read().withColumn("keyless__", F.when(~has_key(keys), F.col(arrival)))
         latest = latest_per_key(records, [*keys, "keyless__"], [arrival])
-        writer.replace("compaction", table.clustered(latest), table.partition_values())
+        writer.replace(table.clustered(latest), table.partitions())
+        table.vacuum()

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from annals.functions.quoting import quote_table
-from annals.operators.counts import group_count
+from annals.operators import scd2
+from annals.operators.counts import group_count, group_count_by_run
+from annals.operators.feeds import FeedLayout
+from annals.operators.frames import distinct_days
 from annals.operators.lines import RECORD, LineParser
 from annals.plans.lineage import LineageLog
 from annals.sources.delimited import header_names, read_lines
@@ -17,55 +20,66 @@ from annals.sources.schemas import schema_of
 from annals.storage.exports import write_sorted
 from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
-from annals.storage.tables import Table
+from annals.storage.tables import Table, read_source
 
 # Each survivor report table, and the column it groups by.
 SURVIVOR_REPORTS = {"survival_by_gender": "sex", "survival_by_pclass": "pclass"}
 
-# Stands for null in the files of a side table, where an empty field is empty text.
-_NULL_TEXT = "__null__"
-
 _PROPERTY = re.compile(r'^[ \t]*([\w.]+)[ \t]*[=:][ \t]*"?(.*?)"?[ \t\r]*$', re.MULTILINE)
 
 
 @dataclass(frozen=True)
 class GroupCountConfig:
-    """What to count. Without a ``side_table_location`` the catalog decides where the side table lies."""
+    """What to count in ``table``, which is a name in the catalog or, with a slash, the folder of a table.
+
+    The side table is named like the table, with ``_agg``. Without a ``side_table_location`` it lies beside a
+    counted folder, or else where the catalog puts it.
+    """
 
     table: str
     group_column: str
     counted_column: str
     lineage: bool = False
     side_table_location: str | None = None
+    side_table_name: str | None = None
 
     @classmethod
     def from_properties(cls, text: str) -> GroupCountConfig:
         """Read the lines ``tableName=``, ``groupByColumn=`` and ``aggregateColumn=``, and optionally
-        ``enable.lineage=`` and ``sideTableLocation=``."""
+        ``enable.lineage=``, ``sideTableLocation=`` and ``sideTableName=``."""
         found = dict(_PROPERTY.findall(text))
         try:
             required = found["tableName"], found["groupByColumn"], found["aggregateColumn"]
         except KeyError as missing:
             raise ValueError(f"the configuration lacks {missing}") from None
-        return cls(*required, found.get("enable.lineage", "").lower() == "true", found.get("sideTableLocation"))
+        lineage = found.get("enable.lineage", "").lower() == "true"
+        return cls(*required, lineage, found.get("sideTableLocation"), found.get("sideTableName"))
 
     def side_table(self, spark: SparkSession) -> Table:
-        text = delimited_text(",", null_text=_NULL_TEXT)
-        return Table(spark, f"{self.table}_agg", self.side_table_location, file_format=text)
+        # An empty field is empty text, so null needs a text of its own. Each table draws one that no data holds.
+        text = delimited_text(",", null_text=f"null-{uuid.uuid4().hex}")
+        return Table(spark, *self._place(), file_format=text)
 
     def lineage_table(self, spark: SparkSession) -> Table:
-        location = self.side_table_location and f"{self.side_table_location.rstrip('/')}.lineage"
-        return Table(spark, f"{self.table}_agg__lineage", location)
+        name, location = self._place()
+        return Table(spark, f"{name}__lineage", location and f"{location.rstrip('/')}.lineage")
+
+    def _place(self) -> tuple[str, str | None]:
+        name, beside = f"{self.table.rstrip('/')}_agg", None
+        if "/" in self.table:
+            name, beside = re.sub(r"\W", "_", name.rpartition("/")[2], flags=re.ASCII), name
+        return self.side_table_name or name, self.side_table_location or beside
 
 
 def append_group_count(spark: SparkSession, run_name: str, config: GroupCountConfig) -> Table:
     """Append the configured count to ``<table>_agg``, a comma-delimited table of text, and return that."""
-    source = spark.table(quote_table(config.table))
-    counts = group_count(source, [config.group_column.lower()], config.counted_column.lower())
-    as_text = counts.select(*[_storable_text(name).alias(name.lower()) for name in counts.columns])
+    counts = group_count(read_source(spark, config.table), [config.group_column.lower()], config.counted_column.lower())
+    as_text = counts.select(*[F.col(name).cast("string").alias(name.lower()) for name in counts.columns])
     side_table = config.side_table(spark)
     lineage = LineageLog(config.lineage_table(spark), run_name) if config.lineage else None
     side_table.create_if_missing(as_text.schema)
+    if null_text := side_table.definition.file_format.options.get("nullValue"):
+        as_text = as_text.withColumns({name: _other_than(null_text, name) for name in as_text.columns})
     _insert_by_position(as_text, side_table, "append", lineage)
     return side_table
 
@@ -79,17 +93,33 @@ def refresh_survivor_reports(
 ) -> dict[str, Table]:
     """Overwrite the counts of survivors by sex and by class, creating a report table that is missing.
 
-    A report counts the values of its group column, so the null group is listed with 0.
+    ``source_db`` may be the folder in which the source table lies. The reports then lie there too, in a folder
+    named ``report_db``. A report counts the values of its group column, so the null group is listed with 0.
     """
-    survivors = spark.table(quote_table(f"{source_db}.{source_table}")).where(F.col("survived") == 1)
-    tables = {report: Table(spark, f"{report_db}.{report}") for report in SURVIVOR_REPORTS}
+    by_folder = "/" in source_db
+    passengers = read_source(spark, f"{source_db}/{source_table}" if by_folder else f"{source_db}.{source_table}")
+    tables = {}
     for report, group in SURVIVOR_REPORTS.items():
-        counts = group_count(survivors, [group], group).toDF(group, "survivors")
+        counts = group_count(passengers.where(F.col("survived") == 1), [group], group).toDF(group, "survivors")
+        location = f"{source_db}/{report_db}/{report}" if by_folder else None
+        tables[report] = Table(spark, f"{report_db}.{report}", location)
         tables[report].create_if_missing(counts.schema)
         _insert_by_position(counts, tables[report], "overwrite", lineage)
     return tables
 
 
+def record_counts_by_run(
+    history: DataFrame, feed: DataFrame, layout: FeedLayout, day: str, group: str, counted: str, report: Table
+) -> None:
+    """Store the group count of the open rows after each ``day`` of a feed, in a report partitioned by ``run_date``.
+
+    A day that is recorded again replaces its own counts.
+    """
+    outcomes = scd2.replay_outcomes(history, layout.daily_changes(feed, day), layout.keys)
+    days = distinct_days(feed, day)
+    report.replace(report.clustered(group_count_by_run(outcomes, group, counted, days)), list(zip(days)))
+
+
 def export_distinct_sorted(
     source: Location, output: Location, sort_column: str = "id", columns: list[str] | None = None
 ) -> None:
@@ -105,9 +135,9 @@ def export_distinct_sorted(
     write_sorted(records.distinct().toDF(*names), [sort_column], output)
 
 
-def _storable_text(name: str) -> Column:
-    text = F.col(name).cast("string")
-    return F.when(text == _NULL_TEXT, F.raise_error(f"{_NULL_TEXT} cannot be stored as a value")).otherwise(text)
+def _other_than(null_text: str, name: str) -> Column:
+    refusal = F.raise_error(f"{null_text} stands for null in the side table, and cannot be stored as a value")
+    return F.when(F.col(name) == null_text, refusal).otherwise(F.col(name))
 
 
 def _insert_by_position(rows: DataFrame, table: Table, mode: str, lineage: LineageLog | None) -> None:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from annals.operators.feeds import FeedLayout
 from annals.operators.lines import LINE, REASON, RECORD, LineParser
 from annals.operators.quality import screen_feed
+from annals.storage.scratch import checkpoint
 from annals.storage.tables import Table
 
 
 def quarantine_lines(lines: DataFrame, parser: LineParser, good: Table, bad: Table) -> None:
     """Write every non-blank line either typed to ``good``, or unchanged and with its reason to ``bad``."""
-    parsed = parser.parse(lines)
+    parsed = checkpoint(parser.parse(lines).withColumn(LINE, F.when(F.isnotnull(REASON), F.col(LINE))))
     origin = [name for name in lines.columns if name != LINE]
     good.overwrite(parsed.where(F.isnull(REASON)).select(*origin, f"{RECORD}.*"))
     bad.overwrite(parsed.where(F.isnotnull(REASON)).drop(RECORD))

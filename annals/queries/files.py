@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END
-from annals.operators import deliveries
+from annals.operators import deliveries, drafting
 from annals.operators.lines import LineParser
 from annals.plans import reports, screening
 from annals.queries.lake import FILE_SLOT, SEPARATOR, Workspace, read_registry, read_table
@@ -16,7 +16,7 @@ from annals.sources.line_archive import restore_files
 from annals.sources.schemas import declared_schema
 from annals.storage.exports import write_delimited
 from annals.storage.formats import delimited_text
-from annals.storage.scratch import new_folder
+from annals.storage.scratch import checkpoint, new_folder
 from annals.storage.tables import Table
 
 _PAYMENT_LINE = (
@@ -45,6 +45,18 @@ def schema_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_registry(spark, data_dir).version_changes()
 
 
+def feed_schema_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the columns and types of the member and payment files, and store each draft as a declared schema."""
+    folder = new_folder(spark, "schema_drafts")
+
+    def drafted(feed: str, header: bool) -> DataFrame:
+        fields = checkpoint(drafting.draft_fields(read_table(spark, data_dir, feed), SEPARATOR, header))
+        (folder / f"{feed}.schema").write_text(drafting.declaration(fields))
+        return fields.select(F.lit(feed).alias("feed"), "*")
+
+    return drafted("member_lines", header=True).union(drafted("payment_lines", header=False))
+
+
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the header of each member file matches the registry's schema."""
     schema = read_registry(spark, data_dir).latest("member_change")

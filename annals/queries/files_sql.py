@@ -8,6 +8,7 @@ from annals.queries.lake_sql import (
     PAYMENTS,
     SCHEMA_FIELDS,
     split_line,
+    typed_cell,
     typed_lines,
 )
 
@@ -46,6 +47,28 @@ SCHEMA_VERSION_CHANGES = f"""{SCHEMA_FIELDS},
         old_type, new_type, old_position, new_position
     FROM o FULL JOIN n USING (schema_name, version_no, field_name) WHERE change IS NOT NULL"""
 
+
+def _drafted(feed: str, header: bool) -> str:
+    types = {"boolean": "BOOLEAN", "long": "BIGINT", "double": "DOUBLE", "date": "DATE", "timestamp": "TIMESTAMP"}
+    tried = ", ".join(f"{{kind: '{name}', cells: count({typed_cell('cell', kind)})}}" for name, kind in types.items())
+    return f"""(
+        WITH split AS (
+            SELECT {split_line("|")} AS cells FROM {feed} WHERE trim(line, ' ') <> '' AND line_no > {header:d}),
+        usual AS (
+            SELECT unnest(cells) AS cell, generate_subscripts(cells, 1)::INTEGER AS position FROM split
+            WHERE len(cells) = (SELECT len(cells) AS n FROM split GROUP BY n ORDER BY count(*) DESC, n DESC LIMIT 1)),
+        counted AS (SELECT position, count(cell) AS filled, [{tried}] AS tried FROM usual GROUP BY position),
+        headed AS (
+            SELECT line FROM {feed} WHERE line_no = 1 AND {header} GROUP BY line ORDER BY count(*) DESC, line LIMIT 1)
+        SELECT '{feed}' AS feed, position,
+            coalesce((SELECT {split_line("|")} FROM headed)[position], 'c' || position) AS field_name,
+            coalesce(fitting.kind, 'string') AS field_type, filled, coalesce(filled - fitting.cells, 0) AS unreadable
+        FROM (SELECT *, list_filter(tried, lambda t: t.cells > 0 AND t.cells * 100 >= filled * 95)[1] AS fitting
+            FROM counted))"""
+
+
+FEED_SCHEMA_DRAFT = f"{_drafted('member_lines', header=True)} UNION ALL {_drafted('payment_lines', header=False)}"
+
 FILE_HEADER_CHECK = f"""
     WITH headers AS (
         SELECT file_id, {list(MEMBER_FIELDS)} AS expected,

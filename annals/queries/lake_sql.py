@@ -112,13 +112,15 @@ def split_line(separator: str) -> str:
     return f"""list_transform({fields}, lambda f: nullif(regexp_replace(f, '^"(.*)"$', '\\1'), ''))"""
 
 
+def typed_cell(cell: str, kind: str) -> str:
+    """The value of a cell, or null if it is not readable as that type."""
+    return f"if(regexp_full_match({cell}, '{_READABLE[kind]}'), TRY_CAST({cell} AS {kind}), NULL)"
+
+
 def typed_lines(lines: str, fields: Mapping[str, str], header: bool, separator: str = "|") -> str:
     """The records of ``lines`` with their typed ``fields``, ``field_count``, ``bad_columns`` and ``sound``."""
     cells = {name: f"cells[{number}]" for number, name in enumerate(fields, start=1)}
-    typed = ", ".join(
-        f"if(regexp_full_match({cells[name]}, '{_READABLE[kind]}'), TRY_CAST({cells[name]} AS {kind}), NULL) AS {name}"
-        for name, kind in fields.items()
-    )
+    typed = ", ".join(f"{typed_cell(cells[name], kind)} AS {name}" for name, kind in fields.items())
     bad = ", ".join(f"if({cells[name]} IS NOT NULL AND {name} IS NULL, '{name}', NULL)" for name in fields)
     return f"""
         SELECT *, len(cells) AS field_count, concat_ws(',', {bad}) AS bad_columns,

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, fields, replace
-from functools import cache
+from functools import cache, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annals.operators import deliveries, scd2
+from annals.functions.quoting import quote_table
+from annals.functions.versions import END
+from annals.operators import deliveries
 from annals.operators.frames import constant_frame, distinct_days
 from annals.operators.lookups import MeasuredLookup
-from annals.plans.loads import LOAD_DATE, LOADS, Load, LoadJob, run_load
+from annals.plans.loads import AS_DELIVERED, LOAD_DATE, Load, LoadJob, prepare_load, run_load
+from annals.plans.reports import GroupCountConfig, append_group_count, refresh_survivor_reports
 from annals.queries.lake import (
     FILE_SLOT,
     MEMBER_EXTRACT,
@@ -29,11 +34,13 @@ from annals.queries.lake import (
 )
 from annals.sources.delimited import FILE_NAME
 from annals.sources.landing import LandingFolder
-from annals.sources.line_archive import archived_name, restore_files
+from annals.sources.line_archive import Drop, archived_name, restore_files
 from annals.storage.formats import PARQUET, FileFormat, delimited_text
 from annals.storage.history import HistoryTable
+from annals.storage.leases import Lease
 from annals.storage.locations import Location
 from annals.storage.scratch import checkpoint
+from annals.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -45,34 +52,65 @@ class _Sender:
     header: str | None
     flagged: bool
 
-    def load(self, workspace: Workspace, data_dir: str, process: str, table: str) -> Load:
-        """A load of this sender's files, from the workspace's landing folder into one of its tables."""
-        job = LoadJob(
+    def job(self, workspace: Workspace, process: str, table: str) -> LoadJob:
+        """A job that loads this sender's files, from the workspace's landing folder into one of its tables."""
+        return LoadJob(
             flag_exists=self.flagged,
             header_exists=self.header is not None,
             primary_key=self.primary_key,
             schema_name=self.schema_name,
-            source_location=str(workspace.landing),
+            source_location=str(workspace.landing.make_folder()),
             target_db=workspace.database,
             target_table=table,
             destination=str(workspace.folder / table),
             process=process,
             value_separator=SEPARATOR,
         )
+
+    def load(self, workspace: Workspace, data_dir: str, process: str, table: str, kept: FileFormat = PARQUET) -> Load:
         schema = read_registry(workspace.spark, data_dir).latest(self.schema_name)
-        return LOADS[process](workspace.spark, job, schema)
+        return prepare_load(workspace.spark, self.job(workspace, process, table), schema, kept)
+
+    def daily_drops(self, lines: DataFrame, workspace: Workspace) -> list[Drop]:
+        """The files of each day, named by their ids."""
+        return restore_files(lines, workspace.folder / "sent", F.col("drop_date"), F.col("file_id"), self.header)
+
+    def named_drops(self, lines: DataFrame, folder: Location) -> list[Drop]:
+        """The files under their own names. A day has as many drops as its most frequent name has files."""
+        oldest_first = F.lpad(_MOST_NAMESAKES - F.col("times_replaced"), len(str(_MOST_NAMESAKES)), "0")
+        drop = F.concat_ws("_", "drop_date", oldest_first)
+        return restore_files(_with_times_replaced(lines), folder, drop, F.col(FILE_NAME), self.header)
+
+    def send(self, lines: DataFrame, workspace: Workspace, load: Load) -> None:
+        _deliver(self.daily_drops(lines, workspace), workspace, load.run)
+
+
+class _Killed(Exception):
+    """Ends a run as the death of its process would."""
+
+
+class _NeverReleased(Lease):
+    """The lease of a process that was killed long before anyone looks at it again."""
+
+    def _release(self) -> None:
+        self._file(self.number).set_modified_ms(0)
+
+
+class _InterruptedHistory(HistoryTable):
+    """Calls ``interruption`` in the middle of publishing, when a run is stored but not yet in the catalog."""
+
+    def __init__(self, history: HistoryTable, interruption: Callable[[], None]):
+        super().__init__(history.spark, history.name, history.location, history.keys)
+        self.state, self._interruption = history.state, interruption
 
-    def send(
-        self, lines: DataFrame, workspace: Workspace, load: Load, drop: str = "drop_date", name: str = "file_id"
-    ) -> None:
-        """Let the files land drop by drop, under their ``name``, and run the load after each.
+    def finish_run(self) -> None:
+        if self.state.latest(self.location) is not self.state:
+            self._interruption()
+        super().finish_run()
 
-        The value of the column ``drop`` starts with the drop's date.
-        """
-        for files in restore_files(lines, workspace.folder / "sent", F.col(drop), F.col(name), self.header):
-            files.deliver_to(workspace.landing)
-            load.run(files.label.partition("_")[0])
 
+# Row numbers are 32-bit integers.
+_MOST_NAMESAKES = 2**31 - 1
 
 _MEMBERS = _Sender("member_change", "id", header=MEMBER_HEADER, flagged=True)
 _PAYMENTS = _Sender("payment", "payment_id", header=None, flagged=False)
@@ -124,20 +162,57 @@ def full_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table by year, month and day to which each day's payment files are added.
 
-    A day's files land together and are loaded in one run. Where a name comes twice, the earlier file is loaded
-    in a run before that, so the day's run finds it in the table and replaces it. Still earlier namesakes have
-    been overwritten in the landing folder.
+    Every file is delivered and loaded. Namesakes of one day come in separate runs, oldest first, and the load
+    replaces each with the next.
     """
-    workspace, times_replaced = Workspace(spark, "dated_load"), F.col("times_replaced")
+    workspace = Workspace(spark, "dated_load")
     load = _PAYMENTS.load(workspace, data_dir, "i", "payments")
-    lines = _with_times_replaced(read_table(spark, data_dir, "payment_lines")).where(times_replaced <= 1)
-    drop = F.concat_ws("_", "drop_date", F.when(times_replaced == 1, "early").otherwise("final"))
-    _PAYMENTS.send(lines.withColumn("drop", drop), workspace, load, "drop", FILE_NAME)
+    drops = _PAYMENTS.named_drops(read_table(spark, data_dir, "payment_lines"), workspace.folder / "sent")
+    _deliver(drops, workspace, load.run)
     loaded = load.table.read()
-    record = loaded.drop(LOAD_DATE, *load.table.partition_by).columns
+    record = loaded.drop(LOAD_DATE, FILE_NAME, *load.table.partition_by).columns
     return loaded.select(LOAD_DATE, archived_name(FILE_NAME).alias(FILE_NAME), *record)
 
 
+def dated_lake_continue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A lake of member files in plain yyyy/MM/dd folders, begun by another program and continued by daily loads.
+
+    The other program left the first day. The last day is delivered a second time, which doubles nothing.
+    """
+    workspace, lines = Workspace(spark, "dated_lake"), read_table(spark, data_dir, "member_lines")
+    drops = _MEMBERS.named_drops(lines, workspace.folder / "sent")
+    if inherited := [drop for drop in drops if _day(drop) == _day(drops[0])]:
+        inherited[-1].deliver_to(workspace.folder / "members" / _day(drops[0]).replace("-", "/"))
+        last_day = lines.where(F.col("drop_date") == _day(drops[-1]))
+        drops = drops[len(inherited) :] + _MEMBERS.named_drops(last_day, workspace.folder / "sent_again")
+    load = _MEMBERS.load(workspace, data_dir, "i", "members", AS_DELIVERED)
+    _deliver(drops, workspace, load.run)
+    return load.table.read().withColumn(FILE_NAME, archived_name(FILE_NAME))
+
+
+def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three reports made by jobs that know only the folders in which earlier jobs stored members and passengers."""
+    workspace, schema_named = Workspace(spark, "load_then_report"), cache(read_registry(spark, data_dir).latest)
+    job, passengers = _MEMBERS.job(workspace, "d", "member_versions"), Table(*workspace.place("passengers"))
+    drops = _MEMBERS.daily_drops(read_table(spark, data_dir, "member_lines"), workspace)
+    _deliver(drops, workspace, lambda day: run_load(spark, job, schema_named, day))
+    if not drops:
+        run_load(spark, job, schema_named, RUN_DATE)
+    passengers.overwrite(read_table(spark, data_dir, "passengers"))
+    for name in (job.target, passengers.name):
+        spark.sql(f"DROP TABLE {quote_table(name)}")
+
+    config = GroupCountConfig(job.destination, END, "address", side_table_name=f"{job.target}_agg")
+    tables = {"member_versions_agg": append_group_count(spark, "versions by end date", config)}
+    tables |= refresh_survivor_reports(spark, str(workspace.folder), "passengers", workspace.database)
+    columns = [F.col("group_value").cast("string"), F.col("n").cast("long")]
+    listed = [
+        table.read().toDF("group_value", "n").select(F.lit(report).alias("report"), *columns)
+        for report, table in tables.items()
+    ]
+    return reduce(DataFrame.union, listed)
+
+
 def load_job_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every configured load on all files of its source, and report how each one ended.
 
@@ -191,18 +266,20 @@ def delta_load_same_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delta_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history after a run is stopped halfway through publishing, restarted, and then repeated."""
-    workspace, batch = Workspace(spark, "restart"), f"feed-{RUN_DATE}"
+    """The stored history after a run is killed halfway through publishing, restarted, and then repeated."""
+    history = Workspace(spark, "restart").stored_history(data_dir)
     changes = MEMBER_FEED.changes(read_table(spark, data_dir, "member_feed"))
 
-    stopped = workspace.stored_history(data_dir)
-    with stopped.writer() as writer:
-        outcomes = scd2.run_outcomes(stopped.read(), changes, MEMBER_KEY, RUN_DATE)
-        manifest = stopped.stage_outcomes(writer, outcomes, [RUN_DATE], batch)
-        writer.publish_partitions(manifest, [RUN_DATE])
+    def kill() -> None:
+        raise _Killed
+
+    doomed = _InterruptedHistory(history, kill)
+    doomed.lease_type = _NeverReleased
+    with suppress(_Killed):
+        doomed.apply(changes, RUN_DATE, batch=f"feed-{RUN_DATE}")
 
     # A new handle knows nothing of the first attempt but what that one stored.
-    restarted = HistoryTable(spark, stopped.name, stopped.location, MEMBER_KEY)
+    restarted = HistoryTable(spark, history.name, history.location, MEMBER_KEY)
     restarted.recover()
     restarted.apply(changes, RUN_DATE)
     return restarted.read()
@@ -222,18 +299,28 @@ def history_concurrent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     def handle() -> HistoryTable:
         return HistoryTable(spark, history.name, history.location, MEMBER_KEY)
 
-    in_thread = inheritable_thread_target(spark)
+    in_thread, loads, seen = inheritable_thread_target(spark), [], {}
     with ThreadPoolExecutor(2) as others:
-        with history.writer() as writer:
-            second_load = others.submit(in_thread(handle().apply), extract, RUN_DATE, "extract")
-            outcomes = scd2.run_outcomes(history.read(), feed, MEMBER_KEY, RUN_DATE)
-            manifest = history.stage_outcomes(writer, outcomes, [RUN_DATE], "feed")
-            writer.publish_partitions(manifest, [RUN_DATE])
-            during = others.submit(in_thread(handle().read_consistently), checkpoint).result()
-            writer.finish(manifest)
-        second_load.result()
-    after = history.read()
-    return during.select(F.lit("during").alias("seen"), "*").unionByName(after.withColumn("seen", F.lit("after")))
+
+        def overlap() -> None:
+            loads.append(others.submit(in_thread(handle().apply), extract, RUN_DATE, "extract"))
+            seen["during"] = others.submit(in_thread(lambda: checkpoint(handle().read()))).result()
+
+        _InterruptedHistory(history, overlap).apply(feed, RUN_DATE, "feed")
+        loads[0].result()
+    seen["after"] = history.read()
+    return reduce(DataFrame.union, [rows.select(F.lit(moment).alias("seen"), "*") for moment, rows in seen.items()])
+
+
+def _day(drop: Drop) -> str:
+    return drop.label.partition("_")[0]
+
+
+def _deliver(drops: list[Drop], workspace: Workspace, run: Callable[[str], object]) -> None:
+    """Let the files land drop by drop, and ``run`` a load for the drop's day after each."""
+    for drop in drops:
+        drop.deliver_to(workspace.landing)
+        run(_day(drop))
 
 
 def _with_times_replaced(lines: DataFrame) -> DataFrame:

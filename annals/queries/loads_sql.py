@@ -16,6 +16,7 @@ from annals.queries.lake_sql import (
     history_after_each_run,
     typed_lines,
 )
+from annals.queries.reports_sql import SURVIVOR_REPORTS
 
 _UNREPLACED_PAYMENTS = f"""
     FROM ({PAYMENT_RECORDS})
@@ -107,3 +108,12 @@ _FEED_THEN_EXTRACT = f"""
 
 HISTORY_CONCURRENT_RUNS = f"""{history_after_each_run(_FEED_THEN_EXTRACT, run_date="'2024-03-05'")}
     SELECT if(step = 1, 'during', 'after') AS seen, * EXCLUDE (step) FROM states WHERE step > 0"""
+
+DATED_LAKE_CONTINUE = f"""
+    SELECT strftime(drop_date, '%Y/%m/%d') AS folder, file_name, {", ".join(MEMBER_FIELDS)} FROM ({MEMBER_RECORDS})
+    WHERE file_id IN (SELECT max(file_id) FROM member_lines GROUP BY drop_date, file_name)"""
+
+LOAD_THEN_REPORT = f"""{history_after_each_run(_MEMBER_CHANGES, history="FROM delivered LIMIT 0")}
+    SELECT 'member_versions_agg' AS report, end_date__ AS group_value, count(address) AS n
+    FROM ({FINAL_STATE}) GROUP BY end_date__
+    UNION ALL {SURVIVOR_REPORTS}"""

@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.numbers import finite
-from annals.operators import counts, scd2, sketches
-from annals.operators.frames import distinct_days
+from annals.operators import counts, sketches
 from annals.operators.scoring import score_chance
 from annals.plans.lineage import LineageLog
-from annals.plans.reports import GroupCountConfig, append_group_count, refresh_survivor_reports
-from annals.queries.lake import MEMBER_FEED, MEMBER_KEY, Workspace, read_table
+from annals.plans.reports import GroupCountConfig, append_group_count, record_counts_by_run, refresh_survivor_reports
+from annals.queries.lake import MEMBER_FEED, Workspace, read_table
 from annals.storage.scratch import checkpoint
 from annals.storage.tables import Table
 
@@ -72,11 +71,9 @@ def group_count_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_count_after_each_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A report table, partitioned by run date, of the current members with an address per age."""
     history, feed = read_table(spark, data_dir, "member_history"), read_table(spark, data_dir, "member_feed")
-    outcomes = scd2.replay_outcomes(history, MEMBER_FEED.daily_changes(feed, "feed_date"), MEMBER_KEY)
-    by_run = counts.group_count_by_run(outcomes, "age", "address", distinct_days(feed, "feed_date"))
     report = Table(*Workspace(spark, "counts_by_run").place("members_by_age"), ["run_date"])
-    report.overwrite(by_run)
-    return report.read().select(*by_run.columns)
+    record_counts_by_run(history, feed, MEMBER_FEED, "feed_date", "age", "address", report)
+    return report.read().select("run_date", "age", "count_address")
 
 
 def survival_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:

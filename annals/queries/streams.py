@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.functions.dates import utc_day
-from annals.queries.lake import MEMBER_FEED, MEMBER_HEADER, MEMBER_KEY, MEMBER_VALUES, Workspace, read_table
+from annals.queries.lake import MEMBER_FEED, MEMBER_HEADER, MEMBER_VALUES, RUN_DATE, Workspace, read_table
 from annals.sources.delimited import FILE_NAME
+from annals.sources.landing import LandingFolder
 from annals.sources.line_archive import restore_files
+from annals.storage.publishing import PublishedTable
 from annals.storage.tables import Table
 from annals.streaming import jobs
 from annals.streaming.replay import by_whole_days, out_of_order, replay
-from annals.streaming.runner import BATCH, drain
+from annals.streaming.runner import BATCH
 
 _BATCHES = 3
 
@@ -20,13 +22,12 @@ _BATCHES = 3
 def stream_file_pickup_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all member files, each with the scheduled run that picked it up. A last run finds nothing."""
     workspace, lines = Workspace(spark, "file_pickup"), read_table(spark, data_dir, "member_lines")
-    landing, progress = workspace.landing.make_folder(), workspace.folder / "progress"
+    landing, progress = LandingFolder(workspace.landing), workspace.folder / "progress"
     target = Table(*workspace.place("member_lines"), [BATCH])
-    stream = jobs.pick_up_files(landing, True, target)
     for drop in restore_files(lines, workspace.folder / "sent", F.col("drop_date"), F.col("file_id"), MEMBER_HEADER):
-        drop.deliver_to(landing)
-        drain(stream, progress)
-    drain(stream, progress)
+        drop.deliver_to(landing.folder)
+        jobs.pick_up_files(landing, True, target, progress, drop.label)
+    jobs.pick_up_files(landing, True, target, progress, RUN_DATE)
     return target.read().select(
         F.col(FILE_NAME).cast("long").alias("file_id"), (F.col(BATCH) + 1).cast("int").alias("pickup_run"), "line"
     )
@@ -61,14 +62,14 @@ def stream_dated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every member after the feed has streamed in out of order."""
     workspace = Workspace(spark, "stream_state")
-    changelog = Table(*workspace.place("member_states"), [BATCH])
+    states = PublishedTable(*workspace.place("member_states"))
     replay(
         read_table(spark, data_dir, "member_feed"),
         out_of_order("seq", _BATCHES),
-        lambda stream: jobs.track_latest_state(stream, MEMBER_FEED, "changed_at", changelog),
+        lambda stream: jobs.track_latest_state(stream, MEMBER_FEED, "changed_at", states),
         workspace.folder,
     )
-    return jobs.latest_states(changelog, MEMBER_KEY)
+    return states.read()
 
 
 def stream_group_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Maintenance of stored tables: repair, rollback, retention, erasure, snapshots, compaction, samples."""
+"""Maintenance of stored tables: repair, rollback, withdrawal, retention, erasure, snapshots, compaction, samples."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from annals.functions.versions import END, START
 from annals.operators.feeds import DELETED, FeedLayout
 from annals.operators.sketches import in_key_sample
 from annals.plans import maintenance
+from annals.plans.withdrawal import DeliveryLog
 from annals.queries.lake import MEMBER_FEED, MEMBER_KEY, PAYMENT_KEY, Workspace, read_table
 from annals.storage.publishing import PublishedTable
 from annals.storage.tables import Table
@@ -29,10 +30,17 @@ def history_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def history_withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all daily deliveries, take that of 2024-02-29 out again, and list what consumers must correct."""
+    history = Workspace(spark, "withdrawal").stored_history(data_dir)
+    DeliveryLog(history).load(MEMBER_FEED.daily_changes(read_table(spark, data_dir, "member_feed"), "feed_date"))
+    return DeliveryLog(history).withdraw("2024-02-29")
+
+
 def history_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move versions closed before 2023-07-03 to an archive, and list what each table then holds."""
     workspace = Workspace(spark, "retention")
-    live, archive = workspace.stored_history(data_dir), PublishedTable(*workspace.place("archive"), END)
+    live, archive = workspace.stored_history(data_dir), PublishedTable(*workspace.place("archive"), [END])
     maintenance.archive_before(live, archive, "2023-07-03")
     return (
         live.read()
@@ -86,7 +94,7 @@ def history_member_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments, stored by load date, after compaction down to the last record of each leg."""
     payments = read_table(spark, data_dir, "payments")
-    table = PublishedTable(*Workspace(spark, "compaction").place("payments"), "load_date")
+    table = PublishedTable(*Workspace(spark, "compaction").place("payments"), ["load_date"])
     table.append(payments)
     maintenance.compact(table, PAYMENT_KEY, "seq")
     return table.read().select(*payments.columns)

@@ -1,6 +1,15 @@
 """What the queries of :mod:`annals.queries.upkeep` return, as DuckDB SQL."""
 
-from annals.queries.lake_sql import GREATEST_VERSION, OPEN, PAYMENTS, WHOLE_FEED, in_force_on
+from annals.queries.lake_sql import (
+    DAILY_FEED,
+    FINAL_STATE,
+    GREATEST_VERSION,
+    OPEN,
+    PAYMENTS,
+    WHOLE_FEED,
+    history_after_each_run,
+    in_force_on,
+)
 
 _MEMBER_MONTH_ENDS = """
     SELECT id, last_day(unnest(generate_series(DATE '2023-01-01', DATE '2024-02-01', INTERVAL 1 MONTH))) AS day
@@ -18,6 +27,15 @@ HISTORY_ROLLBACK = f"""
     SELECT * REPLACE (if(end_date__ > '2023-12-04', {OPEN}, end_date__) AS end_date__)
     FROM member_history WHERE start_date__ <= '2023-12-04'"""
 
+_OTHER_DELIVERIES = f"FROM ({DAILY_FEED}) WHERE delivery <> DATE '2024-02-29'"
+
+HISTORY_WITHDRAW_DELIVERY = f"""
+    SELECT * EXCLUDE (withdrawn), count(*) FILTER (NOT withdrawn) AS copies_before,
+        count(*) FILTER (withdrawn) AS copies_after
+    FROM (SELECT *, false AS withdrawn FROM ({history_after_each_run(DAILY_FEED)} {FINAL_STATE})
+        UNION ALL SELECT *, true FROM ({history_after_each_run(_OTHER_DELIVERIES)} {FINAL_STATE}))
+    GROUP BY ALL HAVING copies_before <> copies_after"""
+
 HISTORY_RETENTION_ARCHIVE = """
     SELECT if(end_date__ < '2023-07-03', 'archive', 'live') AS store, end_date__,
         count(*) AS row_count, count(DISTINCT id) AS ids, min(start_date__) AS first_start

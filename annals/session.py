@@ -1,8 +1,11 @@
-"""Spark session for the command line."""
+"""The Spark session of the command line, and settings that single steps need in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +21,28 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_setting_lock = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, catalog and sizing are left to ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Let a setting have ``value`` until the last thread leaves this block, unless the session has its own."""
+    with _setting_lock:
+        if is_ours := _setting_users[spark, name] > 0 or spark.conf.get(name, None) is None:
+            _setting_users[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            if is_ours:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)

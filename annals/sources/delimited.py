@@ -2,40 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from annals.functions.text import is_blank
 from annals.operators.lines import LINE
 from annals.operators.lookups import MeasuredLookup
+from annals.operators.ordering import INDEX_BITS
 from annals.storage.formats import delimited_text
 from annals.storage.locations import Location
 from annals.storage.scratch import checkpoint
 
 FILE_NAME = "file_name"
 
-# A stream forgets files older than this, and would skip one that lands late with its original time stamp.
-NEVER_EXPIRE_FILES = {"maxFileAge": "36500d"}
+_LEADING = "leading__"
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_lines(folder: Location, header: bool, streaming: bool = False) -> DataFrame:
+def read_lines(folder: Location, header: bool, depth: int = 1) -> DataFrame:
     """The ``file_name`` and ``line`` of every record below a folder; large files are split over tasks.
 
-    A delivery is a file, or a folder of part files, directly in ``folder``; ``file_name`` is its name. Blank
-    lines are no records, and with ``header`` neither is the first line of each physical file.
+    A delivery is a file, or a folder of part files, ``depth`` levels below ``folder``; ``file_name`` is its path
+    from there. Blank lines are no records, and with ``header`` neither is the first line of each physical file.
     """
-    reader = folder.spark.readStream.options(**NEVER_EXPIRE_FILES) if streaming else folder.spark.read
-    text = reader.text(str(folder), recursiveFileLookup=True)
-    encoded_name = F.replace(F.substring_index(path_below(folder), "/", 1), F.lit("+"), F.lit("%2B"))
-    columns = [F.url_decode(encoded_name).alias(FILE_NAME), F.col("value").alias(LINE)]
-    lines = _select_after_first_line(text, columns) if header else text.select(*columns)
-    return lines.where(~is_blank(LINE))
+    spark = folder.spark
+    if not header:
+        return records_of(scan_lines(spark.read, folder, depth), header)
+    size, tasks = folder.size(), spark.sparkContext.defaultParallelism
+    split_bytes = min(_max_split_bytes(spark), max(_SMALLEST_SPLIT_BYTES, size // tasks))
+    lines = records_of(scan_lines(one_split_per_task(spark, split_bytes).read, folder, depth), header)._jdf
+    # Going through the RDD keeps these splits in any later plan. Small files then share tasks again.
+    settled = DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
+    return settled.coalesce(max(tasks, size // split_bytes + 1))
+
+
+def one_split_per_task(spark: SparkSession, split_bytes: int | None = None) -> SparkSession:
+    """A copy of the session in which opening a file seems to cost a whole task, so that no task reads two."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{setting}", split_bytes or _max_split_bytes(spark))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, folder: Location, depth: int) -> DataFrame:
+    """All lines below a folder, for :func:`records_of`."""
+    encoded_name = F.replace(F.substring_index(path_below(folder), "/", depth), F.lit("+"), F.lit("%2B"))
+    return reader.text(str(folder), recursiveFileLookup=True).select(
+        F.url_decode(encoded_name).alias(FILE_NAME),
+        F.col("value").alias(LINE),
+        (F.col("_metadata.file_block_start") == 0).alias(_LEADING),
+    )
+
+
+def records_of(scanned: DataFrame, header: bool) -> DataFrame:
+    """The lines that are records. With ``header`` they must come from a session of :func:`one_split_per_task`.
+
+    A header is then the first row of a task that reads the start of a file. The CSV reader's own header option
+    would also drop records that hold only tabs, and would take the first record for the header if line 1 is empty.
+    """
+    if header:
+        place = F.monotonically_increasing_id().bitwiseAND((1 << INDEX_BITS) - 1)
+        scanned = scanned.withColumn("place__", place).where(f"place__ > 0 OR NOT {_LEADING}")
+    return scanned.where(~is_blank(LINE)).select(FILE_NAME, LINE)
 
 
 def header_names(folder: Location, separator: str) -> list[str]:
@@ -75,23 +106,5 @@ def with_file_position(scanned: DataFrame, name: str) -> DataFrame:
     return shifted.select(*scanned.columns, (place + F.col("shift__")).alias(name))
 
 
-def _select_after_first_line(text: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """Select from a scan of text files, leaving out line 1 of each.
-
-    The CSV reader's own header option would also drop records that hold only tabs, and would take the first
-    record for the header if line 1 is empty. A task reads its splits one after the other, so a file begins
-    wherever the rows of a new leading split do.
-    """
-
-    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous_split = 0
-        for batch in batches:
-            splits, lines = np.from_dlpack(batch["split__"]), batch.drop_columns("split__")
-            first_lines = np.flatnonzero((splits != 0) & (np.diff(splits, prepend=previous_split) != 0))
-            previous_split = splits[-1]
-            for dropped, next_dropped in pairwise([-1, *first_lines, len(lines)]):
-                yield lines[dropped + 1 : next_dropped]
-
-    leading_split = F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64("_metadata.file_path")).otherwise(0)
-    marked = text.select(*columns, leading_split.alias("split__"))
-    return marked.mapInArrow(drop_first_lines, marked.drop("split__").schema)
+def _max_split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

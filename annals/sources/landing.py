@@ -10,13 +10,14 @@ from typing import TypeVar
 
 from annals.functions.dates import Day, iso_day
 from annals.storage.leases import Lease
-from annals.storage.locations import Location
+from annals.storage.locations import PARALLEL_MOVES, Location
 
 Result = TypeVar("Result")
 
 PROCESSED = "processed"
 
-_PARALLEL_MOVES = 8
+_SET_ASIDE = "_set_aside"
+_REASON = "_reason"
 
 
 @dataclass(frozen=True)
@@ -33,42 +34,90 @@ class Batch:
     def run_date(self) -> str:
         return self.name.split("_")[1]
 
+    def reason(self) -> str | None:
+        """Why loading this batch last failed, or why it was set aside."""
+        note = self.folder / _REASON
+        return note.read_text() if note.exists() else None
+
 
 class LandingFolder:
     """Senders put files, or folders of part files, here. Names that start with ``_`` or ``.`` are ignored,
     so a sender can upload under such a name and then rename.
 
-    A run first moves the waiting files into a batch folder, so that later arrivals cannot mix in. After
-    the load, a single rename moves that folder to ``processed/``. Nothing is copied or deleted.
+    A run first moves the waiting files into a batch folder in ``claimed``, so that later arrivals cannot mix in
+    and names are free again. After the load, a single rename moves that folder to ``processed/``. Nothing is
+    copied or deleted.
     """
 
     def __init__(self, folder: Location):
         self.folder = folder
+        self.claimed = folder / "_claimed"
 
     def consume(self, run_date: Day, load: Callable[[Batch], Result]) -> list[Result]:
         """Load any batch that a stopped run left, under its own date, and then the waiting files."""
-        claimed, run_date = self.folder / "_claimed", iso_day(run_date)
-        with Lease(self.folder / "_leases") as lease:
-            results = [self._finish(Batch(claimed / name), load) for name in claimed.names()]
-            gathered = self.folder / "_gathered"
-            waiting = set(self.folder.names()) - {PROCESSED, *gathered.names()}
-            move_all((self.folder / name, gathered / name) for name in waiting)
-            if gathered.names():
-                batch = Batch(claimed / f"{lease.number:08d}_{run_date}_{uuid.uuid4().hex[:8]}")
-                gathered.move_to(batch.folder)
-                results.append(self._finish(batch, load))
+        with self._lease() as lease:
+            results = [self._finish(batch, load) for batch in _batches(self.claimed)]
+            if gathered := self._gather():
+                results.append(self._finish(self._claim(gathered, lease, run_date), load))
         return results
 
+    def hand_over(self, run_date: Day, read_claimed: Callable[[], None]) -> None:
+        """Claim the waiting files, let a stream over ``claimed`` take in all that is there, and mark it processed.
+
+        Claimed files get the present time, since a stream overlooks those that are much older than its newest.
+        """
+        with self._lease() as lease:
+            if gathered := self._gather():
+                gathered.touch_all()
+                self._claim(gathered, lease, run_date)
+            read_claimed()
+            for batch in _batches(self.claimed):
+                self._archive(batch)
+
+    def set_aside(self, reason: str | None = None) -> list[Batch]:
+        """Give up on the batch that runs keep failing on, so that later files can load. Its files are kept.
+
+        Without a ``reason``, the batch keeps the error of its last failure as one.
+        """
+        with self._lease():
+            failed = _batches(self.claimed)
+            for batch in failed:
+                if reason:
+                    (batch.folder / _REASON).write_text(reason)
+                batch.folder.move_to(self.folder / _SET_ASIDE / batch.name)
+        return [Batch(self.folder / _SET_ASIDE / batch.name) for batch in failed]
+
     def processed(self) -> list[Batch]:
         """The batches that have been loaded, oldest first."""
-        return [Batch(self.folder / PROCESSED / name) for name in (self.folder / PROCESSED).names()]
+        return _batches(self.folder / PROCESSED)
 
     def requeue(self, batch: Batch) -> None:
-        """Put the files of a processed batch back, to load them again, for instance after a rollback."""
-        move_all((batch.folder / name, self.folder / name) for name in batch.folder.names())
+        """Put the files of a processed or set-aside batch back, to load them again, for instance after a rollback."""
+        batch.folder.move_entries(batch.folder.names(), self.folder)
+
+    def _lease(self) -> Lease:
+        return Lease(self.folder / "_leases")
+
+    def _gather(self) -> Location | None:
+        """Move the waiting files into one folder, beside those that a stopped run had gathered. None if it is empty."""
+        gathered = self.folder / "_gathered"
+        earlier = gathered.names()
+        waiting = sorted(set(self.folder.names()) - {PROCESSED, *earlier})
+        self.folder.move_entries(waiting, gathered)
+        return gathered if earlier or waiting else None
+
+    def _claim(self, gathered: Location, lease: Lease, run_date: Day) -> Batch:
+        batch = Batch(self.claimed / f"{lease.number:08d}_{iso_day(run_date)}_{uuid.uuid4().hex[:8]}")
+        gathered.move_to(batch.folder)
+        return batch
 
     def _finish(self, batch: Batch, load: Callable[[Batch], Result]) -> Result:
-        result = load(batch)
+        try:
+            result = load(batch)
+        except Exception as error:
+            (batch.folder / _REASON).write_text(f"{type(error).__name__}: {error}")
+            error.add_note(f"{batch.folder} is tried again by the next run, unless it is set aside")
+            raise
         self._archive(batch)
         return result
 
@@ -78,6 +127,10 @@ class LandingFolder:
 
 def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
     """Rename many files, several at a time, since each rename waits for the file system."""
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+    with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
         for move in [pool.submit(source.move_to, target) for source, target in moves]:
             move.result()
+
+
+def _batches(folder: Location) -> list[Batch]:
+    return [Batch(folder / name) for name in folder.names()]

@@ -26,8 +26,10 @@ class Drop:
     folder: Location
 
     def deliver_to(self, landing: Location) -> None:
+        """A file of one part lands as that file, and a longer one as a folder of parts."""
         landing.make_folder()
-        move_all((parts, landing / name) for name, parts in self.folder.partition_folders().items())
+        listed = [(name, folder, folder.names()) for name, folder in self.folder.partition_folders().items()]
+        move_all((folder / parts[0] if len(parts) == 1 else folder, landing / name) for name, folder, parts in listed)
 
 
 def restore_files(

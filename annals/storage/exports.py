@@ -19,7 +19,7 @@ def write_delimited(rows: DataFrame, folder: str | Location, separator: str, hea
 
     The one exception is empty text, which comes back as null.
     """
-    rows.write.options(**delimited_text(separator, header).options).csv(str(folder), mode="overwrite")
+    delimited_text(separator, header).writer(rows).save(str(folder), mode="overwrite")
 
 
 def write_sorted(rows: DataFrame, order: Sequence[str], folder: str | Location, separator: str = ",") -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, DataFrameWriter
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -13,6 +15,23 @@ class FileFormat:
     source: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def is_text(self) -> bool:
+        """Text files hold no column names, so they are read by position."""
+        return self.source == "csv"
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """Further options for writing only.
+
+        Readers drop a byte order mark at the start of a file. The writer quotes a first field that starts like
+        a comment, so naming that mark as the comment sign protects a value that starts with it.
+        """
+        return {"comment": "\ufeff"} if self.is_text and "comment" not in self.options else {}
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.source).options(**self.options, **self.write_options)
+
 
 PARQUET = FileFormat("parquet")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,9 +17,10 @@ from annals.operators import scd2
 from annals.operators.feeds import ARRIVAL, DELETED, RUN_DATE, record_schema
 from annals.operators.frames import distinct_days
 from annals.operators.skew import HotKeys, find_hot_keys
+from annals.storage.definitions import TableMismatch
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.locations import Location
-from annals.storage.publishing import Manifest, PublishedTable, Writer
+from annals.storage.publishing import PublishedTable
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,7 @@ class HistoryTable(PublishedTable):
     is most of the table, is neither read nor written.
     """
 
-    permanent_partitions = (OPEN_END,)
+    permanent_partitions = ((OPEN_END,),)
 
     def __init__(
         self,
@@ -40,28 +42,33 @@ class HistoryTable(PublishedTable):
         keys: Sequence[str],
         file_format: FileFormat = PARQUET,
     ):
-        super().__init__(spark, name, location, END, file_format)
+        super().__init__(spark, name, location, [END], file_format)
         self.keys = list(keys)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, location: str | Location, keys: Sequence[str]) -> HistoryTable:
-        """A history that is already stored. If the catalog lacks it, it is registered from its Parquet files."""
+        """A history that is already stored. If the catalog lacks it, it is registered from what is stored."""
         history = cls(spark, name, location, keys)
-        if not history.exists():
-            stored = spark.read.parquet(str(history.location), mergeSchema=True)
-            history.create_for(stored.drop(START, END).schema)
+        history.create_if_missing()
         return history
 
-    def create_if_missing(self, schema: T.StructType) -> bool:
-        created = super().create_if_missing(schema)
-        if created:
-            self.add_partitions([(OPEN_END,)])
-        return created
+    def create_for(self, records: T.StructType) -> None:
+        """Create the table for the given key and value columns, or make room for them in the one that is stored.
 
-    def create_for(self, records: T.StructType) -> bool:
-        """Create the table for the given key and value columns if it is missing."""
-        interval = [T.StructField(START, T.StringType()), T.StructField(END, T.StringType())]
-        return self.create_if_missing(T.StructType([*records, *interval]))
+        Records that lack a stored column are refused, since every version they open would lose its value.
+        """
+        schema = T.StructType([*records, T.StructField(START, T.StringType()), T.StructField(END, T.StringType())])
+        self.create_if_missing(schema)
+        offered = {name.lower() for name in schema.names}
+        if dropped := [name for name in self.definition.columns if name.lower() not in offered]:
+            raise TableMismatch(f"table {self.name} has a column {dropped[0]!r} that these records lack")
+        self.add_columns(records)
+
+    def check_run_date(self, run_date: Day) -> None:
+        """Refuse a date before that of the last run, which would close versions before they started."""
+        last = self.state.latest(self.location).run_date
+        if last and iso_day(run_date) < last:
+            raise TableMismatch(f"table {self.name} has a run of {last}; roll it back before a run of {run_date}")
 
     def apply(
         self, changes: DataFrame, run_date: Day, batch: str | None = None, overwritten: Sequence[str] = ()
@@ -87,13 +94,6 @@ class HistoryTable(PublishedTable):
             lambda history: scd2.replay_outcomes(history, daily_changes, self.keys, hot=self._hot_keys),
         )
 
-    def stage_outcomes(
-        self, writer: Writer, outcomes: DataFrame, run_dates: Sequence[str], batch: str | None = None
-    ) -> Manifest:
-        """Stage a run's open and closed rows, together with what earlier runs closed on the same dates."""
-        rows = outcomes.drop(scd2.OUTCOME).unionByName(self.read().where(self.in_partitions(run_dates)))
-        return writer.stage(batch or f"changes-{run_dates[0]}", rows, [OPEN_END], receipt=batch)
-
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each closed partition's rows. The open one, by far the largest, is spread over all tasks."""
         spread = F.when(is_open(), F.xxhash64(F.spark_partition_id(), "*"))
@@ -111,16 +111,17 @@ class HistoryTable(PublishedTable):
         batch: str | None,
         outcomes_of: Callable[[DataFrame], DataFrame],
     ) -> dict[str, int]:
-        records = record_schema(changes)
-        self.create_for(records)
+        self.create_for(record_schema(changes))
         with self.writer() as writer:
-            self.add_columns(records)
             if not run_dates or (batch and self.has_published(batch)):
                 return {}
-            tally = Observation()
+            self.check_run_date(run_dates[0])
+            stored, tally = self.read(), Observation()
             counts = [F.count_if(F.col(scd2.OUTCOME) == outcome).alias(outcome) for outcome in scd2.OUTCOMES]
-            outcomes = outcomes_of(self.read()).observe(tally, *counts)
-            writer.finish(self.stage_outcomes(writer, outcomes, run_dates, batch))
+            outcomes = outcomes_of(stored).observe(tally, *counts).drop(scd2.OUTCOME)
+            # What earlier runs closed on the same dates is written again with what this one closes.
+            rows = outcomes.unionByName(stored.where(self.in_partitions(run_dates)))
+            writer.publish(replace(writer.stage(rows, [[OPEN_END]], batch), run_date=run_dates[-1]))
         log.info("%s on %s: %s", self.name, ", ".join(run_dates), tally.get)
         return tally.get
 
@@ -139,6 +140,6 @@ class CurrentTable(PublishedTable):
         """Insert, overwrite and delete in one run. Merging the same changes again changes nothing."""
         upserts = changes.where(~F.col(DELETED)).drop(DELETED).withColumnRenamed(ARRIVAL, self.arrival_column)
         self.create_if_missing(upserts.schema)
+        self.add_columns(upserts.schema)
         with self.writer() as writer:
-            untouched = self.read().join(changes, self.keys, "left_anti")
-            writer.replace("merge", untouched.unionByName(upserts))
+            writer.replace(self.read().join(changes, self.keys, "left_anti").unionByName(upserts))

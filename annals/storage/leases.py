@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import bisect
 import logging
 import threading
 import time
+import uuid
 
 from py4j.protocol import Py4JError
 
-from annals.storage.locations import Location
+from annals.storage.journal import Journal
+from annals.storage.locations import Location, RunFile
 
 LEASE_SECONDS_SETTING = "spark.annals.leaseSeconds"
 DEFAULT_LEASE_SECONDS = 300
@@ -30,11 +31,12 @@ class Lease:
 
     Leases are numbered files, and whoever creates the next number holds the lease. That may be tried once
     the previous holder has released its own, or has died and stopped renewing it. A crashed job therefore
-    delays its successor by at most ``spark.annals.leaseSeconds``, and leaves nothing to clean up.
+    holds others up until ``spark.annals.leaseSeconds`` after its death, and leaves nothing to clean up.
     """
 
     def __init__(self, folder: Location):
         self.number = 0
+        self.took_over = False
         self._folder = folder
         self._term = float(folder.spark.conf.get(LEASE_SECONDS_SETTING, str(DEFAULT_LEASE_SECONDS)))
         self._released = threading.Event()
@@ -42,41 +44,45 @@ class Lease:
 
     def __enter__(self) -> Lease:
         while True:
-            previous = self._latest()
+            previous = Journal(self._folder).last_number()
             self._wait_for(previous)
             if self._file(previous + 1).claim():
                 self.number = previous + 1
+                self.took_over = previous > 0 and not self._file(previous, ".released").exists()
                 self._renewer.start()
                 return self
 
     def __exit__(self, *exception) -> None:
         self._released.set()
         self._renewer.join()
-        self._file(self.number, ".released").claim()
+        self._release()
 
     def confirm(self) -> None:
         """Raise :class:`LeaseLost` unless this is still the latest lease."""
         if self._file(self.number + 1).exists():
             raise LeaseLost(f"lease {self.number} in {self._folder} was taken over")
 
+    def _release(self) -> None:
+        self._file(self.number, ".released").claim()
+
     def _file(self, number: int, suffix: str = "") -> Location:
-        return self._folder / f"{number:010d}{suffix}"
+        return Journal(self._folder).file(number, suffix)
 
-    def _latest(self) -> int:
-        """Lease numbers have no gaps, so the highest is found by bisection rather than by listing them all."""
-        unused = 1
-        while self._file(unused).exists():
-            unused *= 2
-        return bisect.bisect(range(1, unused), False, lo=unused // 2, key=lambda n: not self._file(n).exists())
+    def _file_system_seconds(self) -> float:
+        """The time by the clock that stamps the leases, which this machine's clock need not agree with."""
+        probe = RunFile(self._folder.spark, self._folder / f"_clock-{uuid.uuid4().hex}")
+        probe.claim()
+        try:
+            return probe.modified_ms() / 1000
+        finally:
+            probe.remove()
 
     def _wait_for(self, number: int) -> None:
-        """Return when the lease is released or has gone a whole term unrenewed, by this machine's clock."""
-        renewed, noticed, pause = None, time.monotonic(), _FIRST_PAUSE_SECONDS
+        """Return when the lease is released or has gone a whole term unrenewed."""
+        clock_offset, pause = None, _FIRST_PAUSE_SECONDS
         while number and not self._file(number, ".released").exists():
-            stamp = self._file(number).modified_ms()
-            if stamp != renewed:
-                renewed, noticed = stamp, time.monotonic()
-            elif time.monotonic() - noticed > self._term:
+            clock_offset = clock_offset or self._file_system_seconds() - time.monotonic()
+            if time.monotonic() + clock_offset - self._file(number).modified_ms() / 1000 > self._term:
                 return
             time.sleep(pause)
             pause = min(pause * 1.1, _LONGEST_PAUSE_SECONDS)

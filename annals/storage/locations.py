@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from itertools import batched
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+PARALLEL_MOVES = 8
+
+_NAMES_PER_COMMAND = 500
+_GLOB_SIGNS = re.compile(r"[\\?*\[\]{}]")
+
 
 class Location:
     """A file or folder, given as a path or URI."""
@@ -32,7 +41,7 @@ class Location:
 
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        return self._java("org.apache.hadoop.fs.Path")(self.uri)
 
     @cached_property
     def _file_system(self):
@@ -53,12 +62,27 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of this folder, without hidden ones (``_x``, ``.x``); none if it is missing."""
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted entries of this folder, none if it is missing: the visible ones, or else ``_x`` and ``.x``."""
         if not self.exists():
             return []
-        entries = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        # Joined in the JVM, the listing takes one call instead of three for each entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        entries = f",{joined[1:-1]}".split(f",{self.qualified()}/")[1:]
+        return sorted(name for name in entries if name.startswith(("_", ".")) == hidden)
+
+    def first_file(self) -> Location | None:
+        """The visible file below this folder that comes first by name, however deep it lies."""
+        entries = (self / name for name in self.names())
+        return next(filter(None, (entry if entry.is_file() else entry.first_file() for entry in entries)), None)
 
     def partition_folders(self) -> dict[str, Location]:
         """The ``column=value`` folders that a partitioned write left here, by value."""
@@ -78,16 +102,40 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def move_entries(self, names: Sequence[str], target: Location) -> None:
+        """Rename these entries of this folder into the folder ``target``, many to a call. Nothing is replaced."""
+        if not names:
+            return
+        destination = target.make_folder()._glob()
+
+        def move(portion: Sequence[str]) -> None:
+            self._run_shell("-mv", *[(self / name)._glob() for name in portion], destination)
+
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(move, batched(names, _NAMES_PER_COMMAND)))
+
+    def touch_all(self) -> None:
+        """Give everything below this folder the present time as its time of change."""
+        level = self._glob()
+        while self._file_system.globStatus(Location(self.spark, level := f"{level}/*")._path):
+            self._run_shell("-touch", "-m", "-c", level)
+
     def modified_ms(self) -> int:
         return self._file_system.getFileStatus(self._path).getModificationTime()
 
-    def read_text(self) -> str:
+    def set_modified_ms(self, time: int) -> None:
+        self._file_system.setTimes(self._path, time, -1)
+
+    def read_bytes(self, limit: int = 2**31 - 1) -> bytes:
         stream = self._file_system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def write_text(self, text: str) -> None:
         stream = self._file_system.create(self._path, True)
         try:
@@ -117,6 +165,19 @@ class Location:
             raise
         return True
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
+    def _glob(self) -> str:
+        """A pattern that matches this place alone."""
+        return _GLOB_SIGNS.sub(r"\\\g<0>", self.uri)
+
+    def _run_shell(self, *arguments: str) -> None:
+        """Run a command of Hadoop's file system shell inside the JVM."""
+        shell = self._java("org.apache.hadoop.fs.FsShell")(self.spark._jsc.hadoopConfiguration())
+        if shell.run(self._java("java.util.regex.Pattern").compile("\0").split("\0".join(arguments))):
+            raise OSError(f"{arguments[0]} failed in {self}; the log says why")
+
 
 class RunFile(Location):
     """Something a run makes for its own use. This is the only kind of location that can be removed."""

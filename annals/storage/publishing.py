@@ -1,150 +1,185 @@
-"""Rewriting a table from its own content, so that a stop at any moment loses nothing.
+"""Rewriting a table from its own content with one write, so that readers only ever see whole runs.
 
-A run first *stages* the complete new content of the partitions it replaces, and records that in a
-manifest. Only then does it overwrite the table, from the staged copy. Before the manifest exists the table
-is untouched; afterwards the overwrite can be repeated by anyone until it is done.
+Every partition has two folders, its *sides*. A run overwrites the side that is not in use, and then records the
+table's new state in one small file. That file is the commit: a stop before it changes nothing, and a stop after it
+loses nothing. The catalog is then pointed at all the new folders in one step. The other side keeps the previous
+rows until the next run, for readers that are still at them. Beside the definitions and states lie::
 
-The bookkeeping lies beside the table, which stays a plain folder of data files::
-
-    <location>.runs/leases/         who may write
-    <location>.runs/staging/<run>/  new content, removed once it is published
-    <location>.runs/pending.json    the manifest of the run that is being published
-    <location>.runs/published/      one receipt per finished run
+    <location>.runs/leases/     who may write
+    <location>.runs/published/  the receipts of named runs
 """
 
 from __future__ import annotations
 
-import json
-import logging
 import re
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
-from typing import TypeVar
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from annals.functions.quoting import quote_text
+from annals.storage.definitions import (
+    SIDE,
+    Definition,
+    State,
+    TableMismatch,
+    bookkeeping,
+    partition_of,
+    partition_path,
+    partition_paths,
+    side_folder,
+)
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.leases import Lease
-from annals.storage.locations import Location, RunFile
+from annals.storage.locations import Location
 from annals.storage.tables import Table
 
-Result = TypeVar("Result")
-
-_RUN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
-_UNLOCKED_READ_ATTEMPTS = 2
-
-log = logging.getLogger(__name__)
+_RECEIPT = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_SPARK_STAGING = ".spark-staging-"
 
-
-@dataclass(frozen=True)
-class Manifest:
-    """What a staged run has yet to do: overwrite the ``written`` partitions and drop the ``emptied`` ones."""
-
-    run: str
-    receipt: str
-    written: Sequence[str]
-    emptied: Sequence[str]
+# Keeps a thread that read an older state from pointing the catalog back to it.
+_catalog_lock = threading.RLock()
 
 
 class PublishedTable(Table):
-    """A table, with at most one partition column, that is changed in all-or-nothing runs."""
+    """A table that is changed in all-or-nothing runs. Read it through the catalog or with :func:`read_folder`."""
 
     # Partitions that stay registered even when a run leaves them without rows.
-    permanent_partitions: Sequence[str] = ()
+    permanent_partitions: Sequence[tuple[str, ...]] = ()
+    lease_type = Lease
 
     def __init__(
         self,
         spark: SparkSession,
         name: str,
         location: str | Location,
-        partition: str | None = None,
+        partition_by: Sequence[str] = (),
         file_format: FileFormat = PARQUET,
     ):
-        super().__init__(spark, name, location, [partition] if partition else [], file_format)
-        self.bookkeeping = Location(spark, f"{self.location}.runs")
-        self._last_lease = 0
+        super().__init__(spark, name, location, partition_by, file_format)
+        self.bookkeeping = bookkeeping(self.location)
+        self.state = State()
+        # A shared metastore is kept up by the writers alone. A session's own catalog hears of no other session's runs.
+        self._has_own_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+
+    def create_if_missing(self, schema=()) -> bool:
+        missing = super().create_if_missing(schema)
+        if missing:
+            self.add_partitions(self.permanent_partitions)
+            self.catch_up()
+        return missing
+
+    def read(self) -> DataFrame:
+        """The table after its last whole run. Its files stay in place through the next run."""
+        self.create_if_missing()
+        if self._has_own_catalog:
+            self.catch_up()
+        return super().read()
+
+    def insert(self, rows: DataFrame, overwrite: bool) -> None:
+        """Append or overwrite in one run. Appending rewrites the partitions that it adds to."""
+        self.create_if_missing(rows.schema)
+        with self.writer() as writer:
+            rows, stored = self.in_table_order(rows), self.read()
+            if not overwrite and self.location.first_file():
+                rows = rows.union(stored.where(self.among(rows.agg(self.partitions_met()).first()[0])))
+            writer.replace(rows)
 
     @contextmanager
     def writer(self) -> Iterator[Writer]:
-        """Wait for the sole right to write, finish the run that a stopped job left, and yield a writer."""
-        with Lease(self.bookkeeping / "leases") as lease:
-            writer = Writer(self, lease)
-            if lease.number != self._last_lease + 1:
-                self._catch_up()
-            self._last_lease = lease.number
-            if manifest := self.pending():
-                writer.finish(manifest)
-            yield writer
+        """Wait for the sole right to write, finish what a stopped job left, and yield a writer."""
+        self.create_if_missing()
+        if self.definition.file_format.source == "hive":
+            raise TableMismatch(f"table {self.name} is Hive text, which cannot hold every value; take it over first")
+        with self.lease_type(self.bookkeeping / "leases") as lease:
+            self._list_columns(Definition.recorded(self.location).columns)
+            self.finish_run()
+            if lease.took_over:
+                self._shut_out_previous_writer(lease)
+            yield Writer(self, lease)
 
     def recover(self) -> None:
-        """Finish the run that a stopped job left, from its manifest and staged content alone."""
+        """Finish a run that was stopped after its commit, from what it stored alone."""
         with self.writer():
             pass
 
-    def pending(self) -> Manifest | None:
-        """The run that is staged but not finished, if any."""
-        file = self.bookkeeping / "pending.json"
-        return Manifest(**json.loads(file.read_text())) if file.exists() else None
+    def finish_run(self) -> None:
+        """What follows a commit, and can be repeated: point the catalog at the run, and file its receipt."""
+        self.catch_up()
+        if self.state.receipt:
+            self._receipt(self.state.receipt).claim()
+
+    def catch_up(self) -> None:
+        """Point the catalog at the latest recorded state."""
+        with _catalog_lock:
+            state = self.state.latest(self.location)
+            if state is not self.state:
+                self._list_columns(Definition.recorded(self.location).columns)
+                self._point_at({path: side for path, (side, run) in state.places.items() if run > self.state.number})
+                self.state = state
 
     def has_published(self, receipt: str) -> bool:
-        return (self.bookkeeping / "published" / receipt).exists()
-
-    def published_runs(self) -> int:
-        return len((self.bookkeeping / "published").names())
+        return self._receipt(receipt).exists() or self.state.latest(self.location).receipt == receipt
 
     def abandoned_staging(self) -> list[str]:
-        """While holding the lease: the folders of runs that died while staging and were never restarted."""
-        folder = self.bookkeeping / "staging"
-        return [str(folder / name) for name in folder.names()]
-
-    def read_consistently(self, action: Callable[[DataFrame], Result]) -> Result:
-        """Run a Spark action on the table as whole runs left it. The action may be run more than once.
-
-        While a run is being published, its staged content stands in for the partitions it replaces. The
-        action first runs without holding anyone up, and counts if no run moved on meanwhile. Only a reader
-        that keeps being overtaken makes the writers wait.
-        """
-        for _ in range(_UNLOCKED_READ_ATTEMPTS):
-            try:
-                published, manifest = self.published_runs(), self._unpublished()
-                result = action(self._snapshot(manifest))
-                if self._unpublished() == manifest and self.published_runs() == published:
-                    return result
-            except (PySparkException, Py4JJavaError):
-                log.info("reading %s failed, perhaps because a writer replaced files", self.name, exc_info=True)
-        with self.writer():
-            return action(self.read())
-
-    def staging(self, run: str) -> RunFile:
-        if not _RUN_NAME.fullmatch(run):
-            raise ValueError(f"run names consist of letters, digits, '-' and '_', unlike {run!r}")
-        return RunFile(self.spark, self.bookkeeping / "staging" / run)
-
-    def staged_rows(self, run: str) -> DataFrame:
-        return self.spark.read.schema(self.read().schema).parquet(str(self.staging(run)))
-
-    def _unpublished(self) -> Manifest | None:
-        manifest = self.pending()
-        return None if manifest is None or self.has_published(manifest.receipt) else manifest
-
-    def _snapshot(self, manifest: Manifest | None) -> DataFrame:
-        self._catch_up()
-        stored = self.read()
-        if manifest is None:
-            return stored
+        """While holding the lease: the working folders that Spark left when runs were killed in mid-write."""
+        return [str(self.location / name) for name in self.location.names(True) if name.startswith(_SPARK_STAGING)]
+
+    def vacuum(self) -> None:
+        """While holding the lease: empty the partition folders that hold superseded or never published rows."""
+        plain = self.state.places.keys() & partition_paths(self.location, self.partition_by)
+        folders = [self.location / path for path in plain if path]
+        for side in (name.removeprefix(SIDE).lstrip("=") for name in self.location.names() if name.startswith(SIDE)):
+            unused = set(partition_paths(self.side(side), self.partition_by)) - set(self.state.paths_on(side))
+            folders += [self.side(side) / path for path in unused]
+        self._empty_partitions(folders)
+
+    def side(self, side: str) -> Location:
+        return side_folder(self.location, side, self.partition_by)
+
+    def _shut_out_previous_writer(self, lease: Lease) -> None:
+        """A silent writer may only have stalled. Take its state number, and give up the sides it could still write."""
+        sides = (f"a{lease.number}", f"b{lease.number}")
+        Writer(self, lease).publish(replace(self.state, number=self.state.number + 1, sides=sides))
+        self.vacuum()
+
+    def _receipt(self, name: str) -> Location:
+        if not _RECEIPT.fullmatch(name):
+            raise ValueError(f"run names consist of letters, digits, '-' and '_', unlike {name!r}")
+        return self.bookkeeping / "published" / name
+
+    def _point_at(self, sides: Mapping[str, str | None]) -> None:
+        if not sides:
+            return
         if not self.partition_by:
-            return self.staged_rows(manifest.run)
-        untouched = stored.where(~self.in_partitions([*manifest.written, *manifest.emptied]))
-        return untouched.unionByName(self.staged_rows(manifest.run))
-
-    def _catch_up(self) -> None:
-        """See what other applications wrote. Without a shared metastore, that includes new partitions."""
-        if self.partition_by and self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-            unlisted = set(self.location.partition_folders()) - set(self.partition_values())
-            self.add_partitions((value,) for value in unlisted)
+            self.spark.sql(f"ALTER TABLE {self._sql_name} SET LOCATION {quote_text(self.side(sides['']))}")
+            return
+        # New partitions enter the catalog empty and dropped ones leave it empty, so only the middle step shows.
+        nowhere = self.bookkeeping / "empty"
+        folders = {partition_of(path): self.side(side) / path if side else nowhere for path, side in sides.items()}
+        self.add_partitions(folders, nowhere.make_folder())
+        self._relocate(folders)
+        dropped = [values for values, folder in folders.items() if folder is nowhere]
+        self._unlist_partitions([values for values in dropped if values not in self.permanent_partitions])
+
+    def _relocate(self, folders: Mapping[tuple[str, ...], Location]) -> None:
+        """Set the locations of several partitions in one change of the catalog. SQL can only set one at a time."""
+        jvm, session = self.spark._jvm, self.spark._jsparkSession.sessionState()
+        catalog, name = session.catalog(), session.sqlParser().parseTableIdentifier(self._sql_name)
+        to_map, some, path = jvm.PythonUtils.toScalaMap, jvm.scala.Some, jvm.org.apache.hadoop.fs.Path
+        specs = [to_map(dict(zip(self.partition_by, values, strict=True))) for values in folders]
+        model = catalog.getPartition(name, specs[0])
+        files = model.storage()
+        file_format = files.inputFormat(), files.outputFormat(), files.serde(), files.compressed(), files.properties()
+        details = to_map({}), model.createTime(), model.lastAccessTime(), jvm.scala.Option.empty()
+        moved = [
+            model.copy(spec, files.copy(some(path(str(folder)).toUri()), *file_format), *details)
+            for spec, folder in zip(specs, folders.values(), strict=True)
+        ]
+        catalog.alterPartitions(name, jvm.PythonUtils.toSeq(moved))
         self.refresh()
 
 
@@ -154,49 +189,42 @@ class Writer:
     def __init__(self, table: PublishedTable, lease: Lease):
         self._table = table
         self._lease = lease
-        self._manifest_file = RunFile(table.spark, table.bookkeeping / "pending.json")
 
-    def replace(self, run: str, rows: DataFrame, partitions: Sequence[str] = (), receipt: str | None = None) -> None:
-        """Make ``rows`` the content of every partition they fall into, and empty the other ``partitions``.
+    def replace(self, rows: DataFrame, partitions: Sequence[Sequence[str]] = (), receipt: str | None = None) -> None:
+        """Make ``rows`` the content of every partition they fall into, and drop the other ``partitions``.
 
-        ``run`` names the staging folder. A restart under the same name reuses it, so that nothing is left
-        behind. ``receipt`` is the name under which :meth:`PublishedTable.has_published` finds the run.
+        An unpartitioned table is replaced whole. :meth:`PublishedTable.has_published` finds the run by ``receipt``.
         """
-        self.finish(self.stage(run, rows, partitions, receipt))
-
-    def stage(self, run: str, rows: DataFrame, partitions: Sequence[str] = (), receipt: str | None = None) -> Manifest:
-        """The first half of :meth:`replace`. When it returns, the run is bound to be published."""
-        table, staging = self._table, self._table.staging(run)
-        try:
-            writer = rows.to(table.read().schema).write.option("partitionOverwriteMode", "static")
-            writer.parquet(str(staging), mode="overwrite", partitionBy=table.partition_by)
-        except Exception:
-            self._lease.confirm()
-            staging.remove()
-            raise
-        written = sorted(staging.partition_folders())
-        emptied = set(partitions) - set(written)
-        if emptied:
-            emptied &= set(table.partition_values())
-        manifest = Manifest(run, receipt or f"{self._lease.number:010d}-{run}", written, sorted(emptied))
+        self.publish(self.stage(rows, partitions, receipt))
+
+    def stage(self, rows: DataFrame, partitions: Sequence[Sequence[str]] = (), receipt: str | None = None) -> State:
+        """The first half of :meth:`replace`: write the rows where no reader looks. Returns the state to publish."""
+        table, state = self._table, self._table.state
+        first, second = state.sides
+        in_use, rows, stored = set(state.paths_on(first)), table.in_table_order(rows), table.definition.file_format
+        self._lease.confirm()
+        if table.partition_by:
+            tally = Observation()
+            spare = F.when(table.among(map(partition_of, in_use)), second).otherwise(first)
+            writer = stored.writer(rows.observe(tally, table.partitions_met().alias("written")).withColumn(SIDE, spare))
+            writer.option("partitionOverwriteMode", "dynamic").partitionBy(SIDE, *table.partition_by)
+            writer.save(str(table.location), mode="overwrite")
+            written = [partition_path(table.partition_by, values) for values in tally.get["written"]]
+        else:
+            stored.writer(rows).save(str(table.side(second if in_use else first)), mode="overwrite")
+            written = [""]
+        sides = dict.fromkeys(partition_path(table.partition_by, values) for values in partitions)
+        sides |= {path: second if path in in_use else first for path in written}
+        places = {path: (side, state.number + 1) for path, side in sides.items()}
+        return State(state.number + 1, {**state.places, **places}, receipt, state.run_date)
+
+    def publish(self, state: State) -> None:
+        """The second half of :meth:`replace`."""
         self._lease.confirm()
-        self._manifest_file.write_new(json.dumps(asdict(manifest)))
-        return manifest
+        state.record(self._table.location)
+        self._table.finish_run()
 
-    def publish_partitions(self, manifest: Manifest, values: Sequence[str]) -> None:
-        """Copy some staged partitions into the table. Their old rows stay readable until the copy is whole."""
-        table = self._table
+    def extend(self, rows: DataFrame) -> None:
+        """Add files to partitions that the table has, outside any run. A stop may leave some of the rows behind."""
         self._lease.confirm()
-        table.insert(table.staged_rows(manifest.run).where(table.in_partitions(values)), overwrite=True)
-
-    def finish(self, manifest: Manifest) -> None:
-        """The second half of :meth:`replace`. Every step can be repeated."""
-        table = self._table
-        if not table.has_published(manifest.receipt):
-            self._lease.confirm()
-            table.insert(table.staged_rows(manifest.run), overwrite=True)
-            table.drop_partitions([(value,) for value in manifest.emptied])
-            table.add_partitions((value,) for value in manifest.emptied if value in table.permanent_partitions)
-            (table.bookkeeping / "published" / manifest.receipt).claim()
-        table.staging(manifest.run).remove()
-        self._manifest_file.remove()
+        Table.insert(self._table, rows, overwrite=False)

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from annals.session import default_setting
 from annals.storage.locations import Location, RunFile
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Has Spark free the shuffle files of a plan as soon as its result is stored.
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders: WeakKeyDictionary[DataFrame, RunFile] = WeakKeyDictionary()
 
@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> Location:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result outlives the loss of any executor."""
     shared_folder(rows.sparkSession)
-    with _releasing_shuffles(rows.sparkSession):
+    with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         return rows.select("*").checkpoint()
 
 
@@ -52,23 +52,10 @@ def scratch_table(rows: DataFrame, replaces: DataFrame | None = None) -> DataFra
     estimates, so in a loop the number soon has millions of digits and planning stalls. Files have their true size.
     """
     folder = RunFile(rows.sparkSession, new_folder(rows.sparkSession, "table"))
-    with _releasing_shuffles(rows.sparkSession):
+    with default_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(str(folder))
     if replaces is not None:
         _folders.pop(replaces).remove()
     table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
     _folders[table] = folder
     return table
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a plan's shuffle files once its result is stored, unless the session says otherwise."""
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

@@ -3,25 +3,48 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.quoting import quote_name, quote_table, quote_text
+from annals.storage.definitions import (
+    Definition,
+    TableMismatch,
+    bookkeeping,
+    columns_of,
+    partition_of,
+    partition_path,
+    partition_paths,
+    read_folder,
+)
 from annals.storage.formats import PARQUET, FileFormat
 from annals.storage.locations import Location
 
+# A column of the first type may be stored in one of the second, since no value changes.
+_WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_source(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of a catalog table or, if ``source`` holds a slash, of the table in that folder."""
+    return read_folder(Location(spark, source)) if "/" in source else spark.table(quote_table(source))
+
 
 class Table:
     """A table in the session's catalog whose files lie at ``location``, one folder per partition.
 
-    Without a location the catalog chooses one. ``file_format`` applies when the table is created; one that
-    already exists keeps its own. A partition is named by its values, as text, in the order of ``partition_by``.
+    Its definition is recorded beside the files, so a session with an empty catalog finds the same table. Without
+    a location the catalog chooses one. ``file_format`` applies when the table is created; one that already exists
+    keeps its own. A partition is named by its values, as text, in the order of ``partition_by``.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(
         self,
         spark: SparkSession,
@@ -34,23 +57,32 @@ class Table:
         self.name = name
         self.location = None if location is None else Location(spark, location).qualified()
         self.partition_by = list(partition_by)
-        self._file_format = file_format
+        self.definition: Definition | None = None
+        self._new_format = file_format
         self._sql_name = quote_table(name)
-        self._registered = False
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self._sql_name)
 
-    def create_if_missing(self, schema: T.StructType) -> bool:
-        """Register the table, with any partitions already at its location. True if it was missing."""
-        if self._registered:
+    def create_if_missing(self, schema: Iterable[T.StructField] = ()) -> bool:
+        """Make the table known to the catalog, and say whether it was missing there.
+
+        ``schema`` counts only for a table that is stored nowhere yet, or in files that do not name their columns.
+        """
+        if self.definition:
             return False
-        missing = not self.exists()
-        if missing:
-            self._create(schema)
+        recorded = self.location and Definition.recorded(self.location)
+        if missing := not self.exists():
+            definition = self._checked(recorded or self._first_definition(schema))
+            self._create(definition)
         else:
-            self._check_definition()
-        self._registered = True
+            listed = self._listed_definition()
+            definition = self._checked(replace(recorded, columns=listed.columns) if recorded else listed)
+        self.definition = definition
+        if recorded:
+            self._list_columns(recorded.columns)
+        if self.location and self.definition != recorded:
+            self.definition.record(self.location)
         return missing
 
     def read(self) -> DataFrame:
@@ -74,29 +106,33 @@ class Table:
     def insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Append or overwrite without a shuffle, for rows that already lie together by partition."""
         self.create_if_missing(rows.schema)
-        verb = "OVERWRITE" if overwrite else "INTO"
-        self._write(f"INSERT {verb} {self._sql_name} WITH (partitionOverwriteMode = 'dynamic')", rows)
+        options = _option_list({"partitionOverwriteMode": "dynamic", **self.definition.file_format.write_options})
+        insert = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self._sql_name} WITH ({options})"
+        statement = insert.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}"
+        rows.sparkSession.sql(statement, rows=self.in_table_order(rows))
+        # The batches of a stream belong to a session of their own.
+        if rows.sparkSession is not self.spark:
+            self.refresh()
 
-    def replace(self, rows: DataFrame, outdated: Sequence[Sequence[str]] = ()) -> int:
-        """Overwrite as :meth:`insert` does, and drop those ``outdated`` partitions that got no rows.
+    def replace(self, rows: DataFrame, outdated: Sequence[Sequence[str]]) -> None:
+        """Overwrite as :meth:`insert` does, and drop those ``outdated`` partitions that got no rows."""
+        tally = Observation()
+        self.insert(rows.observe(tally, self.partitions_met().alias("filled")), overwrite=True)
+        emptied = sorted({*map(tuple, outdated)} - {*map(tuple, tally.get["filled"])})
+        # The files of a dropped partition would stay, and its rows return when the table is registered again.
+        if self.location:
+            self._empty_partitions([self.location / partition_path(self.partition_by, values) for values in emptied])
+        self._unlist_partitions(emptied)
 
-        Returns the number of rows written. Both are observed during the write, without another scan.
-        """
-        by_label = {"\0".join(values): values for values in outdated}
-        label, tally = F.concat_ws("\0", *self.partition_by), Observation()
-        refilled = F.collect_set(F.when(label.isin(list(by_label)), label))
-        self.insert(rows.observe(tally, F.count("*").alias("rows"), refilled.alias("refilled")), overwrite=True)
-        self.drop_partitions([by_label[emptied] for emptied in by_label.keys() - set(tally.get["refilled"])])
-        return tally.get["rows"]
-
-    def overwrite_partition(self, values: Sequence[object], rows: DataFrame) -> None:
-        """Replace one partition with ``rows``, even if there are none. They need no partition columns."""
-        self._write(f"INSERT OVERWRITE {self._sql_name} {self._spec(values)}", rows, self.partition_by)
-
-    def partitions(self, leading: Sequence[object] = ()) -> list[tuple[str, ...]]:
-        """The partitions that the catalog lists, sorted; only those that start with ``leading``."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {self._spec(leading) if leading else ''}").collect()
-        return sorted(tuple(unquote(part.partition("=")[2]) for part in row[0].split("/")) for row in listed)
+    def in_table_order(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``. Any other column, but for the library's own, is refused rather than lost."""
+        if surplus := [name for name in self.definition.lacking(columns_of(rows.schema)) if not name.endswith("__")]:
+            raise TableMismatch(f"table {self.name} has no column {surplus[0]!r}")
+        return rows.to(self.spark.table(self._sql_name).schema)
+
+    def partitions(self) -> list[tuple[str, ...]]:
+        """The partitions that the catalog lists, sorted."""
+        return sorted(partition_of(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect())
 
     def partition_values(self) -> list[str]:
         """The sorted partitions of a table with one partition column."""
@@ -107,42 +143,73 @@ class Table:
         (column,) = self.partition_by
         return F.col(column).isin(list(values))
 
-    def add_partitions(self, partitions: Iterable[Sequence[object]]) -> None:
-        if specs := " ".join(map(self._spec, partitions)):
+    def among(self, partitions: Iterable[Sequence[str]]) -> Column:
+        """True for the rows of the given :meth:`partitions`; prunes all others."""
+        listed = ", ".join(f"({', '.join(map(quote_text, values))})" for values in partitions)
+        if not listed or not self.partition_by:
+            return F.lit(bool(listed))
+        return F.expr(f"({', '.join(self._partition_texts())}) IN ({listed})")
+
+    def partitions_met(self) -> Column:
+        """An aggregate that lists the partitions that its rows fall into."""
+        return F.expr(f"collect_set(CAST(array({', '.join(self._partition_texts())}) AS array<string>))")
+
+    def add_partitions(self, partitions: Iterable[tuple[str, ...]], location: Location | None = None) -> None:
+        # Despite IF NOT EXISTS, the in-memory catalog would reset the location of a partition that it has.
+        unlisted = (wanted := set(partitions)) and wanted.difference(self.partitions())
+        place = f" LOCATION {quote_text(location)}" if location else ""
+        if specs := " ".join(self._spec(values) + place for values in sorted(unlisted)):
             self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {specs}")
 
-    def drop_partitions(self, partitions: Sequence[Sequence[object]]) -> None:
-        """Take partitions out of the table.
+    def add_columns(self, fields: Iterable[T.StructField]) -> None:
+        """Make room for these columns, matched by name. Stored Parquet files read as null in a new one.
 
-        Dropping a partition of an external table leaves its files, from which the rows would return when
-        the table is registered again. So each is first overwritten with no rows.
+        Raises :class:`TableMismatch` if a stored column cannot hold its namesake, or a text table lacks one.
         """
-        if not partitions:
-            return
-        no_rows = self.spark.createDataFrame([], self.read().schema).limit(0)
-        for values in partitions:
-            self.overwrite_partition(values, no_rows)
-        self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
-
-    def add_columns(self, fields: Iterable[T.StructField]) -> None:
-        """Add those columns that the table lacks. Stored Parquet files are not rewritten; they read as null."""
-        present = {name.lower() for name in self.read().columns}
-        added = [field for field in fields if field.name.lower() not in present]
-        if not added:
-            return
-        if self._definition()["provider"].lower() == "csv":
-            raise ValueError(f"table {self.name} is text, read by position, and cannot gain {added[0].name!r}")
-        self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(added)})")
+        offered = columns_of(fields)
+        stored = {name.lower(): kind for name, kind in self.definition.columns.items()}
+        for name, kind in offered.items():
+            if (held := stored.get(name.lower(), kind)) != kind and (kind, held) not in _WIDENINGS:
+                raise TableMismatch(f"table {self.name} stores {name!r} as {held}, which cannot hold {kind}")
+        if added := self.definition.lacking(offered):
+            if self.definition.file_format.is_text:
+                raise TableMismatch(f"table {self.name} is text, read by position, and cannot gain {min(added)!r}")
+            if self.location:
+                self.definition.with_columns(added).record(self.location)
+            self._list_columns(added)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows, so that it gets few files; a large one is still split over tasks."""
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _create(self, schema: T.StructType) -> None:
-        has_folders = bool(self.partition_by and self.location and self.location.partition_folders())
-        clauses = [f"({_column_list(schema)}) USING {self._file_format.source}"]
-        if options := self._file_format.options.items():
-            clauses.append(f"OPTIONS ({', '.join(f'{quote_text(key)} {quote_text(text)}' for key, text in options)})")
+    def _first_definition(self, schema: Iterable[T.StructField]) -> Definition:
+        definition = Definition(columns_of(schema), self._new_format, self.partition_by)
+        definition = definition.fitted_to(self.location) if self.location else definition
+        if not definition.columns:
+            raise TableMismatch(f"there is no table at {self.location}")
+        return definition
+
+    def _listed_definition(self) -> Definition:
+        """The table as the catalog has it. A namesake that lies elsewhere is not the one meant."""
+        found = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON").first()[0])
+        if self.location and not self.location.contains(Location(self.spark, found["location"])):
+            raise TableMismatch(f"table {self.name} lies at {found['location']}, not at {self.location}")
+        columns = columns_of(self.spark.table(self._sql_name).schema)
+        return Definition(columns, listed_format(found), found.get("partition_columns", []))
+
+    def _checked(self, definition: Definition) -> Definition:
+        """The definition with this handle's keys, unless it is partitioned or keyed otherwise."""
+        if (partition_by := list(definition.partition_by)) != self.partition_by:
+            raise TableMismatch(f"table {self.name} is partitioned by {partition_by}, not by {self.partition_by}")
+        keys = list(definition.keys or map(str.lower, self.keys))
+        if self.keys and {*keys} != {*map(str.lower, self.keys)}:
+            raise TableMismatch(f"table {self.name} is keyed by {keys}, not by {list(self.keys)}")
+        return replace(definition, keys=keys)
+
+    def _create(self, definition: Definition) -> None:
+        clauses = [f"({_column_list(definition.columns)}) USING {definition.file_format.source}"]
+        if options := definition.file_format.options:
+            clauses.append(f"OPTIONS ({_option_list(options)})")
         if self.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.partition_by))})")
         if self.location:
@@ -150,32 +217,59 @@ class Table:
         if database := self.name.rpartition(".")[0]:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_table(database)}")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} {' '.join(clauses)}")
-        if has_folders:
-            self.spark.catalog.recoverPartitions(self._sql_name)
+        if self.partition_by and self.location:
+            self.add_partitions(map(partition_of, partition_paths(self.location, self.partition_by)))
+
+    def _list_columns(self, columns: Mapping[str, str]) -> None:
+        """Tell the catalog of those columns that it lacks."""
+        if added := self.definition.lacking(columns):
+            listed = replace(self.definition, columns=columns_of(self.spark.table(self._sql_name).schema))
+            if unlisted := listed.lacking(added):
+                self.spark.sql(f"ALTER TABLE {self._sql_name} ADD COLUMNS ({_column_list(unlisted)})")
+            self.definition = self.definition.with_columns(added)
+
+    def _unlist_partitions(self, partitions: Sequence[Sequence[str]]) -> None:
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+
+    def _empty_partitions(self, folders: Sequence[Location]) -> None:
+        """Overwrite these partition folders of the table with no rows, all in one job, through a table of just them."""
+        if not folders:
+            return
+        outdated = quote_table(f"{self.name}__outdated_{uuid.uuid4().hex}")
+        root = quote_text((bookkeeping(self.location) / "outdated").make_folder())
+        places = (f"PARTITION (n = {number}) LOCATION {quote_text(folder)}" for number, folder in enumerate(folders))
+        self.spark.sql(f"CREATE TABLE {outdated} (unused int, n int) USING parquet PARTITIONED BY (n) LOCATION {root}")
+        try:
+            self.spark.sql(f"ALTER TABLE {outdated} ADD {' '.join(places)}")
+            self.spark.sql(f"INSERT OVERWRITE {outdated} WITH (partitionOverwriteMode = 'static') SELECT 0, 0 LIMIT 0")
+        finally:
+            self.spark.sql(f"DROP TABLE {outdated}")
+
+    def _partition_texts(self) -> list[str]:
+        """SQL for each partition value as its folder spells it. Null and empty text share a name there."""
+        return [f"nvl(nullif(string({quote_name(name)}), ''), '{_NULL_PARTITION}')" for name in self.partition_by]
 
-    def _write(self, insert: str, rows: DataFrame, omitted: Sequence[str] = ()) -> None:
-        """Run an ``INSERT`` clause on the columns of ``rows``, in table order."""
-        ordered = rows.select(*[quote_name(name) for name in self.read().columns if name not in omitted])
-        rows.sparkSession.sql(insert.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}", rows=ordered)
-        # The batches of a stream belong to a session of their own.
-        if rows.sparkSession is not self.spark:
-            self.refresh()
+    def _spec(self, values: Sequence[object]) -> str:
+        pairs = zip(self.partition_by, values, strict=True)
+        return f"PARTITION ({', '.join(f'{quote_name(name)} = {quote_text(value)}' for name, value in pairs)})"
 
-    def _definition(self) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name} AS JSON").first()[0])
 
-    def _check_definition(self) -> None:
-        """Refuse a same-named table that lies elsewhere or is partitioned otherwise: it is not the one meant."""
-        found = self._definition()
-        if self.location and str(self.location) != found["location"]:
-            raise ValueError(f"table {self.name} lies at {found['location']}, not at {self.location}")
-        if (partition_by := found.get("partition_columns", [])) != self.partition_by:
-            raise ValueError(f"table {self.name} is partitioned by {partition_by}, not by {self.partition_by}")
+def listed_format(description: Mapping) -> FileFormat:
+    """The format of a table, from ``DESCRIBE TABLE EXTENDED ... AS JSON``.
 
-    def _spec(self, values: Sequence[object]) -> str:
-        pairs = zip(self.partition_by[: len(values)], values, strict=True)
-        return f"PARTITION ({', '.join(f'{quote_name(name)} = {quote_text(value)}' for name, value in pairs)})"
+    Hive's own Parquet and ORC tables hold the same files as Spark's. Its text tables keep the source ``hive``.
+    """
+    source, serde = description["provider"].lower(), description.get("serde_library", "").lower()
+    if source != "hive":
+        options = description.get("storage_properties", {})
+        return FileFormat(source, {name: value for name, value in options.items() if name.lower() != "path"})
+    return FileFormat(next((columnar for columnar in ("parquet", "orc") if columnar in serde), source))
+
+
+def _column_list(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_name(name)} {kind}" for name, kind in columns.items())
 
 
-def _column_list(fields: Iterable[T.StructField]) -> str:
-    return ", ".join(f"{quote_name(field.name)} {field.dataType.simpleString()}" for field in fields)
+def _option_list(options: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_text(name)} = {quote_text(value)}" for name, value in options.items())

@@ -1,4 +1,4 @@
-"""Streaming loads. Each returns a writer to :func:`drain` or start; each may be given a batch twice."""
+"""Streaming loads. Most return a writer to :func:`drain` or start; each may be given a batch twice."""
 
 from __future__ import annotations
 
@@ -8,22 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from annals.functions.dates import Day
 from annals.functions.versions import has_key, value_columns
 from annals.operators.counts import group_count
 from annals.operators.feeds import FeedLayout, latest_per_key
 from annals.operators.frames import distinct_days
 from annals.operators.lookups import MeasuredLookup
 from annals.operators.timeline import current_rows
-from annals.sources.delimited import read_lines
+from annals.sources.delimited import FILE_NAME, one_split_per_task, records_of, scan_lines
+from annals.sources.landing import LandingFolder
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
+from annals.storage.publishing import PublishedTable
+from annals.storage.scratch import checkpoint
 from annals.storage.tables import Table
-from annals.streaming.runner import BATCH, append_batches
+from annals.streaming.runner import append_batches, claim_for_stream, drain, stream_id
 
 
-def pick_up_files(landing: Location, header: bool, target: Table) -> DataStreamWriter:
-    """Take in the lines of every file that lands in a folder. The saved progress remembers the files."""
-    return append_batches(read_lines(landing, header, streaming=True), target)
+def pick_up_files(landing: LandingFolder, header: bool, target: Table, progress: Location, run_date: Day) -> None:
+    """One scheduled run of a stream that appends the lines of every landed file to ``target`` exactly once.
+
+    A stream knows a file by its path. So the files first move to a folder of their own, which lets a name be used
+    again, and leave the watched folder once they are taken, which keeps its listing short.
+    """
+
+    def records(batch: DataFrame) -> DataFrame:
+        return records_of(batch, header).withColumn(FILE_NAME, F.substring_index(FILE_NAME, "/", -1))
+
+    session = one_split_per_task(target.spark) if header else target.spark
+    stream = append_batches(scan_lines(session.readStream, landing.claimed.make_folder(), depth=2), target, records)
+    landing.hand_over(run_date, lambda: drain(stream, progress))
 
 
 def maintain_history(feed: DataFrame, layout: FeedLayout, day: str, history: HistoryTable) -> DataStreamWriter:
@@ -35,8 +49,7 @@ def maintain_history(feed: DataFrame, layout: FeedLayout, day: str, history: His
     history.create_for(feed.select(*layout.keys, *layout.values).schema)
 
     def publish(batch: DataFrame, number: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        history.replay(layout.daily_changes(batch, day), batch=f"stream-{stream_id}-{number}")
+        history.replay(layout.daily_changes(batch, day), batch=f"stream-{stream_id(batch)}-{number}")
 
     return feed.writeStream.foreachBatch(publish)
 
@@ -58,11 +71,11 @@ def append_unseen(batch: DataFrame, arrival: str, target: Table) -> None:
     target.append(batch.dropDuplicates([arrival]).join(stored, arrival, "left_anti"))
 
 
-def track_latest_state(feed: DataFrame, layout: FeedLayout, event_time: str, changelog: Table) -> DataStreamWriter:
+def track_latest_state(feed: DataFrame, layout: FeedLayout, event_time: str, table: PublishedTable) -> DataStreamWriter:
     """Keep each key's latest record, by event time and then arrival, in the stream's state.
 
-    Deletes are kept too, so that a late older record cannot revive a key. Each batch logs the state of the
-    keys it touched; :func:`latest_states` reads the log.
+    Deletes are kept too, so that a late older record cannot revive a key. Each batch merges the state of
+    the keys it touched into ``table``, which so holds one row per key.
     """
     deleted = layout.is_delete()
     records = feed.where(has_key(layout.keys)).select(
@@ -73,12 +86,15 @@ def track_latest_state(feed: DataFrame, layout: FeedLayout, event_time: str, cha
         *[F.when(~deleted, F.col(name)).alias(name) for name in layout.values],
     )
     states = latest_per_key(records, layout.keys, [event_time, layout.arrival])
-    return append_batches(states, changelog).outputMode("update")
+    table.create_if_missing(states.schema)
 
+    def merge(batch: DataFrame, _: int) -> None:
+        claim_for_stream(table, batch)
+        touched = checkpoint(batch)
+        with table.writer() as writer:
+            writer.replace(table.read().join(touched, list(layout.keys), "left_anti").unionByName(touched))
 
-def latest_states(changelog: Table, keys: Sequence[str]) -> DataFrame:
-    """The state of every key after the last batch of :func:`track_latest_state`."""
-    return latest_per_key(changelog.read(), keys, [BATCH]).drop(BATCH)
+    return states.writeStream.outputMode("update").foreachBatch(merge)
 
 
 def maintain_group_count(

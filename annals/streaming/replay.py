@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from annals.functions.dates import day_array
 from annals.operators.frames import distinct_days
-from annals.sources.delimited import NEVER_EXPIRE_FILES
 from annals.storage.locations import Location
 from annals.streaming.runner import BATCH, drain
 
@@ -20,8 +19,7 @@ def replay(rows: DataFrame, batch: Column, job: Callable[[DataFrame], DataStream
     saved progress, takes what is new and stops."""
     waiting, arrived = folder / "waiting", (folder / "arrived").make_folder()
     rows.withColumn(BATCH, batch).write.partitionBy(BATCH).parquet(str(waiting))
-    reader = rows.sparkSession.readStream.schema(rows.schema).options(**NEVER_EXPIRE_FILES)
-    stream = job(reader.parquet(str(arrived), recursiveFileLookup=True))
+    stream = job(rows.sparkSession.readStream.schema(rows.schema).parquet(str(arrived), recursiveFileLookup=True))
     batches = waiting.partition_folders()
     for number in sorted(batches, key=int):
         batches[number].move_to(arrived / number)

@@ -9,22 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from annals.operators.frames import empty_frame
+from annals.session import default_setting
+from annals.storage.definitions import TableMismatch, bookkeeping
 from annals.storage.locations import Location
 from annals.storage.tables import Table
 
 BATCH = "batch__"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def drain(stream: DataStreamWriter, progress: str | Location) -> None:
+
+def drain(stream: DataStreamWriter, progress: Location) -> None:
     """Start a stream from its saved ``progress``, let it take everything that has arrived, and stop it.
 
-    To run continuously instead, give the same writer a ``checkpointLocation`` and ``start`` it.
+    State is kept in RocksDB, off the executors' heaps, unless the session names another store. To run
+    continuously instead, give the same writer a ``checkpointLocation`` and ``start`` it.
     """
-    query = stream.option("checkpointLocation", str(progress)).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with default_setting(progress.spark, STATE_STORE_SETTING, ROCKSDB_STATE_STORE):
+        query = stream.option("checkpointLocation", str(progress)).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def append_batches(
@@ -32,9 +39,29 @@ def append_batches(
 ) -> DataStreamWriter:
     """Write each batch, transformed, to its own partition of a table that is partitioned by ``batch__``.
 
-    Spark delivers a batch again after a failure. It then replaces its first attempt. The table belongs to
-    one stream and its saved progress.
+    Spark delivers a batch again after a failure. It then replaces its first attempt.
     """
     sample = transform(empty_frame(table.spark, rows.schema))
     table.create_if_missing(sample.withColumn(BATCH, F.lit(0).cast("long")).schema)
-    return rows.writeStream.foreachBatch(lambda batch, number: table.overwrite_partition([number], transform(batch)))
+
+    def write(batch: DataFrame, number: int) -> None:
+        claim_for_stream(table, batch)
+        table.insert(transform(batch).withColumn(BATCH, F.lit(number)), overwrite=True)
+
+    return rows.writeStream.foreachBatch(write)
+
+
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream that is delivering a batch. It lasts as long as the stream's saved progress."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def claim_for_stream(table: Table, batch: DataFrame) -> None:
+    """Refuse a table that another stream has written. With new progress, a stream would overwrite those rows."""
+    if table.location is None:
+        raise ValueError(f"table {table.name} needs a location to be written by a stream")
+    owner = bookkeeping(table.location) / "stream"
+    if not owner.exists():
+        owner.write_new(stream_id(batch))
+    elif owner.read_text() != stream_id(batch):
+        raise TableMismatch(f"table {table.name} belongs to stream {owner.read_text()}; resume from its progress")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from annals import cli
 from annals.operators.frames import constant_frame
+from annals.storage.definitions import read_folder
 from annals.storage.tables import Table
-from tests.support import OPEN, land, rows_of
+from tests.support import OPEN, forget, land, rows_of
 
 
 def annals(*arguments: object) -> None:
@@ -52,7 +57,7 @@ def test_a_load_takes_its_schema_from_the_registry_and_can_store_text(spark, wor
         job = ["true", "false", "id", schema, workspace.landing, *table.split("."), location, "f", "|", "flag", *"iud"]
         annals("load", *job, "--registry", f"{awkward_lake}/schema_versions.parquet", "--store-as", "text")
     assert capsys.readouterr().out.splitlines() == ["no_schema", "loaded: 1 records"]
-    assert rows_of(spark.read.text(str(location))) == {("1|Ada|36|1 Way|i",): 1}
+    assert rows_of(spark.read.text(spark.table(table).inputFiles())) == {("1|Ada|36|1 Way|i",): 1}
 
 
 def test_the_report_jobs_run(spark, workspace):
@@ -69,3 +74,27 @@ def test_the_report_jobs_run(spark, workspace):
     assert rows_of(spark.table(f"{database}.survival_by_pclass")) == {(2, 1): 1}
     assert {row.source_table for row in spark.table(f"{database}.log").collect()} == {source.name}
     assert [row.value for row in spark.read.text(str(workspace.folder / "sorted")).collect()] == ["10,b", "9,a"]
+
+
+def test_a_second_process_counts_what_the_first_one_loaded(workspace, tmp_path):
+    def process(*arguments: object) -> None:
+        environment = os.environ | {"PYTHONPATH": str(Path(cli.__file__).parents[1])}
+        command = [sys.executable, "-m", "annals", *map(str, arguments)]
+        subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+
+    members = workspace.folder / "members"
+    land(workspace.landing, {"members.txt": "1|Oslo\n2|Oslo"})
+    land(workspace.folder, {"count.properties": f"tableName={members}\ngroupByColumn=city\naggregateColumn=id"})
+    job = ["false", "false", "id", "id:long,city:string", workspace.landing, "default", "members", members, "d", "|"]
+    process("load", *job, "flag", *"iud", "--store-as", "text")
+    process("group-count", "count", workspace.folder / "count.properties")
+    assert rows_of(read_folder(workspace.folder / "members_agg")) == {("Oslo", "2"): 1}
+
+
+def test_survivor_reports_find_their_tables_by_folder(spark, workspace):
+    passengers = constant_frame(spark, [(1, "f", 2)], "survived int, sex string, pclass int")
+    for runs in (1, 2):
+        passengers.write.parquet(str(workspace.folder / "passengers"), mode="append")
+        annals("survivor-reports", "survivors", workspace.folder, "passengers", "--report-db", workspace.database)
+        forget(Table(spark, f"{workspace.database}.survival_by_pclass"))
+        assert rows_of(read_folder(workspace.folder / workspace.database / "survival_by_pclass")) == {(2, runs): 1}

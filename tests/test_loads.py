@@ -6,14 +6,19 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
-from annals.plans.loads import HistoryLoad, LoadJob, run_load
+from annals.plans.loads import AS_DELIVERED, DatedLoad, HistoryLoad, LoadJob, run_load
+from annals.queries.loads import incremental_dated_load
 from annals.sources.landing import LandingFolder
 from annals.sources.schemas import declared_schema
-from annals.storage.formats import delimited_text
+from annals.storage.definitions import TableMismatch, read_folder
+from annals.storage.formats import PARQUET, delimited_text
 from annals.storage.history import HistoryTable
-from annals.storage.publishing import Writer
-from tests.support import OPEN, Stop, data_files, day, land, local_path, rows_of, stop
+from annals.storage.publishing import PublishedTable, Writer
+from tests.awkward_lake import write_awkward_lake, write_table
+from tests.support import OPEN, Stop, data_files, day, forget, land, local_path, rows_of, stop
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-03-04", "2024-03-05", "2024-03-06"
 HEADER = "id|city|flag\n"
@@ -98,7 +103,14 @@ def test_keys_flags_and_separator_are_the_jobs_own(job, load):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(HistoryLoad, "take"), (HistoryTable, "apply"), (Writer, "finish"), (LandingFolder, "_archive")]
+    ("owner", "step"),
+    [
+        (HistoryLoad, "take"),
+        (HistoryTable, "apply"),
+        (Writer, "publish"),
+        (PublishedTable, "_receipt"),
+        (LandingFolder, "_archive"),
+    ],
 )
 def test_a_stopped_load_is_finished_under_its_own_date(spark, workspace, job, load, monkeypatch, owner, step):
     load(job, MONDAY, {"a": "1|Oslo|i"})
@@ -122,9 +134,59 @@ def test_a_column_that_the_schema_gains_reaches_the_table(job, load, process):
     assert dict(table.read().select("id", "tier").collect()) == {**earlier, 2: "gold"}
 
 
+@pytest.mark.parametrize("stored_as", [PARQUET, delimited_text("|")], ids=["parquet", "text"])
+@pytest.mark.parametrize("process", "di")
+def test_a_changed_schema_costs_no_stored_value_in_a_new_process(workspace, job, load, process, stored_as):
+    job = replace(job, process=process, flag_exists=False, schema_name="id:long,city:string,tier:string")
+    table, expected = load(job, MONDAY, {"a": "1|Oslo|gold"}, file_format=stored_as).table, {1: ("Oslo", "gold")}
+
+    def load_as(schema: str, line: str, refused: str | None) -> bool:
+        forget(table)
+        try:
+            load(replace(job, schema_name=schema), TUESDAY, {} if refused else {line[0]: line})
+        except TableMismatch as refusal:
+            assert repr(refused) in str(refusal)
+            return False
+        assert refused is None
+        return True
+
+    if load_as("id:int,TIER:string,city:string", "2|silver|Rome", refused=None):
+        expected[2] = ("Rome", "silver")
+    if load_as("id:long,city:string", "3|Bern", refused="tier" if process == "d" else None):
+        expected[3] = ("Bern", None)
+    load_as("id:long,city:string,tier:int", "4|Riga|1", refused="tier")
+    if load_as("id:long,zone:int,city:string,tier:string", "5|7|Kyiv|tin", "zone" if stored_as.is_text else None):
+        expected[5] = ("Kyiv", "tin")
+    assert {row.id: (row.city, row.tier) for row in read_folder(table.location).collect()} == expected
+
+
+def test_files_that_another_program_left_keep_their_columns_or_are_refused(spark, workspace, job, load):
+    stored = spark.sql(f"SELECT 1L AS id, 'gold' AS tier, '{MONDAY}' AS start_date__, '{OPEN}' AS end_date__")
+    stored.write.partitionBy("end_date__").parquet(job.destination)
+    with pytest.raises(TableMismatch, match="'tier'"):
+        load(job, TUESDAY, {"a": "2|Rome|i"})
+    text = replace(job, target_table="text", destination=f"{job.destination}_text")
+    stored.write.partitionBy("end_date__").csv(text.destination)
+    with pytest.raises(TableMismatch, match="is not Parquet"):
+        load(text, TUESDAY, {})
+    with pytest.raises(TableMismatch, match="does not belong"):
+        load(replace(text, process="f"), TUESDAY, {})
+    assert workspace.landing.names() == ["a"]
+
+
+def test_a_mistyped_run_date_leaves_the_files_waiting(job, load):
+    load(job, TUESDAY, {"a": "1|Oslo|i"})
+    with pytest.raises(TableMismatch, match="has a run of"):
+        load(job, MONDAY, {"a": "1|Rome|u"})
+    assert load(job, WEDNESDAY, {}).table.partition_values() == [WEDNESDAY, OPEN]
+
+
 def test_a_history_can_be_kept_as_text(job, load):
     load(job, MONDAY, {"a": '1|"Oslo|East"|i'}, file_format=delimited_text("|"))
-    root = local_path(load(job, TUESDAY, {"a": "1||u"}).table.location)
+    table = load(job, TUESDAY, {"a": "1||u"}).table
+    with table.writer():
+        table.vacuum()
+    root = local_path(table.location)
     stored = {(file.parent.name, line) for file in root.rglob("part-*") for line in file.read_text().splitlines()}
     assert stored == {(f"end_date__={TUESDAY}", f'1|"Oslo|East"|{MONDAY}'), (f"end_date__={OPEN}", f"1||{TUESDAY}")}
     with pytest.raises(ValueError, match="cannot gain 'tier'"):
@@ -147,6 +209,19 @@ def test_a_full_refresh_replaces_everything_even_with_nothing(job, load):
     assert load(job, WEDNESDAY, {"c": ""}).table.read().isEmpty()
 
 
+def test_a_failed_full_refresh_keeps_the_table_and_can_be_set_aside(spark, workspace, job, load):
+    job, landing = replace(job, process="f"), LandingFolder(workspace.landing)
+    load(job, MONDAY, {"a": "1|Oslo|i"})
+    for run_date, files in [(TUESDAY, {"b.gz": "deliberately corrupted for the test"}), (WEDNESDAY, {"c": "3|Bern|i"})]:
+        with pytest.raises(Py4JJavaError):
+            load(job, run_date, files)
+        assert rows_of(spark.table(job.target)) == {(1, "Oslo", "i"): 1}
+
+    (failed,) = landing.set_aside()
+    assert failed.folder.names() == ["b.gz"] and "not a gzip file" in failed.reason()
+    assert rows_of(load(job, WEDNESDAY, {}).table.read()) == {(3, "Bern", "i"): 1}
+
+
 def test_a_file_sent_again_replaces_only_its_namesake_of_that_day(job, load):
     job = replace(job, process="i")
     monday_files = data_files(load(job, MONDAY, {"a": "1|Oslo|i"}).table.location)
@@ -155,4 +230,48 @@ def test_a_file_sent_again_replaces_only_its_namesake_of_that_day(job, load):
     loaded = rows_of(table.read().select("load_date", "file_name", "id"))
     assert loaded == Counter([(day(MONDAY), "a", 1), (day(TUESDAY), "a", 5), (day(TUESDAY), "b", 3)])
     assert monday_files < data_files(table.location)
-    assert all(name.startswith("load_year=2024/load_month=03/load_day=04/") for name in monday_files)
+    assert all("/load_year=2024/load_month=03/load_day=04/" in name for name in monday_files)
+
+
+def test_partitions_grow_with_days_and_new_names_rewrite_nothing(job, load, monkeypatch):
+    job = replace(job, process="i")
+    first = load(job, MONDAY, {f"[{number}]*": f"{number}|Oslo|i" for number in range(40)}).table
+    written = data_files(first.location)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(LandingFolder, "_archive", stop)
+        load(job, MONDAY, {"late": "40|Rome|i"})
+    assert len(written) < 20 and len(data_files(first.location) - written) == 1
+
+    table = load(job, TUESDAY, {}).table
+    assert table.partitions() == [("2024", "03", "04")]
+    assert sorted(row.Id for row in table.read().collect()) == list(range(41))
+
+
+def test_every_namesake_of_a_day_reaches_the_loader_and_the_last_one_stays(spark, tmp_path, monkeypatch):
+    write_awkward_lake(tmp_path, seed=0, size=0)
+    write_table(tmp_path, "payment_lines", [(sent, day(MONDAY), "a.txt", 1, f"{sent}|") for sent in (3, 10, 1, 2)])
+    seen, take = [], DatedLoad.take
+
+    def note_and_take(load, batch):
+        seen.append((batch.folder / "a.txt").read_text())
+        return take(load, batch)
+
+    monkeypatch.setattr(DatedLoad, "take", note_and_take)
+    assert [row.payment_id for row in incremental_dated_load(spark, str(tmp_path)).collect()] == [10]
+    assert seen == ["1|\n", "2|\n", "3|\n", "10|\n"]
+
+
+def test_a_lake_of_plain_dated_folders_is_continued_in_its_own_layout(spark, workspace, job, load):
+    job, root = replace(job, process="i"), workspace.folder / "target"
+    land(root, {"2024/03/04/a": f"{HEADER}1|Oslo|i\r\n"})
+    load(job, TUESDAY, {"a": "2|Rome|i", "b": "3|Bern|i"})
+    result = load(job, TUESDAY, {"a": "4|Kyiv|i"})
+    files = {str(file.relative_to(local_path(root))): file.read_bytes() for file in local_path(root).glob("*/*/*/*")}
+    lines = {"2024/03/04/a": "1|Oslo|i\r\n", "2024/03/05/a": "4|Kyiv|i", "2024/03/05/b": "3|Bern|i"}
+    assert files == {name: f"{HEADER}{line}".encode() for name, line in lines.items()}
+    found = result.table.read().select(F.concat_ws("/", "folder", "file_name"), "id")
+    assert dict(found.collect()) == {name: int(line[0]) for name, line in lines.items()}
+    records = result.table.read().drop("folder", "file_name")
+    assert rows_of(spark.table(job.target)) == rows_of(read_folder(root)) == rows_of(records)
+    with pytest.raises(TableMismatch, match="the files of"):
+        load(replace(job, schema_name="city:string,id:long,flag:string"), WEDNESDAY, {}, file_format=AS_DELIVERED)

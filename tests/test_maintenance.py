@@ -6,15 +6,20 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from annals.operators.frames import constant_frame
 from annals.operators.integrity import audit_history
 from annals.plans import maintenance
+from annals.plans.takeover import take_over
+from annals.plans.withdrawal import DeliveryLog
+from annals.sources.text_tables import TextTable
+from annals.storage.definitions import TableMismatch, read_folder
 from annals.storage.history import HistoryTable
 from annals.storage.publishing import PublishedTable, Writer
 from annals.storage.tables import Table
-from tests.support import OPEN, Stop, changes_of, data_files, day, history_of, local_path, rows_of, stop
+from tests.support import OPEN, Stop, changes_of, data_files, day, history_of, land, local_path, rows_of, stop
 
 JAN, FEB, MAR, APR = "2024-01-01", "2024-02-01", "2024-03-01", "2024-04-01"
 VERSIONS = [*[(1, "Oslo", JAN, FEB)] * 2, (1, "Rome", FEB, OPEN), (2, "Bern", JAN, MAR), (3, "Riga", JAN, OPEN)]
@@ -55,7 +60,7 @@ def test_a_rollback_undoes_later_runs_and_drops_their_partitions(spark, history)
 
 
 def test_archiving_survives_a_stop_between_copying_and_dropping(workspace, history, monkeypatch):
-    archive, replace = PublishedTable(*workspace.place("archive"), "end_date__"), Writer.replace
+    archive, replace = PublishedTable(*workspace.place("archive"), ["end_date__"]), Writer.replace
     staying = {name for name in data_files(history.location) if FEB not in name}
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Writer, "replace", lambda *arguments: stop(replace(*arguments)))
@@ -69,12 +74,22 @@ def test_archiving_survives_a_stop_between_copying_and_dropping(workspace, histo
     assert "Oslo" not in in_files(history.location, "city")
 
 
+def test_an_archive_gains_the_columns_that_the_history_gained(spark, workspace, history):
+    archive = PublishedTable(*workspace.place("archive"), ["end_date__"])
+    maintenance.archive_before(history, archive, MAR)
+    history.apply(changes_of(spark, {3: "Riga"}).withColumn("tier", F.lit("gold")), MAR)
+    history.apply(changes_of(spark, {3: "Riga"}).withColumn("tier", F.lit("tin")), APR)
+    maintenance.archive_before(history, archive, "2024-05-01")
+    assert rows_of(read_folder(archive.location).where("id = 3").select("tier")) == {(None,): 1, ("gold",): 1}
+
+
 def test_erased_values_remain_in_no_file(spark, workspace, history):
-    unaffected = data_files(history.location / f"end_date__={MAR}")
+    history.apply(changes_of(spark, {3: "Riga"}), APR)
+    unaffected = data_files(history.side("a") / f"end_date__={MAR}")
     requests = constant_frame(spark, [(1,), (1,), (None,), (99,)], "id bigint")
     maintenance.erase_values(history, requests)
     assert in_files(workspace.folder, "city") == {None: 3, "Bern": 1, "Riga": 1}
-    assert data_files(history.location / f"end_date__={MAR}") == unaffected
+    assert data_files(history.side("a") / f"end_date__={MAR}") == unaffected != set()
 
     erased = data_files(history.location)
     maintenance.erase_values(history, requests)
@@ -82,7 +97,7 @@ def test_erased_values_remain_in_no_file(spark, workspace, history):
 
 
 def test_erasing_points_out_copies_left_by_a_crashed_run(spark, history):
-    history.read().write.parquet(str(history.staging("crashed")))
+    history.read().write.parquet(str(history.location / ".spark-staging-crashed"))
     with pytest.raises(RuntimeError, match="crashed"):
         maintenance.erase_values(history, constant_frame(spark, [(1,)], "id bigint"))
 
@@ -103,11 +118,69 @@ def test_writing_months_again_replaces_those_months_only(spark, workspace):
 
 def test_compaction_survives_a_stop_and_empties_days_without_rows(spark, workspace, monkeypatch):
     records = [(1, 1, day(JAN)), (2, 1, day(FEB)), (3, None, day(FEB)), (3, None, day(FEB)), (4, None, day(FEB))]
-    table = PublishedTable(*workspace.place("records"), "load_date")
+    table = PublishedTable(*workspace.place("records"), ["load_date"])
     table.append(constant_frame(spark, records, "seq bigint, id bigint, load_date date"))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "drop_partitions", stop)
+        patch.setattr(Table, "_unlist_partitions", stop)
         maintenance.compact(table, ["id"], "seq")
     maintenance.compact(table, ["id"], "seq")
     assert table.partition_values() == [FEB]
     assert in_files(workspace.folder, "seq") == Counter([2, 3, 4])
+
+
+def test_a_withdrawn_delivery_is_as_if_it_had_never_come(spark, history):
+    first, second, third = "2024-04-01", "2024-04-02", "2024-04-03"
+    records = [(1, "Kyiv", False, day(first)), (3, None, True, day(first)), (1, "Kyiv", False, day(second))]
+    feed = constant_frame(spark, records, "id bigint, city string, deleted__ boolean, run_date__ date")
+    DeliveryLog(history).load(feed)
+    past = {name for name in data_files(history.location) if FEB in name or MAR in name}
+
+    for _ in range(2):
+        assert set(rows_of(DeliveryLog(history).withdraw(first))) == {
+            *[(1, "Rome", FEB, first, 1, 0), (1, "Kyiv", first, OPEN, 1, 0), (3, "Riga", JAN, first, 1, 0)],
+            *[(1, "Rome", FEB, second, 0, 1), (1, "Kyiv", second, OPEN, 0, 1), (3, "Riga", JAN, OPEN, 0, 1)],
+        }
+    later = changes_of(spark, {4: "Bern"}).withColumn("run_date__", F.lit(day(third)))
+    DeliveryLog(history).load(feed.union(later))
+    moved = [(1, "Rome", FEB, second), (1, "Kyiv", second, OPEN), (4, "Bern", third, OPEN)]
+    assert rows_of(history.read()) == Counter([*VERSIONS[:2], *VERSIONS[3:], *moved])
+    assert past == {name for name in data_files(history.location) if FEB in name or MAR in name}
+
+    maintenance.erase_values(history, constant_frame(spark, [(1,)], "id bigint"))
+    with pytest.raises(TableMismatch, match="more than its logged deliveries"):
+        DeliveryLog(history).withdraw(second)
+
+
+def old_table(folder) -> str:
+    return f"""create external table `old`.h (`id` bigint comment 'a (key)', city string, start_date__ string)
+        partitioned by (end_date__ string) row format delimited fields terminated by '\\t'
+        stored as textfile location '{folder}'"""
+
+
+def test_a_text_table_is_taken_over_once_and_then_takes_loads(spark, workspace):
+    old, history = workspace.folder / "old", HistoryTable(*workspace.place("history"), ["id"])
+    files = {f"end_date__={FEB}/0": f'1\t"Oslo \t{JAN}\n\\N\t\t{JAN}\n', f"end_date__={OPEN}/0": f"1\t\\N\t{FEB}\n"}
+    land(old, files)
+    take_over(old_table(old), history)
+    history.apply(changes_of(spark, {}, deletes=[1]), MAR)
+    take_over(old_table(old), history)
+    assert rows_of(history.read()) == Counter([(1, '"Oslo ', JAN, FEB), (None, "", JAN, FEB), (1, None, FEB, MAR)])
+    assert {name: (old / name).read_text() for name in files} == files
+
+
+@pytest.mark.parametrize("line", [f"one\tOslo\t{JAN}", f"1\tOslo\tEast\t{JAN}"])
+def test_a_takeover_that_would_lose_a_value_publishes_nothing(workspace, line):
+    history = HistoryTable(*workspace.place("history"), ["id"])
+    land(workspace.folder / "old", {f"end_date__={OPEN}/0": f"2\tRome\t{JAN}\n{line}"})
+    with pytest.raises(PySparkException, match="cannot hold one|not 3 fields"):
+        take_over(old_table(workspace.folder / "old"), history)
+    assert history.read().isEmpty()
+
+
+def test_a_takeover_that_lost_a_row_publishes_nothing(workspace, monkeypatch):
+    history, read = HistoryTable(*workspace.place("history"), ["id"]), TextTable.read
+    land(workspace.folder / "old", {f"end_date__={OPEN}/0": f"2\tRome\t{JAN}\n" * 2})
+    monkeypatch.setattr(TextTable, "read", lambda *arguments: read(*arguments).distinct())
+    with pytest.raises(RuntimeError, match=OPEN):
+        take_over(old_table(workspace.folder / "old"), history)
+    assert history.read().isEmpty()

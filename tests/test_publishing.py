@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from annals.operators import timeline
 from annals.operators.frames import constant_frame
+from annals.plans import maintenance
+from annals.storage.definitions import State, TableMismatch, read_folder
+from annals.storage.formats import FileFormat
 from annals.storage.history import CurrentTable, HistoryTable
 from annals.storage.leases import LEASE_SECONDS_SETTING, Lease, LeaseLost
-from annals.storage.locations import Location, RunFile
-from annals.storage.publishing import Writer
-from annals.storage.tables import Table
-from tests.support import OPEN, Stop, changes_of, data_files, history_of, land, rows_of, stop
+from annals.storage.publishing import PublishedTable, Writer
+from annals.storage.tables import Table, listed_format
+from tests.support import OPEN, Stop, changes_of, data_files, forget, history_of, land, rows_of, stop
 
 OLD, CLOSED, RUN = "2020-01-10", "2021-01-01", "2024-03-05"
 BEFORE = [(1, "Bern", OLD, CLOSED), (1, "Oslo", CLOSED, OPEN), (1, "Oslo", CLOSED, OPEN), (2, "Riga", OLD, OPEN)]
@@ -39,7 +41,7 @@ def move(spark):
 
 def reopened(history: HistoryTable) -> HistoryTable:
     """The table as a new application finds it, with nothing in its catalog."""
-    history.spark.sql(f"DROP TABLE {history.name}")
+    forget(history)
     return HistoryTable.open(history.spark, history.name, history.location, history.keys)
 
 
@@ -50,13 +52,13 @@ def test_a_run_reports_its_outcomes(history, move):
 
 
 def test_runs_and_the_current_view_do_not_touch_the_closed_past(history, move):
-    past = history.location / f"end_date__={CLOSED}"
+    past = history.side("a") / f"end_date__={CLOSED}"
     land(past, dict.fromkeys(data_files(past), "deliberately corrupted for the test"))
     files = data_files(past)
     history.refresh()
     history.apply(move, RUN)
     assert set(rows_of(timeline.current_view(history.read()))) == {(1, "Rome", RUN), (2, "Riga", OLD)}
-    assert data_files(past) == files
+    assert data_files(past) == files != set()
 
 
 def test_the_open_partition_is_registered_even_when_empty(spark, workspace, history):
@@ -88,47 +90,70 @@ def test_a_named_batch_is_applied_once_however_late_it_returns(spark, history, m
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"),
-    [(Location, "write_new"), (Writer, "finish"), (Table, "insert"), (Table, "drop_partitions"), (RunFile, "remove")],
+    ("owner", "step", "in_catalog", "stored"),
+    [
+        (Writer, "publish", BEFORE, BEFORE),
+        (State, "record", BEFORE, BEFORE),
+        (Table, "add_partitions", BEFORE, AFTER),
+        (PublishedTable, "_relocate", BEFORE, AFTER),
+        (Table, "refresh", AFTER, AFTER),
+        (Table, "_unlist_partitions", AFTER, AFTER),
+    ],
 )
-def test_a_run_can_be_stopped_at_any_step(history, move, monkeypatch, owner, step):
+def test_every_reader_sees_a_whole_run_after_a_stop_at_any_step(
+    spark, history, move, monkeypatch, owner, step, in_catalog, stored
+):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(owner, step, stop)
         history.apply(move, RUN, batch="feed")
-    assert history.read_consistently(rows_of) in (Counter(BEFORE), Counter(AFTER))
+    assert rows_of(spark.table(history.name)) == Counter(in_catalog)
+    assert rows_of(read_folder(history.location)) == rows_of(history.read()) == Counter(stored)
 
     restarted = reopened(history)
+    assert rows_of(restarted.read()) == Counter(stored)
     restarted.apply(move, RUN, batch="feed")
     assert rows_of(restarted.read()) == Counter(AFTER)
-    assert restarted.pending() is None and not data_files(restarted.bookkeeping)
+    assert not restarted.abandoned_staging() and not data_files(restarted.bookkeeping)
 
 
-def test_a_half_published_run_is_recovered_without_its_feed(history, move, monkeypatch):
-    def publish_closed_rows_only(writer, manifest):
-        writer.publish_partitions(manifest, [RUN])
-        stop()
-
+def test_a_half_published_run_is_recovered_without_its_feed(spark, history, move, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Writer, "finish", publish_closed_rows_only)
+        patch.setattr(PublishedTable, "_relocate", stop)
         history.apply(move, RUN, batch="feed")
-    assert rows_of(timeline.current_view(history.read())) == {(1, "Oslo", CLOSED): 2, (2, "Riga", OLD): 1}
-    assert history.read_consistently(rows_of) == Counter(AFTER)
-    assert not history.has_published("feed")
+    assert rows_of(timeline.current_view(spark.table(history.name))) == {(1, "Oslo", CLOSED): 2, (2, "Riga", OLD): 1}
 
-    reopened(history).recover()
-    assert rows_of(history.read()) == Counter(AFTER)
+    HistoryTable(spark, history.name, history.location, ["id"]).recover()
+    assert rows_of(spark.table(history.name)) == Counter(AFTER)
     assert history.has_published("feed")
 
 
+def test_the_files_that_a_run_stages_are_the_ones_it_publishes(history, move, monkeypatch):
+    earlier, staged, publish = data_files(history.location), set(), Writer.publish
+    monkeypatch.setattr(Writer, "publish", lambda *run: staged.update(data_files(history.location)) or publish(*run))
+    history.apply(move, RUN)
+    read = history.read().where(f"end_date__ != '{CLOSED}'").select("_metadata.file_path").collect()
+    assert {row.file_path.partition("/history/")[2] for row in read} == staged - earlier
+    assert data_files(history.location) == staged
+
+
+def test_a_run_dated_before_the_last_is_refused_until_that_is_rolled_back(history, move):
+    history.apply(move, RUN)
+    with pytest.raises(TableMismatch, match=f"has a run of {RUN}"):
+        reopened(history).apply(move, "2024-03-01")
+    maintenance.roll_back(history, "2024-02-29")
+    history.apply(move, "2024-03-01")
+    assert history.partition_values() == [CLOSED, "2024-03-01", OPEN]
+
+
 def test_a_run_that_fails_while_staging_leaves_no_trace(history):
     failing = history.read().withColumn("city", F.when(F.col("id") == 2, F.raise_error("no")).otherwise("x"))
     with history.writer() as writer, pytest.raises(PySparkException):
-        writer.replace("failing", failing)
+        writer.replace(failing)
     assert rows_of(history.read()) == Counter(BEFORE)
     assert history.abandoned_staging() == []
 
 
-def test_a_batch_name_cannot_point_outside_the_staging_folder(history, move):
+def test_a_batch_name_cannot_point_outside_the_folder_of_receipts(history, move):
     with pytest.raises(ValueError, match="run names"):
         history.apply(move, RUN, batch="../../other")
 
@@ -142,17 +167,26 @@ def test_overlapping_runs_lose_no_update(spark, history):
     assert rows_of(history.read()) == Counter([*BEFORE, *[(key, "Kyiv", RUN, OPEN) for key in range(10, 14)]])
 
 
-def test_a_reader_that_is_overtaken_by_a_run_reads_again(history, move):
-    def read_in_two_steps(rows):
-        closed = rows_of(rows.where(F.col("end_date__") != OPEN))
-        history.apply(move, RUN, batch="overtaking")
-        return closed + rows_of(rows.where(F.col("end_date__") == OPEN))
+def test_a_reader_that_is_overtaken_by_a_run_keeps_its_state(history, move):
+    begun = read_folder(history.location)
+    history.apply(move, RUN)
+    assert rows_of(begun) == Counter(BEFORE)
+
+
+def test_a_column_that_another_process_added_survives_a_rewrite(spark, workspace, history):
+    elsewhere = HistoryTable(spark, f"{workspace.database}.other_catalog", history.location, ["id"])
+    elsewhere.apply(changes_of(spark, {2: "Riga"}).withColumn("tier", F.lit("gold")), RUN)
+    maintenance.roll_back(history, RUN)
+    assert rows_of(history.read().dropna(subset="tier").select("id", "tier")) == {(2, "gold"): 1}
+
 
-    assert history.read_consistently(read_in_two_steps) == Counter(AFTER)
+def test_appending_keeps_what_a_published_table_holds(spark, history):
+    history.append(history_of(spark, *AFTER).select("city", "end_date__", "start_date__", "id"))
+    assert rows_of(reopened(history).read()) == Counter(BEFORE + AFTER)
 
 
 def test_a_new_column_is_added_without_rewriting_the_past(spark, history):
-    past = data_files(history.location / f"end_date__={CLOSED}")
+    past = data_files(history.side("a") / f"end_date__={CLOSED}")
     records = [("gold", "Riga", 2, False), (None, "Oslo", 1, False)]
     history.apply(constant_frame(spark, records, "tier string, city string, id bigint, deleted__ boolean"), RUN)
     assert rows_of(reopened(history).read().select("id", "tier", "end_date__")) == {
@@ -161,7 +195,7 @@ def test_a_new_column_is_added_without_rewriting_the_past(spark, history):
         (2, None, RUN): 1,
         (2, "gold", OPEN): 1,
     }
-    assert data_files(history.location / f"end_date__={CLOSED}") == past
+    assert data_files(history.side("a") / f"end_date__={CLOSED}") == past
 
 
 def test_a_table_made_with_plain_sql_keeps_its_other_partitions(spark, workspace, move):
@@ -176,6 +210,15 @@ def test_a_namesake_elsewhere_or_of_another_layout_is_refused(spark, workspace,
         HistoryTable(spark, history.name, workspace.folder / "elsewhere", ["id"]).apply(move, RUN)
     with pytest.raises(ValueError, match="is partitioned by"):
         Table(spark, history.name, history.location).overwrite(history_of(spark))
+    with pytest.raises(ValueError, match="is keyed by"):
+        HistoryTable(spark, history.name, history.location, ["city"]).apply(move, RUN)
+    with pytest.raises(ValueError, match="has no column 'tier'"):
+        history.append(history_of(spark).withColumn("tier", F.lit("gold")))
+
+
+@pytest.mark.parametrize(("serde", "source"), [("lazy.LazySimpleSerDe", "hive"), ("serde.ParquetHiveSerDe", "parquet")])
+def test_a_hive_table_is_written_only_if_spark_has_its_format(serde, source):
+    assert listed_format({"provider": "hive", "serde_library": serde}) == FileFormat(source)
 
 
 def test_merging_into_a_current_table_can_be_repeated(spark, workspace):
@@ -186,6 +229,21 @@ def test_merging_into_a_current_table_can_be_repeated(spark, workspace):
         assert rows_of(table.read()) == Counter([(1, "Oslo", 1), (2, None, 2), (4, "Kyiv", 2)])
 
 
+@pytest.mark.parametrize(("owner", "step"), [(Writer, "publish"), (PublishedTable, "_point_at")])
+def test_a_stopped_merge_leaves_the_current_table_whole(spark, workspace, monkeypatch, owner, step):
+    table = CurrentTable(*workspace.place("current"), ["id"], "last_seq")
+    table.merge(changes_of(spark, {1: "Oslo", 2: "Rome"}).withColumn("arrival__", F.lit(1)))
+    changes = changes_of(spark, {3: "Kyiv"}, deletes=[2]).withColumn("arrival__", F.lit(2))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, step, stop)
+        table.merge(changes)
+    assert rows_of(spark.table(table.name)) == Counter([(1, "Oslo", 1), (2, "Rome", 1)])
+
+    forget(table)
+    CurrentTable(*workspace.place("current"), ["id"], "last_seq").merge(changes)
+    assert rows_of(spark.table(table.name)) == Counter([(1, "Oslo", 1), (3, "Kyiv", 2)])
+
+
 def test_a_lease_has_one_holder_at_a_time(workspace):
     events = []
 
@@ -216,8 +274,26 @@ def test_a_lease_is_kept_while_its_holder_lives_and_expires_when_it_dies(workspa
         assert waiting.result() == 3
 
 
+def test_a_long_dead_lease_causes_no_wait(workspace):
+    (dead := workspace.folder / "0000000001").claim()
+    dead.set_modified_ms(dead.modified_ms() - 301_000)
+    started = time.monotonic()
+    with Lease(workspace.folder) as lease:
+        assert lease.took_over and time.monotonic() - started < 30
+
+
+def test_a_stalled_writer_cannot_harm_the_run_that_overtook_it(spark, history, move, monkeypatch):
+    stalled = HistoryTable(spark, history.name, history.location, ["id"])
+    with stalled.writer() as writer, pytest.raises(FileExistsError):
+        (history.bookkeeping / "leases" / "0000000002").set_modified_ms(0)
+        history.apply(move, RUN)
+        monkeypatch.setattr(Lease, "confirm", lambda lease: None)
+        writer.replace(history_of(spark, (9, "Nowhere", RUN, OPEN)))
+    assert rows_of(reopened(history).read()) == Counter(AFTER)
+
+
 def test_a_writer_whose_lease_was_taken_over_publishes_nothing(spark, history):
     with history.writer() as writer, pytest.raises(LeaseLost):
-        (history.bookkeeping / "leases" / "0000000002").claim()
-        writer.replace("late", history_of(spark), [OPEN])
+        (history.bookkeeping / "leases" / "0000000003").claim()
+        writer.replace(history_of(spark), [[OPEN]])
     assert rows_of(history.read()) == Counter(BEFORE)

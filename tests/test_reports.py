@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from annals.operators.frames import constant_frame
 from annals.plans.lineage import sources_of
-from annals.plans.reports import GroupCountConfig, append_group_count, export_distinct_sorted, refresh_survivor_reports
-from annals.queries.lake import read_table
+from annals.plans.reports import (
+    GroupCountConfig,
+    append_group_count,
+    export_distinct_sorted,
+    record_counts_by_run,
+    refresh_survivor_reports,
+)
+from annals.queries.lake import MEMBER_FEED, read_table
 from annals.queries.reports import run_lineage_capture
+from annals.queries.reports_sql import GROUP_COUNT_AFTER_EACH_RUN
 from annals.sources.dated_folders import append_to_dated_folders, read_dated_folders
 from annals.storage.exports import write_delimited
 from annals.storage.formats import delimited_text
 from annals.storage.tables import Table
-from tests.support import OPEN, data_files, day, history_of, land, local_path, rows_of
+from tests.support import OPEN, assert_matches_sql, data_files, day, history_of, land, local_path, rows_of
 
 
 def texts_in_name_order(folder) -> list[str]:
@@ -42,6 +49,23 @@ def test_the_side_table_is_comma_delimited_text_without_lineage_by_default(spark
     assert not config.lineage_table(spark).exists()
 
 
+@pytest.mark.parametrize("areas", [["\ufeffarea"], ["\ufeff"], ["__null__", "null", "\\N", "", None]])
+def test_any_group_value_survives_the_side_table(spark, workspace, areas):
+    source = Table(*workspace.place("blocks"))
+    source.append(constant_frame(spark, [(area, 1) for area in areas], "area string, persons int"))
+    side_table = append_group_count(spark, "run", GroupCountConfig(source.name, "area", "persons"))
+    assert rows_of(side_table.read()) == Counter((area, "1") for area in areas)
+
+
+def test_repeating_a_run_does_not_double_its_counts(spark, workspace, awkward_lake):
+    history, feed = (read_table(spark, awkward_lake, name) for name in ("member_history", "member_feed"))
+    report = Table(*workspace.place("by_age"), ["run_date"])
+    for delivered in (feed.where("feed_date < '2024-03-01'"), feed):
+        record_counts_by_run(history, delivered, MEMBER_FEED, "feed_date", "age", "address", report)
+    recorded = report.read().select("run_date", "age", "count_address")
+    assert_matches_sql(recorded, GROUP_COUNT_AFTER_EACH_RUN, awkward_lake)
+
+
 def test_existing_report_tables_are_overwritten_by_position(spark, workspace):
     passengers = constant_frame(spark, [(1, "f", 1), (1, None, 1), (0, "m", 3)], "survived int, sex string, pclass int")
     Table(*workspace.place("passengers")).append(passengers)

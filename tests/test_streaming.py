@@ -12,10 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from annals.operators.feeds import FeedLayout, Flags
 from annals.operators.frames import constant_frame
+from annals.sources.landing import LandingFolder
 from annals.storage.history import HistoryTable
+from annals.storage.publishing import PublishedTable
 from annals.storage.tables import Table
 from annals.streaming import jobs
-from annals.streaming.runner import BATCH, drain
+from annals.streaming.runner import BATCH, ROCKSDB_STATE_STORE, drain
 from tests.support import OPEN, day, history_of, land, local_path, rows_of, stop
 
 MONDAY, TUESDAY, WEDNESDAY = "2024-03-04", "2024-03-05", "2024-03-06"
@@ -32,11 +34,9 @@ SECOND = [(4, 2, "Bern", "u", 20, day(WEDNESDAY)), (5, None, "Bern", "u", None,
 @pytest.fixture(autouse=True)
 def first_batch_fails_after_writing(monkeypatch):
     """Each stream dies once, between writing its first batch and saving its progress."""
-    register = DataStreamWriter.foreachBatch
+    register, deliveries = DataStreamWriter.foreachBatch, itertools.count()
 
     def register_failing(writer, write):
-        deliveries = itertools.count()
-
         def write_and_fail(batch, number):
             write(batch, number)
             if next(deliveries) == 0:
@@ -77,10 +77,10 @@ def test_copies_are_dropped_within_and_across_batches(workspace, run_stream):
 
 
 def test_a_late_record_does_not_revive_a_deleted_key(workspace, run_stream):
-    changelog = Table(*workspace.place("states"), [BATCH])
-    run_stream(lambda feed: jobs.track_latest_state(feed, LAYOUT, "clock", changelog))
-    states = jobs.latest_states(changelog, ["id"])
-    assert rows_of(states) == Counter([(1, 2, 30, False, "Rome"), (2, 3, 30, True, None)])
+    states = PublishedTable(*workspace.place("states"))
+    run_stream(lambda feed: jobs.track_latest_state(feed, LAYOUT, "clock", states))
+    assert rows_of(states.read()) == Counter([(1, 2, 30, False, "Rome"), (2, 3, 30, True, None)])
+    assert ROCKSDB_STATE_STORE in (workspace.folder / "progress/offsets/0").read_text()
 
 
 def test_nothing_is_counted_twice(workspace, run_stream):
@@ -97,14 +97,25 @@ def test_each_record_is_enriched_once(spark, workspace, run_stream):
     assert rows_of(target.read().select("seq", "matched", "city")) == Counter(expected)
 
 
-def test_each_file_is_picked_up_once_however_old_its_time_stamp(workspace):
-    target, progress = Table(*workspace.place("lines"), [BATCH]), workspace.folder / "progress"
+def test_each_file_is_picked_up_once_whatever_its_name_and_time_stamp(workspace):
+    target, landing = Table(*workspace.place("lines"), [BATCH]), LandingFolder(workspace.landing)
+
+    def pick_up(progress: str = "progress") -> None:
+        jobs.pick_up_files(landing, True, target, workspace.folder / progress, MONDAY)
+
     land(workspace.landing, {"a": "header\none\none"})
-    stream = jobs.pick_up_files(workspace.landing, True, target)
     with pytest.raises(StreamingQueryException, match="Stop"):
-        drain(stream, progress)
-    land(workspace.landing, {"b": "header\none"})
-    os.utime(local_path(workspace.landing / "b"), (1e9, 1e9))
+        pick_up()
+    land(workspace.landing, {"a": "header\ntwo", "b/part": "header\none"})
+    os.utime(local_path(workspace.landing / "b/part"), (1e9, 1e9))
+    expected = {("a", "one", 0): 2, ("a", "two", 1): 1, ("b", "one", 1): 1}
     for _ in range(2):
-        drain(stream, progress)
-        assert rows_of(target.read()) == {("a", "one", 0): 2, ("b", "one", 1): 1}
+        pick_up()
+        assert rows_of(target.read()) == expected
+    assert workspace.landing.names() == ["processed"] and landing.claimed.names() == []
+
+    land(workspace.landing, {"a": "header\nthree"})
+    with pytest.raises(StreamingQueryException, match="belongs to stream"):
+        pick_up("other progress")
+    pick_up()
+    assert rows_of(target.read()) == expected | {("a", "three", 2): 1}
