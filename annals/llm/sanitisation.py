@@ -191,11 +191,13 @@ def _mask_texts(texts: pa.Array, hidden: pa.Array, policy: Policy) -> tuple[list
 def _masks(text: str, hidden: Collection[int], policy: Policy) -> dict[Span, str]:
     """The spans to hide, each with what takes its place."""
     masks = {mention: f"[{mention.kind.upper()}]" for mention in policy.mentions(text)}
-    for match in _terms_outside(masks, text) if hidden else ():
+    # Looked for before the terms as well, since hiding one group of a card's digits would leave the others in sight.
+    uncovered = _uncovered(masks, text)
+    for match in _terms_outside([*masks, *uncovered], text) if hidden else ():
         if _hash(term := match[0].lower()) in hidden:
             harmless = (broader for broader in policy.generalisations(term) if _hash(broader) not in hidden)
             masks[Span("term", *match.span())] = next(harmless, REMOVED)
-    return masks | dict.fromkeys(_uncovered(masks, text), REMOVED)
+    return masks | dict.fromkeys(sorted(uncovered + _uncovered([*masks, *uncovered], text)), REMOVED)
 
 
 def _uncovered(spans: Collection[Span], text: str) -> list[Span]:
@@ -206,7 +208,7 @@ def _uncovered(spans: Collection[Span], text: str) -> list[Span]:
         if found := find_identifiers(stretch := text[first:last]):
             uncovered += [Span("uncovered", first + span.start, first + span.end) for span in found]
             waiting += [(first + start, first + end) for start, end, _ in _gaps(found, stretch)]
-    return sorted(uncovered)
+    return uncovered
 
 
 def _gaps(spans: Iterable[Span], text: str) -> Iterator[tuple[int, int, Span | None]]:
