@@ -61,16 +61,16 @@ class LanguageIdentifier:
     def fit(
         cls, docs: DataFrame, max_per_language: int = 2000, families: Mapping[str, Sequence[str]] = FAMILIES
     ) -> LanguageIdentifier:
-        """Learn from the whole ``text`` and the ``lang`` of at most ``max_per_language`` documents of each language.
+        """Learn from at most ``max_per_language`` different whole texts of each ``lang``. Copies count once.
 
         They are chosen by a hash, so reruns agree. Rows without a ``lang`` or without a letter teach nothing.
         Labels that ``families`` lacks form one more family. Each machine is trained in a task of its own. A model
         of over ``MAX_MACHINES`` machines (256 MB) is refused, since it would have to be broadcast.
         """
         labelled = docs.where(F.isnotnull("lang") & _has_letter()).select(
-            F.col("lang").cast("string"), "text", F.xxhash64("doc_id", "text").alias("ticket")
+            F.col("lang").cast("string"), "text", F.xxhash64("text").alias("ticket")
         )
-        counts = dict(labelled.groupBy("lang").count().take(MAX_MACHINES + 2))
+        counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).take(MAX_MACHINES + 2))
         grouped = _by_family(sorted(counts), families)
         contests = _contests(grouped)
         if len(contests) > MAX_MACHINES:
@@ -121,6 +121,7 @@ def _sample(labelled: DataFrame, counts: Mapping[str, int], limit: int) -> DataF
     return (
         labelled.join(F.broadcast(constant_frame(labelled.sparkSession, shares, "lang string, share double")), "lang")
         .where(F.col("ticket") / 2.0**64 + 0.5 <= F.col("share"))
+        .dropDuplicates(["lang", "ticket"])
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("ticket")))
         .where(F.col("place") <= limit)
     )

@@ -61,8 +61,9 @@ def test_texts_without_a_letter_are_undetermined_and_an_unseen_script_is_a_toss_
     assert list(map(tuple, found.collect())) == [("und", 0)] * 3 + [("es", 0.5)] * 2
 
 
-def test_training_does_not_depend_on_the_order_of_rows(training, identifier):
-    again = LanguageIdentifier.fit(training.repartition(3, F.length("text")), max_per_language=40)
+def test_training_depends_on_neither_ids_nor_copies_nor_the_order_of_rows(training, identifier):
+    rearranged = training.union(training).drop("doc_id").repartition(3, F.length("text"))
+    again = LanguageIdentifier.fit(rearranged, max_per_language=40)
     assert np.array_equal(again.weights, identifier.weights)
 
 
