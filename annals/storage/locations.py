@@ -109,7 +109,12 @@ class Location:
         destination = target.make_folder()._glob()
 
         def move(portion: Sequence[str]) -> None:
-            self._run_shell("-mv", *[(self / name)._glob() for name in portion], destination)
+            # The shell cannot spell a path with a colon.
+            if ":" in "".join([self.encoded_path(), target.encoded_path(), *portion]):
+                for name in portion:
+                    (self / name).move_to(target / name)
+            else:
+                self._run_shell("-mv", *[(self / name)._glob() for name in portion], destination)
 
         with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
             list(pool.map(move, batched(names, _NAMES_PER_COMMAND)))
