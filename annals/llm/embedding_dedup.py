@@ -71,8 +71,14 @@ class Search:
         saves_work = vectors > self.cell_size and times < 2**planes
         return (times, planes) if saves_work else (1, 0)
 
-    def directions(self, purpose: int, dimensions: int, count: int) -> np.ndarray:
-        return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
+    def cells(self, vectors: np.ndarray, times: int, planes: int) -> np.ndarray:
+        """For each vector and each of the first cuts, on which side of each hyperplane it lies, as one number."""
+        sides = self.project(vectors, times * planes, purpose=0) > 0
+        return sides.reshape(len(vectors), times, planes) @ (1 << np.arange(planes))
+
+    def project(self, vectors: np.ndarray, lines: int, purpose: int) -> np.ndarray:
+        """The vectors on the first so many random lines, which are the same in every task."""
+        return vectors @ np.random.default_rng([self.seed, purpose]).standard_normal((lines, vectors.shape[1])).T
 
 
 def group_similar_vectors(embeddings: DataFrame, search: Search | None = None) -> DataFrame:
@@ -125,23 +131,22 @@ def _search_tiles(distinct: DataFrame, search: Search) -> DataFrame:
     """For each tile and vector linked in it: the rows it links with there, and the least node it reaches there."""
     sizes = MeasuredLookup.of(distinct.groupBy("group").agg(F.count("*").alias("size")), ["group"])
     locate = in_batches(partial(_cells, search=search), "cells array<long>")
-    located = scratch_table(with_fields(sizes.join(distinct), locate("embedding", "size")).drop("size"))
-    filed = located.select("*", F.posexplode("cells").alias("cut", "cell"))
+    located = scratch_table(with_fields(sizes.join(distinct), locate("embedding", "size")))
+    filed = located.select("*", F.posexplode("cells").alias("cut", "cell")).drop("cells")
     tiles = to_tiles(in_pieces(filed, ["group", "cut", "cell"], "digest", search.cell_size))
     columns = tiles.select("digest", "node", F.col("node").alias("root"), F.col("copies").alias("neighbours")).schema
     return tiles.groupBy("group", "cut", "cell", "low", "high").applyInArrow(lambda tile: _link(tile, search), columns)
 
 
 def _cells(embeddings: pa.Array, sizes: pa.Array, search: Search) -> list[pa.Array]:
-    """The cell of each vector in every cut of its label: on which side of each hyperplane it lies."""
+    """The cell of each vector in every cut of its label."""
     shapes, shape_of = np.unique(np.c_[np.diff(list_bounds(embeddings)), sizes], axis=0, return_inverse=True)
     plans = np.array([(dimensions, *search.cuts(size)) for dimensions, size in shapes])[shape_of]
     bounds = bounds_of(plans[:, 1])
     cells = np.zeros(bounds[-1], np.int64)
     for dimensions, times, planes in np.unique(plans[plans[:, 2] > 0], axis=0):
         rows = np.flatnonzero((plans == (dimensions, times, planes)).all(axis=1))
-        sides = _scaled(embeddings.take(rows)) @ search.directions(0, dimensions, times * planes) > 0
-        cells[ranges(bounds[rows], plans[rows, 1])] = sides.reshape(-1, planes) @ (1 << np.arange(planes))
+        cells[ranges(bounds[rows], plans[rows, 1])] = search.cells(_scaled(embeddings.take(rows)), times, planes).flat
     return [lists(cells, bounds)]
 
 
@@ -149,7 +154,7 @@ def _link(tile: pa.Table, search: Search) -> pa.Table:
     tile = tile.sort_by("node")
     vectors = _scaled(whole(tile["embedding"]))
     norms = np.linalg.norm(vectors, axis=1)
-    earlier_cells = whole(tile["cells"]).flatten().to_numpy().reshape(len(tile), -1).T[: tile["cut"][0].as_py()]
+    earlier_cells = search.cells(vectors, tile["cut"][0].as_py(), search.cuts(tile["size"][0].as_py())[1]).T
     pieces, copies = tile["piece"].to_numpy(), tile["copies"].to_numpy()
     sides = [np.flatnonzero(pieces == tile[side][0].as_py()) for side in ("low", "high")]
 
@@ -173,7 +178,7 @@ def _candidates(
     units: np.ndarray, queries: np.ndarray, others: np.ndarray, search: Search
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield some queries, some others, and a matrix of which of their pairs collide often enough."""
-    lines = (units @ search.directions(1, units.shape[1], search.projections)).T
+    lines = search.project(units, search.projections, purpose=1).T
     rank_type = np.min_scalar_type(len(others))
     ranks = np.empty((len(lines), len(others)), rank_type)
     firsts, widths = np.empty((2, len(lines), len(queries), 1), rank_type)
