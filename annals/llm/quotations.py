@@ -21,7 +21,7 @@ CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>"
 _LINE_BREAK = r"\r\n?|\n"
 _QUOTE_MARKS = r"^[ \t]*+(?:>[> \t]*+)?"
 _ATTRIBUTION = r"(?s)^.*\b(?:wrote|writes|schrieb|écrit|escribió) ?:\s*$"
-_SENTENCE_BREAK = r"[.!?]\s|\n[ \t]*+\n"
+_SENTENCE_BREAK = r"[.!?]\s|\n[> \t]*+\n"
 _NOT_WORDS = r"[^\p{L}\p{N}]+"
 
 

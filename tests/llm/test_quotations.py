@@ -39,6 +39,11 @@ def test_replies_follow_their_quotes_and_lose_them(spark):
     ]
 
 
+def test_a_paragraph_without_a_full_stop_is_traced_when_wrapped_anew(spark):
+    rows = [(1, 0, "a", "one two\n\nthree four"), (1, 1, "b", "aside"), (1, 2, "c", "> one\n> two\n>\n> three\n> four")]
+    assert link_replies(constant_frame(spark, rows, MESSAGE)).where("turn = 2").first().parent_id == 1
+
+
 def test_a_long_forking_thread_is_rebuilt_in_bounded_parts(spark):
     rng = random.Random(8)
     texts = [f"{prose(rng, 6)} {turn}.\nBest regards" for turn in range(90)]
