@@ -111,8 +111,10 @@ class HistoryTable(PublishedTable):
         batch: str | None,
         outcomes_of: Callable[[DataFrame], DataFrame],
     ) -> dict[str, int]:
-        self.create_for(record_schema(changes))
+        self.create_for(records := record_schema(changes))
         with self.writer() as writer:
+            # The writer before this one may have added a column.
+            self.create_for(records)
             if not run_dates or (batch and self.has_published(batch)):
                 return {}
             self.check_run_date(run_dates[0])
