@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import GOLDEN, bounds_of, list_bounds, lists, pack, ranges, unpack
-from annals.llm.frames import in_batches, text_or_empty, with_fields
+from annals.llm.frames import in_batches, valid_text, with_fields
 
 # How the public GPT-2 style vocabularies split a text: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,7 +57,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
         return pack(ids.astype(_PACKED_ID), bounds) if packed else lists(ids, bounds), np.diff(bounds)
 
     columns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
-    return with_fields(docs, in_batches(compute, columns)(text_or_empty()))
+    return with_fields(docs, in_batches(compute, columns)(valid_text()))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

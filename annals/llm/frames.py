@@ -27,6 +27,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """:func:`text_or_empty` for code that decodes it. Bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty())
+
+
 def unused_name() -> str:
     return f"column_{uuid.uuid4().hex}"
 

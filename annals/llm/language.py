@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import bounds_of, pack, ranges, row_sums, run_bounds, unpack
-from annals.llm.frames import in_batches, text_or_empty, with_fields
+from annals.llm.frames import in_batches, text_or_empty, valid_text, with_fields
 from annals.operators.frames import constant_frame
 
 UNDETERMINED = "und"
@@ -68,7 +68,7 @@ class LanguageIdentifier:
         of over ``MAX_MACHINES`` machines (256 MB) is refused, since it would have to be broadcast.
         """
         labelled = docs.where(F.isnotnull("lang") & _has_letter()).select(
-            F.col("lang").cast("string"), "text", F.xxhash64("text").alias("ticket")
+            F.col("lang").cast("string"), valid_text().alias("text"), F.xxhash64("text").alias("ticket")
         )
         counts = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("ticket")).take(MAX_MACHINES + 2))
         grouped = _by_family(sorted(counts), families)
@@ -92,7 +92,7 @@ class LanguageIdentifier:
         families = self.families
         weights = docs.sparkSession.sparkContext.broadcast(self.weights)
         predict = in_batches(lambda texts: _predict(texts, families, weights.value), "lang_pred string, score double")
-        return with_fields(docs, predict(F.when(_has_letter(), text_or_empty())))
+        return with_fields(docs, predict(F.when(_has_letter(), valid_text())))
 
 
 def _has_letter() -> Column:

@@ -28,8 +28,8 @@ from annals.llm.frames import (
     attach_to_documents,
     document_key,
     in_batches,
-    text_or_empty,
     unused_name,
+    valid_text,
     with_fields,
 )
 from annals.llm.identifiers import Span, entity_of, find_identifiers
@@ -102,7 +102,7 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     like the results are replaced. No rows give no rows. Scratch space holds only hashes of entities and terms.
     """
     policy = policy or Policy()
-    texts = docs.select(*document_key(), text_or_empty().alias("text"))
+    texts = docs.select(*document_key(), valid_text().alias("text"))
     find = partial(_find_mentions, policy=policy)
     mentions = scratch_table(texts.mapInArrow(find, "id long, tag long, entity long, terms array<long>"))
     contexts = mentions.select(*DOCUMENT_KEY, "entity", F.explode("terms").alias("term"))
@@ -113,7 +113,7 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     marked = attach_to_documents(docs, doomed.groupBy(*DOCUMENT_KEY).agg(F.collect_set("term").alias(hidden)))
     columns = "spans array<struct<kind: string, start: int, end: int>>, sanitised string"
     mask = in_batches(partial(_mask_texts, policy=policy), columns)
-    masked = with_fields(marked, mask(text_or_empty(), hidden)).drop(hidden)
+    masked = with_fields(marked, mask(valid_text(), hidden)).drop(hidden)
     return masked.withColumn("sanitised", F.coalesce("sanitised", "text"))
 
 

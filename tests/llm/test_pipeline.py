@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from annals.llm.identifiers import find_identifiers
@@ -51,6 +52,15 @@ def test_odd_rows_pass_through_every_stage(spark, label):
     assert len(tokenised) == len(distinct) and all(row.lossless for row in tokenised)
 
 
+def test_a_text_that_is_not_utf8_stops_no_stage(spark):
+    # Deliberately corrupted for the test: the byte FF occurs in no UTF-8 text.
+    corrupted = F.concat("text", F.lit(b"\xff").cast("string"))
+    docs = documents(spark, ["ka lo mi", "su ta ri"], lang=["fi", "et"]).withColumn("text", corrupted)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = scratch_table(stage(spark, docs, ""))
+    assert [row.lossless for row in docs.collect()] == [False, False]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
