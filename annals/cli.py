@@ -21,6 +21,7 @@ from annals.session import build_session
 from annals.sources.landing import LandingFolder
 from annals.sources.registry import SchemaRegistry
 from annals.sources.schemas import declared_schema
+from annals.storage.definitions import TableMismatch
 from annals.storage.formats import PARQUET, delimited_text
 from annals.storage.history import HistoryTable
 from annals.storage.locations import Location
@@ -35,7 +36,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.run(build_session(options.app_name), options)
+    try:
+        options.run(build_session(options.app_name), options)
+    except TableMismatch as refusal:
+        raise SystemExit(f"refused: {refusal}") from None
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:

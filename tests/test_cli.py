@@ -98,3 +98,24 @@ def test_survivor_reports_find_their_tables_by_folder(spark, workspace):
         annals("survivor-reports", "survivors", workspace.folder, "passengers", "--report-db", workspace.database)
         forget(Table(spark, f"{workspace.database}.survival_by_pclass"))
         assert rows_of(read_folder(workspace.folder / workspace.database / "survival_by_pclass")) == {(2, runs): 1}
+
+
+def test_a_text_table_is_taken_over_and_bad_loads_are_refused_or_set_aside(spark, workspace, capsys):
+    _, table, location = workspace.place("members")
+    definition = f"""CREATE TABLE old (id int, city string, start_date__ string) PARTITIONED BY (end_date__ string)
+        STORED AS TEXTFILE LOCATION '{workspace.folder}/old'"""
+    land(workspace.folder, {"old.sql": definition, f"old/end_date__={OPEN}/0": "1\x01Oslo\x012024-01-01"})
+    annals("take-over", table, location, "id", workspace.folder / "old.sql")
+
+    def load(schema: str) -> None:
+        annals("load", "false", "false", "id", schema, workspace.landing, *table.split("."), location, "d", *"|fiud")
+
+    land(workspace.landing, {"members.gz": "deliberately corrupted for the test"})
+    with pytest.raises(SystemExit, match="refused: .*'city'"):
+        load("id:int")
+    with pytest.raises(Exception, match="not a gzip file"):
+        load("id:int,city:string")
+    annals("set-aside", workspace.landing, "--reason", "the sender will deliver it again")
+    load("id:int,city:string")
+    assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == ["set aside", "loaded"]
+    assert rows_of(spark.table(table)) == {(1, "Oslo", "2024-01-01", OPEN): 1}
