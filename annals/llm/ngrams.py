@@ -7,9 +7,10 @@ and none is pruned.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +47,7 @@ _SCORE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
 _COUNT_COLUMNS = "shard long, order long, keys binary, counts binary"
 _SHARD_COLUMNS = "shard long, filter binary, words binary, counts binary, types array<long>, tokens array<long>"
 _PENDING_BYTES = 32 << 20
+_PORTION_BYTES = 20 << 20
 
 # From an order and ascending distinct keys to their counts in the filter, and to their exact counts as words.
 _Lookup = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -107,9 +109,15 @@ class NgramModel:
         return self._score_in_place(docs) if self.size <= max_broadcast_bytes else self._score_by_shuffle(docs)
 
     def _score_in_place(self, docs: DataFrame) -> DataFrame:
-        totals = self.totals
-        shared = docs.sparkSession.sparkContext.broadcast(tuple(_Store.of(self.table.toArrow(), self.shards)))
-        score = in_batches(lambda texts: _score(texts, _Store(*shared.value).look_up, totals), _SCORE_COLUMNS)
+        totals, context = self.totals, docs.sparkSession.sparkContext
+        # The model passes through this process in portions, so that only one of them is in its memory at a time.
+        portions = batched(self.table.toLocalIterator(), self.shards * _PORTION_BYTES // (self.size + 1) + 1)
+        shared = [context.broadcast(tuple(_Store.of(portion, self.shards))) for portion in portions]
+
+        def look_up(order: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return _look_up([_Store(*portion.value) for portion in shared], order, keys)
+
+        score = in_batches(lambda texts: _score(texts, look_up, totals), _SCORE_COLUMNS)
         return with_fields(docs, score(text_or_empty()))
 
     def _score_by_shuffle(self, docs: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ class NgramModel:
             lambda rows: _ask(rows, len(totals.types), shards), "shard long, order long, keys binary, block long"
         )
         answers = questions.groupBy("shard").cogroup(self.table.groupBy("shard")).applyInArrow(
-            lambda asked, shard: _answer(asked, _Store.of(shard, shards)),
+            lambda asked, shard: _answer(asked, _Store.of(shard.to_pylist(), shards)),
             "shard long, order long, block long, estimates binary, counts binary",
         )
         scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
@@ -141,26 +149,26 @@ class _Store(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, shards: int) -> _Store:
-        ascending = np.argsort(table["shard"].to_numpy()).tolist()
-
-        def joined(name: str, dtype: type) -> np.ndarray:
-            parts = [np.frombuffer(table[name][row].as_buffer(), dtype) for row in ascending]
-            return np.concatenate([np.empty(0, dtype), *parts])
-
-        sizes = pc.binary_length(table["filter"]).to_numpy()[ascending] // 8
-        filters, words, counts = joined("filter", np.uint64), joined("words", np.uint64), joined("counts", np.int64)
-        return cls(shards, table["shard"].to_numpy()[ascending], filters, bounds_of(sizes), words, counts)
-
-    def look_up(self, order: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        estimates, counts = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
-        covered, shards = _matches(shard_of(keys, self.shards), self.held)
-        starts, sizes = self.filter_bounds[shards], np.diff(self.filter_bounds)[shards]
-        estimates[covered] = estimate_counts(self.filters, starts, sizes, keys[covered])
+    def of(cls, rows: Iterable[Mapping], shards: int) -> _Store:
+        rows = sorted(rows, key=lambda row: row["shard"])
+        held = np.array([row["shard"] for row in rows], np.int64)
+        filters, words, counts = (
+            np.frombuffer(b"".join(row[name] for row in rows), np.uint64) for name in ("filter", "words", "counts")
+        )
+        narrow_counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        return cls(shards, held, filters, bounds_of([len(row["filter"]) // 8 for row in rows]), words, narrow_counts)
+
+
+def _look_up(stores: Sequence[_Store], order: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    estimates, counts = np.zeros(len(keys)), np.zeros(len(keys), np.int64)
+    for store in stores:
+        covered, shards = _matches(shard_of(keys, store.shards), store.held)
+        starts, sizes = store.filter_bounds[shards], np.diff(store.filter_bounds)[shards]
+        estimates[covered] = estimate_counts(store.filters, starts, sizes, keys[covered])
         if order == 1:
-            known, words = _matches(keys, self.words)
-            counts[known] = self.counts[words]
-        return estimates, counts
+            known, words = _matches(keys[covered], store.words)
+            counts[covered[known]] = store.counts[words]
+    return estimates, counts
 
 
 def _matches(sought: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -266,7 +274,7 @@ def _ask(block: pa.Table, order: int, shards: int) -> pa.Table:
 
 def _answer(asked: pa.Table, store: _Store) -> pa.Table:
     keys, bounds = unpack(asked["keys"], np.uint64)
-    estimates, counts = store.look_up(1, keys)
+    estimates, counts = _look_up([store], 1, keys)
     answers = asked.drop_columns("keys").append_column("estimates", pack(estimates, bounds))
     return answers.append_column("counts", pack(counts, bounds))
 
