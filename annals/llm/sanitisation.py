@@ -125,9 +125,6 @@ def _revealing_pairs(texts: DataFrame, mentions: DataFrame, contexts: DataFrame,
         .where(F.col("support") >= policy.min_support)
     )
     counts = texts.select("text").mapInArrow(partial(_count_terms, policy=policy), "term long, count long")
-    wanted = MeasuredLookup.of(pairs.select("term", F.lit(True).alias("wanted")).distinct(), ["term"])
-    if wanted.is_small:
-        counts = wanted.join(counts).where("wanted")
     terms = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
 
