@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # 2**64 divided by the golden ratio, the usual multiplier for hashing integers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)

@@ -39,10 +39,14 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, packed: bool = False, decoded: bool = False
+) -> DataFrame:
     """Add the token ``ids`` of each whole text and their number, ``n_tokens``. No text is taken as a special token.
 
     ``ids`` is an array or, if ``packed``, the ids as little-endian unsigned 32-bit integers in one binary value.
+    ``decoded`` adds what :func:`decode` makes of the ids, without a second Python process for each task.
+
     Of equal pairs the leftmost merges first. A null or empty text has no tokens. Every row is encoded by itself,
     whatever its other columns hold; those named like the results are replaced. No rows give no rows.
     """
@@ -53,10 +57,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     shared = docs.sparkSession.sparkContext.broadcast((_tokens_by_id(ranks), *_pair_table(ranks)))
 
     def compute(texts):
-        ids, bounds = _Encoder(*shared.value).encode(texts, pattern)
-        return pack(ids.astype(_PACKED_ID), bounds) if packed else lists(ids, bounds), np.diff(bounds)
+        encoder = _Encoder(*shared.value)
+        ids, bounds = encoder.encode(texts, pattern)
+        column = pack(ids.astype(_PACKED_ID), bounds) if packed else lists(ids, bounds)
+        return column, np.diff(bounds), *([_decode(column, encoder.tokens)] if decoded else [])
 
-    columns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long"
+    columns = f"ids {'binary' if packed else 'array<int>'}, n_tokens long{', decoded binary' if decoded else ''}"
     return with_fields(docs, in_batches(compute, columns)(valid_text()))
 
 
@@ -66,16 +72,17 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     It is null where ``ids`` is null or holds a null or an id outside the vocabulary.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(_tokens_by_id(ranks))
+    to_bytes = in_batches(lambda column: [_decode(column, shared.value)], "decoded binary")
+    return with_fields(encoded, to_bytes("ids"))
 
-    def compute(column):
-        if pa.types.is_nested(column.type):
-            ids, bounds = column.flatten().fill_null(-1).to_numpy(), list_bounds(column)
-        else:
-            ids, bounds = unpack(column, _PACKED_ID)
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        return [pc.if_else(column.is_valid(), pc.binary_join(lists(tokens, bounds), b""), None)]
 
-    return with_fields(encoded, in_batches(compute, "decoded binary")(F.col("ids")))
+def _decode(column: pa.Array, tokens_by_id: pa.Array) -> pa.Array:
+    if pa.types.is_nested(column.type):
+        ids, bounds = column.flatten().fill_null(-1).to_numpy(), list_bounds(column)
+    else:
+        ids, bounds = unpack(column, _PACKED_ID)
+    tokens = tokens_by_id.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens_by_id))))
+    return pc.if_else(column.is_valid(), pc.binary_join(lists(tokens, bounds), b""), None)
 
 
 class _Encoder:

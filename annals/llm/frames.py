@@ -51,7 +51,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def in_batches(compute: Callable[..., Sequence], ddl: str) -> Callable[..., Column]:
     """A column function that returns the struct ``ddl``, for which ``compute`` returns one array per field.
 
-    ``compute`` sees Arrow arrays of a few megabytes at a time, measured by its first argument.
+    ``compute`` sees Arrow arrays of about a megabyte at a time, measured by its first argument.
     """
     schema = T.StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
@@ -62,6 +62,7 @@ def in_batches(compute: Callable[..., Sequence], ddl: str) -> Callable[..., Colu
             results = compute(*(column[rows] for column in columns))
             arrays = [_as_type(values, field.type) for values, field in zip(results, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
     # Spark would otherwise copy the function into every later filter, and run it twice.

@@ -85,9 +85,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise every document and decode it again, to count its tokens and show that nothing is lost."""
-    ranks = read_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks, packed=True)
-    return bpe.decode(encoded, ranks).select(
+    return bpe.encode(read_table(spark, data_dir, "documents"), read_vocabulary(), packed=True, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
