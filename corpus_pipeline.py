@@ -7,12 +7,15 @@ Other columns are dropped.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annals.llm import bpe, mixing, queries, sanitisation, simhash_dedup
 from annals.llm.language import UNDETERMINED, LanguageIdentifier
 from annals.queries.lake import read_table
+from annals.session import build_session
 from annals.storage.scratch import scratch_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -50,8 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``. ``lossless`` tells whether they decode to the text; null is empty."""
-    ranks = queries.read_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.encode(docs, queries.read_vocabulary(), decoded=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "n_tokens", "ids", lossless.alias("lossless"))
 
@@ -71,3 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = written = scratch_table(stage(spark, docs, sf_dir), replaces=written)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenised documents")
+    options = parser.parse_args()
+    run(build_session("annals corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
