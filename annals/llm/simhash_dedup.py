@@ -32,7 +32,7 @@ from annals.llm.frames import (
     unused_name,
 )
 from annals.operators.identity import connected_components
-from annals.operators.lookups import MeasuredLookup, lookup
+from annals.operators.lookups import MeasuredLookup
 from annals.storage.scratch import scratch_table
 
 HASH_SEED = 42
@@ -82,7 +82,8 @@ def _with_keepers(docs: DataFrame, shingle: int, radius: int, tree_size: int) ->
     members = connected_components(_spanning_links(hashed, radius, tree_size))
     roots = MeasuredLookup.of(members.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     rooted = roots.join(rows).withColumn("root", F.coalesce("root", "fingerprint"))
-    return lookup(rooted, rooted.groupBy("root").agg(F.min("self").alias("keeper")), ["root"])
+    groups = rooted.groupBy("root").agg(F.when(F.count("*") > 1, F.min("self")).alias("keeper")).dropna()
+    return MeasuredLookup.of(groups, ["root"]).join(rooted).withColumn("keeper", F.coalesce("keeper", "self"))
 
 
 def _spanning_links(hashed: DataFrame, radius: int, tree_size: int) -> DataFrame:
