@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from annals.functions.quoting import quote_text
 from annals.storage.definitions import (
@@ -65,7 +66,7 @@ class PublishedTable(Table):
         # A shared metastore is kept up by the writers alone. A session's own catalog hears of no other session's runs.
         self._has_own_catalog = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
 
-    def create_if_missing(self, schema=()) -> bool:
+    def create_if_missing(self, schema: Iterable[T.StructField] = ()) -> bool:
         missing = super().create_if_missing(schema)
         if missing:
             self.add_partitions(self.permanent_partitions)
@@ -84,7 +85,7 @@ class PublishedTable(Table):
         self.create_if_missing(rows.schema)
         with self.writer() as writer:
             rows, stored = self.in_table_order(rows), self.read()
-            if not overwrite and self.location.first_file():
+            if not overwrite and (self.location.first_file() or stored.inputFiles()):
                 rows = rows.union(stored.where(self.among(rows.agg(self.partitions_met()).first()[0])))
             writer.replace(rows)
 
