@@ -33,8 +33,8 @@ _FIGURES = "array<struct<name: string, source_size: long, target: double, multip
 _MAX_STEPS = 100
 _TOLERANCE = 1e-4
 _TICKET_BITS = 52
-# The cut is first placed among the 65,536 ranges of tickets that differ above these bits, and then within one.
-_FINE_BITS = 36
+# Each pass narrows the cut down to one of 256 ranges of tickets.
+_BITS_PER_PASS = 8
 
 
 @dataclass(frozen=True)
@@ -119,7 +119,7 @@ class _Source:
         else:
             self.high = self.multiplier
         # On a logarithmic scale the tokens are nearly linear in the multiplier, which saves many steps.
-        step = self.multiplier + math.log(self.target / expected) * expected / slope if slope else math.nan
+        step = self.multiplier + math.log(self.target / expected) * expected / slope if expected * slope else math.nan
         self.multiplier = step if self.low < step < self.high else (self.low + self.high) / 2
         return True
 
@@ -152,14 +152,19 @@ def _balance(histogram: DataFrame, sources: Mapping[str | None, _Source], recipe
 
 def _place_cuts(measured: DataFrame, sources: Mapping[str | None, _Source], recipe: Recipe) -> None:
     """Find the ticket at which the documents that are rounded up supply what the whole copies leave missing."""
-    for shift, settled_bits in ((_FINE_BITS, _TICKET_BITS + 1), (0, _FINE_BITS)):
+    settled_bits = _TICKET_BITS + 1
+    while sources:
+        shift, unsettled = max(settled_bits - _BITS_PER_PASS, 0), {}
         for row in _last_ranges_needed(_with_copies(measured, sources, recipe), shift, settled_bits):
-            rounds_up = shift == 0 and 2 * row.missing >= row.offered
-            sources[row.source].cut = (row.range << shift) + rounds_up
+            is_one_ticket = row.least == row.greatest
+            sources[row.source].cut = row.least + (is_one_ticket and 2 * row.missing >= row.offered)
+            if not is_one_ticket:
+                unsettled[row.source] = sources[row.source]
+        sources, settled_bits = unsettled, shift
 
 
 def _last_ranges_needed(planned: DataFrame, shift: int, settled_bits: int) -> list[Row]:
-    """Per source, the ``range`` of tickets that reaches the target, the tokens it ``offered`` and those ``missing``.
+    """Per source, the range of tickets that reaches the target, the tokens it ``offered`` and those ``missing``.
 
     Only the tickets that agree with the present cut above ``settled_bits`` are still undecided.
     """
@@ -168,11 +173,16 @@ def _last_ranges_needed(planned: DataFrame, shift: int, settled_bits: int) -> li
     offered_before = F.sum("offered").over(source.orderBy("range")) - F.col("offered")
     return (
         planned.groupBy("source", "target", F.when(undecided, F.shiftright("ticket", shift)).alias("range"))
-        .agg(F.sum(F.when(undecided, F.col("size"))).alias("offered"), F.expr("sum(size * copies)").alias("taken"))
+        .agg(
+            F.sum(F.when(undecided, F.col("size"))).alias("offered"),
+            F.sum(F.col("size") * F.col("copies")).alias("taken"),
+            F.min("ticket").alias("least"),
+            F.max("ticket").alias("greatest"),
+        )
         .withColumn("missing", F.col("target") - F.sum("taken").over(source) - offered_before)
         .where("missing > 0")
         .groupBy("source")
-        .agg(F.max(F.struct("range", "offered", "missing")).alias("last"))
+        .agg(F.max(F.struct("least", "greatest", "offered", "missing")).alias("last"))
         .select("source", "last.*")
         .collect()
     )
