@@ -15,6 +15,7 @@ from annals.functions.dates import Day
 from annals.operators.feeds import DELETED, Flags
 from annals.operators.frames import constant_frame
 from annals.operators.lines import RECORD, LineParser, screen_records
+from annals.session import side_by_side
 from annals.sources.dated_files import DatedFiles, holds_dated_files
 from annals.sources.dated_folders import FOLDER
 from annals.sources.delimited import FILE_NAME, read_lines
@@ -165,10 +166,13 @@ class HistoryLoad(Load):
     def take(self, batch: Batch) -> int:
         screened = screen_records(self._parsed(batch), self.table.keys)
         stamps = {"run_date": F.lit(batch.run_date).cast("date"), "batch": F.lit(batch.name)}
-        self.rejects.insert(screened.rejected.withColumns(stamps), overwrite=True)
         deleted = self._flags.is_delete() if self._job.flag_exists else F.lit(False)
         changes = screened.accepted.withColumn(DELETED, deleted).drop(self._flags.column)
-        self.table.apply(changes, batch.run_date, batch.name)
+        side_by_side(
+            self.table.spark,
+            lambda: self.table.apply(changes, batch.run_date, batch.name),
+            lambda: self.rejects.insert(screened.rejected.withColumns(stamps), overwrite=True),
+        )
         return screened.line_count
 
 
@@ -209,10 +213,11 @@ class DatedLoad(Load):
         load_date = F.lit(batch.run_date).cast("date").alias(LOAD_DATE)
         records = self._records(batch, tally := Observation(), load_date, FILE_NAME, *stamps)
         with table.writer() as writer:
-            earlier = table.read().where(table.among([day]))
             if day not in table.partitions():
                 writer.replace(records)
-            elif earlier.join(names := self._file_names(batch), FILE_NAME, "left_semi").isEmpty():
+                return tally.get["records"]
+            earlier, names = table.read().where(table.among([day])), self._file_names(batch)
+            if earlier.join(names, FILE_NAME, "left_semi").isEmpty():
                 writer.extend(records)
             else:
                 writer.replace(records.unionByName(earlier.join(names, FILE_NAME, "left_anti")), [day])

@@ -32,6 +32,7 @@ from annals.queries.lake import (
     read_registry,
     read_table,
 )
+from annals.session import side_by_side
 from annals.sources.delimited import FILE_NAME
 from annals.sources.landing import LandingFolder
 from annals.sources.line_archive import Drop, archived_name, restore_files
@@ -329,7 +330,13 @@ def _with_times_replaced(lines: DataFrame) -> DataFrame:
 
 
 def _load_member_history(workspace: Workspace, data_dir: str, file_format: FileFormat) -> DataFrame:
-    history = workspace.stored_history(data_dir, file_format)
-    load = _MEMBERS.load(workspace, data_dir, "d", "member_history")
-    _MEMBERS.send(read_table(workspace.spark, data_dir, "member_lines"), workspace, load)
-    return history.read()
+    spark = workspace.spark
+    _, drops, schema = side_by_side(
+        spark,
+        lambda: workspace.stored_history(data_dir, file_format),
+        lambda: _MEMBERS.daily_drops(read_table(spark, data_dir, "member_lines"), workspace),
+        lambda: read_registry(spark, data_dir).latest(_MEMBERS.schema_name),
+    )
+    load = prepare_load(spark, _MEMBERS.job(workspace, "d", "member_history"), schema)
+    _deliver(drops, workspace, load.run)
+    return load.table.read()

@@ -1,12 +1,14 @@
-"""The Spark session of the command line, and settings that single steps need in any session."""
+"""The Spark session of the command line, and helpers for running steps in any session."""
 
 from __future__ import annotations
 
 import threading
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -46,3 +48,10 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
                 if not _setting_users[spark, name]:
                     del _setting_users[spark, name]
                     spark.conf.unset(name)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, and return their results. An error is raised once all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

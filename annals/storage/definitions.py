@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import cached_property, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -55,7 +55,7 @@ class Definition:
             if self.recorded(location) != self:
                 raise
 
-    @property
+    @cached_property
     def schema(self) -> T.StructType:
         names = [name for name in self.columns if name not in self.partition_by] + list(self.partition_by)
         return T.StructType([T.StructField(name, T.DataType.fromDDL(self.columns[name])) for name in names])

@@ -7,7 +7,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import batched
 from urllib.parse import unquote
 
@@ -19,6 +19,9 @@ PARALLEL_MOVES = 8
 _NAMES_PER_COMMAND = 500
 _GLOB_SIGNS = re.compile(r"[\\?*\[\]{}]")
 
+# Each lookup of a class is a call into the JVM.
+_java_class = cache(getattr)
+
 
 class Location:
     """A file or folder, given as a path or URI."""
@@ -33,7 +36,9 @@ class Location:
         return self.uri
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        below = Location(self.spark, f"{self.uri}/{name}")
+        below._file_system = self._file_system
+        return below
 
     @property
     def name(self) -> str:
@@ -171,7 +176,7 @@ class Location:
         return True
 
     def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        return _java_class(self.spark._jvm, class_name)
 
     def _glob(self) -> str:
         """A pattern that matches this place alone."""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from annals.functions.quoting import quote_text
+from annals.session import default_setting
 from annals.storage.definitions import (
     SIDE,
     Definition,
@@ -40,6 +41,8 @@ from annals.storage.tables import Table
 
 _RECEIPT = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _SPARK_STAGING = ".spark-staging-"
+# A task that may keep a few files open need not sort all open rows to part them from the few that it closes.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # Keeps a thread that read an older state from pointing the catalog back to it.
 _catalog_lock = threading.RLock()
@@ -209,7 +212,8 @@ class Writer:
             spare = F.when(table.among(map(partition_of, in_use)), second).otherwise(first)
             writer = stored.writer(rows.observe(tally, table.partitions_met().alias("written")).withColumn(SIDE, spare))
             writer.option("partitionOverwriteMode", "dynamic").partitionBy(SIDE, *table.partition_by)
-            writer.save(str(table.location), mode="overwrite")
+            with default_setting(rows.sparkSession, _OPEN_FILES_SETTING, "4"):
+                writer.save(str(table.location), mode="overwrite")
             written = [partition_path(table.partition_by, values) for values in tally.get["written"]]
         else:
             stored.writer(rows).save(str(table.side(second if in_use else first)), mode="overwrite")
