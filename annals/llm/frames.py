@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -56,14 +56,14 @@ def in_batches(compute: Callable[..., Sequence], ddl: str) -> Callable[..., Colu
     schema = T.StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
-    def run(*columns):
-        parts = []
-        for rows in slices(columns[0]):
-            results = compute(*(column[rows] for column in columns))
-            arrays = [_as_type(values, field.type) for values, field in zip(results, fields, strict=True)]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        pa.default_memory_pool().release_unused()
-        return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0]):
+                results = compute(*(column[rows] for column in columns))
+                arrays = [_as_type(values, field.type) for values, field in zip(results, fields, strict=True)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
+            pa.default_memory_pool().release_unused()
 
     # Spark would otherwise copy the function into every later filter, and run it twice.
     return F.arrow_udf(run, schema).asNondeterministic()
