@@ -108,7 +108,7 @@ def test_terms_are_hidden_exactly_from_the_threshold_on(spark, configure, strict
 
 
 def test_odd_texts_overlaps_and_protected_phrases(spark):
-    filler = "la " * 200_000
+    filler = "a " * 300_000
     texts = [*ODD_TEXTS, "😀 +1 10.20.30.40!", f"9.8.7.6 {CARD}", "Fen Pox, fen poxes", f"{filler}a@b.example"]
     expected = [*ODD_TEXTS, "😀 [PHONE]!", "[IP] [REMOVED]", "[PROTECTED], [REMOVED] [REMOVED]", f"{filler}[EMAIL]"]
     assert sanitised(spark, texts, Policy(protected=["fen pox"])) == expected
