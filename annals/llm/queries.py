@@ -26,11 +26,14 @@ from annals.llm.passages import remove_repeated_passages
 from annals.llm.sanitisation import sanitise
 from annals.llm.simhash_dedup import group_near_duplicates
 from annals.queries.lake import read_table
+from annals.storage.locations import Location
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SHINGLE_WORDS = 3
 MAX_DIFFERING_BITS = 2
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def weigh_in_turn(sources: Sequence[str | None]) -> Weights:
     return dict(zip(sources, cycle((1, 2, 3))))
@@ -39,6 +42,15 @@ def weigh_in_turn(sources: Sequence[str | None]) -> Weights:
 RECIPE = Recipe(weigh_in_turn, share=1.0, max_copies=3)
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus. One that is a single small file is dealt out first, since one task would scan all of it."""
+    docs = read_table(spark, data_dir, "documents")
+    stored = Location(spark, f"{data_dir}/documents.parquet")
+    if stored.is_file() and stored.size() <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def read_vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     """The multilingual byte-level ranks, from the given folder or else the one in ``TOKENIZER_DIR``."""
     return bpe.read_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
@@ -46,14 +58,14 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> dict[bytes, int]:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter is held out of training, to measure the accuracy on."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(4))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _held_out(4))
     identifier = LanguageIdentifier.fit(docs.where(~F.col("held_out")))
     return identifier.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the identifiers in every document, and the terms that would give them away."""
-    masked = sanitise(read_table(spark, data_dir, "documents"))
+    masked = sanitise(read_documents(spark, data_dir))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -72,7 +84,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of every document goes when all passages of 200 bytes that occur twice are removed."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), length=200)
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir), length=200)
     size = F.octet_length(text_or_empty()).cast("long")
     return cleaned.select(
         "doc_id",
@@ -85,7 +97,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokenise every document and decode it again, to count its tokens and show that nothing is lost."""
-    return bpe.encode(read_table(spark, data_dir, "documents"), read_vocabulary(), packed=True, decoded=True).select(
+    return bpe.encode(read_documents(spark, data_dir), read_vocabulary(), packed=True, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
 
@@ -97,7 +109,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how likely every document is under an n-gram model of the corpus. A seventh is held out of training."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(7))
+    docs = read_documents(spark, data_dir).withColumn("held_out", _held_out(7))
     model = NgramModel.fit(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.totals.tokens[0]).cast("long").alias("train_tokens")
     return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
@@ -105,13 +117,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of every document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), RECIPE)
+    plan = plan_mix(read_documents(spark, data_dir), RECIPE)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "rate", "copies")
 
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles differ in at most two bits."""
-    groups = group_near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_DIFFERING_BITS)
+    groups = group_near_duplicates(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_DIFFERING_BITS)
     return groups.withColumn("fingerprint", as_hex(F.col("fingerprint")))
 
 
