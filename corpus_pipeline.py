@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from annals.llm import bpe, mixing, queries, sanitisation, simhash_dedup
 from annals.llm.language import UNDETERMINED, LanguageIdentifier
-from annals.queries.lake import read_table
 from annals.session import build_session
 from annals.storage.scratch import scratch_table
 
@@ -69,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents in ``sf_dir`` through all stages. Each reads what the one before wrote as Parquet."""
-    docs, written = read_table(spark, sf_dir, "documents"), None
+    docs, written = queries.read_documents(spark, sf_dir), None
     for _, stage in STAGES:
         docs = written = scratch_table(stage(spark, docs, sf_dir), replaces=written)
     return docs
