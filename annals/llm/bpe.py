@@ -18,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from annals.llm.arrays import GOLDEN, bounds_of, list_bounds, lists, pack, ranges, unpack
 from annals.llm.frames import in_batches, valid_text, with_fields
