@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +46,7 @@ _SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score
 _SCORE_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
 _COUNT_COLUMNS = "shard long, order long, keys binary, counts binary"
 _SHARD_COLUMNS = "shard long, filter binary, words binary, counts binary, types array<long>, tokens array<long>"
+_ANSWER_COLUMNS = "shard long, order long, block long, estimates binary, counts binary"
 _PENDING_BYTES = 32 << 20
 _PORTION_BYTES = 20 << 20
 
@@ -128,9 +129,11 @@ class NgramModel:
         questions = blocks.applyInArrow(
             lambda rows: _ask(rows, len(totals.types), shards), "shard long, order long, keys binary, block long"
         )
-        answers = questions.groupBy("shard").cogroup(self.table.groupBy("shard")).applyInArrow(
-            lambda asked, shard: _answer(asked, _Store.of(shard.to_pylist(), shards)),
-            "shard long, order long, block long, estimates binary, counts binary",
+        answers = (
+            questions.unionByName(self.table.select("shard", "filter", "words", "counts"), allowMissingColumns=True)
+            .repartition("shard")
+            .sortWithinPartitions("shard", F.isnotnull("block"))
+            .mapInArrow(partial(_answer, shards=shards), _ANSWER_COLUMNS)
         )
         scores = blocks.cogroup(answers.groupBy("block")).applyInArrow(
             lambda rows, told: _score_block(rows, told, totals), f"id long, tag long, {_SCORE_COLUMNS}"
@@ -272,11 +275,18 @@ def _ask(block: pa.Table, order: int, shards: int) -> pa.Table:
     return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
 
-def _answer(asked: pa.Table, store: _Store) -> pa.Table:
-    keys, bounds = unpack(asked["keys"], np.uint64)
-    estimates, counts = _look_up([store], 1, keys)
-    answers = asked.drop_columns("keys").append_column("estimates", pack(estimates, bounds))
-    return answers.append_column("counts", pack(counts, bounds))
+def _answer(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Answer the questions that follow each shard's row, as they arrive: every block asks for the commonest keys."""
+    store = _Store.of([], shards)
+    for batch in batches:
+        for first, last in pairwise(run_bounds(batch["shard"].to_numpy()).tolist()):
+            asked = batch[first:last]
+            if asked["filter"][0].is_valid:
+                store, asked = _Store.of(asked[:1].to_pylist(), shards), asked[1:]
+            keys, bounds = unpack(asked["keys"], np.uint64)
+            estimates, counts = _look_up([store], 1, keys)
+            answers = asked.select(["shard", "order", "block"]).append_column("estimates", pack(estimates, bounds))
+            yield answers.append_column("counts", pack(counts, bounds))
 
 
 def _score_block(block: pa.Table, answers: pa.Table, totals: Totals) -> pa.Table:

@@ -84,6 +84,16 @@ def test_broadcast_and_shuffle_give_the_scores_of_the_quantised_counts(spark, or
     assert np.array_equal(scores_of(model.score(docs, max_broadcast_bytes=0)), found)
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3])
+def test_a_shard_answers_across_batches_and_a_shard_without_keys_knows_nothing(spark, configure, batch_rows):
+    model = NgramModel.fit(documents(spark, ["ka lo ka mi"] * 20), shard_bytes=10)
+    assert model.table.count() < model.shards
+    docs = documents(spark, ["ka lo ka mi", prose(random.Random(13), 300), None])
+    expected = scores_of(model.score(docs))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert np.array_equal(scores_of(model.score(docs, max_broadcast_bytes=0)), expected)
+
+
 def test_text_in_its_usual_order_scores_higher_than_shuffled(spark):
     model = NgramModel.fit(documents(spark, ["the cat sat on the mat", "the dog sat on the rug"] * 3))
     usual, shuffled = scores_of(model.score(documents(spark, ["the cat sat on the rug", "rug the on sat cat the"])))
