@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents, by the SimHash of their word shingles and a search in BK-trees.
 
-A fingerprint is filed under each of radius + 1 blocks of its bits, one of which any close fingerprint shares.
-Blocks are hashed to shards, and each shard is indexed by a BK-tree. A crowded shard gets several trees, each of
-which is broadcast to the tasks of all the others. Trees travel between executors, so no machine holds them all.
+A fingerprint is filed under several keys made of blocks of its bits, one of which any close fingerprint shares.
+Keys get longer as the corpus grows, so that unrelated fingerprints do not crowd them. They are hashed to shards, and
+each shard is indexed by a BK-tree. A shard crowded by near copies gets several trees, each of which is broadcast to
+the tasks of all the others. Trees travel between executors, so no machine holds them all.
 """
 
 from __future__ import annotations
@@ -70,10 +71,23 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, tre
     return single.union(chosen.select("row.*"))
 
 
+def cheapest_blocks(fingerprints: int, radius: int, tree_size: int) -> int:
+    """The number of blocks that sends each of so many unrelated fingerprints to the fewest tiles.
+
+    More blocks make more tables, but longer keys, and so fewer trees under each key.
+    """
+
+    def tiles_reached(blocks: int) -> int:
+        keys = 2 ** (BITS * (blocks - radius) / blocks)
+        return math.comb(blocks, radius) * math.ceil(fingerprints / keys / tree_size)
+
+    return min(range(radius + 1, BITS + 1), key=tiles_reached)
+
+
 def _with_keepers(docs: DataFrame, shingle: int, radius: int, tree_size: int) -> DataFrame:
     """Each row's key and ``fingerprint``, the struct ``self``, and the least such struct of its group, ``keeper``."""
-    if shingle < 1:
-        raise ValueError("a shingle has at least one word")
+    if shingle < 1 or not 0 <= radius < BITS:
+        raise ValueError(f"a shingle has at least one word, and the radius is 0 to {BITS - 1} bits")
     simhash = in_batches(partial(_fingerprints, shingle=shingle), "fingerprint long")
     fingerprint = simhash(text_or_empty())["fingerprint"].alias("fingerprint")
     hashed = scratch_table(docs.select("doc_id", *document_key(), fingerprint))
@@ -88,8 +102,9 @@ def _with_keepers(docs: DataFrame, shingle: int, radius: int, tree_size: int) ->
 
 def _spanning_links(hashed: DataFrame, radius: int, tree_size: int) -> DataFrame:
     """Enough links between close fingerprints to connect every group: fewer than a tile has fingerprints."""
-    blocks = radius + 1
-    shards = max(1, math.ceil(2 * blocks * hashed.count() / tree_size))
+    count = hashed.count()
+    blocks = cheapest_blocks(count, radius, tree_size)
+    shards = max(1, math.ceil(2 * math.comb(blocks, radius) * count / tree_size))
     filed = hashed.select("fingerprint").distinct().select("fingerprint", block_keys(radius, blocks))
     sharded = filed.select("fingerprint", F.pmod(F.xxhash64("table", "key"), F.lit(shards)).alias("shard"))
     pieces = in_pieces(sharded, ["shard"], "fingerprint", tree_size)

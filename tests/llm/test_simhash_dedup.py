@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from annals.llm import queries
+from annals.llm import queries, simhash_dedup
 from annals.llm.bk_tree import build_tree, search_tree
-from annals.llm.simhash_dedup import drop_near_duplicates, group_near_duplicates
+from annals.llm.simhash_dedup import cheapest_blocks, drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -55,7 +55,14 @@ def test_the_report_equals_comparing_all_pairs(spark, data_root):
     }
 
 
-def test_a_crowd_of_near_copies_is_grouped_alike_when_it_needs_many_trees(spark):
+def test_keys_get_longer_before_unrelated_fingerprints_crowd_them():
+    sizes = [0, 10**6, 10**9, 5 * 10**10, 10**14]
+    assert [cheapest_blocks(size, radius=2, tree_size=2048) for size in sizes] == [3, 3, 3, 4, 5]
+
+
+@pytest.mark.parametrize("blocks", [3, 5])
+def test_a_crowd_of_near_copies_is_grouped_alike_when_it_needs_many_trees(spark, monkeypatch, blocks):
+    monkeypatch.setattr(simhash_dedup, "cheapest_blocks", lambda *_: blocks)
     rng = random.Random(4)
     base = prose(rng, 400)
     texts = [*ODD_TEXTS, "w x y z", prose(rng, 100_000), *(f"{base} {prose(rng, 4)}" for _ in range(150))]
