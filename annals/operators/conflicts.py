@@ -20,10 +20,11 @@ _ROWS = "rows__"
 
 @dataclass(frozen=True)
 class Conflicts:
-    """``agreed`` has one row per non-null key without a conflict. ``marked`` has all ``row_count`` input rows,
-    with ``conflicting__`` true for those of the other non-null keys."""
+    """``agreed`` has one row per non-null key without a conflict, and would take ``agreed_bytes`` in a broadcast.
+    ``marked`` has all ``row_count`` input rows, with ``conflicting__`` true for those of the other non-null keys."""
 
     agreed: DataFrame
+    agreed_bytes: int
     marked: DataFrame
     row_count: int
 
@@ -40,6 +41,7 @@ def find_conflicts(
     """
     least, greatest, tally = F.min(F.struct(*compared)), F.max(F.struct(*compared, *carried)), Observation()
     differ = least != (greatest.dropFields(*carried) if carried else greatest)
+    is_agreed = has_key(keys) & ~F.col(CONFLICTING)
     verdicts = checkpoint(
         rows.groupBy(*keys)
         .agg(greatest.alias("row__"), (has_key(keys) & differ).alias(CONFLICTING), F.count("*").alias(_ROWS))
@@ -47,11 +49,12 @@ def find_conflicts(
             tally,
             F.zeroifnull(F.sum(_ROWS)).alias("rows"),
             F.zeroifnull(F.sum(F.when(F.col(CONFLICTING), entry_bytes(keys)))).alias("conflict_size"),
+            F.zeroifnull(F.sum(F.when(is_agreed, entry_bytes([*keys, "row__"])))).alias("agreed_size"),
         )
     )
     row_count = tally.get["rows"]
 
     conflicts = MeasuredLookup(verdicts.where(CONFLICTING).select(*keys, CONFLICTING), keys, tally.get["conflict_size"])
     hot = None if conflicts.is_small else hot_keys_by_count(verdicts, keys, _ROWS, row_count)
-    agreed = verdicts.where(has_key(keys) & ~F.col(CONFLICTING)).select(*keys, "row__.*")
-    return Conflicts(agreed, conflicts.join(rows, hot).fillna({CONFLICTING: False}), row_count)
+    marked = conflicts.join(rows, hot).fillna({CONFLICTING: False})
+    return Conflicts(verdicts.where(is_agreed).select(*keys, "row__.*"), tally.get["agreed_size"], marked, row_count)

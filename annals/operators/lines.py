@@ -63,9 +63,10 @@ class LineParser:
 
 @dataclass(frozen=True)
 class ScreenedLines:
-    """One typed record per key, the lines that were held back, and the number of lines behind both."""
+    """One typed record per key with their size in a broadcast, the lines held back, and the number of all lines."""
 
     accepted: DataFrame
+    accepted_bytes: int
     rejected: DataFrame
     line_count: int
 
@@ -84,6 +85,7 @@ def screen_records(parsed: DataFrame, keys: Sequence[str]) -> ScreenedLines:
     reason = F.coalesce(REASON, F.when(~has_key(on), "null_key").when(F.col(CONFLICTING), "conflicting_key"))
     return ScreenedLines(
         accepted=conflicts.agreed.select(f"{RECORD}.*"),
+        accepted_bytes=conflicts.agreed_bytes,
         rejected=conflicts.marked.withColumn(REASON, reason).dropna(subset=REASON).drop(*on, RECORD, CONFLICTING),
         line_count=conflicts.row_count,
     )

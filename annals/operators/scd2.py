@@ -85,13 +85,15 @@ def run_outcomes(
     run_date: Day,
     overwritten: Sequence[str] = (),
     hot: HotKeys | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """The open rows of ``history`` as one run leaves them, and its new versions, each with ``outcome__``.
 
-    ``hot`` gives the hot keys of the open rows, if they are already known.
+    ``hot`` gives the hot keys of the open rows, if they are already known. ``small`` says that the changes have
+    been measured and fit a broadcast. The open rows are then neither sampled nor shuffled.
     """
     steps = changes.withColumns({START: F.lit(iso_day(run_date)), END: F.lit(OPEN_END), _FIRST: F.lit(True)})
-    return _settle(history.where(is_open()), steps, keys, hot, overwritten=overwritten)
+    return _settle(history.where(is_open()), steps, keys, hot, overwritten=overwritten, small=small)
 
 
 def replay_outcomes(
@@ -139,6 +141,7 @@ def _settle(
     hot: HotKeys | None,
     overwritten: Sequence[str] = (),
     complete_on: str | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """Compare every open row with its key's first step, and turn the steps into versions.
 
@@ -148,7 +151,11 @@ def _settle(
     tracked = [name for name in values if name not in overwritten]
     first_steps = steps.where(_FIRST).select(*keys, F.struct(*values, DELETED, START, END).alias(_STEP))
     without_step = F.when(has_key(keys), REMOVED).otherwise(AS_IS) if complete_on else AS_IS
-    compared = lookup(open_rows, first_steps, keys, hot).withColumn(
+    if small:
+        with_step = open_rows.join(F.broadcast(first_steps), list(keys), "left")
+    else:
+        with_step = lookup(open_rows, first_steps, keys, hot)
+    compared = with_step.withColumn(
         OUTCOME,
         F.when(step.isNull(), without_step)
         .when(step[DELETED], REMOVED)
@@ -170,7 +177,7 @@ def _settle(
     )
     opened = (
         steps.where(~F.col(DELETED))
-        .join(met, list(keys), "left")
+        .join(F.broadcast(met) if small else met, list(keys), "left")
         .where(~F.col(_FIRST) | F.col(_KEPT_SINCE).isNull())
         .withColumn(OUTCOME, F.when(F.col(_FIRST) & F.isnull(_OPEN_ROWS), INSERTED).otherwise(NEW_VERSION))
     )

@@ -170,7 +170,7 @@ class HistoryLoad(Load):
         changes = screened.accepted.withColumn(DELETED, deleted).drop(self._flags.column)
         side_by_side(
             self.table.spark,
-            lambda: self.table.apply(changes, batch.run_date, batch.name),
+            lambda: self.table.apply(changes, batch.run_date, batch.name, size=screened.accepted_bytes),
             lambda: self.rejects.insert(screened.rejected.withColumns(stamps), overwrite=True),
         )
         return screened.line_count

@@ -16,6 +16,7 @@ from annals.functions.versions import END, OPEN_END, START, is_open
 from annals.operators import scd2
 from annals.operators.feeds import ARRIVAL, DELETED, RUN_DATE, record_schema
 from annals.operators.frames import distinct_days
+from annals.operators.lookups import MeasuredLookup
 from annals.operators.skew import HotKeys, find_hot_keys
 from annals.storage.definitions import TableMismatch
 from annals.storage.formats import PARQUET, FileFormat
@@ -71,19 +72,26 @@ class HistoryTable(PublishedTable):
             raise TableMismatch(f"table {self.name} has a run of {last}; roll it back before a run of {run_date}")
 
     def apply(
-        self, changes: DataFrame, run_date: Day, batch: str | None = None, overwritten: Sequence[str] = ()
+        self,
+        changes: DataFrame,
+        run_date: Day,
+        batch: str | None = None,
+        overwritten: Sequence[str] = (),
+        size: int | None = None,
     ) -> dict[str, int]:
         """Apply one run's changes, and return the number of versions per outcome.
 
         The table is created if it is missing, and gains any column that is new in ``changes``. A named
-        ``batch`` is applied once, however often and however late it is offered again.
+        ``batch`` is applied once, however often and however late it is offered again. Give the ``size`` of
+        changes that have been measured, as for :class:`MeasuredLookup`: small ones then spare the table a shuffle.
         """
-        return self._run(
-            changes,
-            [iso_day(run_date)],
-            batch,
-            lambda history: scd2.run_outcomes(history, changes, self.keys, run_date, overwritten, self._hot_keys),
-        )
+        small = size is not None and MeasuredLookup(changes, self.keys, size).is_small
+
+        def outcomes_of(history: DataFrame) -> DataFrame:
+            hot = None if small else self._hot_keys
+            return scd2.run_outcomes(history, changes, self.keys, run_date, overwritten, hot, small)
+
+        return self._run(changes, [iso_day(run_date)], batch, outcomes_of)
 
     def replay(self, daily_changes: DataFrame, batch: str | None = None) -> dict[str, int]:
         """Like :meth:`apply`, for the runs of many days in one rewrite."""

@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from annals.operators.lookups import BROADCAST_BYTES_SETTING
 from annals.plans.loads import AS_DELIVERED, DatedLoad, HistoryLoad, LoadJob, run_load
 from annals.queries.loads import incremental_dated_load
 from annals.sources.landing import LandingFolder
@@ -65,6 +66,24 @@ def test_a_history_load_publishes_quarantines_and_marks_its_files(spark, workspa
     assert [batch.folder.names() for batch in LandingFolder(workspace.landing).processed()] == [["a"], ["a", "b"]]
 
 
+@pytest.mark.parametrize(("city", "shuffled"), [("Kyiv", False), ("Kyiv" * 500, True)], ids=["small", "large"])
+def test_the_open_rows_are_shuffled_only_for_a_large_feed(job, load, configure, monkeypatch, city, shuffled):
+    load(job, MONDAY, {"a": "1|Oslo|i\n2|Rome|i"})
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES_SETTING, 1_000)
+    plans, stage = [], Writer.stage
+
+    def watched_stage(writer, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(writer, rows, *arguments)
+
+    monkeypatch.setattr(Writer, "stage", watched_stage)
+    table = load(job, TUESDAY, {"a": f"1|{city}|u\n2|Rome|u"}).table
+    assert ["SortMergeJoin" in plan for plan in plans] == [shuffled]
+    versions = [(1, "Oslo", MONDAY, TUESDAY), (1, city, TUESDAY, OPEN), (2, "Rome", MONDAY, OPEN)]
+    assert rows_of(table.read()) == Counter(versions)
+
+
 @pytest.mark.parametrize("process", "dfi")
 def test_a_run_without_new_files_leaves_the_table_alone(workspace, job, load, process):
     job = replace(job, process=process)
