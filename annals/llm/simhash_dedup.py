@@ -51,22 +51,24 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, tr
     ignored. No rows give no rows. ``tree_size`` bounds the work of a task and does not change the result.
     """
     grouped = _with_keepers(docs, shingle, radius, tree_size)
-    return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    return grouped.select("doc_id", "fingerprint", F.coalesce("keeper", "self")["doc_id"].alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, tree_size: int = 2048) -> DataFrame:
     """One row of each group of :func:`group_near_duplicates`, with all its columns: that of the least ``doc_id``.
 
-    Where that id is repeated or null, the row is chosen by its values, so that reruns agree.
+    Where that id is repeated or null, the row is chosen by its values, so that reruns agree. Only the keys of
+    rows that go are joined back, so the texts are not shuffled as long as those fit a broadcast.
     """
     grouped = _with_keepers(docs, shingle, radius, tree_size)
     copies = unused_name()
-    keepers = scratch_table(grouped.where("self = keeper").groupBy(*DOCUMENT_KEY).agg(F.count("*").alias(copies)))
-    kept = attach_to_documents(docs, keepers)
-    single = kept.where(F.col(copies) == 1).drop(copies)
-    if keepers.where(F.col(copies) > 1).isEmpty():
+    keeping = F.count_if(F.col("self") == F.col("keeper")).alias(copies)
+    surplus = scratch_table(grouped.dropna(subset="keeper").groupBy(*DOCUMENT_KEY).agg(keeping).where(f"{copies} != 1"))
+    marked = attach_to_documents(docs, surplus)
+    single = marked.where(F.isnull(copies)).drop(copies)
+    if surplus.where(F.col(copies) > 1).isEmpty():
         return single
-    repeated = kept.where(F.col(copies) > 1).drop(copies).select(*document_key(), F.struct("*").alias("row"))
+    repeated = marked.where(F.col(copies) > 1).drop(copies).select(*document_key(), F.struct("*").alias("row"))
     chosen = repeated.groupBy(*DOCUMENT_KEY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return single.union(chosen.select("row.*"))
 
@@ -85,7 +87,10 @@ def cheapest_blocks(fingerprints: int, radius: int, tree_size: int) -> int:
 
 
 def _with_keepers(docs: DataFrame, shingle: int, radius: int, tree_size: int) -> DataFrame:
-    """Each row's key and ``fingerprint``, the struct ``self``, and the least such struct of its group, ``keeper``."""
+    """Each row's key and ``fingerprint``, the struct ``self``, and the least such struct of its group, ``keeper``.
+
+    A row that is alone in its group has no ``keeper``.
+    """
     if shingle < 1 or not 0 <= radius < BITS:
         raise ValueError(f"a shingle has at least one word, and the radius is 0 to {BITS - 1} bits")
     simhash = in_batches(partial(_fingerprints, shingle=shingle), "fingerprint long")
@@ -97,7 +102,7 @@ def _with_keepers(docs: DataFrame, shingle: int, radius: int, tree_size: int) ->
     roots = MeasuredLookup.of(members.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
     rooted = roots.join(rows).withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.when(F.count("*") > 1, F.min("self")).alias("keeper")).dropna()
-    return MeasuredLookup.of(groups, ["root"]).join(rooted).withColumn("keeper", F.coalesce("keeper", "self"))
+    return MeasuredLookup.of(groups, ["root"]).join(rooted)
 
 
 def _spanning_links(hashed: DataFrame, radius: int, tree_size: int) -> DataFrame:
