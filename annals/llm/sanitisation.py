@@ -9,8 +9,7 @@ entity itself carries -log p(c). A term that discloses too large a share of that
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -19,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annals.llm.arrays import SLICE_BYTES, slices
@@ -43,7 +42,8 @@ _TERM = re.compile(r"\w+")
 # Every identifier holds one of these characters.
 _IDENTIFIER_SIGN = "[@0-9]"
 _ROUNDING = 1e-9
-_MENTION = pa.schema({"id": pa.int64(), "tag": pa.int64(), "entity": pa.int64(), "terms": pa.list_(pa.int64())})
+_HASHES = pa.list_(pa.int64())
+_MENTION = pa.schema({"id": pa.int64(), "tag": pa.int64(), "entities": _HASHES, "terms": _HASHES})
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Policy:
     """What is protected, and how much may be told about it.
 
     E-mail addresses, IP addresses, card numbers and phone numbers always are, and so are the ``protected`` words
-    or phrases in any case. A term goes with an entity where it is among the ``window`` terms on either side.
+    or phrases in any case. A term goes with an entity in every document that holds both, however far apart.
     It reveals the entity if it tells at least 1 / ``strictness`` of the entity's information, and the two go
     together in ``min_support`` different texts. By default one text is enough, since a surname that occurs only
     beside one address identifies it. ``broader`` maps a term in lower case to a more general one.
@@ -59,13 +59,12 @@ class Policy:
 
     protected: Sequence[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
-    window: int = 10
     strictness: float = 1.1
     min_support: int = 1
 
     def __post_init__(self):
-        if self.strictness < 1 or self.window < 0 or not all(self.protected):
-            raise ValueError("strictness is at least 1, the window at least 0, and no protected phrase is empty")
+        if self.strictness < 1 or not all(self.protected):
+            raise ValueError("strictness is at least 1, and no protected phrase is empty")
 
     def mentions(self, text: str) -> list[Span]:
         named = self._phrases.finditer(text) if self.protected else ()
@@ -104,12 +103,10 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     policy = policy or Policy()
     texts = docs.select(*document_key(), valid_text().alias("text"))
     find = partial(_find_mentions, policy=policy)
-    mentions = scratch_table(texts.mapInArrow(find, "id long, tag long, entity long, terms array<long>"))
-    contexts = mentions.select(*DOCUMENT_KEY, "entity", F.explode("terms").alias("term"))
+    mentions = scratch_table(texts.mapInArrow(find, "id long, tag long, entities array<long>, terms array<long>"))
 
     hidden = unused_name()
-    revealing = _revealing_pairs(texts, mentions, contexts, policy)
-    doomed = MeasuredLookup.of(revealing, ["entity", "term"]).join(contexts).where(F.isnotnull("disclosure"))
+    doomed = _revealing_terms(texts, mentions, policy)
     marked = attach_to_documents(docs, doomed.groupBy(*DOCUMENT_KEY).agg(F.collect_set("term").alias(hidden)))
     columns = "spans array<struct<kind: string, start: int, end: int>>, sanitised string"
     mask = in_batches(partial(_mask_texts, policy=policy), columns)
@@ -117,48 +114,71 @@ def sanitise(docs: DataFrame, policy: Policy | None = None) -> DataFrame:
     return masked.withColumn("sanitised", F.coalesce("sanitised", "text"))
 
 
-def _revealing_pairs(texts: DataFrame, mentions: DataFrame, contexts: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity`` and ``term`` whose ``disclosure``, by counts of documents, reaches the threshold."""
-    pairs = scratch_table(
-        contexts.groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.count_distinct("tag").alias("support"))
-        .where(F.col("support") >= policy.min_support)
-    )
+def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each document with every ``term`` that, by counts of documents, discloses too much of one of its entities."""
+    information = F.ln(texts.count() / F.col("with_entity"))
+
+    def reveals(together: str) -> Column:
+        disclosure = information + F.ln(F.col(together) / F.col("with_term"))
+        return (disclosure > _ROUNDING) & (disclosure >= information / policy.strictness - _ROUNDING)
+
     counts = texts.select("text").mapInArrow(partial(_count_terms, policy=policy), "term long, count long")
     terms = counts.groupBy("term").agg(F.sum("count").alias("with_term"))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    groups = MeasuredLookup.of(_entity_groups(mentions), DOCUMENT_KEY)
+
+    # At best a term is in all documents of an entity. One that is too common even then need not be paired with it,
+    # and one that is too common for a document's commonest entity is so for all the others.
+    may_reveal = reveals("with_entity")
+    written = groups.join(mentions).select(*DOCUMENT_KEY, "with_entity", F.explode("terms").alias("term"))
+    rare = scratch_table(lookup(written, terms, ["term"]).where(may_reveal).drop("with_entity"))
+    pairs = groups.join(rare).select(*rare.columns, F.inline("groups")).where(may_reveal)
+    revealing = (
+        pairs.groupBy("group", "term", "with_entity", "with_term")
+        .agg(F.count("*").alias("together"), F.count_distinct("tag").alias("support"))
+        .where((F.col("support") >= policy.min_support) & reveals("together"))
+        .select("group", "term", "together")
+    )
+    return MeasuredLookup.of(revealing, ["group", "term"]).join(pairs).where(F.isnotnull("together"))
 
-    information = F.ln(texts.count() / F.col("with_entity"))
-    disclosure = information + F.ln(F.col("together") / F.col("with_term"))
+
+def _entity_groups(mentions: DataFrame) -> DataFrame:
+    """Each document with the ``groups`` of its entities, and their highest count of documents, ``with_entity``.
+
+    Entities that occur in just the same documents are revealed by the same terms, and form one ``group``. A long
+    list of addresses is thus paired with its terms once, and not once for every address.
+    """
+    named = mentions.select(*DOCUMENT_KEY, F.explode("entities").alias("entity"))
+    entities = (
+        named.groupBy(*DOCUMENT_KEY, "entity")
+        .count()
+        .groupBy("entity")
+        .agg(F.bit_xor(F.xxhash64(*DOCUMENT_KEY)).alias("group"), F.sum("count").alias("with_entity"))
+    )
     return (
-        lookup(lookup(pairs, entities, ["entity"]), terms, ["term"])
-        .where((disclosure > _ROUNDING) & (disclosure >= information / policy.strictness - _ROUNDING))
-        .select("entity", "term", disclosure.alias("disclosure"))
+        lookup(named, entities, ["entity"])
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct("group", "with_entity")).alias("groups"), F.max("with_entity").alias("with_entity"))
     )
 
 
 def _find_mentions(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
-    """A row for each document and entity in it, with the terms around that entity and their generalisations."""
+    """A row for each document that mentions an entity, with all its entities and all its terms."""
     for batch in batches:
         for rows in slices(batch["text"]):
-            part = batch[rows]
-            found = [
-                {"id": doc["id"], "tag": doc["tag"], "entity": _hash(entity), "terms": _hashes(terms)}
-                for doc in part.take(policy.may_mention(part["text"])).to_pylist()
-                for entity, terms in _contexts(doc["text"], policy).items()
-            ]
+            part, found = batch[rows], []
+            for doc in part.take(policy.may_mention(part["text"])).to_pylist():
+                text = doc.pop("text")
+                if entities := {entity_of(mention, text) for mention in policy.mentions(text)}:
+                    found.append(doc | {"entities": _hashes(entities), "terms": _hashes(_terms_of(text, policy))})
             yield pa.RecordBatch.from_pylist(found, _MENTION)
 
 
-def _contexts(text: str, policy: Policy) -> dict[str, set[str]]:
-    contexts = defaultdict(set)
-    if mentions := policy.mentions(text):
-        terms = _terms_outside(mentions, text)
-        for mention in mentions:
-            place = bisect_left(terms, mention.start, key=re.Match.start)
-            around = terms[max(0, place - policy.window) : place + policy.window]
-            contexts[entity_of(mention, text)].update(*(policy.generalisations(term[0].lower()) for term in around))
-    return contexts
+def _terms_of(text: str, policy: Policy) -> set[str]:
+    """The terms of a whole text, those within identifiers too, and their generalisations."""
+    terms = set(map(str.lower, _TERM.findall(text)))
+    narrow = [*filter(str.isdigit, terms), *(policy.broader.keys() & terms)]
+    terms.update(*map(policy.generalisations, narrow))
+    return terms
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[pa.RecordBatch]:
@@ -167,10 +187,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch], policy: Policy) -> Iterator[
         for rows in slices(batch["text"], 4 * SLICE_BYTES):
             counts = Counter()
             for text in batch["text"][rows].to_pylist():
-                terms = set(map(str.lower, _TERM.findall(text)))
-                narrow = [*filter(str.isdigit, terms), *(policy.broader.keys() & terms)]
-                terms.update(*map(policy.generalisations, narrow))
-                counts.update(terms)
+                counts.update(_terms_of(text, policy))
             yield pa.record_batch({"term": _hashes(counts), "count": np.fromiter(counts.values(), np.int64)})
 
 

@@ -107,6 +107,47 @@ def test_terms_are_hidden_exactly_from_the_threshold_on(spark, configure, strict
     assert any("[REMOVED]" in text for text in expected)
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
+    body = "please write to the town " * 100
+    letters = [
+        "{name} " + body + "{ann}",
+        *["{surname} {bo} " + body] * 3,
+        *["{surname} " + body + "{bo}"] * 7,
+        "{part} " + body + "{cy}",
+        *[body + "{cy}"] * 4,
+    ]
+    names = {"name": "Zorblat", "surname": "Quenwick", "part": "Yarlow"}
+    addresses = {"ann": "ann@example.com", "bo": "bo@example.com", "cy": "yarlow@example.com"}
+    masks = dict.fromkeys(names, "[REMOVED]") | dict.fromkeys(addresses, "[EMAIL]")
+    texts = [letter.format(**names, **addresses) for letter in letters]
+    assert sanitised(spark, texts + ORDINARY * 5) == [letter.format(**masks) for letter in letters] + ORDINARY * 5
+
+
+@pytest.mark.parametrize(("strictness", "broadcast_bytes"), [(1.1, 1 << 20), (1.5, 0)])
+def test_long_texts_with_several_entities_are_counted_whole(spark, configure, strictness, broadcast_bytes):
+    configure(BROADCAST_BYTES_SETTING, broadcast_bytes)
+    rng = random.Random(9)
+    addresses = [f"10.0.0.{host}" for host in [*range(150), *[0, 1, 2] * 20]]
+    docs = [(index, prose(rng, 300).split(), rng.sample(addresses, rng.choice([0, 0, 1, 4]))) for index in range(150)]
+    docs += docs[:20]
+    with_term = Counter(term for _, terms, _ in docs for term in set(terms))
+    with_entity = Counter(ip for _, _, ips in docs for ip in set(ips))
+    together = Counter((ip, term) for _, terms, ips in docs for ip in set(ips) for term in set(terms))
+
+    def reveals(term: str, ip: str) -> bool:
+        chance = together[ip, term] / with_term[term]
+        return math.log(chance) >= (1 - 1 / strictness) * math.log(with_entity[ip] / len(docs))
+
+    def masked(terms: list[str], ips: list[str]) -> list[str]:
+        return ["[REMOVED]" if any(reveals(term, ip) for ip in ips) else term for term in terms] + ["[IP]"] * len(ips)
+
+    rows = documents(spark, [", ".join(terms + ips) for _, terms, ips in docs], doc_id=[doc[0] for doc in docs])
+    found = sanitise(rows, Policy(strictness=strictness)).select("doc_id", "sanitised").collect()
+    expected = [(index, ", ".join(masked(terms, ips))) for index, terms, ips in docs]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert any("[REMOVED]" in text[:200] for _, text in expected)
+
+
 def test_odd_texts_overlaps_and_protected_phrases(spark):
     filler = "a " * 300_000
     texts = [*ODD_TEXTS, "😀 +1 10.20.30.40!", f"9.8.7.6 {CARD}", "Fen Pox, fen poxes", f"{filler}a@b.example"]
