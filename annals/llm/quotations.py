@@ -6,12 +6,12 @@ a quoted line starts with one ``>`` for each level of quoting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from annals.llm.frames import bind, text_or_empty
 from annals.operators.frames import computed_once
-from annals.operators.lookups import lookup
+from annals.operators.lookups import MeasuredLookup, lookup
 from annals.operators.ordering import number_rows
 from annals.storage.scratch import scratch_table
 
@@ -24,12 +24,17 @@ _ATTRIBUTION = r"(?s)^.*\b(?:wrote|writes|schrieb|écrit|escribió) ?:\s*$"
 _SENTENCE_BREAK = r"[.!?]\s|\n[> \t]*+\n"
 _NOT_WORDS = r"[^\p{L}\p{N}]+"
 
+_PASSAGE = ["thread", "hash"]
+_QUOTE = ["message_id", "level"]
+# The uses of one passage are put in order in blocks of so many messages, so that no task gets all of them.
+_BLOCK_MESSAGES = 256
+
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message, without its quotes, and with its place in a dialogue.
 
     Quoted sentences and lines are reduced to their letters and digits in lower case, hashed, and joined to the
-    earliest message of the thread that wrote them, so quotes may be trimmed or wrapped anew. The original of a
+    earlier messages of the thread that wrote them, so quotes may be trimmed or wrapped anew. The original of a
     level is the earlier message that wrote most of it; a passage counts less the more messages wrote it, and the
     later one wins a tie. ``quotes`` lists each ``level`` that was traced with its ``original``.
 
@@ -125,23 +130,71 @@ def _passages(lines: Column, level: Column) -> Column:
 def _trace_quotes(numbered: DataFrame) -> DataFrame:
     """The ``quotes`` of each message that has a traceable one."""
     passages = numbered.select("message_id", F.xxhash64("conv_id").alias("thread"), F.inline("passages"))
-    originals = (
-        passages.where("level = 0")
-        .groupBy("thread", "hash")
-        .agg(F.min("message_id").alias("original"), F.count("*").alias("writers"))
+    own = passages.where("level = 0").select(*_PASSAGE, F.col("message_id").alias("original"))
+    counted = own.groupBy(*_PASSAGE).agg(F.min("original").alias("earliest"), F.count("*").alias("writers"))
+    # Most passages have a single writer. Those are added up at once, and only the others are kept apart.
+    quoted = scratch_table(
+        lookup(passages.where("level > 0"), counted, _PASSAGE)
+        .where("earliest < message_id")
+        .groupBy(*_QUOTE, "thread", F.when(F.col("writers") > 1, F.col("hash")).alias("hash"), "earliest", "writers")
+        .agg(F.sum(F.ceil(F.col("size") / F.col("writers"))).alias("evidence"))
     )
+    sole = quoted.where("writers = 1").select(*_QUOTE, F.col("earliest").alias("original"), "evidence")
+    repeated = quoted.where("writers > 1").drop("earliest")
+    wanted = MeasuredLookup.of(repeated.select(*_PASSAGE, "writers").distinct(), _PASSAGE)
+    written = scratch_table(wanted.join(own).where(F.isnotnull("writers")).drop("writers"))
+    shared = scratch_table(_with_latest_writer(repeated, written))
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        matched = candidates.distinct().join(shared, _QUOTE).join(written, [*_PASSAGE, "original"])
+        return (
+            sole.union(matched.select(*sole.columns))
+            .groupBy(*_QUOTE, "original")
+            .agg(F.sum("evidence").alias("evidence"))
+            .groupBy(*_QUOTE)
+            .agg(F.max(F.struct("evidence", "original")).alias("best"))
+        )
+
+    leaders = scratch_table(best_of(sole.drop("evidence").union(shared.select(*_QUOTE, "latest"))))
     return (
-        lookup(passages.where("level > 0"), originals, ["thread", "hash"])
-        .where("original < message_id")
-        .groupBy("message_id", "level", "original")
-        .agg(F.sum(F.ceil(F.col("size") / F.col("writers"))).alias("evidence"))
-        .groupBy("message_id", "level")
-        .agg(F.max(F.struct("evidence", "original"))["original"].alias("original"))
+        best_of(leaders.select(*_QUOTE, "best.original").union(_rivals(leaders, shared, written)))
         .groupBy("message_id")
-        .agg(F.sort_array(F.collect_list(F.struct("level", "original"))).alias("quotes"))
+        .agg(F.sort_array(F.collect_list(F.struct("level", "best.original"))).alias("quotes"))
     )
 
 
+def _with_latest_writer(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Add to each quoted passage the ``latest`` message that wrote it before it was quoted."""
+    uses = quoted.unionByName(written.withColumn("message_id", F.col("original")), allowMissingColumns=True)
+    uses = uses.withColumn("block", F.floor(F.col("message_id") / _BLOCK_MESSAGES))
+    block = [*_PASSAGE, "block"]
+
+    def latest_before(group: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.max("original").over(earlier)
+
+    blocks = uses.groupBy(*block).agg(F.max("original").alias("original"))
+    return (
+        uses.join(blocks.select(*block, latest_before(_PASSAGE, "block").alias("carried")), block)
+        .withColumn("latest", F.coalesce(latest_before(block, "message_id"), "carried"))
+        .where(F.isnull("original"))
+        .select(*quoted.columns, "latest")
+    )
+
+
+def _rivals(leaders: DataFrame, shared: DataFrame, written: DataFrame) -> DataFrame:
+    """Every ``original`` that could still beat the ``best`` one found for a quote.
+
+    A quote's passages are added up from the commonest on. As long as a message that wrote all of them would not
+    win, their writers need not be listed: a winner also wrote a rarer passage, and is found by that. So a
+    signature does not pair each of its writers with each quote of it.
+    """
+    so_far = Window.partitionBy(*_QUOTE).orderBy(F.desc("writers"), "hash")
+    bound = F.struct(F.sum("evidence").over(so_far).alias("evidence"), F.min("latest").over(so_far).alias("original"))
+    deciding = shared.withColumn("bound", bound).join(leaders, _QUOTE).where("bound > best")
+    return deciding.join(written, _PASSAGE).where("original < message_id").select(*_QUOTE, "original")
+
+
 def _dialogues(replies: DataFrame) -> DataFrame:
     """The ``dialogue_id`` and ``position`` of each message, by pointer jumping in log2(longest dialogue) passes.
 

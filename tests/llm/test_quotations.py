@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 from annals.llm.quotations import format_chats, link_replies
 from annals.operators.frames import constant_frame
@@ -44,6 +46,36 @@ def test_a_paragraph_without_a_full_stop_is_traced_when_wrapped_anew(spark):
     assert link_replies(constant_frame(spark, rows, MESSAGE)).where("turn = 2").first().parent_id == 1
 
 
+def test_a_quote_goes_to_the_message_that_wrote_all_of_it(spark):
+    # The messages and the signature are made up for the test.
+    signature = "Sent from the help desk of the town library, open on all weekdays"
+    texts = [f"No.\n{signature}", f"Yes.\n{signature}", f"Maybe.\n{signature}", "Yes.", f"> Yes.\n> {signature}\nGood."]
+    rows = [(thread, turn, "a", text) for thread in (1, 2) for turn, text in enumerate(texts, 1)]
+    linked = link_replies(constant_frame(spark, [*rows, (2, 0, "a", "Yes.")], MESSAGE)).collect()
+    turns = {row.message_id: row.turn for row in linked}
+    assert {row.conv_id: turns[row.parent_id] for row in linked if row.turn == 5} == {1: 2, 2: 2}
+
+
+def test_every_earlier_writer_is_weighed(spark):
+    rng = random.Random(10)
+    common = [f"line{'s' * rng.randrange(200)}{number}" for number in range(25)]
+    own = [{*rng.sample(common, 3), f"note{rng.randrange(600)}"} for _ in range(600)]
+    quoted = [{*rng.sample(sorted(rng.choice(own)), rng.randint(1, 4)), rng.choice(common)} for _ in own]
+    writers = Counter(line for lines in own for line in lines)
+
+    def traced(turn: int) -> list[tuple[int, int]]:
+        scores = [
+            (sum(math.ceil(len(line) / writers[line]) for line in lines), other + 1)
+            for other in range(turn)
+            if (lines := own[other] & quoted[turn])
+        ]
+        return [(1, max(scores)[1])] if scores else []
+
+    rows = [(1, turn, "a", "\n\n".join([*(f"> {line}" for line in quoted[turn]), *own[turn]])) for turn in range(600)]
+    linked = link_replies(constant_frame(spark, rows, MESSAGE)).orderBy("message_id").collect()
+    assert [row.quotes for row in linked] == [traced(turn) for turn in range(600)]
+
+
 def test_a_long_forking_thread_is_rebuilt_in_bounded_parts(spark):
     rng = random.Random(8)
     texts = [f"{prose(rng, 6)} {turn}.\nBest regards" for turn in range(90)]
