scd2_bitemporal_history: work out a key's history in one shuffle

Symptom: A 12 MB feed caused 93 MB of shuffle writes and as many reads.
Evidence: Every step grouped by other columns. The per-level copies of the records wrote 33 MB, merging their neighbours 18 MB, and joining the values back 23 MB.
Fix: Partition the records by key once, values included, and find neighbours and revisions within that partitioning, with fewer rows per record and a running minimum so that a task holds no more. Hot keys are still scanned in slices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 377 -> 348 s, shuffle 1.00 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 403 -> 107 MB; at 6 GB of input CPU 999 -> 712 s, shuffle 6.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.99 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 906 -> 218 MB; with hot keys, at 1 GB of input CPU 404 -> 388 s, shuffle 1.01 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -13,7 +13,7 @@ from annals.operators.feeds import DELETED, FeedLayout, latest_per_day, latest_p
 from annals.operators.frames import distinct_days
 from annals.operators.lookups import lookup
 from annals.operators.ordering import OrderedScan, nearest_after
-from annals.operators.skew import HotKeys, find_hot_keys
+from annals.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, spread_by_key
 from annals.storage.scratch import checkpoint
 
 _STATE = "state__"
@@ -21,7 +21,8 @@ _DAY = "day__"
 _CHANGE_DAY = "change_day__"
 _BEFORE = "before__"
 _AFTER = "after__"
-_CANDIDATE = "candidate__"
+_NEXT_TIME = "next_time__"
+_PIVOT = "pivot__"
 
 
 def rebuild_by_event_time(feed: DataFrame, layout: FeedLayout, event_time: str) -> DataFrame:
@@ -90,62 +91,99 @@ def bitemporal_history(feed: DataFrame, layout: FeedLayout, event_time: str, del
 
     A record's end moves only when it arrives, or when a later delivery lands right behind it. So a record
     causes at most two revisions, and nothing is recomputed per delivery.
+
+    Ordinary keys are shuffled once, values included, and every step stays within that partitioning. Hot keys
+    take several shuffles, so their values are joined on at the end.
     """
-    keys, record = layout.keys, layout.arrival
+    keys, order, record = layout.keys, [event_time, layout.arrival], [*layout.keys, layout.arrival]
     timed = feed.where(has_key([*keys, event_time]))
-    neighbours = _neighbours_on_arrival(
-        timed.select(*keys, event_time, record, delivery_day).distinct(),
-        keys,
-        [event_time, record],
-        delivery_day,
-        distinct_days(feed, delivery_day),
-        find_hot_keys(timed, keys),
+    days, hot = distinct_days(feed, delivery_day), find_hot_keys(timed, keys)
+    content = F.struct(*layout.values, F.col(event_time).alias("valid_from"))
+    state = F.when(~layout.is_delete(), content).alias(_STATE)
+
+    ordinary = spread_by_key(timed.where(~hot.matches()), keys).select(*keys, *order, delivery_day, state)
+    ends = _possible_ends(ordinary, keys, order, delivery_day, days, NO_HOT_KEYS)
+    beliefs = _beliefs(ends, record, shared=[_STATE])
+    if hot:
+        large = timed.where(hot.matches())
+        times = checkpoint(large.select(*keys, *order, delivery_day).distinct()).withColumn(_STATE, F.lit(None))
+        ends = _possible_ends(times, keys, order, delivery_day, days, hot)
+        # A whole delivery may land behind one record. This leaves the record one end per day.
+        daily_ends = ends.groupBy(*record, "known_from").agg(F.min("valid_to").alias("valid_to"))
+        states = large.select(*record, state).dropDuplicates(record)
+        beliefs = beliefs.unionByName(_beliefs(daily_ends, record).join(states, record))
+    return (
+        beliefs.where(F.isnotnull(_STATE))
+        .select(layout.arrival, *keys, f"{_STATE}.*", "valid_to", "known_from", "known_to")
+        .where(~F.col("valid_to").eqNullSafe(F.col("valid_from")))
     )
-    before, delivered = F.col(_BEFORE), F.col(delivery_day)
-    shortened_record = F.when(before[delivery_day] < delivered, before[record])
-    own_end = F.struct(F.col(record), F.col(_AFTER)[event_time].alias("valid_to"))
-    end_of_previous = F.struct(shortened_record.alias(record), F.col(event_time).alias("valid_to"))
-    revisions = neighbours.select(F.inline(F.array(own_end, end_of_previous)), delivered.alias("known_from"))
-
-    by_delivery, end = Window.partitionBy(record).orderBy("known_from"), F.struct("valid_to")
-    beliefs = (
-        revisions.where(F.col(record).isNotNull())
-        .withColumn("moved__", ~F.lag(end).over(by_delivery).eqNullSafe(end))
-        .where("moved__")
-        .withColumn("known_to", F.lead("known_from").over(by_delivery))
+
+
+def _beliefs(ends: DataFrame, record: Sequence[str], shared: Sequence[str] = ()) -> DataFrame:
+    """Of a record's possible ends, the first and each that is earlier than all known before, with ``known_to``.
+
+    The ``shared`` columns are filled in one of the record's rows, and are handed to all of them.
+    """
+    by_delivery = Window.partitionBy(*record).orderBy("known_from", F.asc_nulls_last("valid_to"))
+    whole_record = by_delivery.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    believed = F.min("valid_to").over(by_delivery.rowsBetween(Window.unboundedPreceding, -1))
+    is_earlier = F.coalesce(F.col("valid_to") < believed, F.isnotnull("valid_to"))
+    added = {name: F.first(name, ignorenulls=True).over(whole_record) for name in shared}
+    added["moved__"] = (F.row_number().over(by_delivery) == 1) | is_earlier
+    return ends.withColumns(added).where("moved__").withColumn("known_to", F.lead("known_from").over(by_delivery))
+
+
+def _possible_ends(
+    records: DataFrame, keys: Sequence[str], order: Sequence[str], day: str, days: Sequence[Day], hot: HotKeys
+) -> DataFrame:
+    """Rows that say: from ``known_from`` on, this record ends at ``valid_to`` at the latest.
+
+    Every end that a record ever has is among them, and one of its rows carries its ``state__``.
+    """
+    event_time, arrival = order
+    # Copies of a record stand next to each other, and must not end each other.
+    is_last_copy = ~F.col(_AFTER).eqNullSafe(F.col(arrival))
+    is_news = F.col(day).eqNullSafe(F.col(_PIVOT)) | F.isnotnull(_NEXT_TIME)
+    own_end = F.struct(
+        F.when(is_last_copy & is_news, F.col(arrival)).alias(arrival), F.col(_NEXT_TIME).alias("valid_to"), _STATE
     )
-    contents = timed.where(~layout.is_delete()).select(
-        record, *keys, *layout.values, F.col(event_time).alias("valid_from")
+    end_of_previous = F.struct(
+        F.nullif(_BEFORE, arrival).alias(arrival), F.col(event_time).alias("valid_to"), F.lit(None).alias(_STATE)
     )
     return (
-        contents.dropDuplicates([record])
-        .join(beliefs, record)
-        .where(~F.col("valid_to").eqNullSafe(F.col("valid_from")))
-        .select(*contents.columns, "valid_to", "known_from", "known_to")
+        _neighbours_on_arrival(records, keys, order, day, days, hot)
+        .select(*keys, F.inline(F.array(own_end, end_of_previous)), F.col(day).alias("known_from"))
+        .where(F.isnotnull(arrival))
     )
 
 
 def _neighbours_on_arrival(
     records: DataFrame, keys: Sequence[str], order: Sequence[str], day: str, days: Sequence[Day], hot: HotKeys
 ) -> DataFrame:
-    """For each record, its nearest neighbours in ``order`` among those delivered on its day or earlier.
+    """For each record, a few pairs of neighbours in ``order`` that were delivered on its day or earlier.
+    The nearest on either side are among them.
 
-    The deliveries form a binary tree. At level 0 a record looks at its own delivery. At each higher level,
-    the later half of a block of deliveries looks at the earlier half. Together these cover exactly the
-    deliveries up to a record's own, with one copy of it per level instead of one per delivery.
+    A record has a row at each pivot day that a binary search for its delivery visits. There, the records from
+    the pivot on look at the records up to the pivot. Any two deliveries share a pivot that lies between them, so
+    a record sees exactly the deliveries up to its own, with at most one row per level instead of one per delivery.
     """
-    delivery, level = F.col("delivery__"), F.col("level__")
-    in_later_half = F.getbit(delivery, F.greatest(level - 1, F.lit(0))) == 1
+    event_time, arrival = order
+    calendar, delivered, pivot = day_array(days), F.col(day), F.col(_PIVOT)
+    # Counted from 1, the pivots of a level are the odd multiples of 2 ** level.
+    place = F.expr("int(shiftleft(shiftright(delivery__, level__) | 1, level__))")
+    is_on_the_way = F.expr("delivery__ % shiftleft(1, level__) != 0") & (place <= len(days))
+    is_lowest, at_own_day = F.col("level__") == 0, delivered.eqNullSafe(pivot)
+    is_seen = at_own_day | (delivered < pivot)
     placed = (
-        records.withColumn("delivery__", F.array_position(day_array(days), F.col(day)) - 1)
-        .withColumn("level__", F.explode(F.sequence(F.lit(0), F.lit(max(len(days) - 1, 0).bit_length()))))
-        .withColumn("block__", F.expr("shiftright(delivery__, level__)"))
-        .withColumn(_CANDIDATE, F.when((level == 0) | ~in_later_half, F.struct(*order, day)))
-    )
-    scan = OrderedScan([*keys, "level__", "block__"], order, before={_BEFORE: _CANDIDATE}, after={_AFTER: _CANDIDATE})
-    return (
-        scan.over(placed, hot)
-        .where((level == 0) | in_later_half)
-        .groupBy(*order, day)
-        .agg(F.max(_BEFORE).alias(_BEFORE), F.min(_AFTER).alias(_AFTER))
+        records.withColumn("delivery__", F.array_position(calendar, delivered))
+        .withColumn("level__", F.explode(F.sequence(F.lit(0), F.lit((len(days) // 2).bit_length()))))
+        .where(is_lowest | is_on_the_way)
+        .withColumn(_PIVOT, F.when(is_lowest, delivered).otherwise(F.get(calendar, place - 1)))
+        .withColumn("seen__", F.when(is_seen, F.col(arrival)))
+        .withColumn("seen_time__", F.when(is_seen, F.col(event_time)))
+        .withColumn(_STATE, F.when(at_own_day, F.col(_STATE)))
+        .drop("delivery__", "level__")
     )
+    after = {_AFTER: "seen__", _NEXT_TIME: "seen_time__"}
+    scan = OrderedScan([*keys, _PIVOT], order, before={_BEFORE: "seen__"}, after=after)
+    return scan.over(placed, hot).where(at_own_day | (delivered > pivot))

@@ -61,6 +61,9 @@ class HotKeys:
         return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(map(str, hashes))})" if hashes else "false")
 
 
+NO_HOT_KEYS = HotKeys([], {})
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate, from a sample of the key columns, which keys are larger than an average shuffle partition.
 
@@ -99,6 +102,15 @@ def gather_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     return reduce(reduce_hot_keys(rows, find_hot_keys(rows, keys), reduce).repartition(*keys))
 
 
+def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` partitioned by key over all of the session's shuffle partitions, for work that multiplies them.
+
+    Adaptive execution would merge partitions by their shuffled size, and so give such a task too much to hold.
+    """
+    _, partitions = _limits(rows)
+    return rows.repartition(partitions, *keys)
+
+
 def _limits(rows: DataFrame) -> tuple[int, int]:
     """The least number of rows of a hot key, and the number of shuffle partitions."""
     settings = rows.sparkSession.conf

@@ -11,7 +11,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from annals.operators import identity, periods, scd2, timeline
+from annals.operators import event_time, identity, periods, scd2, timeline
+from annals.operators.feeds import FeedLayout
 from annals.operators.frames import constant_frame
 from annals.operators.lookups import BROADCAST_BYTES_SETTING, MeasuredLookup, lookup
 from annals.operators.ordering import OrderedScan, number_rows
@@ -153,6 +154,13 @@ def test_a_hot_key_is_scanned_in_slices_with_the_result_of_one_window(skewed):
     assert rows_of(sliced) == rows_of(whole)
 
 
+def test_a_bitemporal_history_spreads_a_hot_key(skewed):
+    feed = skewed.selectExpr("id", "n AS seq", "n AS at", "date_add(date'2024-01-01', int(n / 9000)) AS day")
+    beliefs = event_time.bitemporal_history(feed, FeedLayout(["id"], [], arrival="seq"), "at", "day")
+    assert largest_task_share(beliefs) < 0.2
+    assert beliefs.where("known_to IS NULL").count() == ROWS * 2 / 3
+
+
 def test_all_rows_are_numbered_without_meeting_in_one_task(skewed):
     numbered = number_rows(skewed.repartition(5), ["n"], "place")
     assert largest_task_share(numbered) < 0.2
@@ -186,6 +194,7 @@ def test_components_of_chains_stars_and_cycles_take_few_passes(spark, configure,
         (changes.scd2_composite_key, 1),
         (changes.extract_diff_feed, 1),
         (changes.scd2_event_time_rebuild, 1),
+        (changes.scd2_bitemporal_history, 1),
         (history.history_as_of, 1),
         (history.history_diff_between_dates, 1),
         (history.history_column_changes, 1),
