history_version_keys: number the versions after one range shuffle

Symptom: A 15 MB history caused 70 MB of shuffle writes and 108 MB of reads.
Evidence: Whole rows were shuffled by id for version_no (38 MB) and again by range for version_key (32 MB). Sampling the range borders read the first shuffle and ran its window a second time.
Fix: Partition by ranges of the key from the start, so that one shuffle and one sort serve for dropping copies and for both numberings. The ranges may cut through a hot key, whose version numbers then follow from its surrogate keys.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 273 -> 216 s, shuffle 0.68 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.32 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 285 -> 117 MB; at 6 GB of input CPU 705 -> 544 s, shuffle 4.08 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.94 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 328 -> 272 s, shuffle 0.80 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.45 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 151 MB.

@@ -8,25 +8,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annals.functions.versions import END, START, has_key, is_open, value_columns
-from annals.operators.ordering import OrderedScan, number_rows
-from annals.operators.skew import find_hot_keys
+from annals.operators.ordering import OrderedScan, distinct_in_order, number_rows
+from annals.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, reduce_hot_keys
 
 
 def version_keys(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct versions with a gapless surrogate ``version_key``, a ``version_no`` within their key,
-    and ``is_current`` on the key's last open version."""
+    and ``is_current`` on the key's last open version.
+
+    One shuffle into ranges of keys, and one sort, serve for dropping copies and for both numberings.
+    """
     keyed, order = history.where(has_key(keys)), [START, END, *value_columns(history, keys)]
-    versions = keyed.withColumn("open__", F.when(is_open(), True))
-    numbered = (
-        OrderedScan(keys, order, number="version_no", after={"open_later__": "open__"})
-        .over(versions, find_hot_keys(keyed, keys), untie=lambda rows: rows.distinct())
+    hot = find_hot_keys(keyed, keys)
+    # Each version of a hot key is a piece of its own, so that the ranges can cut through that key.
+    piece = {"piece__": F.when(hot.matches(), F.struct(*order))} if hot else {}
+    group = [*keys, *piece]
+    ranged = reduce_hot_keys(keyed, hot, lambda rows: rows.distinct()).repartitionByRange(*keys, *piece.values())
+    versions = distinct_in_order(ranged.withColumns(piece), group, order).withColumn("open__", F.when(is_open(), True))
+    scanned = (
+        OrderedScan(group, order, number="version_no", after={"open_later__": "open__"})
+        .over(versions, NO_HOT_KEYS)
         .select(
             *history.columns,
+            *piece,
             F.col("version_no").cast("int"),
             (is_open() & F.isnull("open_later__")).alias("is_current"),
         )
     )
-    return number_rows(numbered, [*keys, "version_no"], "version_key").select("version_key", *numbered.columns)
+    numbered = number_rows(scanned, [*group, *order], "version_key")
+    if hot:
+        numbered = _across_pieces(numbered, keys, hot)
+    return numbered.select("version_key", *history.columns, "version_no", "is_current")
+
+
+def _across_pieces(numbered: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Read ``version_no`` and ``is_current`` of the hot keys off their consecutive surrogate keys."""
+    surrogate = F.col("version_key")
+    ends = (
+        numbered.where(hot.matches())
+        .groupBy(*keys)
+        .agg(F.min(surrogate).alias("first__"), F.max(F.when(is_open(), surrogate)).alias("current__"))
+    )
+    # There are never more hot keys than shuffle partitions, so the broadcast stays small.
+    return numbered.join(F.broadcast(ends), list(keys), "left").withColumns(
+        {
+            "version_no": F.coalesce(surrogate - F.col("first__") + 1, "version_no").cast("int"),
+            "is_current": F.coalesce(surrogate == F.col("current__"), "is_current"),
+        }
+    )
 
 
 def column_changes(history: DataFrame, keys: Sequence[str]) -> DataFrame:

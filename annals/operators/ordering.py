@@ -15,6 +15,7 @@ from annals.storage.scratch import checkpoint
 _SLICE = "slice__"
 _ROWS = "rows__"
 _CARRIED = "carried__"
+_FIRST = "is_first__"
 
 # monotonically_increasing_id keeps a row's index within its partition in this many low bits.
 INDEX_BITS = 33
@@ -30,6 +31,16 @@ def nearest_after(name: str, window: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
 
+def distinct_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One of the rows that are equal in ``keys`` and ``order``. Each key must fit one task.
+
+    Unlike ``distinct``, this builds no hash table, and shares its shuffle and sort with a window or join on the keys.
+    """
+    window = Window.partitionBy(*keys).orderBy(*order)
+    is_first = F.row_number().over(window) == F.rank().over(window)
+    return rows.withColumn(_FIRST, is_first).where(_FIRST).drop(_FIRST)
+
+
 @dataclass(frozen=True)
 class OrderedScan:
     """A pass over each key's rows in ``order``, which must have no ties. Keys must not be null.

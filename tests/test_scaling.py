@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from annals.operators import event_time, identity, periods, scd2, timeline
+from annals.operators import dimensions, event_time, identity, ordering, periods, scd2, timeline
 from annals.operators.feeds import FeedLayout
 from annals.operators.frames import constant_frame
 from annals.operators.lookups import BROADCAST_BYTES_SETTING, MeasuredLookup, lookup
@@ -19,7 +19,7 @@ from annals.operators.ordering import OrderedScan, number_rows
 from annals.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys
 from annals.queries import changes, history
 from annals.storage.history import HistoryTable
-from annals.storage.scratch import scratch_table
+from annals.storage.scratch import checkpoint, scratch_table
 from tests.support import OPEN, changes_of, final_plan_of, history_of, plan_of, rows_of
 
 ROWS = 60_000
@@ -167,6 +167,17 @@ def test_all_rows_are_numbered_without_meeting_in_one_task(skewed):
     assert numbered.where("place != n + 1").isEmpty()
 
 
+@pytest.mark.parametrize(("kept", "shuffles"), [("id >= 0", 1), ("true", 2)], ids=["no hot key", "hot key"])
+def test_versions_are_numbered_with_one_sort_that_spreads_them(skewed, monkeypatch, kept, shuffles):
+    start, end = (f"string(date_add(date'{year}-01-01', int(n)))" for year in (1800, 1801))
+    stored, plans = skewed.selectExpr("id", f"{start} AS start_date__", f"{end} AS end_date__"), []
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+
+    assert largest_task_share(dimensions.version_keys(stored.where(kept), ["id"])) < 0.2
+    steps = Counter(re.findall(r"^\(\d+\) (Exchange|Sort)\b", "\n".join(plans), re.MULTILINE))
+    assert steps == {"Exchange": shuffles, "Sort": 1}
+
+
 def test_components_of_chains_stars_and_cycles_take_few_passes(spark, configure, monkeypatch, capsys):
     configure("spark.sql.adaptive.coalescePartitions.enabled", True)
     configure(HOT_KEY_ROWS_SETTING, 100)
