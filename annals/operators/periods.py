history_period_join: drop copied versions in the join's own shuffle

Symptom: 44 MB of payments and history caused 151 MB of shuffle writes and as many reads.
Evidence: The whole history was shuffled twice: by all columns to drop copies, then by member for the join.
Fix: Drop the copies in the sort that the join needs anyway. Keys with many versions or copies still go through a separate distinct, so that none of them gathers in one task.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 464 -> 461 s, shuffle 1.57 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.42 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 277 MB; at 6 GB of input CPU 1573 -> 1338 s, shuffle 9.56 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.51 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 344 MB; with hot keys, at 1 GB of input CPU 635 -> 582 s, shuffle 3.59 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 319 -> 344 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from annals.functions.dates import DAY_NUMBER_BITS, day_number
 from annals.functions.versions import END, START, all_of, has_key, has_length, value_columns
 from annals.operators.lookups import SALT, MeasuredLookup, for_every_piece, lookup, salted
+from annals.operators.ordering import distinct_in_order
 from annals.operators.skew import HotKeys, find_hot_keys
 from annals.operators.timeline import VERSION
 from annals.storage.scratch import checkpoint
@@ -29,12 +30,11 @@ def period_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: H
     A row is compared with all versions of its key only where those are few. For keys with more, an index of the
     calendar yields just the pairs that overlap.
     """
-    version = F.struct(START, END, *value_columns(history, keys)).alias(VERSION)
-    usable = history.where(has_key(keys) & has_length()).select(*keys, version)
-    counted = usable.groupBy(*keys).agg((F.count("*") > MOST_VERSIONS_COMPARED).alias(_CROWDED))
+    versions = history.where(has_key(keys) & has_length())
+    counted = versions.groupBy(*keys).agg((F.count("*") > MOST_VERSIONS_COMPARED).alias(_CROWDED))
     crowded = MeasuredLookup.of(counted.where(_CROWDED), keys)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    rows, versions = checkpoint(rows) if hot or crowded.size else rows, usable.distinct()
+    rows = checkpoint(rows) if hot or crowded.size else rows
     if crowded.size:
         marked = crowded.join(rows, hot), crowded.join(versions)
         few, many = ([side.where(test(_CROWDED)).drop(_CROWDED) for side in marked] for test in (F.isnull, F.isnotnull))
@@ -45,10 +45,16 @@ def period_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: H
     return paired.withColumns({START: F.greatest(START, partner[START]), END: F.least(END, partner[END])})
 
 
+def _version_fields(versions: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [START, END, *value_columns(versions, keys)]
+
+
 def _by_comparing(rows: DataFrame, versions: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    columns, on = rows.columns, [*keys, SALT] if hot else keys
+    columns, fields, on = rows.columns, _version_fields(versions, keys), [*keys, SALT] if hot else keys
     if hot:
         rows, versions = salted(rows, hot), for_every_piece(versions, hot)
+    # Keys have few versions here, copies included, so the join's own shuffle and sort can drop the copies.
+    versions = distinct_in_order(versions, on, fields).select(*on, F.struct(*fields).alias(VERSION))
     partners = versions.select(VERSION, *[F.col(name).alias(f"partner_{name}__") for name in on])
     overlap = F.greatest(START, F.col(VERSION)[START]) < F.least(END, F.col(VERSION)[END])
     same_key = all_of(F.col(name) == F.col(f"partner_{name}__") for name in on)
@@ -61,6 +67,7 @@ def _by_index(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> Data
     A period is the union of a few whole subtrees, and a day lies in it if one of them is among the day's ancestors.
     Negative numbers keep the second direction apart, in which the row starts strictly later than the version.
     """
+    versions = versions.distinct().select(*keys, F.struct(*_version_fields(versions, keys)).alias(VERSION))
     on, start = [*keys, START, END], day_number(START)
     version_start, version_end = (day_number(F.col(VERSION)[name]) for name in (START, END))
     periods = rows.where(has_length()).select(*on).distinct()

@@ -146,6 +146,26 @@ def test_periods_are_paired_alike_for_keys_with_few_and_with_many_versions(spark
     assert rows_of(joined.select("city", "start_date__", "end_date__", "version__.city")) == Counter(expected)
 
 
+@pytest.mark.parametrize("least_hot_rows", [10, 5_000], ids=["hot key", "no hot key"])
+@pytest.mark.parametrize("copies", [2, periods.MOST_VERSIONS_COMPARED])
+def test_a_period_join_counts_copied_versions_once_and_keeps_copied_rows(spark, configure, least_hot_rows, copies):
+    configure(HOT_KEY_ROWS_SETTING, least_hot_rows)
+    rows = [(1, "paid", "2024-02-01", OPEN)] * 30 + [(key, "paid", "2024-02-01", OPEN) for key in (2, None)]
+    versions = [(key, city, "2024-01-01", "2024-03-01") for key in (1, None) for city in ("Oslo", "", None)] * copies
+    joined = periods.period_join(history_of(spark, *rows), history_of(spark, *versions), ["id"])
+    assert rows_of(joined.select("id", "end_date__", "version__.city")) == {
+        **{(1, "2024-03-01", city): 30 for city in ("Oslo", "", None)},
+        **{(key, OPEN, None): 1 for key in (2, None)},
+    }
+
+
+@pytest.mark.parametrize("key", ["id", "n"], ids=["hot key", "no hot key"])
+def test_a_period_join_shuffles_each_side_once(spark, skewed, key):
+    rows = skewed.selectExpr(f"{key} AS id", "'2020-01-01' AS start_date__", f"'{OPEN}' AS end_date__")
+    plan = plan_of(periods.period_join(rows, history_of(spark, *tangled_periods(seed=4, keys=[-1, 1] * 9)), ["id"]))
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+
+
 def test_a_hot_key_is_scanned_in_slices_with_the_result_of_one_window(skewed):
     rows = skewed.dropna().withColumn("rare", F.when(F.col("n") % 21_000 == 9_000, F.col("n")))
     scan = OrderedScan(["id"], ["n"], number="place", before={"earlier": "rare"}, after={"later": "rare", "next": "n"})
