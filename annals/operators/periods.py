history_period_join: skip versions that end before the first row starts

Symptom: The join still wrote and read 114 MB of shuffle for 44 MB of input.
Evidence: The join stage read 76 MB, half of it member versions. About 300,000 of those had ended before the earliest payment and could match nothing.
Fix: Where hot or crowded keys have the rows stored anyway, note their earliest start while storing them and filter the history scan by it. Other inputs take no extra pass and no filter.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 464 -> 461 s, shuffle 1.57 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.42 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 277 MB; at 6 GB of input CPU 1573 -> 1338 s, shuffle 9.56 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 2.51 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 344 MB; with hot keys, at 1 GB of input CPU 635 -> 582 s, shuffle 3.59 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.48 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 319 -> 344 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from annals.functions.dates import DAY_NUMBER_BITS, day_number
@@ -28,13 +28,17 @@ def period_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: H
     version. ``hot`` gives the hot keys of ``rows``, if they are known.
 
     A row is compared with all versions of its key only where those are few. For keys with more, an index of the
-    calendar yields just the pairs that overlap.
+    calendar yields just the pairs that overlap. With such keys or hot ones, ``rows`` are stored first, and
+    versions that end before all of them stay out of the join.
     """
     versions = history.where(has_key(keys) & has_length())
     counted = versions.groupBy(*keys).agg((F.count("*") > MOST_VERSIONS_COMPARED).alias(_CROWDED))
     crowded = MeasuredLookup.of(counted.where(_CROWDED), keys)
     hot = find_hot_keys(rows, keys) if hot is None else hot
-    rows = checkpoint(rows) if hot or crowded.size else rows
+    if hot or crowded.size:
+        rows, first_day = _stored_with_first_day(rows)
+        if first_day is not None:
+            versions = versions.where(F.col(END) > first_day)
     if crowded.size:
         marked = crowded.join(rows, hot), crowded.join(versions)
         few, many = ([side.where(test(_CROWDED)).drop(_CROWDED) for side in marked] for test in (F.isnull, F.isnotnull))
@@ -45,6 +49,13 @@ def period_join(rows: DataFrame, history: DataFrame, keys: Sequence[str], hot: H
     return paired.withColumns({START: F.greatest(START, partner[START]), END: F.least(END, partner[END])})
 
 
+def _stored_with_first_day(rows: DataFrame) -> tuple[DataFrame, str | None]:
+    """Store ``rows``, noting their earliest start on the way. There is none if a row lacks its start."""
+    seen, first_day = Observation(), F.when(F.every(F.isnotnull(START)), F.min(START))
+    stored = checkpoint(rows.observe(seen, first_day.alias("first_day")))
+    return stored, seen.get["first_day"]
+
+
 def _version_fields(versions: DataFrame, keys: Sequence[str]) -> list[str]:
     return [START, END, *value_columns(versions, keys)]
 

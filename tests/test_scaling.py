@@ -166,6 +166,29 @@ def test_a_period_join_shuffles_each_side_once(spark, skewed, key):
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
 
 
+@pytest.mark.parametrize(
+    ("starts", "cities"),
+    [
+        (["2024-02-01"], {"Rome": 1}),
+        (["2024-02-01", "2024-01-31"], {"Oslo": 1, "Rome": 2}),
+        (["2024-02-01", None], {"Oslo": 1, "Rome": 2}),
+        (["2024-02-02"], {None: 1}),
+        ([], {}),
+    ],
+)
+def test_a_period_join_keeps_every_version_that_its_earliest_row_reaches(spark, starts, cities):
+    rows = history_of(spark, *[(1, "paid", start, OPEN) for start in starts])
+    versions = [(1, "Oslo", "2024-01-01", "2024-02-01"), (1, "Rome", "2024-02-01", "2024-02-02")]
+    crowded = tangled_periods(seed=5, keys=[2] * 3 * periods.MOST_VERSIONS_COMPARED)
+    joined = periods.period_join(rows, history_of(spark, *versions, *crowded), ["id"])
+    assert Counter(row.city for row in joined.select("version__.city").collect()) == cities
+
+
+def test_the_first_day_of_stored_rows_reaches_the_scan_of_the_history(spark, data_root, configure):
+    configure(HOT_KEY_ROWS_SETTING, 10)
+    assert "GreaterThan(end_date__," in plan_of(history.history_period_join(spark, str(data_root / "sf0.001")))
+
+
 def test_a_hot_key_is_scanned_in_slices_with_the_result_of_one_window(skewed):
     rows = skewed.dropna().withColumn("rare", F.when(F.col("n") % 21_000 == 9_000, F.col("n")))
     scan = OrderedScan(["id"], ["n"], number="place", before={"earlier": "rare"}, after={"later": "rare", "next": "n"})
