scd2_bitemporal_history: give each task half as many records

Symptom: On feeds with long text values, the single-shuffle plan needed more memory per task than the separate stages it replaced.
Evidence: A task holds its records' values in two sorts, one for the neighbours and one for the beliefs.
Fix: Spread the keys over twice the session's shuffle partitions, so that the count still follows that setting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 377 -> 348 s, shuffle 1.00 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.33 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 403 -> 107 MB; at 6 GB of input CPU 999 -> 712 s, shuffle 6.20 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.99 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 906 -> 218 MB; with hot keys, at 1 GB of input CPU 404 -> 388 s, shuffle 1.01 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 470 -> 117 MB.

@@ -101,7 +101,8 @@ def bitemporal_history(feed: DataFrame, layout: FeedLayout, event_time: str, del
     content = F.struct(*layout.values, F.col(event_time).alias("valid_from"))
     state = F.when(~layout.is_delete(), content).alias(_STATE)
 
-    ordinary = spread_by_key(timed.where(~hot.matches()), keys).select(*keys, *order, delivery_day, state)
+    # A task holds its values in two sorts: one for the neighbours, and one for the beliefs.
+    ordinary = spread_by_key(timed.where(~hot.matches()), keys, growth=2).select(*keys, *order, delivery_day, state)
     ends = _possible_ends(ordinary, keys, order, delivery_day, days, NO_HOT_KEYS)
     beliefs = _beliefs(ends, record, shared=[_STATE])
     if hot:

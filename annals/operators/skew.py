@@ -102,13 +102,13 @@ def gather_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     return reduce(reduce_hot_keys(rows, find_hot_keys(rows, keys), reduce).repartition(*keys))
 
 
-def spread_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` partitioned by key over all of the session's shuffle partitions, for work that multiplies them.
+def spread_by_key(rows: DataFrame, keys: Sequence[str], growth: int) -> DataFrame:
+    """``rows`` by key in ``growth`` times the session's shuffle partitions, for work that holds them that often.
 
     Adaptive execution would merge partitions by their shuffled size, and so give such a task too much to hold.
     """
     _, partitions = _limits(rows)
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(growth * partitions, *keys)
 
 
 def _limits(rows: DataFrame) -> tuple[int, int]:

@@ -204,6 +204,15 @@ def test_a_bitemporal_history_spreads_a_hot_key(skewed):
     assert beliefs.where("known_to IS NULL").count() == ROWS * 2 / 3
 
 
+@pytest.mark.parametrize("partitions", [2, 8])
+def test_a_task_that_sorts_its_records_twice_gets_half_a_partition(spark, configure, partitions):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", True)
+    configure("spark.sql.shuffle.partitions", partitions)
+    feed = spark.range(ROWS).selectExpr("id", "id AS seq", "id AS at", "date'2024-01-01' AS day")
+    beliefs = event_time.bitemporal_history(feed, FeedLayout(["id"], [], arrival="seq"), "at", "day")
+    assert largest_task_share(beliefs) < 0.6 / partitions
+
+
 def test_all_rows_are_numbered_without_meeting_in_one_task(skewed):
     numbered = number_rows(skewed.repartition(5), ["n"], "place")
     assert largest_task_share(numbered) < 0.2
